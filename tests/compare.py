@@ -26,6 +26,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         _assert_same_column(name, actual[name].combine_chunks(), expected[name].combine_chunks())
 
 
+def assert_rows(actual: DataFrame, expected: list[dict]) -> None:
+    """Fail unless the result has these rows. Keys that aren't its columns are ignored, absent ones are null."""
+    result = actual.toArrow()
+    assert_same_rows(result, pa.Table.from_pylist(expected, pa.schema([(f.name, f.type) for f in result.schema])))
+
+
 def _sorted(rows: pa.Table) -> pa.Table:
     flat = [field for field in rows.schema if not pa.types.is_list(field.type)]
     exact = {field.name: rows[field.name] for field in flat if not pa.types.is_floating(field.type)}
