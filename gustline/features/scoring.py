@@ -16,9 +16,10 @@ from gustline.features.wind import only_listed
 from gustline.functions.names import POWER_SUFFIX, each_zone, series_name
 from gustline.functions.numeric import mean, to_hundredths
 from gustline.functions.physics import usable_power
-from gustline.functions.times import QUARTER_HOUR, floor_time, lead_hours, time_literal
+from gustline.functions.times import QUARTER_HOUR, floor_time, lead_hours, slot, time_literal
 from gustline.operators.filling import linear
-from gustline.operators.grids import QuarterHourGrid, unfold
+from gustline.operators.grids import QuarterHourGrid, link_values, unfold
+from gustline.operators.partitioning import task_count
 from gustline.storage.scratch import materialize
 from gustline.storage.warehouse import Warehouse
 
@@ -84,9 +85,11 @@ class ScoringSeries:
     @classmethod
     def of(cls, power: DataFrame, by: Sequence[str] = ()) -> "ScoringSeries":
         """Put `quarter_hour_power` on the grid that covers it, or on one for each value of `by`."""
-        power = materialize(power, "scoring-power")
-        grid = QuarterHourGrid.covering(power, by)
-        return cls(grid, grid.spans(power, [*by, "series"]))
+        located = power.withColumn("position", slot(F.col("ts"), QUARTER_HOUR))
+        links = materialize(link_values(located, [*by, "series"]), "scoring-links")
+        extents = links.groupBy(*by).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        grid = QuarterHourGrid(materialize(extents, "scoring-extents"), tuple(by))
+        return cls(grid, grid.cover(links))
 
     def cells(self, rule: Column) -> DataFrame:
         """Every `series` at every `ts`, with the `value` that a filling rule gives."""
@@ -99,7 +102,7 @@ class ScoringSeries:
         Features meet their series while these are still spans, so no dense row is ever shuffled.
         """
         by = list(self.grid.by)
-        spans = materialize(self.spans.withColumnRenamed("series", "feature"), "scoring-spans")
+        spans = self.spans.withColumnRenamed("series", "feature")
 
         def scaled(power: Column) -> Column:
             return to_hundredths(F.try_divide(power - F.col("mean"), F.col("std")))
@@ -108,15 +111,18 @@ class ScoringSeries:
         extremes = unfold(spans).groupBy(*by, "feature").agg(
             F.min(scoring_value()).alias("calmest"), F.max(scoring_value()).alias("windiest")
         )
-        zones = self.grid.extents.select(*by, F.struct("first", "last").alias("extent"), each_zone().alias("zone"))
-        features = zones.join(model_features, "zone").join(extremes, [*by, "feature"], "left")
-        features = features.withColumn("least", F.least(scaled(F.col("calmest")), scaled(F.col("windiest"))))
+        features = self.grid.extents.withColumn("zone", each_zone()).join(model_features, "zone")
+        features = features.join(extremes, [*by, "feature"], "left")
+        least = F.least(scaled(F.col("calmest")), scaled(F.col("windiest")))
+        features = materialize(features.withColumn("least", least), "scoring-features")
+
+        usable = features.dropna(subset=["least"]).drop("first", "last").join(spans, [*by, "feature"])
         stand_ins = features.groupBy(*by, "zone").agg(F.min("least").alias("stand_in"))
-        features = materialize(features.join(stand_ins, [*by, "zone"]), "scoring-features")
+        unusable = features.where(F.isnull("least")).join(stand_ins, [*by, "zone"])
+        unusable = unusable.repartition(task_count(features.sparkSession), *by, "zone", "feature")
 
-        whole_grid = {name: F.coalesce(name, f"extent.{name}") for name in ("first", "last")}
-        cells = self.grid.cells(features.join(spans, [*by, "feature"], "left").withColumns(whole_grid))
-        value = F.when(F.col("least").isNull(), F.col("stand_in")).otherwise(scaled(scoring_value()))
-        return cells.select(
-            *by, "ts", *model_features.columns, value.alias("value"), F.col("least").isNull().alias("filled")
-        )
+        def inputs(rows: DataFrame, value: Column, filled: bool) -> DataFrame:
+            cells = self.grid.cells(rows)
+            return cells.select(*by, "ts", *model_features.columns, value.alias("value"), F.lit(filled).alias("filled"))
+
+        return inputs(usable, scaled(scoring_value()), False).union(inputs(unusable, F.col("stand_in"), True))

@@ -61,9 +61,10 @@ class TrainingSet:
     ) -> "TrainingSet":
         """Put station power (`series`, `ts`, `value`) on the times of output (`mapcode`, `ts`, `value`)."""
         grid = ObservedGrid.of(output)
-        # Joining from the grid's side gives all four zones a series, also one that never reported.
-        targets = grid.times.select("ts", F.explode(F.lit(list(ZONE_MAPCODES.values()))).alias("mapcode"))
-        targets = targets.join(output, ["ts", "mapcode"], "left")
+        # A point without a value gives every zone its series, also one that never reported.
+        mapcodes = list(ZONE_MAPCODES.values())
+        blanks = output.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(mapcodes)).alias("mapcode"))
+        targets = output.where(F.col("mapcode").isin(mapcodes)).unionByName(blanks, allowMissingColumns=True)
         shares = capacity_at(grid.times, recent_capacity(capacity_lines))
         points = (
             power.select(F.lit(Kind.FEATURE.value).alias("kind"), "series", "ts", "value")

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.names import each_zone, zone_of_mapcode
@@ -71,12 +71,13 @@ def capacity_changes(capacity: DataFrame) -> DataFrame:
 
     An empty cell changes nothing, and of lines with the same date the later one counts.
     """
-    cells = capacity.unpivot(["line_no", "datum"], list(ZONES), "zone", "mw").dropna()
+    by_zone = F.create_map(*(part for zone in ZONES for part in (F.lit(zone), F.col(zone))))
+    cells = capacity.select("line_no", "datum", F.explode(by_zone).alias("zone", "mw")).dropna()
     changes = cells.groupBy("zone", F.col("datum").alias("valid_from")).agg(
-        F.max_by("mw", "line_no").alias("capacity_mw")
+        F.max_by("mw", "line_no").alias("capacity_mw"), F.max("mw").alias("greatest")
     )
-    peaks = cells.groupBy("zone").agg(F.max("mw").alias("peak"))
-    return changes.join(peaks, "zone").withColumn("share", F.try_divide("capacity_mw", "peak")).drop("peak")
+    peak = F.max("greatest").over(Window.partitionBy("zone"))
+    return changes.withColumn("share", F.try_divide("capacity_mw", peak)).drop("greatest")
 
 
 def capacity_at(times: DataFrame, capacity: DataFrame) -> DataFrame:

@@ -10,10 +10,13 @@ from gustline.functions.names import zone_of_mapcode
 from gustline.functions.numeric import finite, sample_std, standard_score
 from gustline.models.splits import Splitter, is_train
 from gustline.operators.matrix import Matrix, ordered_list
+from gustline.operators.partitioning import join_on_few_keys
 from gustline.schemas import ZONE_MAPCODES, SchemaMismatch
 from gustline.session import run_concurrently
 from gustline.storage.scratch import materialize
 
+_BYTES_PER_SCALER = 40
+
 
 def zone_labels(targets: DataFrame) -> DataFrame:
     """Cells of the target series as `zone`, `ts` and `label`. Unknown ones go; infinite ones become 0."""
@@ -81,15 +84,15 @@ class Examples:
 
     def fit_scalers(self) -> DataFrame:
         """`training_statistics` for each `zone` and `feature`, with the feature's `position`."""
-        cells = self.rows().select("zone", "split", F.posexplode("features").alias("position", "value"))
+        cells = self.rows().select("zone", "split", F.posexplode_outer("features").alias("position", "value"))
         named = training_statistics(cells, "position").join(self.features.columns, "position")
         return named.withColumnRenamed("series", "feature")
 
     def standardized(self, scalers: DataFrame, order: str = "position") -> DataFrame:
         """Each label with the `features` that its zone's scalers name, in their `order` and scaled by them.
 
-        Whatever is missing or undefined becomes 0, including features that the examples don't have. A
-        `checksum` of the unscaled row lets a later run tell whether it is looking at the same data.
+        Whatever is missing or undefined becomes 0, including features that the examples don't have. Rows
+        also get their `feature_count`, and a `checksum` by which a later run can tell that the data is the same.
         """
         sources = self.features.columns.selectExpr("series AS feature", "int(position) AS source")
         recipes = scalers.join(sources, "feature", "left").groupBy("zone").agg(
@@ -99,4 +102,5 @@ class Examples:
             "recipe", lambda step: standard_score(F.get("features", step.source), step["mean"], step["std"])
         )
         rows = self.rows().withColumn("checksum", F.xxhash64(*self.labels.columns, "features"))
-        return rows.join(recipes, "zone").withColumn("features", features).drop("recipe")
+        rows = join_on_few_keys(rows, recipes, "zone", salt="ts", lookup_bytes=_BYTES_PER_SCALER * scalers.count())
+        return rows.withColumns({"features": features, "feature_count": F.size("recipe")}).drop("recipe")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.times import DAY, slot
@@ -14,22 +14,22 @@ def asof_join(
     """Give each fact the columns of the change with the greatest `valid_from` up to its `ts`.
 
     `changes` has one row per key and `valid_from`; a fact before the first change gets nulls. Every
-    change is repeated for the buckets of time in which it holds. So a fact meets only the few changes of
-    its own bucket, and a key with many facts is spread over as many tasks as it has buckets.
+    change that has been superseded is repeated for the buckets of time in which it held. So a fact meets
+    only the few changes of its own bucket and the current one, however long the history is.
     """
     history = Window.partitionBy(*keys).orderBy("valid_from")
-    first_bucket = slot(F.col("valid_from"), bucket_seconds)
-    # Facts after the last change of all share its bucket, since nothing tells them apart.
-    last_bucket = changes.agg(F.max(first_bucket)).scalar()
-
-    periods = changes.withColumn("valid_until", F.lead("valid_from").over(history))
-    periods = periods.withColumn("bucket", F.coalesce(slot(F.col("valid_until"), bucket_seconds), last_bucket))
-    periods = periods.withColumn("bucket", F.explode(F.sequence(first_bucket, "bucket"))).alias("period")
-    probes = facts.withColumn("bucket", F.least(slot(F.col("ts"), bucket_seconds), last_bucket)).alias("fact")
-
-    same_bucket = [F.col(f"fact.{name}") == F.col(f"period.{name}") for name in (*keys, "bucket")]
-    in_force = (F.col("valid_from") <= F.col("ts")) & F.coalesce(F.col("ts") < F.col("valid_until"), F.lit(True))
-    carried = [name for name in changes.columns if name not in (*keys, "valid_from")]
-    return probes.join(periods, [*same_bucket, in_force], "left").select(
-        *(f"fact.{name}" for name in facts.columns), *carried
-    )
+    carried = F.struct(*(name for name in changes.columns if name not in (*keys, "valid_from")))
+    periods = changes.select(*keys, "valid_from", F.lead("valid_from").over(history).alias("until"), carried.alias("change"))
+
+    buckets = F.sequence(slot(F.col("valid_from"), bucket_seconds), slot(F.col("until"), bucket_seconds))
+    past = periods.withColumn("bucket", F.explode(buckets)).alias("past")
+    current = periods.where(F.isnull("until")).alias("current")
+
+    def has_begun(side: str) -> list[Column]:
+        same_key = [F.col(f"fact.{key}") == F.col(f"{side}.{key}") for key in keys]
+        return [*same_key, F.col(f"{side}.valid_from") <= F.col("ts")]
+
+    not_over = [F.col("bucket") == slot(F.col("ts"), bucket_seconds), F.col("ts") < F.col("past.until")]
+    joined = facts.alias("fact").join(past, has_begun("past") + not_over, "left").join(current, has_begun("current"), "left")
+    in_force = joined.select("fact.*", F.coalesce("past.change", "current.change").alias("change"))
+    return in_force.select(*facts.columns, "change.*")

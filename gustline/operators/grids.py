@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.times import DAY, QUARTER_HOUR, slot, slot_start
 from gustline.operators.ordering import number_rows
+from gustline.operators.partitioning import task_count
 
 # No task sees more of a series than this at once, however long the series is.
 BLOCK_SECONDS = 32 * DAY
@@ -32,9 +33,12 @@ class Grid(ABC):
         `points` has the `keys` of a series, `ts` and `value`, at most once per series and time. A point
         that is off the grid or has no value only makes its series known.
         """
-        spans = self.with_extent(link_values(self.locate(points), keys))
+        return self.cover(link_values(self.locate(points), keys))
+
+    def cover(self, links: DataFrame) -> DataFrame:
+        """Make spans of the result of `link_values`, by letting the open ends reach to those of the grid."""
         covered = {"first": F.coalesce("start", "first"), "last": F.coalesce(F.col("stop") - 1, "last")}
-        return spans.withColumns(covered)
+        return self.with_extent(links.drop("first", "last")).withColumns(covered)
 
     def cells(self, spans: DataFrame) -> DataFrame:
         """One row per series and grid time, with `ts`, `position` and the columns of its span."""
@@ -119,17 +123,17 @@ def _extents(rows: DataFrame, by: Sequence[str], position: Column) -> DataFrame:
 
 
 def link_values(located: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair each value with the next one of its series, and add an open span at either end.
+    """Pair each value that has a `position` with the next one of its series, and add both open ends.
 
     Neighbours within a block of time meet in a window. Only the first and last value of each block travel
-    further, to be linked across blocks, so a long series never gathers in one task.
+    further, to be linked across blocks, so a long series never gathers in one task. Those links and the
+    open ends also carry the `first` and `last` position of the series' points, with or without a value.
     """
-    blocks = located.select(
-        *keys,
-        slot(F.col("ts"), BLOCK_SECONDS).alias("block"),
-        F.when(F.col("value").isNotNull(), F.col("position")).alias("start"),
-        F.col("value").alias("start_value"),
-    ).repartition(*keys, "block")
+    tasks = task_count(located.sparkSession)
+    blocks = located.select(*keys, slot(F.col("ts"), BLOCK_SECONDS).alias("block"), "position", "value")
+    blocks = blocks.repartition(tasks, *keys, "block").withColumns(
+        {"start": F.when(F.col("value").isNotNull(), F.col("position")), "start_value": F.col("value")}
+    )
 
     in_block = Window.partitionBy(*keys, "block").orderBy("start")
     inner = blocks.select(
@@ -142,18 +146,21 @@ def link_values(located: DataFrame, keys: Sequence[str]) -> DataFrame:
     # One test of both ends stays above the window, which lets both branches share a single shuffle.
     inner = inner.where(F.coalesce(F.col("stop") - F.col("start"), F.lit(0)) > 0)
 
-    def edge(position: Column, value: Column) -> Column:
-        return F.when(position.isNotNull(), F.struct(position.alias("position"), value.alias("value")))
+    def edge(position: Column, value: Column, name: str) -> Column:
+        return F.when(position.isNotNull(), F.struct(position.alias(name), value.alias(f"{name}_value")))
 
     edges = blocks.groupBy(*keys, "block").agg(
-        edge(F.min("start"), F.min_by("start_value", "start")).alias("opening"),
-        edge(F.max("start"), F.max_by("start_value", "start")).alias("closing"),
+        edge(F.min("start"), F.min_by("start_value", "start"), "stop").alias("opening"),
+        edge(F.max("start"), F.max_by("start_value", "start"), "start").alias("closing"),
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
     )
-    chained = edges.groupBy(*keys).agg(
+    chained = edges.repartition(tasks, *keys).groupBy(*keys).agg(
         F.array_prepend(F.sort_array(F.collect_list("closing")), None).alias("left"),
         F.array_append(F.sort_array(F.collect_list("opening")), None).alias("right"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
     )
-    outer = chained.select(*keys, F.inline(F.arrays_zip("left", "right"))).select(
-        *keys, "left.position", "left.value", "right.position", "right.value"
-    )
-    return inner.union(outer)
+    outer = chained.withColumn("link", F.explode(F.arrays_zip("left", "right")))
+    outer = outer.select(*keys, "link.left.*", "link.right.*", "first", "last")
+    return inner.unionByName(outer, allowMissingColumns=True)

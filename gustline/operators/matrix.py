@@ -28,14 +28,12 @@ class Matrix:
 
     @classmethod
     def of(cls, cells: DataFrame, series: DataFrame, order: Sequence[str] = ("series",)) -> "Matrix":
-        """Gather dense cells, one for every `ts` and every row of `series`, with columns in `order`.
-
-        The rows come out partitioned by ranges of time, so writing them in order costs no further shuffle.
-        """
-        rows = cells.repartitionByRange("ts").groupBy("ts").agg(ordered_list("value", order).alias("values"))
+        """Gather dense cells, one for every `ts` and every row of `series`, with the columns in `order`."""
+        rows = cells.groupBy("ts").agg(ordered_list("value", order).alias("values"))
         return cls(rows, number_rows(series, order).rows.select("position", "series"))
 
     def cells(self) -> DataFrame:
         """The long form: `ts`, `series` and `value`."""
-        cells = self.rows.select("ts", F.posexplode("values").alias("position", "value"))
+        # The plain `posexplode` would make Spark compute each array twice more, just to see that it isn't empty.
+        cells = self.rows.select("ts", F.posexplode_outer("values").alias("position", "value"))
         return cells.join(self.columns, "position").select("ts", "series", "value")

@@ -21,7 +21,7 @@ from gustline.sources.market_files import (
     stray_files,
     to_table_rows,
 )
-from gustline.sources.staging_csv import read_market_csv, write_market_csv
+from gustline.sources.staging_csv import read_market_csv, write_market_csv, write_report_csv
 from gustline.storage.editions import new_export
 from gustline.storage.scratch import materialize
 from gustline.storage.warehouse import Warehouse
@@ -84,7 +84,7 @@ def validate_market_files(spark: SparkSession, warehouse: str, export: str | Non
 
     def report_strays() -> None:
         with new_export(spark, export, "stray_files") as path:
-            stray_files(files).write.csv(path, header=True)
+            write_report_csv(stray_files(files), path)
 
     counts, _ = run_concurrently(spark, lambda: materialize(counts, "file-counts"), report_strays)
     deliveries = counts.groupBy(DELIVERY).agg((F.sum("faults") == 0).alias("delivery_sound"))

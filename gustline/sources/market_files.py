@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.names import is_month_file, month_of_file, translate
 from gustline.functions.numeric import finite
+from gustline.operators.partitioning import task_count
 from gustline.schemas import DOUBLE, INT, MARKET_DATASETS, MARKET_ROWS, TIME, MarketDataset
 
 # A delivery is all files, in any folder, that share these columns. It is loaded whole or not at all.
@@ -132,8 +133,7 @@ def _lines(files: DataFrame) -> DataFrame:
         F.rtrim("raw", F.lit("\r")).alias("text"),
     ).where((F.col("line_no") == 1) | (F.col("text") != ""))
     # A file can only be decoded whole, but parsing costs far more, so large files are dealt out in pieces.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return lines.repartition(tasks, "file_id", F.floor(F.col("line_no") / _LINES_PER_PIECE))
+    return lines.repartition(task_count(spark), "file_id", F.floor(F.col("line_no") / _LINES_PER_PIECE))
 
 
 def _field_text(name: str) -> Column:
