@@ -1,4 +1,4 @@
-"""Labelled feature vectors, and their scaling by the statistics of the training rows."""
+"""The training set as labelled feature vectors."""
 
 from dataclasses import dataclass
 
@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from gustline.features.training_set import Kind, TrainingSet
 from gustline.functions.names import zone_of_mapcode
-from gustline.functions.numeric import finite, sample_std, standard_score
-from gustline.models.splits import Splitter, is_train
-from gustline.operators.matrix import Matrix, ordered_list
-from gustline.operators.partitioning import join_on_few_keys
+from gustline.functions.numeric import finite
+from gustline.models.scaling import scaled_vectors, training_statistics
+from gustline.models.splits import Splitter
+from gustline.operators.matrix import Matrix
 from gustline.schemas import ZONE_MAPCODES, SchemaMismatch
 from gustline.session import run_concurrently
 from gustline.storage.scratch import materialize
 
-_BYTES_PER_SCALER = 40
+# The targets and capacities, which come before the features in a training set.
+_ZONE_SERIES = {*ZONE_MAPCODES.values(), *ZONE_MAPCODES}
 
 
 def zone_labels(targets: DataFrame) -> DataFrame:
@@ -32,14 +33,6 @@ def feature_cells(training_set: TrainingSet) -> DataFrame:
     return training_set.cells(Kind.FEATURE).select("ts", "series", finite(F.col("value")).alias("value"))
 
 
-def training_statistics(cells: DataFrame, feature: str) -> DataFrame:
-    """`value_count`, `mean` and `std` of each zone's features over its training rows."""
-    value = F.when(is_train(), F.col("value"))
-    return cells.groupBy("zone", feature).agg(
-        F.count(value).alias("value_count"), F.avg(value).alias("mean"), sample_std(value).alias("std")
-    )
-
-
 @dataclass(frozen=True)
 class Examples:
     """The `labels` of all zones, and the `features` by time, which the zones share and so hold only once."""
@@ -50,23 +43,17 @@ class Examples:
     @classmethod
     def of(cls, training_set: TrainingSet) -> "Examples":
         """From a training set that has just been built."""
-        features = Matrix.of(feature_cells(training_set), training_set.series(Kind.FEATURE))
-        return cls(zone_labels(training_set.cells(Kind.TARGET)), features)
+        return cls(zone_labels(training_set.cells(Kind.TARGET)), _feature_columns(training_set.matrix()))
 
     @classmethod
     def of_stored(cls, stored: Matrix) -> "Examples":
-        """From a training set that was read back in wide form. Its capacities aren't used."""
-        leading = {*ZONE_MAPCODES, *ZONE_MAPCODES.values()}
-        count = len(leading)
-        found = {row.series for row in stored.columns.where(F.col("position") < count).collect()}
-        if found and found != leading:
-            raise SchemaMismatch(f"a training set begins with {sorted(leading)}, not {sorted(found)}")
-
-        zones = Matrix(stored.rows.withColumn("values", F.slice("values", 1, count)), stored.columns).cells()
-        values = F.transform(F.slice("values", count + 1, F.size("values")), finite)
-        columns = stored.columns.withColumn("position", F.col("position") - count).where("position >= 0")
-        labels = zone_labels(zones.where(F.col("series").isin(*ZONE_MAPCODES.values())))
-        return cls(labels, Matrix(stored.rows.withColumn("values", values), columns))
+        """From a training set that was read back in wide form."""
+        found = {row.series for row in stored.columns.where(F.col("position") < len(_ZONE_SERIES)).collect()}
+        if found and found != _ZONE_SERIES:
+            raise SchemaMismatch(f"a training set begins with {sorted(_ZONE_SERIES)}, not {sorted(found)}")
+        leading = Matrix(stored.rows.withColumn("values", F.slice("values", 1, len(_ZONE_SERIES))), stored.columns)
+        targets = leading.cells().where(F.col("series").isin(*ZONE_MAPCODES.values()))
+        return cls(zone_labels(targets), _feature_columns(stored))
 
     def split(self, splitter: Splitter) -> "Examples":
         """Split the labels, and keep both halves at hand for the several passes that fitting takes."""
@@ -88,19 +75,15 @@ class Examples:
         named = training_statistics(cells, "position").join(self.features.columns, "position")
         return named.withColumnRenamed("series", "feature")
 
-    def standardized(self, scalers: DataFrame, order: str = "position") -> DataFrame:
-        """Each label with the `features` that its zone's scalers name, in their `order` and scaled by them.
-
-        Whatever is missing or undefined becomes 0, including features that the examples don't have. Rows
-        also get their `feature_count`, and a `checksum` by which a later run can tell that the data is the same.
-        """
-        sources = self.features.columns.selectExpr("series AS feature", "int(position) AS source")
-        recipes = scalers.join(sources, "feature", "left").groupBy("zone").agg(
-            ordered_list(F.struct("source", "mean", "std"), [order]).alias("recipe")
-        )
-        features = F.transform(
-            "recipe", lambda step: standard_score(F.get("features", step.source), step["mean"], step["std"])
-        )
+    def standardized(self, scalers: DataFrame) -> DataFrame:
+        """Each label with its `scaled_vectors`, and a `checksum` by which to tell that the data is the same."""
         rows = self.rows().withColumn("checksum", F.xxhash64(*self.labels.columns, "features"))
-        rows = join_on_few_keys(rows, recipes, "zone", salt="ts", lookup_bytes=_BYTES_PER_SCALER * scalers.count())
-        return rows.withColumns({"features": features, "feature_count": F.size("recipe")}).drop("recipe")
+        return rows.withColumns(scaled_vectors(scalers, self.features.columns))
+
+
+def _feature_columns(training_set: Matrix) -> Matrix:
+    """The wide training set without targets and capacities, and with infinite values taken for missing."""
+    skipped = len(_ZONE_SERIES)
+    values = F.transform(F.slice("values", skipped + 1, F.size("values")), finite)
+    columns = training_set.columns.withColumn("position", F.col("position") - skipped).where("position >= 0")
+    return Matrix(training_set.rows.withColumn("values", values), columns)

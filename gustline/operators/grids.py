@@ -129,9 +129,8 @@ def link_values(located: DataFrame, keys: Sequence[str]) -> DataFrame:
     further, to be linked across blocks, so a long series never gathers in one task. Those links and the
     open ends also carry the `first` and `last` position of the series' points, with or without a value.
     """
-    tasks = task_count(located.sparkSession)
     blocks = located.select(*keys, slot(F.col("ts"), BLOCK_SECONDS).alias("block"), "position", "value")
-    blocks = blocks.repartition(tasks, *keys, "block").withColumns(
+    blocks = blocks.repartition(task_count(located.sparkSession), *keys, "block").withColumns(
         {"start": F.when(F.col("value").isNotNull(), F.col("position")), "start_value": F.col("value")}
     )
 
@@ -155,7 +154,7 @@ def link_values(located: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min("position").alias("first"),
         F.max("position").alias("last"),
     )
-    chained = edges.repartition(tasks, *keys).groupBy(*keys).agg(
+    chained = edges.groupBy(*keys).agg(
         F.array_prepend(F.sort_array(F.collect_list("closing")), None).alias("left"),
         F.array_append(F.sort_array(F.collect_list("opening")), None).alias("right"),
         F.min("first").alias("first"),

@@ -1,9 +1,6 @@
 """Keeping all cores busy where the size of the input says little about the work."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-MAX_BROADCAST_BYTES = 256 << 20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -23,16 +20,3 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
-def join_on_few_keys(rows: DataFrame, lookup: DataFrame, key: str, salt: str, lookup_bytes: int) -> DataFrame:
-    """Join on a key with only a handful of values, which a plain shuffle would leave to a handful of tasks.
-
-    The lookup is broadcast if it is small enough. Otherwise it is repeated for every task, and the rows
-    are dealt out by their `salt` column.
-    """
-    if lookup_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), key)
-    tasks = task_count(rows.sparkSession)
-    copies = lookup.withColumn("_task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).hint("merge")
-    return rows.withColumn("_task", F.pmod(F.hash(salt), F.lit(tasks))).join(copies, [key, "_task"]).drop("_task")

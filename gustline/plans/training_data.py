@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gustline.features.training_set import Kind, TrainingSet, Trimming
 from gustline.functions.numeric import standard_score
-from gustline.models.examples import Examples, feature_cells, training_statistics, zone_labels
+from gustline.models.examples import Examples, feature_cells, zone_labels
+from gustline.models.scaling import training_statistics
 from gustline.models.splits import SEED, split_at_random, split_by_time
 from gustline.models.store import ModelStore
 from gustline.operators.ordering import number_rows

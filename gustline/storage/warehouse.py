@@ -45,7 +45,7 @@ _LAYOUTS: dict[str, Callable[[], dict[str, Column]]] = {
     },
     **{dataset.table: _by_month for dataset in schemas.MARKET_DATASETS},
     "predictions": lambda: {"issue_date": F.col("time_of_forecast").cast("date")},
-    "wind_speeds": lambda: {"valid_month": month_number(F.col("forecasttime"))},
+    "wind_speeds": lambda: {"valid_date": F.col("forecasttime").cast("date")},
 }
 _CLUSTERING = {"wind_speeds": ["forecasttime", "time_of_prediction"]}
 

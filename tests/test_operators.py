@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from gustline.operators import filling, partitioning
+from gustline.operators import filling
 from gustline.operators.asof import asof_join
 from gustline.operators.grids import ObservedGrid, QuarterHourGrid
 from gustline.operators.ordering import number_rows, number_within
@@ -87,14 +87,6 @@ def test_a_large_group_is_numbered_by_many_tasks(many_partitions):
         assert (row.position, row.group_size) == ((row.id - 990, 10) if row.is_small else (row.id, 990))
 
 
-@pytest.mark.parametrize("lookup_bytes", [0, partitioning.MAX_BROADCAST_BYTES + 1], ids=["broadcast", "salted"])
-def test_joining_on_few_keys(spark, lookup_bytes):
-    rows = spark.range(100).withColumn("key", F.col("id") < 70)
-    lookup = frame(spark, "key boolean, name string", [(True, "most"), (False, "rest")])
-    joined = partitioning.join_on_few_keys(rows, lookup, "key", "id", lookup_bytes)
-    assert sorted(joined.select("id", "name").collect()) == [(n, "most" if n < 70 else "rest") for n in range(100)]
-
-
 def test_a_series_function_sees_times_and_gaps(spark):
     points = frame(spark, POINTS, [("a", TODAY + 2 * QUARTER, 5.0), ("a", TODAY, 1.0), ("b", TODAY, None)])
     result = apply_to_each_series(points, QuarterHourGrid.covering(points), lambda s: s.bfill() + s.index.minute)
