@@ -1,6 +1,7 @@
 """The dense ELU network, as the NumPy arithmetic that a task does on its own rows."""
 
-from collections.abc import Iterable, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -55,7 +56,7 @@ class Network(NamedTuple):
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The output for each row of inputs."""
-        return self._signals(inputs)[-1][:, 0]
+        return deque(self._signals(inputs), maxlen=1).pop()[:, 0]
 
     def gradient(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The gradient of the mean squared error, laid out like the parameters."""
@@ -74,14 +75,14 @@ class Network(NamedTuple):
     def _has_elu(self, layer: int) -> bool:
         return 0 <= layer < len(self.sizes) - 3
 
-    def _signals(self, inputs: np.ndarray) -> list[np.ndarray]:
-        signals = [inputs]
+    def _signals(self, signal: np.ndarray) -> Iterator[np.ndarray]:
+        """The inputs, and then what each layer makes of them."""
+        yield signal
         for index, (weights, biases) in enumerate(self.layers()):
-            units = signals[-1] @ weights + biases
+            signal = signal @ weights + biases
             if self._has_elu(index):
-                units = np.maximum(units, 0) + (np.exp(np.minimum(units, 0)) - 1)
-            signals.append(units)
-        return signals
+                signal = np.maximum(signal, 0) + (np.exp(np.minimum(signal, 0)) - 1)
+            yield signal
 
 
 def parameter_count(sizes: Sequence[int]) -> int:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
@@ -125,8 +126,8 @@ MODEL_LAYERS = schema(zone=TEXT, layer=INT, unit=INT, bias=DOUBLE, weights=VECTO
 PREDICTIONS = schema(ts=TIME, **dict.fromkeys(FORECAST_COLUMNS.values(), DOUBLE), time_of_forecast=TIME)
 
 # The two landing areas kept as tables, one row per received file.
-RUN_ARCHIVES = schema(archive_id=LONG, folder=TEXT, file_name=TEXT, arrived_at=TIME, content=T.BinaryType())
-MARKET_FILES = schema(file_id=LONG, folder=TEXT, file_name=TEXT, delivered_at=TIME, content=T.BinaryType())
+RUN_ARCHIVES = schema(archive_id=LONG, folder=TEXT, file_name=TEXT, arrived_at=TIME, content=BINARY)
+MARKET_FILES = schema(file_id=LONG, folder=TEXT, file_name=TEXT, delivered_at=TIME, content=BINARY)
 
 # What the loads refuse, and why.
 QUARANTINED_ARCHIVES = schema(

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from gustline.models import shards, training
 from gustline.models.control import TrainingSettings
 from gustline.models.deployed import DeployedModels
+from gustline.models.descent import Step, take_steps
 from gustline.models.examples import Examples
 from gustline.models.network import as_matrix
-from gustline.models.regressors import fit_ridge
+from gustline.models.ridge import fit_ridge
 from gustline.models.splits import is_train, split_at_random
 from gustline.models.store import ModelStore
 from gustline.models.training import network_output, scale_for_training, train_networks
@@ -55,6 +56,19 @@ def trained(spark, rows) -> ModelStore:
     return store
 
 
+@pytest.fixture
+def steps(monkeypatch) -> list[Step]:
+    """The steps that training orders during the test."""
+    ordered = []
+
+    def record(shards, steps, *rest):
+        ordered.extend(steps)
+        return take_steps(shards, steps, *rest)
+
+    monkeypatch.setattr(training, "take_steps", record)
+    return ordered
+
+
 def assert_same_networks(store: ModelStore, other: ModelStore, tolerance: float = 0) -> None:
     for zone in ZONES:
         parameters = store.load_network(zone).parameters, other.load_network(zone).parameters
@@ -119,17 +133,16 @@ def test_test_rows_have_no_influence(spark, rows, trained):
     assert_same_networks(store, trained)
 
 
-def test_stopped_training_resumes_as_if_nothing_had_happened(spark, rows, trained, tmp_path, monkeypatch):
+def test_stopped_training_resumes_as_if_nothing_had_happened(spark, rows, trained, tmp_path, steps):
     with stopped_before_publishing("progress", after=2):
         train_networks(rows, ModelStore(spark, str(tmp_path)), SMALL, folds=[0, 1])
     store = ModelStore(spark, str(tmp_path))
     assert store.load_network("AMP").sizes == (5, 8, 8, 1)
 
-    epochs, run = [], shards.Shards.run
-    monkeypatch.setattr(shards.Shards, "run", lambda self, *args: epochs.append(args[0][0].epoch) or run(self, *args))
+    steps.clear()
     for _ in range(2):
         train_networks(rows, store, SMALL, folds=[0, 1])
-    assert epochs == [20, 30, 40]
+    assert [step.epoch for step in steps if step[:2] == ("AMP", 0)] == [20, 30, 40]
     assert_same_networks(store, trained)
     assert_same_rows(store.history.read(), trained.history.read())
 
@@ -142,17 +155,11 @@ def test_one_zone_can_be_retrained_with_other_settings(spark, rows):
     assert sorted(store.history.read().select("zone", "epoch").collect()) == [("AMP", 10), ("TEN", 10), ("TEN", 15)]
 
 
-def test_epochs_after_a_cut_use_the_new_rate(spark, rows, monkeypatch):
-    orders, run = {}, shards.Shards.run
-
-    def record(self, steps, networks):
-        orders.update({(step.zone, step.epoch + step.epochs): step.learning_rate for step in steps if step.epochs})
-        return run(self, steps, networks)
-
-    monkeypatch.setattr(shards.Shards, "run", record)
+def test_epochs_after_a_cut_use_the_new_rate(spark, rows, steps):
     store = ModelStore(spark)
     train_networks(rows, store, replace(SMALL, epochs=8, check_every=1, plateau_checks=1, learning_rate=5.0))
     history = {(row.zone, row.epoch): row.learning_rate for row in store.history.read().collect()}
+    orders = {(step.zone, step.epoch + step.epochs): step.learning_rate for step in steps if step.epochs}
     assert history == orders and len(set(history.values())) > 1
 
 
@@ -163,7 +170,7 @@ def test_large_networks_are_trained_in_waves_and_averaged_in_stages(spark, rows,
     for module in (shards, training):
         monkeypatch.setattr(module, "MAX_WEIGHT_BYTES", direct.load_network("AMP").parameters.nbytes)
     monkeypatch.setattr(shards, "_FAN_IN", 3)
-    monkeypatch.setattr(shards, "_PIECE_LENGTH", 50)
+    monkeypatch.setattr(shards, "_BLOCK_BYTES", 200)
     train_networks(rows, staged, settings)
     assert_same_networks(staged, direct, tolerance=1e-5)
     with pytest.raises(ValueError, match="too many to broadcast"):
@@ -185,11 +192,11 @@ def test_further_training_never_makes_a_network_worse(spark, rows, trained):
     assert_same_networks(store, trained)
 
 
-@pytest.mark.parametrize("direct_up_to", [5, 0], ids=["direct", "iterative"])
-def test_ridge_reaches_the_optimum(rows, monkeypatch, direct_up_to):
-    monkeypatch.setattr("gustline.models.regressors._MAX_DIRECT_FEATURES", direct_up_to)
-    own = rows.where(is_train() & (F.col("zone") == "TEN"))
-    table = own.toArrow()
-    features, labels = as_matrix(table["features"]), table["label"].to_numpy()
-    optimum = np.linalg.solve(features.T @ features + 0.1 * len(labels) * np.eye(5), features.T @ labels)
-    np.testing.assert_allclose(fit_ridge(own).coefficients.toArray(), optimum, rtol=1e-6, atol=1e-6)
+@pytest.mark.parametrize("rank", [5, 2, 0], ids=["whole covariance", "sketch", "no preconditioner"])
+def test_ridge_reaches_the_optimum(rows, monkeypatch, rank):
+    monkeypatch.setattr("gustline.models.ridge._SKETCH_RANK", rank)
+    for zone, model in fit_ridge(rows).items():
+        own = rows.where(is_train() & (F.col("zone") == zone)).toArrow()
+        features, labels = as_matrix(own["features"]), own["label"].to_numpy()
+        optimum = np.linalg.solve(features.T @ features + 0.1 * len(labels) * np.eye(5), features.T @ labels)
+        np.testing.assert_allclose(model.parameters, [*optimum, labels.mean()], rtol=1e-6, atol=1e-6)
