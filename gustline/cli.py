@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.features.scoring import HISTORY_SINCE
-from gustline.features.training_set import TrainingSet, Trimming
+from gustline.features.training_set import TrainingSet, TrainingSetRules
 from gustline.jobs import database_sync, extracts, market_load, weather_load
 from gustline.jobs.forecasting import forecast_zones
 from gustline.jobs.retraining import run_model_chain, train_models
@@ -64,8 +64,11 @@ _ARGUMENTS = {
     "--since": {"type": datetime.fromisoformat, "default": HISTORY_SINCE, "help": "score the history after this time"},
     "--policy": {"choices": _POLICIES, "default": "hourly"},
     "--retention": {"choices": _RETENTIONS, "default": "lead-one"},
-    "--coverage": {"type": Fraction, "default": Trimming.coverage, "help": "least share of series with a value"},
-    "--tail": {"type": int, "default": Trimming.tail, "help": "number of latest times to drop"},
+    "--coverage": {"type": Fraction, "default": TrainingSetRules.coverage, "help": "least share of known series"},
+    "--tail": {"type": int, "default": TrainingSetRules.tail, "help": "number of latest times to drop"},
+    "--keep-target-gaps": {"action": "store_true", "help": "don't carry a zone's output forward over gaps"},
+    "--refuse-repeats": {"action": "store_true", "help": "fail if a cell has several rows, instead of merging them"},
+    "--like-training": {"action": "store_true", "help": "prepare the features exactly as training does"},
     "--zones": {"nargs": "+", "choices": ZONES, "default": ZONES},
     "--full-size": {"action": "store_true", "help": "start from 41 layers of 1,600 units and 500 epochs"},
     "--checkpoint": {"required": True, "help": "folder in which the stream saves its progress"},
@@ -76,6 +79,7 @@ _ARGUMENTS = {
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     **_SETTING_OPTIONS,
 }
+_RULES = ("--coverage", "--tail", "--keep-target-gaps")
 _TRAINING = ("--full-size", *_SETTING_OPTIONS)
 _STREAM = ("--checkpoint", "--interval", "--files-per-batch")
 
@@ -166,17 +170,17 @@ def _backfill_market(spark: SparkSession, args: Args) -> None:
     market_load.backfill_months(spark, args.landing, args.warehouse)
 
 
-@_command("export", "warehouse", "export")
+@_command("export", "warehouse", "export", "--refuse-repeats")
 def _export(spark: SparkSession, args: Args) -> None:
     """Export station power and direction, zone output and its published forecast as wide CSV."""
     tables = Warehouse(spark, args.warehouse)
-    map_concurrently(spark, lambda extract: extract.write(tables, args.export), extracts.EXTRACTS)
+    map_concurrently(spark, lambda extract: extract.write(tables, args.export, args.refuse_repeats), extracts.EXTRACTS)
 
 
-@_command("training-set", "warehouse", "export", "--coverage", "--tail")
+@_command("training-set", "warehouse", "export", *_RULES)
 def _training_set(spark: SparkSession, args: Args) -> None:
     """Export the training set and print its path."""
-    training_set = TrainingSet.build(Warehouse(spark, args.warehouse), Trimming(args.coverage, args.tail))
+    training_set = TrainingSet.build(Warehouse(spark, args.warehouse), _rules(args))
     print(extracts.write_training_set(training_set, args.export))
 
 
@@ -193,17 +197,17 @@ def _deploy(spark: SparkSession, args: Args) -> None:
     ModelStore(spark, args.models).deploy()
 
 
-@_command("forecast", "warehouse", "models", "--as-of", "--since")
+@_command("forecast", "warehouse", "models", "--as-of", "--since", "--like-training")
 def _forecast(spark: SparkSession, args: Args) -> None:
     """Append a batch of zone forecasts by the deployed models."""
-    forecast_zones(spark, args.as_of, args.warehouse, args.models, args.since)
+    forecast_zones(spark, args.as_of, args.warehouse, args.models, args.since, args.like_training)
 
 
-@_command("retrain", "warehouse", "work", "--as-of", "--since", "--coverage", "--tail", *_TRAINING)
+@_command("retrain", "warehouse", "work", "--as-of", "--since", *_RULES, *_TRAINING)
 def _retrain(spark: SparkSession, args: Args) -> None:
     """Export, build the training set, train, deploy and forecast."""
-    settings, trimming = _training_settings(args), Trimming(args.coverage, args.tail)
-    run_model_chain(spark, args.as_of, args.warehouse, args.work, settings, trimming, args.since)
+    settings, rules = _training_settings(args), _rules(args)
+    run_model_chain(spark, args.as_of, args.warehouse, args.work, settings, rules, args.since)
 
 
 @_command("stream-weather", "landing", "warehouse", "--retention", "--max-age-hours", *_STREAM)
@@ -289,6 +293,10 @@ def _compact(spark: SparkSession, args: Args) -> None:
     print(*table.superseded_folders(), sep="\n")
 
 
+def _rules(args: Args) -> TrainingSetRules:
+    return TrainingSetRules(args.coverage, args.tail, fill_targets=not args.keep_target_gaps)
+
+
 def _training_settings(args: Args) -> TrainingSettings:
     given = {field.name: getattr(args, field.name) for field in fields(TrainingSettings)}
     base = FULL_SIZE if args.full_size else TrainingSettings()

@@ -2,7 +2,7 @@
 
 Scoring prepares its features differently from training: times aren't moved back an hour, unknown power is
 interpolated rather than taken for calm, and longer gaps are bridged. The deployed models have always been
-fed this way; `training_scoring_skew` measures what it costs.
+fed this way. `like_training` switches to the preparation that they were fitted on.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.features.wind import only_listed
+from gustline.features.training_set import TRAINING_FILL_LIMIT
+from gustline.features.wind import generation_time, only_listed, training_power
 from gustline.functions.names import POWER_SUFFIX, each_zone, series_name
-from gustline.functions.numeric import mean, to_hundredths
+from gustline.functions.numeric import mean, standard_score, to_hundredths
 from gustline.functions.physics import usable_power
 from gustline.functions.times import QUARTER_HOUR, floor_time, lead_hours, slot, time_literal
 from gustline.operators.filling import linear
@@ -35,29 +36,32 @@ def quarter_hour_power(
     listed_stations: DataFrame,
     since: datetime = HISTORY_SINCE,
     each_run_alone: bool = False,
+    like_training: bool = False,
 ) -> DataFrame:
     """The listed stations' power as `series`, quarter-hour `ts` and `value`, where they have any rows.
 
     Repeated rows are averaged, and of several times in a quarter-hour the earliest known value counts.
     With `each_run_alone` every run is treated as if it were the only one, under an added `run` column.
     """
-    run = F.col("time_of_prediction")
+    run, valid_time = F.col("time_of_prediction"), F.col("forecast_timestamp")
     by = ["run"] if each_run_alone else []
     newest = run if each_run_alone else forecasts.agg(F.max(run)).scalar()
-    in_history = (lead_hours() == 1) & (F.col("forecast_timestamp") > time_literal(since))
+    in_history = (lead_hours() == 1) & (valid_time > time_literal(since))
+    label_time = generation_time(valid_time) if like_training else valid_time
+    power = training_power() if like_training else usable_power()
 
     # The newest run's lead-1 rows belong to both parts. Weighting them twice saves scanning for each part.
-    rows = forecasts.where(F.col("forecast_timestamp").isNotNull() & (in_history | (run == newest))).select(
+    rows = forecasts.where(valid_time.isNotNull() & (in_history | (run == newest))).select(
         run.alias("run"),
         "stationid",
-        "forecast_timestamp",
-        usable_power().alias("vw"),
+        label_time.alias("forecast_timestamp"),
+        power.alias("vw"),
         (in_history.cast("int") + (run == newest).cast("int")).alias("weight"),
     )
     means = rows.groupBy(*by, "stationid", "forecast_timestamp").agg(mean(F.col("vw"), F.col("weight")).alias("vw"))
 
-    quarter_hour = floor_time(F.col("forecast_timestamp"), QUARTER_HOUR).alias("ts")
-    earliest = F.min_by("vw", F.when(F.col("vw").isNotNull(), F.col("forecast_timestamp")))
+    quarter_hour = floor_time(valid_time, QUARTER_HOUR).alias("ts")
+    earliest = F.min_by("vw", F.when(F.col("vw").isNotNull(), valid_time))
     return (
         only_listed(means, listed_stations)
         .groupBy(*by, series_name(POWER_SUFFIX).alias("series"), quarter_hour)
@@ -65,9 +69,10 @@ def quarter_hour_power(
     )
 
 
-def scoring_power(tables: Warehouse, since: datetime = HISTORY_SINCE) -> DataFrame:
+def scoring_power(tables: Warehouse, since: datetime = HISTORY_SINCE, like_training: bool = False) -> DataFrame:
     """The `quarter_hour_power` of a warehouse."""
-    return quarter_hour_power(tables.read("forecasts"), tables.read("listed_stations"), since)
+    forecasts, listed_stations = tables.read("forecasts"), tables.read("listed_stations")
+    return quarter_hour_power(forecasts, listed_stations, since, like_training=like_training)
 
 
 def scoring_value() -> Column:
@@ -81,15 +86,16 @@ class ScoringSeries:
 
     grid: QuarterHourGrid
     spans: DataFrame
+    like_training: bool = False
 
     @classmethod
-    def of(cls, power: DataFrame, by: Sequence[str] = ()) -> "ScoringSeries":
+    def of(cls, power: DataFrame, by: Sequence[str] = (), like_training: bool = False) -> "ScoringSeries":
         """Put `quarter_hour_power` on the grid that covers it, or on one for each value of `by`."""
         located = power.withColumn("position", slot(F.col("ts"), QUARTER_HOUR))
         links = materialize(link_values(located, [*by, "series"]), "scoring-links")
         extents = links.groupBy(*by).agg(F.min("first").alias("first"), F.max("last").alias("last"))
         grid = QuarterHourGrid(materialize(extents, "scoring-extents"), tuple(by))
-        return cls(grid, grid.cover(links))
+        return cls(grid, grid.cover(links), like_training)
 
     def cells(self, rule: Column) -> DataFrame:
         """Every `series` at every `ts`, with the `value` that a filling rule gives."""
@@ -101,6 +107,8 @@ class ScoringSeries:
         A feature that has no series or can't be scaled is filled with the zone's least scaled value.
         Features meet their series while these are still spans, so no dense row is ever shuffled.
         """
+        if self.like_training:
+            return self._inputs_like_training(model_features)
         by = list(self.grid.by)
         spans = self.spans.withColumnRenamed("series", "feature")
 
@@ -126,3 +134,9 @@ class ScoringSeries:
             return cells.select(*by, "ts", *model_features.columns, value.alias("value"), F.lit(filled).alias("filled"))
 
         return inputs(usable, scaled(scoring_value()), False).union(inputs(unusable, F.col("stand_in"), True))
+
+    def _inputs_like_training(self, model_features: DataFrame) -> DataFrame:
+        """What is unknown counts as average, not as calm. Features without a series would only add 0."""
+        spans = self.spans.withColumnRenamed("series", "feature").join(model_features, "feature")
+        value = standard_score(to_hundredths(linear(TRAINING_FILL_LIMIT)), F.col("mean"), F.col("std"))
+        return self.grid.cells(spans).select(*self.grid.by, "ts", *model_features.columns, value.alias("value"))

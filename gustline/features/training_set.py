@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gustline.features.wind import listed_wind, power_points
 from gustline.features.zones import area_values, capacity_at, recent_capacity
 from gustline.functions.numeric import to_hundredths
-from gustline.operators.filling import carried_forward, linear
+from gustline.operators.filling import carried_forward, linear, unfilled
 from gustline.operators.grids import ObservedGrid, unfold
 from gustline.operators.matrix import Matrix
 from gustline.schemas import GENERATION, ZONE_MAPCODES
@@ -30,15 +30,23 @@ class Kind(IntEnum):
 
 
 @dataclass(frozen=True)
-class Trimming:
-    """Which times are unfit to learn from.
+class TrainingSetRules:
+    """How gaps are filled, and which times are unfit to learn from.
 
-    A time is too sparse if fewer than `coverage` of all series have a value. The `tail` latest of the
-    others go as well, because zones report late and their last day is mostly carried forward.
+    With `fill_targets`, a zone's last known output stands in for missing ones, which invents labels. A
+    time is too sparse if fewer than `coverage` of all series have a value. The `tail` latest of the others
+    go as well, because zones report late and their last day is mostly missing.
     """
 
     coverage: Fraction = Fraction(3000, 3221)
     tail: int = 96
+    fill_targets: bool = True
+
+    def filled(self, spans: DataFrame) -> DataFrame:
+        """The `value` of every series at every grid `position`."""
+        target = carried_forward() if self.fill_targets else unfilled()
+        value = F.when(F.col("kind") == Kind.TARGET.value, target).otherwise(linear(TRAINING_FILL_LIMIT))
+        return unfold(spans).select("position", "kind", "series", value.alias("value"))
 
 
 @dataclass(frozen=True)
@@ -47,17 +55,22 @@ class TrainingSet:
 
     spans: DataFrame
     verdicts: DataFrame
+    rules: TrainingSetRules
 
     @classmethod
-    def build(cls, warehouse: Warehouse, trimming: Trimming = Trimming()) -> "TrainingSet":
+    def build(cls, warehouse: Warehouse, rules: TrainingSetRules = TrainingSetRules()) -> "TrainingSet":
         """Extract targets and features from the warehouse and align them."""
         power = power_points(listed_wind(warehouse))
         output = materialize(area_values(warehouse.read("generation"), GENERATION), "output")
-        return cls.align(power, output, warehouse.read("capacity_lines"), trimming)
+        return cls.align(power, output, warehouse.read("capacity_lines"), rules)
 
     @classmethod
     def align(
-        cls, power: DataFrame, output: DataFrame, capacity_lines: DataFrame, trimming: Trimming = Trimming()
+        cls,
+        power: DataFrame,
+        output: DataFrame,
+        capacity_lines: DataFrame,
+        rules: TrainingSetRules = TrainingSetRules(),
     ) -> "TrainingSet":
         """Put station power (`series`, `ts`, `value`) on the times of output (`mapcode`, `ts`, `value`)."""
         grid = ObservedGrid.of(output)
@@ -72,7 +85,7 @@ class TrainingSet:
             .union(shares.select(F.lit(Kind.CAPACITY.value), "zone", "ts", "share"))
         )
         spans = materialize(grid.spans(points, ["kind", "series"]), "training-spans")
-        return cls(spans, materialize(_judge_times(spans, grid, trimming), "training-times"))
+        return cls(spans, materialize(_judge_times(spans, grid, rules), "training-times"), rules)
 
     def series(self, kind: Kind | None = None) -> DataFrame:
         """The `kind` and name of every `series`, or of those of one kind."""
@@ -81,7 +94,7 @@ class TrainingSet:
     def exact_cells(self, kind: Kind | None = None) -> DataFrame:
         """The `value` of each series at each kept `ts`, null where unknown."""
         kept = self.verdicts.where(F.col("verdict") == "kept").select("position", "ts")
-        return _filled(self._spans_of(kind)).join(kept, "position").select("ts", "kind", "series", "value")
+        return self.rules.filled(self._spans_of(kind)).join(kept, "position").select("ts", "kind", "series", "value")
 
     def cells(self, kind: Kind | None = None) -> DataFrame:
         """The cells as they are stored and learned from: to two decimals."""
@@ -95,18 +108,13 @@ class TrainingSet:
         return self.spans if kind is None else self.spans.where(F.col("kind") == kind.value)
 
 
-def _filled(spans: DataFrame) -> DataFrame:
-    rule = F.when(F.col("kind") == Kind.TARGET.value, carried_forward()).otherwise(linear(TRAINING_FILL_LIMIT))
-    return unfold(spans).select("position", "kind", "series", rule.alias("value"))
-
-
-def _judge_times(spans: DataFrame, grid: ObservedGrid, trimming: Trimming) -> DataFrame:
-    coverage = Fraction(trimming.coverage).limit_denominator()
-    counts = _filled(spans).groupBy("position").agg(
+def _judge_times(spans: DataFrame, grid: ObservedGrid, rules: TrainingSetRules) -> DataFrame:
+    coverage = Fraction(rules.coverage).limit_denominator()
+    counts = rules.filled(spans).groupBy("position").agg(
         F.count("*").alias("series_count"), F.count("value").alias("value_count")
     )
     is_sparse = F.col("value_count") * coverage.denominator < F.col("series_count") * coverage.numerator
-    tail = counts.where(~is_sparse).orderBy(F.desc("position")).limit(trimming.tail)
+    tail = counts.where(~is_sparse).orderBy(F.desc("position")).limit(rules.tail)
     in_tail = F.col("position") >= tail.agg(F.min("position")).scalar()
     verdict = F.when(is_sparse, "sparse").when(in_tail, "tail").otherwise("kept")
     return grid.with_time(counts).withColumn("verdict", verdict)

@@ -105,5 +105,6 @@ def _load_sound(tables: Warehouse, lines: DataFrame) -> list[Row]:
 
 
 def _belongs_to(deliveries: Iterable[tuple[str, datetime]]) -> Column:
-    wanted = [F.struct(F.lit(name).alias("file_name"), time_literal(at).alias("received_at")) for name, at in deliveries]
-    return F.struct(DELIVERY).isin(wanted)
+    return F.struct(DELIVERY).isin(
+        [F.struct(F.lit(name).alias("file_name"), time_literal(at).alias("received_at")) for name, at in deliveries]
+    )

@@ -1,9 +1,11 @@
 """Setting the warehouse's tables up, describing them, and filling the narrow wind-speed table."""
 
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from gustline.schemas import WIND_SPEEDS
 from gustline.session import map_concurrently, run_concurrently
@@ -32,13 +34,17 @@ def create_tables(spark: SparkSession, warehouse: str) -> None:
 def describe_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Each column's position from 1, type, row count and null count, from one pass over each table."""
 
-    def describe(name: str, rows: DataFrame) -> DataFrame:
-        columns = ", ".join(
-            f"struct('{field.name}' AS column_name, {position} AS position, '{field.dataType.simpleString()}' AS data_type, "
-            f"count(*) AS row_count, count(*) - count(`{field.name}`) AS null_count)"
-            for position, field in enumerate(rows.schema, start=1)
+    def column(position: int, field: StructField) -> Column:
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(field.name)).alias("null_count"),
         )
-        counted = rows.selectExpr(f"array({columns}) AS columns")
+
+    def describe(name: str, rows: DataFrame) -> DataFrame:
+        counted = rows.agg(F.array(*starmap(column, enumerate(rows.schema, start=1))).alias("columns"))
         return counted.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
     return reduce(DataFrame.union, [describe(name, rows) for name, rows in tables.items()])

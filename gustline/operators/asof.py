@@ -19,7 +19,8 @@ def asof_join(
     """
     history = Window.partitionBy(*keys).orderBy("valid_from")
     carried = F.struct(*(name for name in changes.columns if name not in (*keys, "valid_from")))
-    periods = changes.select(*keys, "valid_from", F.lead("valid_from").over(history).alias("until"), carried.alias("change"))
+    until = F.lead("valid_from").over(history)
+    periods = changes.select(*keys, "valid_from", until.alias("until"), carried.alias("change"))
 
     buckets = F.sequence(slot(F.col("valid_from"), bucket_seconds), slot(F.col("until"), bucket_seconds))
     past = periods.withColumn("bucket", F.explode(buckets)).alias("past")
@@ -30,6 +31,7 @@ def asof_join(
         return [*same_key, F.col(f"{side}.valid_from") <= F.col("ts")]
 
     not_over = [F.col("bucket") == slot(F.col("ts"), bucket_seconds), F.col("ts") < F.col("past.until")]
-    joined = facts.alias("fact").join(past, has_begun("past") + not_over, "left").join(current, has_begun("current"), "left")
+    joined = facts.alias("fact").join(past, has_begun("past") + not_over, "left")
+    joined = joined.join(current, has_begun("current"), "left")
     in_force = joined.select("fact.*", F.coalesce("past.change", "current.change").alias("change"))
     return in_force.select(*facts.columns, "change.*")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.features.scoring import HISTORY_SINCE, ScoringSeries, scoring_power, scoring_value
@@ -15,6 +15,7 @@ from gustline.models.deployed import DeployedModels
 from gustline.operators.filling import unfilled
 from gustline.plans.series import interpolate_wind_power
 from gustline.schemas import GENERATION, GENERATION_FORECAST
+from gustline.session import map_concurrently
 from gustline.storage.warehouse import Warehouse
 
 # Reads the views that `register_scoring_views` defines. `:since` is the cut-off of the history.
@@ -27,9 +28,12 @@ SELECT 'history' AS source, forecast_timestamp, time_of_prediction, stationid, v
 FROM forecast_power LEFT SEMI JOIN listed_stations USING (stationid)
 WHERE lead_hours = 1 AND forecast_timestamp > CAST(:since AS TIMESTAMP_NTZ)
 UNION ALL
-SELECT 'latest', forecast_timestamp, time_of_prediction, listed.stationid, if(newest.stationid IS NULL, 0, vw)
-FROM (SELECT DISTINCT stationid FROM listed_stations WHERE stationid IS NOT NULL) AS listed
-LEFT JOIN newest ON newest.stationid = listed.stationid
+SELECT 'latest', forecast_timestamp, time_of_prediction, stationid, vw
+FROM newest LEFT SEMI JOIN listed_stations USING (stationid)
+UNION ALL
+SELECT 'latest', NULL, NULL, stationid, 0
+FROM (SELECT DISTINCT stationid FROM listed_stations WHERE stationid IS NOT NULL)
+LEFT ANTI JOIN (SELECT DISTINCT stationid FROM newest) USING (stationid)
 """
 
 
@@ -115,3 +119,30 @@ def deployed_model_error(
         mean_absolute(published).alias("day_ahead_mae"),
         mean_squared(published).alias("day_ahead_mse"),
     )
+
+
+def compare_scoring_preparations(
+    spark: SparkSession, warehouse: str, models: str | None = None, since: datetime = HISTORY_SINCE
+) -> DataFrame:
+    """The deployed models' error per zone when fed in the usual 'scoring' way, and when fed as in 'training'."""
+    tables, deployed = Warehouse(spark, warehouse), DeployedModels.load(spark, models or warehouse)
+
+    def forecasts(preparation: str) -> DataFrame:
+        like_training = preparation == "training"
+        series = ScoringSeries.of(scoring_power(tables, since, like_training), like_training=like_training)
+        return deployed.forecast(series).withColumnRenamed("forecast", preparation).dropna()
+
+    def errors(preparation: str) -> Column:
+        error = F.col(preparation) - F.col("value")
+        return F.struct(
+            F.lit(preparation).alias("preparation"),
+            F.count("*").alias("pairs"),
+            mean_absolute(error).alias("mae"),
+            mean_squared(error).alias("mse"),
+        )
+
+    preparations = ("scoring", "training")
+    usual, consistent = map_concurrently(spark, forecasts, preparations)
+    actual = zone_values(area_values(tables.read("generation"), GENERATION))
+    zones = usual.join(consistent, ["zone", "ts"]).join(actual, ["zone", "ts"]).groupBy("zone")
+    return zones.agg(F.array(*map(errors, preparations)).alias("both")).select("zone", F.inline("both"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.features.training_set import Kind, TrainingSet, Trimming
+from gustline.features.training_set import Kind, TrainingSet, TrainingSetRules
 from gustline.functions.numeric import standard_score
 from gustline.models.examples import Examples, feature_cells, zone_labels
 from gustline.models.scaling import training_statistics
@@ -14,9 +14,9 @@ from gustline.storage.scratch import materialize
 from gustline.storage.warehouse import Warehouse
 
 
-def trim_training_times(spark: SparkSession, warehouse: str, trimming: Trimming = Trimming()) -> DataFrame:
+def trim_training_times(spark: SparkSession, warehouse: str, rules: TrainingSetRules = TrainingSetRules()) -> DataFrame:
     """For every time of the training grid, how many series have a value and whether the time is kept."""
-    verdicts = TrainingSet.build(Warehouse(spark, warehouse), trimming).verdicts
+    verdicts = TrainingSet.build(Warehouse(spark, warehouse), rules).verdicts
     return verdicts.select("ts", "series_count", "value_count", "verdict")
 
 

@@ -39,8 +39,9 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The received files as a stream, oldest first. Each path is seen once, so resends need a receipt."""
-    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_received(files.load(landing, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch or ALL_FILES), landing)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = reader.load(landing, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch or ALL_FILES)
+    return _as_received(files, landing)
 
 
 def land_files(files: DataFrame, landing: str) -> None:

@@ -112,12 +112,15 @@ def to_market_rows(rows: DataFrame, dataset: MarketDataset) -> DataFrame:
 @contextmanager
 def _lenient_decoding(spark: SparkSession) -> Iterator[None]:
     """Expressions built in here decode a cut-off character to U+FFFD, a bad line, instead of failing."""
-    before = spark.conf.get(_LENIENT_DECODING)
+    before = spark.conf.get(_LENIENT_DECODING, None)
     spark.conf.set(_LENIENT_DECODING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_LENIENT_DECODING, before)
+        if before is None:
+            spark.conf.unset(_LENIENT_DECODING)
+        else:
+            spark.conf.set(_LENIENT_DECODING, before)
 
 
 def _lines(files: DataFrame) -> DataFrame:

@@ -67,9 +67,11 @@ def kml(run: datetime, stations: Sequence[str], steps: int = 3, speed: float = 5
     def series(measure: str) -> str:
         base = {"pppp": 101000, "ttt": 285, "td": 280, "ff": speed}.get(measure, -2)
         tokens = ["-" if measure == "tx" and step else f"{base + step / 4:.2f}" for step in range(steps)]
-        return f'<dwd:Forecast dwd:elementName="{measure.title()}"><dwd:value>  {"   ".join(tokens)}\n</dwd:value></dwd:Forecast>'
+        value = f"<dwd:value>  {'   '.join(tokens)}\n</dwd:value>"
+        return f'<dwd:Forecast dwd:elementName="{measure.title()}">{value}</dwd:Forecast>'
 
-    times = "".join(f"<dwd:TimeStep>{run + (step + 1) * HOUR:%Y-%m-%dT%H:%M:%S}.000Z</dwd:TimeStep>" for step in range(steps))
+    valid_times = (run + (step + 1) * HOUR for step in range(steps))
+    times = "".join(f"<dwd:TimeStep>{valid.isoformat()}.000Z</dwd:TimeStep>" for valid in valid_times)
     placemarks = "".join(
         f"<kml:Placemark><kml:name>{escape(station)}</kml:name>"
         f"<kml:ExtendedData>{''.join(map(series, MEASURES))}</kml:ExtendedData>"
@@ -102,10 +104,10 @@ def market_line(dataset: MarketDataset, at: datetime, value: object, **fields) -
 
 
 def market_file(
-    file_id: int, name: str, delivered_at: datetime, lines: Sequence[str], folder: str = "desk", codec: str = "utf-16-le"
+    file_id: int, name: str, at: datetime, lines: Sequence[str], folder: str = "desk", codec: str = "utf-16-le"
 ) -> dict:
-    content = "\r\n".join(["﻿any\theader", *lines]).encode(codec)
-    return {"file_id": file_id, "folder": folder, "file_name": name, "delivered_at": delivered_at, "content": content}
+    content = "\r\n".join(["\N{BYTE ORDER MARK}any\theader", *lines]).encode(codec)
+    return {"file_id": file_id, "folder": folder, "file_name": name, "delivered_at": at, "content": content}
 
 
 def odd_tables() -> dict[str, list[dict]]:
@@ -162,7 +164,8 @@ def _odd_market(chance: random.Random, dataset: MarketDataset, hours: list[datet
                 rows.append(market_row(dataset, mapcode, at, size * _wind(at + HOUR) ** 2 + chance.random()))
         for resolution in ("PT15M", "PT30M", "PT60M"):
             if at.minute % int(resolution[2:4]) == 0:
-                labels = {"resolutioncode": resolution, "areatypecode": "BZN", "currency": chance.choice(["EUR", "XTS"])}
+                labels = {"resolutioncode": resolution, "areatypecode": "BZN"}
+                labels["currency"] = chance.choice(["EUR", "XTS"])
                 rows.append(market_row(dataset, "FR", at, chance.uniform(-5, 50), **labels))
     corrections = [row | {dataset.measure: row[dataset.measure] - 1} for row in chance.sample(rows, 60)]
     return rows + corrections[:30] + [row | {"updatetime": TODAY + 9 * HOUR} for row in corrections[30:]]
@@ -267,7 +270,8 @@ def _odd_models(chance: random.Random, stations: list[str]) -> dict[str, list[di
     for zone, sizes in zip(ZONES, ([3, 3, 3, 1], [11, 2, 1], [2, 1], [1])):
         scalers = [(200.0, 0.0), (None, 100.0), (200.0, None), (150.0, -90.0), *[(250.5, 210.25)] * len(stations)]
         for station, (mean, std) in zip(chance.sample(stations, len(stations)), scalers):
-            features.append({"zone": zone, "feature": f"{station}_vw", "mean": mean, "std": std, "weights": weights(sizes[0])})
+            scaler = {"zone": zone, "feature": f"{station}_vw", "mean": mean, "std": std}
+            features.append(scaler | {"weights": weights(sizes[0])})
         for layer, (inputs, units) in enumerate(zip([0, *sizes], sizes), start=1):
             for unit, bias in enumerate(weights(units), start=1):
                 layers.append({"zone": zone, "layer": layer, "unit": unit, "bias": bias, "weights": weights(inputs)})

@@ -26,7 +26,8 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, warehouse):
 
 def test_small_counts_are_exact(spark, warehouse):
     exact = """
-        SELECT time_of_prediction::DATE, count(*), count(DISTINCT stationid), count(DISTINCT (stationid, forecast_timestamp))
+        SELECT time_of_prediction::DATE, count(*),
+            count(DISTINCT stationid), count(DISTINCT (stationid, forecast_timestamp))
         FROM forecasts
         WHERE stationid IS NOT NULL AND forecast_timestamp IS NOT NULL AND time_of_prediction IS NOT NULL
         GROUP BY 1

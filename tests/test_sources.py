@@ -1,4 +1,5 @@
 from datetime import datetime
+from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
@@ -6,6 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gustline.features.training_set import Kind, TrainingSet, TrainingSetRules
+from gustline.jobs.extracts import ZONE_GENERATION
 from gustline.operators.matrix import Matrix
 from gustline.plans import exports
 from gustline.plans.sql import statement
@@ -115,3 +118,17 @@ def test_the_training_set_has_targets_then_capacities_then_features(spark, odd_w
     assert list(written.columns) == [*sorted(ZONE_MAPCODES.values()), *ZONES, *sorted(written.columns[8:])]
     assert written.index.is_monotonic_increasing
     assert_same_rows(read_matrix_csv(spark, path).cells(), cells)
+
+
+def test_an_export_can_refuse_repeated_keys(spark, odd_warehouse, tmp_path):
+    with pytest.raises(ValueError, match="repeated keys"):
+        ZONE_GENERATION.write(Warehouse(spark, odd_warehouse), str(tmp_path), refuse_repeats=True)
+    assert latest_export(spark, str(tmp_path), "zone_generation") is None
+
+
+def test_a_training_set_without_invented_labels(spark, odd_warehouse):
+    rules = TrainingSetRules(coverage=Fraction(0), tail=0, fill_targets=False)
+    targets = TrainingSet.build(Warehouse(spark, odd_warehouse), rules).cells(Kind.TARGET)
+    published = run_sql(statement("export_zone_generation"), odd_warehouse).to_pylist()
+    expected = [row | {"series": row["mapcode"]} for row in published if row["mapcode"] in ZONE_MAPCODES.values()]
+    assert_rows(targets.drop("kind"), expected)
