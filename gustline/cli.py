@@ -24,7 +24,8 @@ from gustline.schemas import FORECASTS, GENERATION, GENERATION_FORECAST, MARKET_
 from gustline.session import build_session, map_concurrently
 from gustline.sources.capacity import read_capacity_lines
 from gustline.sources.database import Database
-from gustline.storage.warehouse import SCHEMAS, Warehouse
+from gustline.storage.catalog import TABLES
+from gustline.storage.warehouse import Warehouse
 from gustline.streaming import reports
 from gustline.streaming.batches import Schedule, stream_parquet
 from gustline.streaming.market_months import start_month_restatement
@@ -53,7 +54,7 @@ _ARGUMENTS = {
     "training_set": {"help": "folder of a training set's CSV files"},
     "file": {"help": "path of the file"},
     "market_table": {"choices": _DATASETS},
-    "table": {"choices": SCHEMAS},
+    "table": {"choices": TABLES},
     "url": {"help": "JDBC URL of the database"},
     "year": {"type": int},
     "month": {"type": int},
@@ -287,7 +288,7 @@ def _sql(spark: SparkSession, args: Args) -> None:
 
 @_command("compact", "table", "warehouse")
 def _compact(spark: SparkSession, args: Args) -> None:
-    """Rewrite a table as few large files, and print the folders that it no longer needs."""
+    """Merge a table's small files, and print the folders that it no longer needs."""
     table = Warehouse(spark, args.warehouse).table(args.table)
     table.compact()
     print(*table.superseded_folders(), sep="\n")

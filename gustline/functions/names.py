@@ -10,7 +10,7 @@ _RUN_FILE_FORMAT = "MOSMIX_S_%04d%02d%02d%02d_240.kmz"
 _RUN_FILE_PATTERN = r"\AMOSMIX_S_(?!0000)(\d{4})(\d\d)(\d\d)(\d\d)_240\.kmz\z"
 
 # A market file is named by year, unpadded month and dataset.
-_MONTH_FILE_FORMAT = "%d_%d_%s.csv"
+_MONTH_FILE_FORMAT = "%04d_%d_%s.csv"
 _MONTH_FILE_PATTERN = rf"\A(\d{{4}})_([1-9]|1[0-2])_({'|'.join(d.name for d in MARKET_DATASETS)})\.csv\z"
 
 POWER_SUFFIX = "_vw"

@@ -4,6 +4,7 @@
 its clock changes. Everything here uses interval arithmetic instead.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
@@ -27,6 +28,11 @@ def time_literal(moment: datetime | None) -> Column:
     return F.lit(moment and as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def is_any_of(ts: Column, moments: Iterable[datetime]) -> Column:
+    """Whether the time is one of these."""
+    return ts.isin([time_literal(moment) for moment in moments])
+
+
 def add_seconds(ts: Column, seconds: Column | int) -> Column:
     """The time moved forward, or back for a negative number."""
     return ts + F.expr("INTERVAL '1' SECOND") * seconds

@@ -1,14 +1,13 @@
 """Loading market files, each delivery of which restates a whole month of one table."""
 
 import logging
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.names import is_month_file, month_file_name
-from gustline.functions.times import time_literal
+from gustline.functions.times import is_any_of, time_literal
 from gustline.schemas import MARKET_DATASETS, QUARANTINED_LINES, MarketDataset
 from gustline.session import map_concurrently, run_concurrently
 from gustline.sources.landing import read_landing
@@ -88,7 +87,7 @@ def _restate(tables: Warehouse, files: DataFrame) -> list[Row]:
 
     loaded = []
     while untried:
-        attempt = _belongs_to((file_name, times.pop()) for file_name, times in untried.items())
+        attempt = _belongs_to([(file_name, times.pop()) for file_name, times in untried.items()])
         loaded += _load_sound(tables, materialize(parse_market_files(files.where(attempt)), "market-lines"))
         settled = {delivery.file_name for delivery in loaded}
         untried = {name: times for name, times in untried.items() if times and name not in settled}
@@ -104,7 +103,7 @@ def _load_sound(tables: Warehouse, lines: DataFrame) -> list[Row]:
     return sound
 
 
-def _belongs_to(deliveries: Iterable[tuple[str, datetime]]) -> Column:
-    return F.struct(DELIVERY).isin(
-        [F.struct(F.lit(name).alias("file_name"), time_literal(at).alias("received_at")) for name, at in deliveries]
-    )
+def _belongs_to(deliveries: list[tuple[str, datetime]]) -> Column:
+    pairs = [F.struct(F.lit(name).alias("file_name"), time_literal(at).alias("received_at")) for name, at in deliveries]
+    # The test of the times alone is one that Parquet can skip files by.
+    return is_any_of(F.col("received_at"), {at for _, at in deliveries}) & F.struct(DELIVERY).isin(pairs)

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructField
 
 from gustline.schemas import WIND_SPEEDS
 from gustline.session import map_concurrently, run_concurrently
-from gustline.storage.warehouse import STAGING_TABLES, Warehouse
+from gustline.storage.catalog import STAGING_TABLES
+from gustline.storage.warehouse import Warehouse
 
 MAX_STATION_ID_LENGTH = 5
 

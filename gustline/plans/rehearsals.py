@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.times import time_literal
+from gustline.functions.times import is_any_of
 from gustline.jobs import market_load, weather_load
 from gustline.jobs.forecasting import forecast_zones
 from gustline.jobs.retraining import run_model_chain
@@ -31,8 +31,9 @@ from gustline.session import local_rows, map_concurrently, run_concurrently
 from gustline.sources.archives import Archives
 from gustline.sources.landing import land_files, read_landing
 from gustline.sources.market_files import good_lines, parse_market_files, to_market_rows
+from gustline.storage.catalog import STAGING_TABLES
 from gustline.storage.scratch import materialize, scratch_path
-from gustline.storage.warehouse import STAGING_TABLES, Warehouse
+from gustline.storage.warehouse import Warehouse
 
 # The clock of a rehearsal. It is fixed unless given, so that the same data always gives the same result.
 REHEARSAL_TIME = datetime(2020, 6, 4, 12, 30)
@@ -85,7 +86,7 @@ def backfill_weather_runs(spark: SparkSession, warehouse: str) -> DataFrame:
     sandbox, landing = stage(spark, warehouse, "run_archives", "forecasts", "stations")
     loaded = weather_load.backfill_runs(spark, landing, sandbox.path)
     run = F.col("time_of_prediction")
-    is_new = run.isin([time_literal(moment) for moment in loaded])
+    is_new = is_any_of(run, loaded)
     return sandbox.read("forecasts").where(run.isNotNull()).groupBy(run.alias("run"), is_new.alias("loaded")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("stationid").alias("station_count"),

@@ -50,9 +50,6 @@ MEASURES = tuple(
 FORECASTS = schema(
     forecast_timestamp=TIME, time_of_prediction=TIME, stationid=TEXT, **dict.fromkeys(MEASURES, DOUBLE)
 )
-# The part of a forecast row that its wind power follows from.
-POWER_COLUMNS = ["forecast_timestamp", "time_of_prediction", "stationid", "pppp", "ttt", "td", "ff"]
-
 STATIONS = schema(stationid=TEXT, lat=DOUBLE, long=DOUBLE, height=DOUBLE)
 LISTED_STATIONS = schema(stationid=TEXT)
 WIND_SPEEDS = schema(forecasttime=TIME, time_of_prediction=TIME, stationid=TEXT, ff=T.DecimalType(4, 2))
@@ -139,3 +136,33 @@ QUARANTINED_LINES = schema(
 REFUSED_WIND_SPEEDS = schema(
     forecasttime=TIME, time_of_prediction=TIME, stationid=TEXT, ff=DOUBLE, reason=TEXT
 )
+
+# Every line of the market files, good or bad, with where it came from.
+MARKET_LINES = schema(
+    file_id=LONG,
+    file_name=TEXT,
+    received_at=TIME,
+    file_year=INT,
+    file_month=INT,
+    line_no=LONG,
+    fault=TEXT,
+    text=TEXT,
+    **{field.name: field.dataType for field in MARKET_ROWS},
+)
+
+# The part of a forecast row that its wind power follows from.
+RUN_WEATHER = schema(
+    forecast_timestamp=TIME, time_of_prediction=TIME, stationid=TEXT, pppp=DOUBLE, ttt=DOUBLE, td=DOUBLE, ff=DOUBLE
+)
+RUNS = schema(run=TIME)
+RUN_FORECASTS = schema(run=TIME, ts=TIME, **dict.fromkeys(FORECAST_COLUMNS.values(), DOUBLE))
+ADMISSIONS = schema(
+    file_id=LONG, folder=TEXT, run=TIME, age_hours=LONG, verdict=TEXT, placemarks=LONG, rows_loaded=LONG, batch=TEXT
+)
+HOURLY_POWER = schema(stationid=TEXT, ts=TIME, row_count=LONG, vw=DOUBLE)
+LATEST_WIND = schema(stationid=TEXT, forecast_timestamp=TIME, time_of_prediction=TIME, ff=DOUBLE, dd=DOUBLE)
+
+_SERIES = dict.fromkeys(MARKET_SERIES, TEXT)
+_REVISION = schema(updatetime=TIME, value=DOUBLE)
+DAY_AHEAD_PAIRS = schema(**_SERIES, datetime=TIME, actual=_REVISION, forecast=_REVISION)
+DAILY_ERRORS = schema(**_SERIES, utc_date=DATE, pairs=LONG, mae=DOUBLE, mse=DOUBLE)

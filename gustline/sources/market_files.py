@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gustline.functions.names import is_month_file, month_of_file, translate
 from gustline.functions.numeric import finite
 from gustline.operators.partitioning import task_count
-from gustline.schemas import DOUBLE, INT, MARKET_DATASETS, MARKET_ROWS, TIME, MarketDataset
+from gustline.schemas import DOUBLE, INT, MARKET_DATASETS, MARKET_LINES, MARKET_ROWS, TIME, MarketDataset
 
 # A delivery is all files, in any folder, that share these columns. It is loaded whole or not at all.
 DELIVERY = ["file_name", "received_at"]
@@ -39,11 +39,10 @@ _LENIENT_DECODING = "spark.sql.legacy.codingErrorAction"
 
 
 def parse_market_files(files: DataFrame) -> DataFrame:
-    """One row per header and non-empty line of the received files that aren't stray.
+    """A row of `MARKET_LINES` for the header and each non-empty line of the received files that aren't stray.
 
-    A row has its file's `file_id`, `file_name`, `received_at`, `file_year` and `file_month`, its `line_no`
-    and the columns of `MARKET_ROWS`. A bad line has a `fault` and keeps its `text`. Headers are line 1;
-    they stay so that a file without data still shows.
+    A bad line has a `fault` and keeps its `text`. Headers are line 1, and stay so that a file without data
+    still shows.
     """
     fields = _lines(files).withColumn("fields", F.split("text", "\t"))
     texts = fields.withColumns({f"{field.name}_text": _field_text(field.name) for field in _FIELDS})
@@ -62,16 +61,8 @@ def parse_market_files(files: DataFrame) -> DataFrame:
         .when(reduce(or_, unreadable), "unreadable")
         .when(~own_month, "wrong_month")
     )
-    return typed.withColumn("fault", fault).select(
-        "file_id",
-        *DELIVERY,
-        "file_year",
-        "file_month",
-        "line_no",
-        "fault",
-        F.when(F.col("fault").isNotNull(), F.col("text")).alias("text"),
-        *MARKET_ROWS.names,
-    )
+    judged = typed.withColumn("fault", fault)
+    return judged.withColumn("text", F.when(F.col("fault").isNotNull(), F.col("text"))).select(MARKET_LINES.names)
 
 
 def good_lines(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.times import time_literal
+from gustline.functions.times import is_any_of, time_literal
 from gustline.operators.retention import Retention, is_retained
 from gustline.storage.table import BatchId, Partition
 from gustline.storage.warehouse import Warehouse
@@ -28,7 +28,7 @@ class ForecastHistory:
     def stored_runs(self, candidates: Collection[datetime]) -> DataFrame:
         """Those of the candidates that have any row, as `run`."""
         partitions = [(run.year * 100 + run.month, level.value) for run in candidates for level in Retention]
-        return self._runs(partitions).where(F.col("run").isin([time_literal(run) for run in candidates]))
+        return self._runs(partitions).where(is_any_of(F.col("run"), candidates))
 
     def expiring_runs(self, retention: Retention) -> DataFrame:
         """The runs with rows that the policy doesn't keep for good, as `run`."""

@@ -6,6 +6,7 @@ table. Readers see the old table or the new one. Each table has one writer at a
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -89,8 +90,7 @@ class Table:
         """The table, or some of its partitions, as it is now. Later changes don't reach the result."""
         paths = [self._folder / folder for folder in self._manifest().folders_of(partitions)]
         if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
         return reader.parquet(*paths).select(self.schema.names)
 
@@ -100,7 +100,9 @@ class Table:
 
     def append_new(self, rows: DataFrame, keys: list[str]) -> None:
         """Add the rows whose keys the table doesn't have yet."""
-        self.append(rows.join(self.read(), keys, "left_anti"))
+        new = rows.join(self.read(), keys, "left_anti")
+        if not self.exists() or not new.isEmpty():
+            self.append(new)
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Replace all rows."""
@@ -119,11 +121,12 @@ class Table:
         after = _Manifest(version, folders, before.batches | dict([batch] if batch else []))
         self._manifests.publish(f"{version:010d}.json", json.dumps(asdict(after)).encode())
 
-    def compact(self, partitions: Iterable[Partition] | None = None) -> None:
-        """Rewrite the many small files that appends leave as few large ones."""
-        chosen = self.partitions() if partitions is None else set(partitions)
-        rows = self.read(chosen).withColumns(self.layout).hint("rebalance", *self.layout)
-        self.replace(chosen, rows.select(self.schema.names))
+    def compact(self) -> None:
+        """Rewrite the partitions that several appends have left in pieces as few large files."""
+        pieces = Counter(map(_partition_of, self._manifest().folders))
+        if scattered := [partition for partition, count in pieces.items() if count > 1]:
+            rows = self.read(scattered).withColumns(self.layout).hint("rebalance", *self.layout)
+            self.replace(scattered, rows.select(self.schema.names))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. They may be deleted once no running job reads them."""

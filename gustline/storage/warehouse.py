@@ -1,54 +1,13 @@
 """The warehouse: a folder of tables with declared schemas."""
 
-from collections.abc import Callable
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from gustline import schemas
-from gustline.functions.times import month_number
 from gustline.operators.partitioning import spread
-from gustline.operators.retention import strictest_retention
+from gustline.storage.catalog import TABLES
 from gustline.storage.folder import Folder
 from gustline.storage.scratch import scratch_path
 from gustline.storage.table import Table
 
-SCHEMAS = {
-    "forecasts": schemas.FORECASTS,
-    "stations": schemas.STATIONS,
-    **{dataset.table: dataset.schema for dataset in schemas.MARKET_DATASETS},
-    "listed_stations": schemas.LISTED_STATIONS,
-    "capacity_lines": schemas.CAPACITY_LINES,
-    "run_archives": schemas.RUN_ARCHIVES,
-    "market_files": schemas.MARKET_FILES,
-    "predictions": schemas.PREDICTIONS,
-    "wind_speeds": schemas.WIND_SPEEDS,
-    "refused_wind_speeds": schemas.REFUSED_WIND_SPEEDS,
-    "quarantined_archives": schemas.QUARANTINED_ARCHIVES,
-    "quarantined_lines": schemas.QUARANTINED_LINES,
-}
-
-# The tables that the weather and market loads fill.
-STAGING_TABLES = ("forecasts", "stations", "generation", "generation_forecast", "prices")
-
-
-def _by_month() -> dict[str, Column]:
-    return {"year": F.col("year"), "month": F.col("month")}
-
-
-# Each layout follows the table's unit of change. Pruning drops whole `retention` partitions of the
-# forecasts and a restatement replaces one month, so neither reads or rewrites history.
-_LAYOUTS: dict[str, Callable[[], dict[str, Column]]] = {
-    "forecasts": lambda: {
-        "run_month": month_number(F.col("time_of_prediction")),
-        "retention": strictest_retention(),
-    },
-    **{dataset.table: _by_month for dataset in schemas.MARKET_DATASETS},
-    "predictions": lambda: {"issue_date": F.col("time_of_forecast").cast("date")},
-    "wind_speeds": lambda: {"valid_date": F.col("forecasttime").cast("date")},
-}
-_CLUSTERING = {"wind_speeds": ["forecasttime", "time_of_prediction"]}
-
 # In a sandbox, this file names the warehouse that it was made from.
 _BASE_FILE = "_base"
 
@@ -89,7 +48,7 @@ class Warehouse:
             return self._open(name).read()
         if self._base:
             return self._base.read(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.folder / f"{name}.parquet")
+        return self.spark.read.schema(TABLES[name].schema).parquet(self.folder / f"{name}.parquet")
 
     def received(self, name: str) -> DataFrame:
         """`run_archives` or `market_files` as the received files of `gustline.sources.landing`."""
@@ -107,7 +66,7 @@ class Warehouse:
 
     def register_views(self, *names: str) -> None:
         """Let SQL read tables by name, as they are now. Without names, all that exist."""
-        for name in names or filter(self.has, SCHEMAS):
+        for name in names or filter(self.has, TABLES):
             self.read(name).createOrReplaceTempView(name)
 
     def _offered(self, name: str) -> DataFrame:
@@ -117,8 +76,8 @@ class Warehouse:
         return self._base._offered(name) if self._base else self.spark.read.parquet(self.folder / f"{name}.parquet")
 
     def _is_managed(self, name: str) -> bool:
-        return self.folder.holds(name) and Table(self.spark, self.folder / name, SCHEMAS[name]).exists()
+        return self.folder.holds(name) and Table(self.spark, self.folder / name, TABLES[name].schema).exists()
 
     def _open(self, name: str) -> Table:
-        layout = _LAYOUTS.get(name, dict)()
-        return Table(self.spark, self.folder / name, SCHEMAS[name], layout, _CLUSTERING.get(name, ()))
+        spec = TABLES[name]
+        return Table(self.spark, self.folder / name, spec.schema, spec.layout(), spec.cluster_by)

@@ -12,15 +12,9 @@ from gustline.jobs.market_load import quarantine_lines, replace_months
 from gustline.schemas import MARKET_DATASETS, MarketDataset
 from gustline.session import map_concurrently, run_concurrently
 from gustline.sources.landing import stream_landing
-from gustline.sources.market_files import (
-    DELIVERY,
-    MONTH,
-    newest_sound_deliveries,
-    parse_market_files,
-    to_market_rows,
-)
+from gustline.sources.market_files import DELIVERY, newest_sound_deliveries, parse_market_files, to_market_rows
 from gustline.storage.scratch import materialize
-from gustline.storage.table import BatchId, Partition, Table
+from gustline.storage.table import BatchId, Partition
 from gustline.storage.warehouse import Warehouse
 from gustline.streaming.batches import Schedule
 
@@ -33,10 +27,10 @@ def start_month_restatement(spark: SparkSession, landing: str, warehouse: str, s
     rows that a month had before its first file, which count as the oldest delivery of all.
     """
     tables = Warehouse(spark, warehouse)
+    delivered = tables.table("delivered_lines")
 
     def restate(files: DataFrame, batch: BatchId) -> None:
         new = materialize(parse_market_files(files), "market-lines")
-        delivered = Table(spark, tables.folder / "delivered_lines", new.schema, {name: F.col(name) for name in MONTH})
         months, _ = run_concurrently(spark, lambda: delivered.partitions_of(new), lambda: quarantine_lines(tables, new))
 
         known = delivered.partitions()

@@ -3,43 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from gustline.features.day_ahead import forecast_errors, latest_pairs, paired_revisions
 from gustline.features.wind import generation_time, lead_one, only_listed, training_power
 from gustline.functions.numeric import mean, mean_absolute, mean_squared
 from gustline.functions.times import HOUR, floor_time
-from gustline.schemas import DATE, DOUBLE, LONG, MARKET_SERIES, TEXT, TIME, schema
-from gustline.storage.table import BatchId, Table
+from gustline.schemas import MARKET_SERIES
+from gustline.storage.table import BatchId
 from gustline.storage.warehouse import Warehouse
 from gustline.streaming.batches import Schedule, upsert
 
-_SERIES = dict.fromkeys(MARKET_SERIES, TEXT)
-_REVISION = schema(updatetime=TIME, value=DOUBLE)
-
-_HOURLY_POWER = schema(stationid=TEXT, ts=TIME, row_count=LONG, vw=DOUBLE)
-_LATEST_WIND = schema(stationid=TEXT, forecast_timestamp=TIME, time_of_prediction=TIME, ff=DOUBLE, dd=DOUBLE)
-_DAY_AHEAD_PAIRS = schema(**_SERIES, datetime=TIME, actual=_REVISION, forecast=_REVISION)
-_DAILY_ERRORS = schema(**_SERIES, utc_date=DATE, pairs=LONG, mae=DOUBLE, mse=DOUBLE)
-
-
-def hourly_power(tables: Warehouse) -> Table:
-    """Each listed station's mean power per hour, and the number of rows behind it."""
-    return _by_day(tables, "hourly_power", _HOURLY_POWER, "ts")
-
-
-def latest_wind(tables: Warehouse) -> Table:
-    """The newest run's wind speed and direction for every station and valid time."""
-    return _by_day(tables, "latest_wind", _LATEST_WIND, "forecast_timestamp")
-
-
-def daily_errors(tables: Warehouse) -> Table:
-    """The published day-ahead forecast's error per series and day."""
-    return _by_day(tables, "daily_errors", _DAILY_ERRORS, "utc_date")
-
 
 def start_hourly_power(forecasts: DataFrame, warehouse: str, schedule: Schedule) -> StreamingQuery:
-    """Keep `hourly_power` current from a stream of forecast rows."""
+    """Keep each listed station's mean power per hour in `hourly_power`, from a stream of forecast rows."""
     tables = Warehouse(forecasts.sparkSession, warehouse)
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -48,7 +24,7 @@ def start_hourly_power(forecasts: DataFrame, warehouse: str, schedule: Schedule)
         )
 
     def apply(rows: DataFrame, batch: BatchId) -> None:
-        upsert(hourly_power(tables), only_listed(merge(rows), tables.read("listed_stations")), merge, batch)
+        upsert(tables.table("hourly_power"), only_listed(merge(rows), tables.read("listed_stations")), merge, batch)
 
     power = lead_one(forecasts).select(
         "stationid",
@@ -60,8 +36,11 @@ def start_hourly_power(forecasts: DataFrame, warehouse: str, schedule: Schedule)
 
 
 def start_latest_wind(forecasts: DataFrame, warehouse: str, schedule: Schedule) -> StreamingQuery:
-    """Keep `latest_wind` current. Within a run, the greatest speed wins and then the greatest direction."""
-    table = latest_wind(Warehouse(forecasts.sparkSession, warehouse))
+    """Keep the newest run's wind for every station and valid time in `latest_wind`.
+
+    Of several rows of that run, the greatest speed wins and then the greatest direction.
+    """
+    table = Warehouse(forecasts.sparkSession, warehouse).table("latest_wind")
     key = ["stationid", "forecast_timestamp"]
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -75,12 +54,12 @@ def start_latest_wind(forecasts: DataFrame, warehouse: str, schedule: Schedule)
 def start_daily_errors(
     generation: DataFrame, generation_forecast: DataFrame, warehouse: str, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep `daily_errors` current from streams of actual output and of its forecast, corrections included.
+    """Keep the published forecast's error per series and day in `daily_errors`, corrections included.
 
     The winning revisions are kept in `day_ahead_pairs`, and the days that change are summed up anew.
     """
     tables = Warehouse(generation.sparkSession, warehouse)
-    pairs = _by_day(tables, "day_ahead_pairs", _DAY_AHEAD_PAIRS, "datetime")
+    pairs = tables.table("day_ahead_pairs")
 
     def apply(revisions: DataFrame, batch: BatchId) -> None:
         days = upsert(pairs, latest_pairs(revisions), latest_pairs, batch)
@@ -90,11 +69,6 @@ def start_daily_errors(
             mean_absolute(F.col("error")).alias("mae"),
             mean_squared(F.col("error")).alias("mse"),
         )
-        daily_errors(tables).replace(days, totals, batch)
+        tables.table("daily_errors").replace(days, totals, batch)
 
     return schedule.start(paired_revisions(generation, generation_forecast), apply)
-
-
-def _by_day(tables: Warehouse, name: str, table_schema: StructType, time_column: str) -> Table:
-    layout = {"day": F.col(time_column).cast("date")}
-    return Table(tables.spark, tables.folder / name, table_schema, layout, cluster_by=table_schema.names[:1])

@@ -3,29 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from gustline.features.scoring import HISTORY_SINCE, ScoringSeries, quarter_hour_power
-from gustline.functions.times import HOUR, slot
 from gustline.models.deployed import DeployedModels, side_by_side
-from gustline.schemas import DOUBLE, FORECAST_COLUMNS, FORECASTS, POWER_COLUMNS, TIME, schema
 from gustline.sources.archives import Archives
 from gustline.sources.landing import stream_landing
-from gustline.storage.table import BatchId, Table
+from gustline.storage.table import BatchId
 from gustline.storage.warehouse import Warehouse
 from gustline.streaming.admission import AdmissionLog
 from gustline.streaming.batches import Schedule
 
-_RUN_FORECASTS = schema(run=TIME, ts=TIME, **dict.fromkeys(FORECAST_COLUMNS.values(), DOUBLE))
-_RUN_WEATHER = StructType([FORECASTS[name] for name in POWER_COLUMNS])
-
-
-def run_forecasts(tables: Warehouse) -> Table:
-    """The four zones' forecasts in MW for every `run` and quarter-hour."""
-    return Table(tables.spark, tables.folder / "run_forecasts", _RUN_FORECASTS, {"run_hour": slot(F.col("run"), HOUR)})
-
 
 def start_zone_forecasts(
     spark: SparkSession,
@@ -40,14 +28,13 @@ def start_zone_forecasts(
     The measures that scoring needs are kept by run, so that a folder which comes late can revise its run.
     """
     tables = Warehouse(spark, warehouse)
-    by_run = {"run_hour": slot(F.col("time_of_prediction"), HOUR)}
-    weather, forecasts = Table(spark, tables.folder / "run_weather", _RUN_WEATHER, by_run), run_forecasts(tables)
+    weather, forecasts = tables.table("run_weather"), tables.table("run_forecasts")
 
     def score(files: DataFrame, batch: BatchId) -> None:
         archives = Archives.unpack(files)
-        admitted = AdmissionLog(tables, "scoring_admissions").admit(archives.audit, batch)
+        admitted = AdmissionLog(tables.table("scoring_admissions")).admit(archives.audit, batch)
         if runs := forecasts.partitions_of(admitted):
-            weather.append(archives.forecasts(admitted).select(POWER_COLUMNS), batch)
+            weather.append(archives.forecasts(admitted).select(weather.schema.names), batch)
             power = quarter_hour_power(weather.read(runs), tables.read("listed_stations"), since, each_run_alone=True)
             scored = DeployedModels.load(spark, models).forecast(ScoringSeries.of(power, by=["run"]))
             forecasts.replace(runs, side_by_side(scored), batch)

@@ -18,15 +18,15 @@ from pyspark.sql.types import StructType
 from gustline import schemas
 from gustline.schemas import GENERATION, GENERATION_FORECAST, MEASURES, PRICES, ZONE_MAPCODES, ZONES, MarketDataset
 from gustline.session import local_rows
-from gustline.storage.warehouse import SCHEMAS
+from gustline.storage.catalog import STAGING_TABLES, TABLES
 
 HOUR = timedelta(hours=1)
 QUARTER = timedelta(minutes=15)
 TODAY = datetime(2020, 6, 4)
 
+INPUT_TABLES = (*STAGING_TABLES, "listed_stations", "capacity_lines", "run_archives", "market_files")
 INPUT_SCHEMAS = {
-    **{name: SCHEMAS[name] for name in ("forecasts", "stations", "listed_stations", "capacity_lines")},
-    **{name: SCHEMAS[name] for name in ("generation", "generation_forecast", "prices", "run_archives", "market_files")},
+    **{name: TABLES[name].schema for name in INPUT_TABLES},
     "model_features": schemas.MODEL_FEATURES,
     "model_layers": schemas.MODEL_LAYERS,
 }

@@ -17,7 +17,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes and a half-hour offset shows up anything that depends on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from gustline.schemas import DOUBLE, INT, TEXT, TIME
 from gustline.sources.database import Database
-from gustline.storage.warehouse import SCHEMAS
+from gustline.storage.catalog import TABLES
 
 _COLUMN_TYPES = {INT: "INT", DOUBLE: "DOUBLE", TEXT: "CLOB", TIME: "TIMESTAMP"}
 
@@ -21,7 +21,7 @@ def embedded_database(spark: SparkSession, tables: Sequence[str]) -> Iterator[Da
     url = f"jdbc:derby:memory:{uuid4().hex}"
     database = Database(spark, url, {"create": "true"})
     for name in tables:
-        columns = ", ".join(f'"{column.name}" {_COLUMN_TYPES[column.dataType]}' for column in SCHEMAS[name])
+        columns = ", ".join(f'"{column.name}" {_COLUMN_TYPES[column.dataType]}' for column in TABLES[name].schema)
         database.execute(f"CREATE TABLE {name} ({columns})")
     try:
         yield database

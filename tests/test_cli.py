@@ -21,7 +21,9 @@ def test_loading_a_new_warehouse(spark, gustline, odd_warehouse, tmp_path):
     gustline("create-tables", warehouse)
     gustline("load-station-list", tmp_path / "stations.txt", warehouse)
     gustline("load-weather", stage(spark, odd_warehouse, "run_archives")[1], warehouse, now, "--policy=day-ahead")
-    gustline("load-market", "generation", stage(spark, odd_warehouse, "market_files")[1], warehouse, now)
+    _, market_landing = stage(spark, odd_warehouse, "market_files")
+    for _ in range(2):
+        gustline("load-market", "generation", market_landing, warehouse, now)
 
     assert "year=2020/month=6" in gustline("compact", "generation", warehouse)
     assert "|6 rows|" in gustline("sql", "SELECT count(*) || ' rows' AS n FROM generation", warehouse)

@@ -128,7 +128,7 @@ def test_an_export_can_refuse_repeated_keys(spark, odd_warehouse, tmp_path):
 
 def test_a_training_set_without_invented_labels(spark, odd_warehouse):
     rules = TrainingSetRules(coverage=Fraction(0), tail=0, fill_targets=False)
-    targets = TrainingSet.build(Warehouse(spark, odd_warehouse), rules).cells(Kind.TARGET)
+    targets = TrainingSet.build(Warehouse(spark, odd_warehouse), rules).exact_cells(Kind.TARGET)
     published = run_sql(statement("export_zone_generation"), odd_warehouse).to_pylist()
     expected = [row | {"series": row["mapcode"]} for row in published if row["mapcode"] in ZONE_MAPCODES.values()]
     assert_rows(targets.drop("kind"), expected)

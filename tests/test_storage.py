@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from gustline.jobs.tables import create_tables, fill_wind_speeds
 from gustline.plans.rehearsals import create_warehouse_tables
 from gustline.schemas import INT, TEXT, SchemaMismatch, schema
+from gustline.storage.catalog import STAGING_TABLES, TABLES
 from gustline.storage.editions import Editions
 from gustline.storage.folder import Folder
 from gustline.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope, shared_root
 from gustline.storage.table import BatchId, Table
-from gustline.storage.warehouse import SCHEMAS, STAGING_TABLES, Warehouse
+from gustline.storage.warehouse import Warehouse
 from tests.builders import frame, read_rows
 from tests.compare import assert_rows
 from tests.stops import stopped_before_publishing
@@ -62,7 +63,7 @@ def test_rows_of_another_schema_are_refused(spark, table, columns):
 
 def test_compaction_keeps_the_rows_and_reports_the_old_folders(spark, table):
     table.append(frame(spark, COLUMNS, [(1, "x"), (1, "y")]))
-    table.compact([(1,)])
+    table.compact()
     assert notes(table.read()) == "abcxy"
     assert len(table.read([(1,)]).inputFiles()) == 1
     assert [Path(folder).name for folder in table.superseded_folders()] == ["month=1", "month=1"]
@@ -111,7 +112,7 @@ def test_created_tables_are_described(spark, odd_warehouse):
     expected = []
     for name in STAGING_TABLES:
         rows = read_rows(odd_warehouse, name)
-        for position, column in enumerate(SCHEMAS[name], start=1):
+        for position, column in enumerate(TABLES[name].schema, start=1):
             described = {"table_name": name, "column_name": column.name, "position": position}
             counts = {"row_count": len(rows), "null_count": sum(row[column.name] is None for row in rows)}
             expected.append(described | counts | {"data_type": column.dataType.simpleString()})
