@@ -54,13 +54,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> DataFrame:
     """Compute rows once for several readers.
 
     Unlike a cache, the written table survives lost executors, lets each reader prune columns, and gives
-    the planner the true size on which to decide for or against a broadcast.
+    the planner the true size on which to decide for or against a broadcast. With `rows_per_file`, what one
+    task has written can be read by many, without a shuffle.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -10,8 +10,12 @@ from gustline.functions.times import QUARTER_HOUR, slot_start
 from gustline.operators.filling import linear
 from gustline.operators.grids import QuarterHourGrid
 from gustline.plans import market, scoring, series, training_data, weather
+from gustline.schemas import PRICES
+from gustline.sources.archives import Archives
+from gustline.sources.market_files import parse_market_files
 from gustline.storage.scratch import materialize
 from gustline.storage.warehouse import Warehouse
+from tests.builders import TODAY, archive, frame, kml, market_file, market_line, zipped
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -19,6 +23,15 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def partition_sizes(rows: DataFrame) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def received(spark, file: dict) -> DataFrame:
+    columns = "file_id bigint, folder string, file_name string, received_at timestamp_ntz, content binary"
+    return frame(spark, columns, [(1, file["folder"], file["file_name"], TODAY, file["content"])])
+
+
 @pytest.fixture(scope="module")
 def no_broadcasts(spark):
     """A session that plans as if every table were too large to broadcast."""
@@ -70,5 +83,18 @@ def test_one_long_series_is_shared_among_tasks(spark):
     )
     hours = materialize(hours, "hours")
     cells = QuarterHourGrid.covering(hours).fill(hours, ["series"], linear(4))
-    sizes = [row["count"] for row in cells.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = partition_sizes(cells)
     assert sum(sizes) == 199_997 and max(sizes) < sum(sizes) / 4
+
+
+def test_one_large_archive_is_shared_among_tasks(spark):
+    content = zipped(kml(TODAY, [str(number) for number in range(1000)], steps=2))
+    archives = Archives.unpack(received(spark, archive(1, "north", TODAY, 1, content)))
+    sizes = partition_sizes(archives.forecasts(archives.sound()))
+    assert sum(sizes) == 2000 and max(sizes) < sum(sizes) / 3
+
+
+def test_one_large_market_file_is_shared_among_tasks(spark):
+    file = market_file(1, f"2020_6_{PRICES.name}.csv", TODAY, [market_line(PRICES, TODAY, 1)] * 60_000)
+    sizes = partition_sizes(parse_market_files(received(spark, file)))
+    assert sum(sizes) == 60_001 and max(sizes) < sum(sizes) / 3

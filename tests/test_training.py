@@ -133,6 +133,17 @@ def test_test_rows_have_no_influence(spark, rows, trained):
     assert_same_networks(store, trained)
 
 
+def test_losing_the_cached_shards_changes_nothing(spark, rows, trained, monkeypatch):
+    def after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return take_steps(*arguments)
+
+    monkeypatch.setattr(training, "take_steps", after_a_loss)
+    store = ModelStore(spark)
+    train_networks(rows, store, SMALL, folds=[0, 1])
+    assert_same_networks(store, trained)
+
+
 def test_stopped_training_resumes_as_if_nothing_had_happened(spark, rows, trained, tmp_path, steps):
     with stopped_before_publishing("progress", after=2):
         train_networks(rows, ModelStore(spark, str(tmp_path)), SMALL, folds=[0, 1])
