@@ -1,4 +1,4 @@
-"""Starting a session, and running independent Spark jobs side by side."""
+"""Working with a session: starting one, running jobs side by side, and handing it a few rows."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A stream's batch runs more stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
 from operator import or_
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ SPELLINGS = {
 _FIELDS = [field for field in MARKET_ROWS if field.name != "table_name"]
 _LINES_PER_PIECE = 2048
 _LENIENT_DECODING = "spark.sql.legacy.codingErrorAction"
+_DECODING_LOCK = Lock()
 
 
 def parse_market_files(files: DataFrame) -> DataFrame:
@@ -103,15 +105,16 @@ def to_market_rows(rows: DataFrame, dataset: MarketDataset) -> DataFrame:
 @contextmanager
 def _lenient_decoding(spark: SparkSession) -> Iterator[None]:
     """Expressions built in here decode a cut-off character to U+FFFD, a bad line, instead of failing."""
-    before = spark.conf.get(_LENIENT_DECODING, None)
-    spark.conf.set(_LENIENT_DECODING, "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_LENIENT_DECODING)
-        else:
-            spark.conf.set(_LENIENT_DECODING, before)
+    with _DECODING_LOCK:
+        before = spark.conf.get(_LENIENT_DECODING, None)
+        spark.conf.set(_LENIENT_DECODING, "true")
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(_LENIENT_DECODING)
+            else:
+                spark.conf.set(_LENIENT_DECODING, before)
 
 
 def _lines(files: DataFrame) -> DataFrame:
