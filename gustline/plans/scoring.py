@@ -66,8 +66,11 @@ def prepare_scoring_features(
 
 def training_scoring_skew(spark: SparkSession, warehouse: str, since: datetime = HISTORY_SINCE) -> DataFrame:
     """Per station, how far the power that scoring sees differs from what training saw for the same time."""
-    training = interpolate_wind_power(spark, warehouse).select("series", "ts", F.col("value").alias("training"))
-    scoring = ScoringSeries.of(scoring_power(Warehouse(spark, warehouse), since)).cells(scoring_value())
+    training, scoring = run_concurrently(
+        spark,
+        lambda: interpolate_wind_power(spark, warehouse).select("series", "ts", F.col("value").alias("training")),
+        lambda: ScoringSeries.of(scoring_power(Warehouse(spark, warehouse), since)).cells(scoring_value()),
+    )
     difference = F.col("value") - F.col("training")
     return training.dropna().join(scoring.hint("merge"), ["series", "ts"]).groupBy("series").agg(
         F.count("*").alias("pairs"),

@@ -10,6 +10,7 @@ from gustline.models.scaling import training_statistics
 from gustline.models.splits import SEED, split_at_random, split_by_time
 from gustline.models.store import ModelStore
 from gustline.operators.ordering import number_rows
+from gustline.session import run_concurrently
 from gustline.storage.scratch import materialize
 from gustline.storage.warehouse import Warehouse
 
@@ -36,10 +37,12 @@ def split_and_folds(spark: SparkSession, warehouse: str, seed: int = SEED) -> Da
 def fit_feature_scalers(spark: SparkSession, warehouse: str, models: str | None = None) -> DataFrame:
     """Save each zone's feature means and deviations over its earliest nine tenths, and read them back."""
     training_set = TrainingSet.build(Warehouse(spark, warehouse))
-    order = number_rows(training_set.series(Kind.FEATURE), ["series"]).rows
-    order = order.select(F.col("series").alias("feature"), F.col("position").cast("int"))
+    numbered, cells = run_concurrently(
+        spark, lambda: number_rows(training_set.series(Kind.FEATURE), ["series"]), lambda: _split_cells(training_set)
+    )
+    order = numbered.rows.select(F.col("series").alias("feature"), F.col("position").cast("int"))
     store = ModelStore(spark, models)
-    store.scalers.overwrite(training_statistics(_split_cells(training_set), "feature").join(order, "feature"))
+    store.scalers.overwrite(training_statistics(cells, "feature").join(order, "feature"))
     return store.scalers.read()
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.operators.partitioning import spread
 from gustline.storage.catalog import TABLES
 from gustline.storage.folder import Folder
 from gustline.storage.scratch import scratch_path
@@ -62,7 +61,7 @@ class Warehouse:
 
     def load(self, name: str, rows: DataFrame) -> None:
         """Create a table, or replace all its rows. Rows that don't fit its schema are refused."""
-        self._open(name).overwrite(spread(rows))
+        self._open(name).overwrite(rows)
 
     def register_views(self, *names: str) -> None:
         """Let SQL read tables by name, as they are now. Without names, all that exist."""
