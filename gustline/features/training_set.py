@@ -1,6 +1,6 @@
 """The quarter-hourly training set: zone output, capacity and station power on the times of generation."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import IntEnum
 from fractions import Fraction
 
@@ -46,7 +46,7 @@ class TrainingSetRules:
         """The `value` of every series at every grid `position`."""
         target = carried_forward() if self.fill_targets else unfilled()
         value = F.when(F.col("kind") == Kind.TARGET.value, target).otherwise(linear(TRAINING_FILL_LIMIT))
-        return unfold(spans).select("position", "kind", "series", value.alias("value"))
+        return unfold(spans).withColumn("value", value).drop("start", "start_value", "stop", "stop_value")
 
 
 @dataclass(frozen=True)
@@ -94,12 +94,16 @@ class TrainingSet:
     def exact_cells(self, kind: Kind | None = None) -> DataFrame:
         """The `value` of each series at each kept `ts`, null where unknown."""
         kept = self.verdicts.where(F.col("verdict") == "kept").select("position", "ts")
-        return self.rules.filled(self._spans_of(kind)).join(kept, "position").select("ts", "kind", "series", "value")
+        return kept.join(self.rules.filled(self._spans_of(kind)), "position").drop("position")
 
     def cells(self, kind: Kind | None = None) -> DataFrame:
         """The cells as they are stored and learned from: to two decimals."""
         return self.exact_cells(kind).withColumn("value", to_hundredths(F.col("value")))
 
+    def joined_with(self, per_series: DataFrame) -> "TrainingSet":
+        """A set whose cells also have the columns of the matching rows. Joining spans shuffles no cells."""
+        return replace(self, spans=self.spans.join(per_series, "series"))
+
     def matrix(self) -> Matrix:
         """The wide form: four targets, four capacities, then the features by name."""
         return Matrix.of(self.cells(), self.series(), order=["kind", "series"])

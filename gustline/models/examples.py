@@ -30,7 +30,7 @@ def zone_labels(targets: DataFrame) -> DataFrame:
 
 def feature_cells(training_set: TrainingSet) -> DataFrame:
     """The station features as `ts`, `series` and `value`, with infinite values taken for missing."""
-    return training_set.cells(Kind.FEATURE).select("ts", "series", finite(F.col("value")).alias("value"))
+    return training_set.cells(Kind.FEATURE).withColumn("value", finite(F.col("value"))).drop("kind")
 
 
 @dataclass(frozen=True)

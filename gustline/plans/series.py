@@ -53,10 +53,12 @@ def drop_sparse_series(
     tables = Warehouse(spark, warehouse)
     grid = generation_grid(tables)
     spans = materialize(grid.spans(power_points(listed_wind(tables)), ["series"]), "power-spans")
-    cells = grid.cells(spans).select("ts", "series", linear(TRAINING_FILL_LIMIT).alias("value"))
+
+    def cells(of: DataFrame) -> DataFrame:
+        return grid.cells(of).select("ts", "series", linear(TRAINING_FILL_LIMIT).alias("value"))
 
     known_at = F.when(F.col("value").isNotNull(), F.col("ts"))
-    report = cells.groupBy("series").agg(
+    report = cells(spans).groupBy("series").agg(
         F.count("value").alias("value_count"),
         F.min(known_at).alias("first_ts"),
         F.max(known_at).alias("last_ts"),
@@ -64,7 +66,7 @@ def drop_sparse_series(
     )
     report = materialize(report, "series-report")
     with new_export(spark, export, "dense_features") as path:
-        cells.join(report.where("kept"), "series", "left_semi").write.parquet(path)
+        cells(spans.join(report.where("kept"), "series", "left_semi")).write.parquet(path)
     return report
 
 

@@ -37,21 +37,25 @@ def split_and_folds(spark: SparkSession, warehouse: str, seed: int = SEED) -> Da
 def fit_feature_scalers(spark: SparkSession, warehouse: str, models: str | None = None) -> DataFrame:
     """Save each zone's feature means and deviations over its earliest nine tenths, and read them back."""
     training_set = TrainingSet.build(Warehouse(spark, warehouse))
-    numbered, cells = run_concurrently(
-        spark, lambda: number_rows(training_set.series(Kind.FEATURE), ["series"]), lambda: _split_cells(training_set)
+    numbered, splits = run_concurrently(
+        spark, lambda: number_rows(training_set.series(Kind.FEATURE), ["series"]), lambda: _splits(training_set)
     )
-    order = numbered.rows.select(F.col("series").alias("feature"), F.col("position").cast("int"))
+    order = numbered.rows.select("series", F.col("position").cast("int"))
+    scalers = _scalers(training_set, splits).join(order, "series").withColumnRenamed("series", "feature")
     store = ModelStore(spark, models)
-    store.scalers.overwrite(training_statistics(cells, "feature").join(order, "feature"))
+    store.scalers.overwrite(scalers)
     return store.scalers.read()
 
 
 def standardize_features(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every feature value as a standard score by its zone's training rows, split by time; 0 if undefined."""
-    cells = _split_cells(TrainingSet.build(Warehouse(spark, warehouse)))
-    scalers = materialize(training_statistics(cells, "feature"), "scalers")
+    training_set = TrainingSet.build(Warehouse(spark, warehouse))
+    splits = _splits(training_set)
+    cells = feature_cells(training_set.joined_with(materialize(_scalers(training_set, splits), "scalers")))
     score = standard_score(F.col("value"), F.col("mean"), F.col("std"))
-    return cells.join(scalers, ["zone", "feature"]).select("zone", "ts", "feature", "split", score.alias("value"))
+    return cells.join(splits, ["zone", "ts"]).select(
+        "zone", "ts", F.col("series").alias("feature"), "split", score.alias("value")
+    )
 
 
 def station_zone_correlation(spark: SparkSession, warehouse: str, places: int = 10) -> DataFrame:
@@ -73,8 +77,10 @@ def station_zone_correlation(spark: SparkSession, warehouse: str, places: int =
     return ranked.where(F.col("place") <= places).select("zone", "place", "feature", "pairs", "correlation")
 
 
-def _split_cells(training_set: TrainingSet) -> DataFrame:
-    """Every zone's copy of the feature cells, with their `split` by time."""
+def _splits(training_set: TrainingSet) -> DataFrame:
     labels = zone_labels(training_set.cells(Kind.TARGET))
-    splits = materialize(split_by_time(labels).select("zone", "ts", "split"), "splits")
-    return feature_cells(training_set).withColumnRenamed("series", "feature").join(splits, "ts")
+    return materialize(split_by_time(labels).select("zone", "ts", "split"), "splits")
+
+
+def _scalers(training_set: TrainingSet, splits: DataFrame) -> DataFrame:
+    return training_statistics(feature_cells(training_set).join(splits, "ts"), "series")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gustline.features.training_set import Kind, TrainingSet, TrainingSetRules
 from gustline.jobs.extracts import ZONE_GENERATION
 from gustline.operators.matrix import Matrix
-from gustline.plans import exports
+from gustline.plans import exports, series
 from gustline.plans.sql import statement
 from gustline.schemas import FORECASTS, ZONE_MAPCODES, ZONES
 from gustline.sources.capacity import parse_capacity, read_capacity_lines
@@ -132,3 +132,12 @@ def test_a_training_set_without_invented_labels(spark, odd_warehouse):
     published = run_sql(statement("export_zone_generation"), odd_warehouse).to_pylist()
     expected = [row | {"series": row["mapcode"]} for row in published if row["mapcode"] in ZONE_MAPCODES.values()]
     assert_rows(targets.drop("kind"), expected)
+
+
+def test_only_series_with_enough_values_are_exported(spark, odd_warehouse, tmp_path):
+    report = series.drop_sparse_series(spark, odd_warehouse, str(tmp_path), min_values=100).collect()
+    kept = {row.series for row in report if row.kept}
+    assert 0 < len(kept) < len(report)
+    cells = run_sql(statement("interpolate_wind_power"), odd_warehouse).to_pylist()
+    written = spark.read.parquet(latest_export(spark, str(tmp_path), "dense_features"))
+    assert_rows(written, [cell for cell in cells if cell["series"] in kept])
