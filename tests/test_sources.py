@@ -1,3 +1,5 @@
+"""Reading and writing the file formats. The malformed files here are made up for the tests."""
+
 from datetime import datetime
 from fractions import Fraction
 from pathlib import Path
