@@ -197,6 +197,14 @@ def test_deployed_tables_hold_the_trained_networks(spark, examples):
         np.testing.assert_array_equal(deployed.parameters, networks[zone].parameters)
 
 
+def test_nothing_is_deployed_after_training_on_no_rows(spark, rows):
+    store = ModelStore(spark)
+    assert train_networks(rows.limit(0), store, SMALL) == {}
+    with pytest.raises(ValueError, match="no network to deploy"):
+        store.deploy()
+    assert not store.is_deployed()
+
+
 def test_further_training_never_makes_a_network_worse(spark, rows, trained):
     start, store = {zone: trained.load_network(zone) for zone in ZONES}, ModelStore(spark)
     train_networks(rows, store, replace(SMALL, epochs=10, learning_rate=100.0), start=start)
