@@ -34,6 +34,10 @@ class Folder:
         """Whether a file or folder of that name is here."""
         return self._files.exists(self._as_path(self / name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._as_path(self / name)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, relative to this folder and in name order."""
         depth = pattern.count("/") + 1
