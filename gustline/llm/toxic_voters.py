@@ -8,9 +8,11 @@ from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gustline.llm.labelled import with_texts
 from gustline.llm.text import map_rows, terms
+from gustline.session import local_rows
 from gustline.storage.scratch import materialize
 
 # Common abusive English words, by kind. They give a corpus without labels its start.
@@ -46,12 +48,15 @@ _MIN_LOG_LIKELIHOOD_RATIO = 12.0
 
 
 class Voters:
-    """All voters, given the mined words and stems."""
+    """All voters, given the mined words and stems, and the `harmless` words that begin with such a stem.
 
-    def __init__(self, words: Iterable[str] = (), stems: Iterable[str] = ()):
-        self._words = {word: _BIT[name] for name, listed in WORD_LISTS.items() for word in listed.split()}
-        for word in words:
-            self._words[word] = self._words.get(word, 0) | _mined_bit("words", word)
+    A term speaks through one voter only, the most specific that knows it.
+    """
+
+    def __init__(self, words: Iterable[str] = (), stems: Iterable[str] = (), harmless: Iterable[str] = ()):
+        self._words = {word: _mined_bit("words", word) for word in words}
+        self._words |= {word: _BIT[name] for name, listed in WORD_LISTS.items() for word in listed.split()}
+        self._harmless = frozenset(harmless)
         self._stems: dict[str, tuple[str, ...]] = {}
         for stem in stems:
             head = stem[: _STEM_LENGTHS.start]
@@ -62,8 +67,9 @@ class Voters:
         lowered = text.lower()
         counts = Counter(_TERM.findall(lowered))
         stems, head = self._stems, _STEM_LENGTHS.start
-        stemmed = {term for term in counts if term[:head] in stems and term.startswith(stems[term[:head]])}
         listed = counts.keys() & self._words.keys()
+        stemmed = {term for term in counts if term[:head] in stems and term.startswith(stems[term[:head]])}
+        stemmed = stemmed - listed - self._harmless
         hits = sum(counts[term] for term in listed | stemmed)
 
         votes = _BIT["several hits"] * (hits > 1) | _BIT["dense hits"] * (hits > _DENSE_SHARE * counts.total())
@@ -99,7 +105,12 @@ def mine_voters(docs: DataFrame, labelled: DataFrame, max_terms: int) -> Voters:
     evidence = F.col("toxic") * F.log(precision / toxic_share) + against
     telling = (precision >= max(_MIN_PRECISION, toxic_share)) & (evidence >= _MIN_LOG_LIKELIHOOD_RATIO)
     mined = candidates.where(telling).orderBy(evidence.desc(), "term", "is_stem").limit(max_terms).collect()
-    return Voters([row.term for row in mined if not row.is_stem], [row.term for row in mined if row.is_stem])
+    mined_words, mined_stems = ([row.term for row in mined if row.is_stem == kind] for kind in (False, True))
+
+    known_stems = local_rows(docs.sparkSession, [(stem,) for stem in mined_stems], StructType.fromDDL("stem string"))
+    harmless = words.where((precision < 0.5) & (clean > 1)).withColumn("stem", F.explode(beginnings))
+    harmless = harmless.join(F.broadcast(known_stems), "stem").orderBy(clean.desc(), "term").limit(max_terms)
+    return Voters(mined_words, mined_stems, [row.term for row in harmless.collect()])
 
 
 def _mined_bit(kind: str, term: str) -> int:

@@ -90,18 +90,19 @@ def fit_toxicity_classifier(
     labelled = training_labels(docs, labels, column)
     voters = mine_voters(docs, labelled, training.max_terms)
     votes = map_rows(docs, ["doc_id"], [readable_text()], lambda text: voters.vote(text)[:1], "votes int")
-    votes = materialize(votes, "votes")
+    votes = materialize(votes.join(broadcast_if_small(labelled), "doc_id", "left"), "votes")
 
     # However large the corpus, there are at most three rows for each subset of the voters.
-    patterns = votes.join(broadcast_if_small(labelled), "doc_id", "left").groupBy("votes", "label").count()
-    patterns = patterns.toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    patterns = votes.groupBy("votes", "label").count().toArrow()
+    patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     bits, known, counts = (column.to_numpy() for column in patterns.columns)
     label_model = fit_label_model(_unpacked(bits), counts.astype(float), known.astype(float))
 
     seen = np.unique(bits)
     posteriors = list(zip(seen.tolist(), label_model.posterior(_unpacked(seen)).tolist()))
-    posteriors = local_rows(docs.sparkSession, posteriors, StructType.fromDDL("votes int, label double"))
-    soft = lookup(votes.where(~is_held_out()), posteriors, ["votes"]).drop("votes")
+    posteriors = local_rows(docs.sparkSession, posteriors, StructType.fromDDL("votes int, chance double"))
+    soft = lookup(votes.where(~is_held_out()), posteriors, ["votes"])
+    soft = soft.select("doc_id", F.coalesce("label", "chance").alias("label"))
     features = partial(training.features, voters)
     weights = fit_averaged(soft, docs, features, training.fit, training.max_rows, training.rows_per_task)
     return ToxicityClassifier(training, voters, label_model, weights)
