@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _PSEUDO_COUNT = 0.5
+_STARTS = (1, 2, 3, 4)
 _MAX_STEPS = 100
 _TOLERANCE = 1e-6
 
@@ -27,20 +28,40 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row of votes, which are 0 or 1."""
-        log_odds = np.full(len(votes), np.log(self.prior / (1 - self.prior)))
+        without, within = self.log_joint(votes)
+        return 0.5 * (1 + np.tanh((within - without) / 2))
+
+    def log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """For each class and row of votes, the logarithm of the probability of both."""
+        joint = np.repeat(np.log([[1 - self.prior], [self.prior]]), len(votes), axis=1)
         for voter, parent in enumerate(self.parents):
             fires = self.fires[voter][:, _votes_of(votes, parent)]
-            likelihood = np.where(votes[:, voter] == 1, fires, 1 - fires)
-            log_odds += np.log(likelihood[1] / likelihood[0])
-        return 0.5 * (1 + np.tanh(log_odds / 2))
+            joint += np.log(np.where(votes[:, voter] == 1, fires, 1 - fires))
+        return joint
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
     """Fit on patterns of votes with their counts. `known` is a pattern's true class where there is one, else NaN.
 
-    No class needs to be known: the start, that two votes mean class 1, settles which of the two classes that is.
+    No class needs to be known. Each of several starts takes some number of votes to mean class 1, which settles
+    which of the two classes that is, and the fit that explains the votes best for its number of dependencies wins.
     """
-    belief = np.where(np.isnan(known), np.minimum(votes.sum(axis=1), 2) / 2, known)
+
+    def merit(model: LabelModel) -> float:
+        joint = model.log_joint(votes)
+        likelihood = np.where(np.isnan(known), np.logaddexp(*joint), np.where(known == 1, joint[1], joint[0]))
+        return counts @ likelihood - _dependency_cost(counts) * (model.parents >= 0).sum()
+
+    return max((_improved(votes, counts, known, votes.sum(axis=1) >= least) for least in _STARTS), key=merit)
+
+
+def _dependency_cost(counts: np.ndarray) -> float:
+    """The Bayesian information criterion's price for the two further parameters."""
+    return np.log1p(counts.sum())
+
+
+def _improved(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, start: np.ndarray) -> LabelModel:
+    belief = np.where(np.isnan(known), start, known)
     for _ in range(_MAX_STEPS):
         model = _most_likely(votes, np.stack([counts * (1 - belief), counts * belief]))
         before, belief = belief, np.where(np.isnan(known), model.posterior(votes), known)
@@ -69,7 +90,7 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
 
 def _dependency_tree(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Each voter's parent in the heaviest spanning forest of the dependencies that are worth their parameters."""
-    gain = sum(_mutual_information(votes, weight) for weight in weights) - np.log1p(weights.sum())
+    gain = sum(_mutual_information(votes, weight) for weight in weights) - _dependency_cost(weights)
     parents, best = np.full(len(gain), -1), np.zeros(len(gain))
     outside = np.ones(len(gain), bool)
     while outside.any():
