@@ -28,8 +28,8 @@ _PROSE_TAGS = HEADINGS | frozenset(
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？]")
 
 _MAX_LINK_SHARE = 0.6
-# What is left of a score that passes out of a division of the page, into one, or lies outside a declared article.
-_OUTWARD, _INWARD, _OUTSIDE_ARTICLE = 0.1, 0.75, 0.1
+# What is left of a score that passes out of a division of the page, into one, or lies away from its article.
+_OUTWARD, _INWARD, _OUTSIDE_ARTICLE = 0.1, 0.75, 0.2
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -92,13 +92,14 @@ class _Path:
         return 1 - self.plain_length / self.length
 
     def fused_ratios(self) -> float:
-        """The geometric mean of text and punctuation per block and per container.
+        """One score from the text per block, and the text and punctuation per container.
 
         An article has all its paragraphs in one container, while each comment or teaser has its own.
         """
         if self.is_furniture or not self.blocks or self.link_share > _MAX_LINK_SHARE:
             return 0.0
-        return (self.plain_length * (1 + self.punctuation) / self.blocks / len(self.containers)) ** 0.5
+        text, punctuation = self.plain_length / len(self.containers), 1 + self.punctuation / len(self.containers)
+        return (self.plain_length / self.blocks * text * punctuation) ** 0.5
 
 
 def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
@@ -136,10 +137,14 @@ def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
 
 
 def _fused(paths: list[_Path]) -> dict[_Path, float]:
-    """Each path's own score. If the page declares an article, what lies outside it counts less, or not at all."""
+    """Each path's own score. If there is prose in an article or beside the title, the other paths count less."""
     scores = {path: 0.0 if path.beside_article else path.fused_ratios() for path in paths}
-    if any(score and path.in_article for path, score in scores.items()):
-        return {path: score if path.in_article else score * _OUTSIDE_ARTICLE for path, score in scores.items()}
+    favoured = {path.parent for path in paths if path.tag == "h1" and not path.is_furniture}
+    for path in paths[1:]:
+        if path.in_article or path.parent in favoured:
+            favoured.add(path)
+    if any(scores[path] and path.tag not in HEADINGS for path in favoured):
+        return {path: score if path in favoured else score * _OUTSIDE_ARTICLE for path, score in scores.items()}
     return scores
 
 
