@@ -11,10 +11,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.features.feature_sets import FeatureSet
 from gustline.features.scoring import HISTORY_SINCE
 from gustline.features.training_set import TrainingSet, TrainingSetRules
 from gustline.jobs import database_sync, extracts, market_load, weather_load
+from gustline.jobs.cycle import run_cycle
 from gustline.jobs.forecasting import forecast_zones
+from gustline.jobs.releases import deploy_best_features, promote_models
 from gustline.jobs.retraining import run_model_chain, train_models
 from gustline.jobs.tables import create_tables, fill_wind_speeds
 from gustline.models.control import FULL_SIZE, TrainingSettings
@@ -24,7 +27,7 @@ from gustline.schemas import FORECASTS, GENERATION, GENERATION_FORECAST, MARKET_
 from gustline.session import build_session, map_concurrently
 from gustline.sources.capacity import read_capacity_lines
 from gustline.sources.database import Database
-from gustline.storage.catalog import TABLES
+from gustline.storage.catalog import STAGING_TABLES, TABLES
 from gustline.storage.warehouse import Warehouse
 from gustline.streaming import reports
 from gustline.streaming.batches import Schedule, stream_parquet
@@ -46,6 +49,7 @@ _SETTING_OPTIONS = {
 _ARGUMENTS = {
     "warehouse": {"help": "folder of the warehouse"},
     "landing": {"help": "folder into which the files are delivered"},
+    "market_landing": {"help": "the same for market files"},
     "inbox": {"help": "folder in which Parquet files of new rows appear"},
     "forecast_inbox": {"help": "the same for rows of the published forecast"},
     "export": {"help": "folder for CSV exports"},
@@ -69,6 +73,9 @@ _ARGUMENTS = {
     "--tail": {"type": int, "default": TrainingSetRules.tail, "help": "number of latest times to drop"},
     "--keep-target-gaps": {"action": "store_true", "help": "don't carry a zone's output forward over gaps"},
     "--refuse-repeats": {"action": "store_true", "help": "fail if a cell has several rows, instead of merging them"},
+    "--pivot-header": {"action": "store_true", "help": "write the three header lines of a pandas pivot"},
+    "--feature-sets": {"nargs": "+", "type": FeatureSet, "choices": list(FeatureSet), "default": list(FeatureSet)},
+    "--names": {"type": Path, "help": "local file of the tables' own names, one table=schema.name per line"},
     "--like-training": {"action": "store_true", "help": "prepare the features exactly as training does"},
     "--zones": {"nargs": "+", "choices": ZONES, "default": ZONES},
     "--full-size": {"action": "store_true", "help": "start from 41 layers of 1,600 units and 500 epochs"},
@@ -82,6 +89,7 @@ _ARGUMENTS = {
 }
 _RULES = ("--coverage", "--tail", "--keep-target-gaps")
 _TRAINING = ("--full-size", *_SETTING_OPTIONS)
+_DATABASE = ("--properties", "--names")
 _STREAM = ("--checkpoint", "--interval", "--files-per-batch")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -171,11 +179,17 @@ def _backfill_market(spark: SparkSession, args: Args) -> None:
     market_load.backfill_months(spark, args.landing, args.warehouse)
 
 
-@_command("export", "warehouse", "export", "--refuse-repeats")
+@_command("cycle", "landing", "market_landing", "warehouse", "models", "--as-of", "--names")
+def _cycle(spark: SparkSession, args: Args) -> None:
+    """Load the due weather runs and market months, and append a forecast."""
+    run_cycle(spark, args.as_of, args.landing, args.market_landing, args.warehouse, args.models, _pairs(args.names))
+
+
+@_command("export", "warehouse", "export", "--refuse-repeats", "--pivot-header")
 def _export(spark: SparkSession, args: Args) -> None:
     """Export station power and direction, zone output and its published forecast as wide CSV."""
-    tables = Warehouse(spark, args.warehouse)
-    map_concurrently(spark, lambda extract: extract.write(tables, args.export, args.refuse_repeats), extracts.EXTRACTS)
+    tables, options = Warehouse(spark, args.warehouse), (args.refuse_repeats, args.pivot_header)
+    map_concurrently(spark, lambda extract: extract.write(tables, args.export, *options), extracts.EXTRACTS)
 
 
 @_command("training-set", "warehouse", "export", *_RULES)
@@ -185,6 +199,13 @@ def _training_set(spark: SparkSession, args: Args) -> None:
     print(extracts.write_training_set(training_set, args.export))
 
 
+@_command("direction-sets", "warehouse", "export", "--feature-sets", *_RULES)
+def _direction_sets(spark: SparkSession, args: Args) -> None:
+    """Export a training set for each feature set and print their paths."""
+    paths = extracts.export_training_sets(spark, args.feature_sets, args.warehouse, args.export, _rules(args))
+    print(*paths.values(), sep="\n")
+
+
 @_command("train", "training_set", "models", "--zones", *_TRAINING)
 def _train(spark: SparkSession, args: Args) -> None:
     """Train the zones' networks, or resume their training, and show the errors of each fold."""
@@ -198,6 +219,20 @@ def _deploy(spark: SparkSession, args: Args) -> None:
     ModelStore(spark, args.models).deploy()
 
 
+@_command("deploy-best", "warehouse", "export", "models", "--feature-sets", *_RULES, *_TRAINING)
+def _deploy_best(spark: SparkSession, args: Args) -> None:
+    """Train on several feature sets, and deploy each zone's best."""
+    paths = extracts.export_training_sets(spark, args.feature_sets, args.warehouse, args.export, _rules(args))
+    deploy_best_features(spark, paths, args.models, _training_settings(args)).show()
+
+
+@_command("promote", "training_set", "models", *_TRAINING)
+def _promote(spark: SparkSession, args: Args) -> None:
+    """Train new networks, and deploy those that beat the deployed ones."""
+    rows = promote_models(spark, args.training_set, args.models, _training_settings(args))
+    rows.select("zone", "promoted").distinct().orderBy("zone").show()
+
+
 @_command("forecast", "warehouse", "models", "--as-of", "--since", "--like-training")
 def _forecast(spark: SparkSession, args: Args) -> None:
     """Append a batch of zone forecasts by the deployed models."""
@@ -252,20 +287,21 @@ def _stream_errors(spark: SparkSession, args: Args) -> None:
     reports.start_daily_errors(actual, forecast, args.warehouse, _schedule(args)).awaitTermination()
 
 
-@_command("import-database", "url", "warehouse", "--properties")
+@_command("import-database", "url", "warehouse", *_DATABASE)
 def _import_database(spark: SparkSession, args: Args) -> None:
-    """Copy the staging tables from a relational warehouse."""
-    database_sync.import_tables(_database(spark, args), args.warehouse)
+    """Copy the staging tables, and any others that are given a name, from a relational warehouse."""
+    database = _database(spark, args)
+    database_sync.import_tables(database, args.warehouse, sorted({*STAGING_TABLES, *database.names}))
 
 
-@_command("publish-month", "market_table", "year", "month", "warehouse", "url", "--properties")
+@_command("publish-month", "market_table", "year", "month", "warehouse", "url", *_DATABASE)
 def _publish_month(spark: SparkSession, args: Args) -> None:
     """Replace a month of a market table in a relational warehouse."""
     dataset = _DATASETS[args.market_table]
     database_sync.publish_month(_database(spark, args), args.warehouse, dataset, args.year, args.month)
 
 
-@_command("publish-forecast", "stamp", "warehouse", "url", "--properties")
+@_command("publish-forecast", "stamp", "warehouse", "url", *_DATABASE)
 def _publish_forecast(spark: SparkSession, args: Args) -> None:
     """Copy a batch of zone forecasts to a relational warehouse."""
     database_sync.publish_forecast(_database(spark, args), args.warehouse, args.stamp)
@@ -309,8 +345,11 @@ def _schedule(args: Args) -> Schedule:
 
 
 def _database(spark: SparkSession, args: Args) -> Database:
-    lines = args.properties.read_text().splitlines() if args.properties else []
-    return Database(spark, args.url, dict(line.split("=", 1) for line in lines if "=" in line))
+    return Database(spark, args.url, _pairs(args.properties), names=_pairs(args.names))
+
+
+def _pairs(file: Path | None) -> dict[str, str]:
+    return dict(line.split("=", 1) for line in file.read_text().splitlines() if "=" in line) if file else {}
 
 
 def _deliver(result: DataFrame, args: Args) -> None:

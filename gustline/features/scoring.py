@@ -2,25 +2,28 @@
 
 Scoring prepares its features differently from training: times aren't moved back an hour, unknown power is
 interpolated rather than taken for calm, and longer gaps are bridged. The deployed models have always been
-fed this way. `like_training` switches to the preparation that they were fitted on.
+fed this way (`ScoringSeries`). `SeriesLikeTraining` feeds them what they were fitted on instead.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.features.feature_sets import FeatureSet
 from gustline.features.training_set import TRAINING_FILL_LIMIT
-from gustline.features.wind import generation_time, only_listed, training_power
-from gustline.functions.names import POWER_SUFFIX, each_zone, series_name
-from gustline.functions.numeric import mean, standard_score, to_hundredths
+from gustline.features.wind import hourly_wind, only_listed, power_points, with_direction
+from gustline.features.zones import generation_grid
+from gustline.functions.names import POWER_SUFFIX, each_zone, series_name, station_of_series
+from gustline.functions.numeric import standard_score, to_hundredths
 from gustline.functions.physics import usable_power
-from gustline.functions.times import QUARTER_HOUR, floor_time, lead_hours, slot, time_literal
-from gustline.operators.filling import linear
-from gustline.operators.grids import QuarterHourGrid, link_values, unfold
-from gustline.operators.partitioning import task_count
+from gustline.functions.times import HOUR, QUARTER_HOUR, QUARTERS_PER_HOUR, floor_time, lead_hours, slot, time_literal
+from gustline.operators.filling import along_shorter_arc, linear
+from gustline.operators.grids import Grid, ObservedGrid, QuarterHourGrid, link_values, stored_spans, unfold
+from gustline.storage.forecast_history import lead_one_history, newest_run_rows
 from gustline.storage.scratch import materialize
 from gustline.storage.warehouse import Warehouse
 
@@ -31,48 +34,32 @@ HISTORY_SINCE = datetime(2020, 5, 10)
 SCORING_FILL_LIMIT = 7
 
 
-def quarter_hour_power(
-    forecasts: DataFrame,
-    listed_stations: DataFrame,
-    since: datetime = HISTORY_SINCE,
-    each_run_alone: bool = False,
-    like_training: bool = False,
-) -> DataFrame:
-    """The listed stations' power as `series`, quarter-hour `ts` and `value`, where they have any rows.
+def quarter_hour_power(rows: DataFrame, listed_stations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Forecast rows of listed stations as `series`, quarter-hour `ts` and power `value`, apart for each `by`.
 
-    Repeated rows are averaged, and of several times in a quarter-hour the earliest known value counts.
-    With `each_run_alone` every run is treated as if it were the only one, under an added `run` column.
+    Repeated rows are averaged, and of several times in a quarter-hour the earliest known value counts. Rows
+    exactly on a full hour set `on_the_hour`, and the least of their directions is `dd`.
     """
-    run, valid_time = F.col("time_of_prediction"), F.col("forecast_timestamp")
-    by = ["run"] if each_run_alone else []
-    newest = run if each_run_alone else forecasts.agg(F.max(run)).scalar()
-    in_history = (lead_hours() == 1) & (valid_time > time_literal(since))
-    label_time = generation_time(valid_time) if like_training else valid_time
-    power = training_power() if like_training else usable_power()
-
-    # The newest run's lead-1 rows belong to both parts. Weighting them twice saves scanning for each part.
-    rows = forecasts.where(valid_time.isNotNull() & (in_history | (run == newest))).select(
-        run.alias("run"),
-        "stationid",
-        label_time.alias("forecast_timestamp"),
-        power.alias("vw"),
-        (in_history.cast("int") + (run == newest).cast("int")).alias("weight"),
-    )
-    means = rows.groupBy(*by, "stationid", "forecast_timestamp").agg(mean(F.col("vw"), F.col("weight")).alias("vw"))
+    valid_time = F.col("forecast_timestamp")
+    times = rows.where(valid_time.isNotNull()).groupBy(*by, "stationid", valid_time)
+    means = times.agg(F.avg(usable_power()).alias("vw"), F.min("dd").alias("dd"))
 
-    quarter_hour = floor_time(valid_time, QUARTER_HOUR).alias("ts")
-    earliest = F.min_by("vw", F.when(F.col("vw").isNotNull(), valid_time))
+    on_the_hour = floor_time(valid_time, HOUR) == valid_time
     return (
         only_listed(means, listed_stations)
-        .groupBy(*by, series_name(POWER_SUFFIX).alias("series"), quarter_hour)
-        .agg(earliest.alias("value"))
+        .groupBy(*by, series_name(POWER_SUFFIX).alias("series"), floor_time(valid_time, QUARTER_HOUR).alias("ts"))
+        .agg(
+            F.min_by("vw", F.when(F.col("vw").isNotNull(), valid_time)).alias("value"),
+            F.min(F.when(on_the_hour, F.col("dd"))).alias("dd"),
+            F.bool_or(on_the_hour).alias("on_the_hour"),
+        )
     )
 
 
-def scoring_power(tables: Warehouse, since: datetime = HISTORY_SINCE, like_training: bool = False) -> DataFrame:
-    """The `quarter_hour_power` of a warehouse."""
-    forecasts, listed_stations = tables.read("forecasts"), tables.read("listed_stations")
-    return quarter_hour_power(forecasts, listed_stations, since, like_training=like_training)
+def scoring_power(tables: Warehouse, since: datetime = HISTORY_SINCE) -> DataFrame:
+    """The `quarter_hour_power` of a warehouse's history and newest run. That run's lead-1 rows are in both."""
+    rows = lead_one_history(tables, since).union(newest_run_rows(tables))
+    return quarter_hour_power(rows, tables.read("listed_stations"))
 
 
 def scoring_value() -> Column:
@@ -80,43 +67,85 @@ def scoring_value() -> Column:
     return F.coalesce(linear(SCORING_FILL_LIMIT), F.lit(0.0))
 
 
+class ModelInput(ABC):
+    """The stations' wind at the times to be forecast, apart for each value of the columns `by`."""
+
+    by: tuple[str, ...] = ()
+
+    def inputs(self, model_features: DataFrame, feature_set: FeatureSet) -> DataFrame:
+        """Rows of `model_features`, all of one set, at each `ts` with their scaled `value`.
+
+        What is unknown counts as average. Features without a series are left out, as they would only add 0.
+        """
+        values = feature_set.values(F.col("value"), F.col("dd"))
+        each = F.inline(F.arrays_zip(feature_set.names(F.col("stationid")), values)).alias("feature", "value")
+        cells = self.winds(directed=feature_set != FeatureSet.POWER).select(*self.by, "ts", each)
+        value = standard_score(to_hundredths(F.col("value")), F.col("mean"), F.col("std")).alias("value")
+        return cells.join(model_features, "feature").select(*self.by, "ts", *model_features.columns, value)
+
+    @abstractmethod
+    def winds(self, directed: bool) -> DataFrame:
+        """Each `stationid`'s filled power `value` at every `ts`, and if `directed` its direction `dd`."""
+
+
 @dataclass(frozen=True)
-class ScoringSeries:
-    """The `spans` of all stations' power on their common `grid`."""
+class ScoringSeries(ModelInput):
+    """The `spans` of all stations' power on their common `grid`, made from the `points` of `quarter_hour_power`.
+
+    Models are fed at all times of the grid, or only at the `wanted` positions.
+    """
 
+    points: DataFrame
     grid: QuarterHourGrid
     spans: DataFrame
-    like_training: bool = False
+    wanted: DataFrame | None = None
 
     @classmethod
-    def of(cls, power: DataFrame, by: Sequence[str] = (), like_training: bool = False) -> "ScoringSeries":
+    def of(cls, power: DataFrame, by: Sequence[str] = ()) -> "ScoringSeries":
         """Put `quarter_hour_power` on the grid that covers it, or on one for each value of `by`."""
         located = power.withColumn("position", slot(F.col("ts"), QUARTER_HOUR))
-        links = materialize(link_values(located, [*by, "series"]), "scoring-links")
-        extents = links.groupBy(*by).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        links = stored_spans(link_values(located, [*by, "series"]), "scoring-links")
+        extents = links.where("long").groupBy(*by).agg(F.min("first").alias("first"), F.max("last").alias("last"))
         grid = QuarterHourGrid(materialize(extents, "scoring-extents"), tuple(by))
-        return cls(grid, grid.cover(links), like_training)
+        return cls(power, grid, grid.cover(links))
+
+    @property
+    def by(self) -> tuple[str, ...]:
+        return self.grid.by
+
+    def at_full_hours(self) -> "ScoringSeries":
+        """The same series, to be scored only at the full hours for which some station has a row."""
+        hours = self.grid.locate(self.points.where("on_the_hour")).select(*self.by, "position").distinct()
+        return replace(self, wanted=materialize(hours, "scoring-times"))
 
     def cells(self, rule: Column) -> DataFrame:
         """Every `series` at every `ts`, with the `value` that a filling rule gives."""
-        return self.grid.cells(self.spans).select(*self.grid.by, "ts", "series", rule.alias("value"))
+        return self.grid.cells(self._scored(self.spans)).select(*self.by, "ts", "series", rule.alias("value"))
+
+    def winds(self, directed: bool) -> DataFrame:
+        cells, keys = self.cells(scoring_value()), [*self.by, "series"]
+        if directed:
+            points = self.points.withColumn("value", F.col("dd"))
+            directions = self.grid.fill(points, keys, along_shorter_arc(QUARTERS_PER_HOUR))
+            cells = cells.join(directions.withColumnRenamed("value", "dd").hint("merge"), [*keys, "ts"], "left")
+        return cells.withColumn("stationid", station_of_series(F.col("series"), POWER_SUFFIX))
 
-    def model_inputs(self, model_features: DataFrame) -> DataFrame:
-        """Each row of `model_features` at every `ts`, with its scaled `value` and whether that is `filled`.
+    def inputs(self, model_features: DataFrame, feature_set: FeatureSet = FeatureSet.POWER) -> DataFrame:
+        """Power alone is rounded after scaling, and also says whether its `value` is `filled`.
 
-        A feature that has no series or can't be scaled is filled with the zone's least scaled value.
+        Such a feature that has no series or can't be scaled is filled with the zone's least scaled value.
         Features meet their series while these are still spans, so no dense row is ever shuffled.
         """
-        if self.like_training:
-            return self._inputs_like_training(model_features)
-        by = list(self.grid.by)
-        spans = self.spans.withColumnRenamed("series", "feature")
+        if feature_set != FeatureSet.POWER:
+            return super().inputs(model_features, feature_set)
+        by, spans = list(self.by), self.spans.withColumnRenamed("series", "feature")
 
         def scaled(power: Column) -> Column:
             return to_hundredths(F.try_divide(power - F.col("mean"), F.col("std")))
 
-        # Scaling is monotonic, so a feature's least scaled value comes from an extreme of its series.
-        extremes = unfold(spans).groupBy(*by, "feature").agg(
+        # Scaling is monotonic, so a feature's least scaled value comes from an extreme of its series. A span has no
+        # further values after its own, the filled ones and the first calm one.
+        extremes = unfold(spans, limit=SCORING_FILL_LIMIT + 2).groupBy(*by, "feature").agg(
             F.min(scoring_value()).alias("calmest"), F.max(scoring_value()).alias("windiest")
         )
         features = self.grid.extents.withColumn("zone", each_zone()).join(model_features, "zone")
@@ -124,19 +153,57 @@ class ScoringSeries:
         least = F.least(scaled(F.col("calmest")), scaled(F.col("windiest")))
         features = materialize(features.withColumn("least", least), "scoring-features")
 
-        usable = features.dropna(subset=["least"]).drop("first", "last").join(spans, [*by, "feature"])
+        usable = features.dropna(subset=["least"]).drop("first", "last").join(self._scored(spans), [*by, "feature"])
         stand_ins = features.groupBy(*by, "zone").agg(F.min("least").alias("stand_in"))
         unusable = features.where(F.isnull("least")).join(stand_ins, [*by, "zone"])
-        unusable = unusable.repartition(task_count(features.sparkSession), *by, "zone", "feature")
+        unusable = self._scored(unusable.withColumn("long", F.lit(True)))
 
-        def inputs(rows: DataFrame, value: Column, filled: bool) -> DataFrame:
-            cells = self.grid.cells(rows)
-            return cells.select(*by, "ts", *model_features.columns, value.alias("value"), F.lit(filled).alias("filled"))
+        def cells(rows: DataFrame, value: Column, filled: bool) -> DataFrame:
+            columns = *by, "ts", *model_features.columns, value.alias("value"), F.lit(filled).alias("filled")
+            return self.grid.cells(rows).select(*columns)
 
-        return inputs(usable, scaled(scoring_value()), False).union(inputs(unusable, F.col("stand_in"), True))
+        return cells(usable, scaled(scoring_value()), False).union(cells(unusable, F.col("stand_in"), True))
 
-    def _inputs_like_training(self, model_features: DataFrame) -> DataFrame:
-        """What is unknown counts as average, not as calm. Features without a series would only add 0."""
-        spans = self.spans.withColumnRenamed("series", "feature").join(model_features, "feature")
-        value = standard_score(to_hundredths(linear(TRAINING_FILL_LIMIT)), F.col("mean"), F.col("std"))
-        return self.grid.cells(spans).select(*self.grid.by, "ts", *model_features.columns, value.alias("value"))
+    def _scored(self, spans: DataFrame) -> DataFrame:
+        """Spans cut down to the wanted positions."""
+        if self.wanted is None:
+            return spans
+        cells = unfold(spans).join(self.wanted, [*self.by, "position"], "left_semi")
+        return cells.withColumnRenamed("position", "first").withColumns({"last": F.col("first"), "long": F.lit(False)})
+
+
+@dataclass(frozen=True)
+class SeriesLikeTraining(ModelInput):
+    """The stations' wind from `since` on, prepared as for training.
+
+    At the times of the training `grid` these are the training set's own cells, made from the lead-1 `history`. All
+    other quarter-hours, the future above all, follow the same rules with the newest run added as the `outlook`.
+    """
+
+    since: datetime
+    grid: ObservedGrid
+    history: DataFrame
+    outlook: DataFrame
+
+    @classmethod
+    def of(cls, tables: Warehouse, since: datetime = HISTORY_SINCE) -> "SeriesLikeTraining":
+        """From a warehouse, of whose history only what can reach those times is read."""
+        grid, listed = generation_grid(tables), tables.read("listed_stations")
+        before = grid.times.where(F.col("ts") < time_literal(since)).orderBy(F.desc("ts")).limit(TRAINING_FILL_LIMIT)
+        rows = lead_one_history(tables, min((row.ts for row in before.collect()), default=since))
+        ahead = newest_run_rows(tables).where(lead_hours() > 1)
+        return cls(since, grid, hourly_wind(rows, listed), hourly_wind(rows.union(ahead), listed))
+
+    def winds(self, directed: bool) -> DataFrame:
+        def filled(grid: Grid, wind: DataFrame) -> DataFrame:
+            cells = grid.fill(power_points(wind), ["stationid"], linear(TRAINING_FILL_LIMIT))
+            cells = cells.where(F.col("ts") >= time_literal(self.since))
+            return with_direction(cells, wind) if directed else cells
+
+        others = filled(QuarterHourGrid.covering(self.outlook), self.outlook).join(self.grid.times, "ts", "left_anti")
+        return filled(self.grid, self.history).unionByName(others)
+
+
+def warehouse_input(tables: Warehouse, since: datetime = HISTORY_SINCE, like_training: bool = False) -> ModelInput:
+    """A warehouse's history and newest run, prepared in the usual way or as for training."""
+    return SeriesLikeTraining.of(tables, since) if like_training else ScoringSeries.of(scoring_power(tables, since))

@@ -7,12 +7,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.features.wind import listed_wind, power_points
+from gustline.features.feature_sets import FeatureSet
+from gustline.features.wind import listed_wind, power_points, with_direction
 from gustline.features.zones import area_values, capacity_at, recent_capacity
+from gustline.functions.names import POWER_SUFFIX, station_of_series
 from gustline.functions.numeric import to_hundredths
 from gustline.operators.filling import carried_forward, linear, unfilled
-from gustline.operators.grids import ObservedGrid, unfold
-from gustline.operators.matrix import Matrix
+from gustline.operators.grids import ObservedGrid, stored_spans, unfold
+from gustline.operators.matrix import Matrix, ordered_list
+from gustline.operators.ordering import number_rows
 from gustline.schemas import GENERATION, ZONE_MAPCODES
 from gustline.storage.scratch import materialize
 from gustline.storage.warehouse import Warehouse
@@ -84,12 +87,12 @@ class TrainingSet:
             .union(targets.select(F.lit(Kind.TARGET.value), "mapcode", "ts", "value"))
             .union(shares.select(F.lit(Kind.CAPACITY.value), "zone", "ts", "share"))
         )
-        spans = materialize(grid.spans(points, ["kind", "series"]), "training-spans")
+        spans = stored_spans(grid.spans(points, ["kind", "series"]), "training-spans")
         return cls(spans, materialize(_judge_times(spans, grid, rules), "training-times"), rules)
 
     def series(self, kind: Kind | None = None) -> DataFrame:
         """The `kind` and name of every `series`, or of those of one kind."""
-        return self._spans_of(kind).where(F.col("start").isNull()).select("kind", "series")
+        return self._spans_of(kind).where(F.col("long") & F.col("start").isNull()).select("kind", "series")
 
     def exact_cells(self, kind: Kind | None = None) -> DataFrame:
         """The `value` of each series at each kept `ts`, null where unknown."""
@@ -106,7 +109,29 @@ class TrainingSet:
 
     def matrix(self) -> Matrix:
         """The wide form: four targets, four capacities, then the features by name."""
-        return Matrix.of(self.cells(), self.series(), order=["kind", "series"])
+        columns = self._columns()
+        cells = self.joined_with(columns.select("series", "column")).cells()
+        rows = cells.groupBy("ts").agg(ordered_list("value", ["column"]).alias("values"))
+        return Matrix(rows, columns.select(F.col("column").alias("position"), "series"))
+
+    def matrix_with_direction(self, wind: DataFrame, feature_set: FeatureSet) -> Matrix:
+        """The wide form with each station's features of a set in place of its power. `wind` has the hourly `dd`."""
+        columns, is_feature = self._columns(), F.col("kind") == Kind.FEATURE.value
+        station = F.when(is_feature, station_of_series(F.col("series"), POWER_SUFFIX))
+        cells = self.joined_with(columns.select("series", "column")).exact_cells().withColumn("stationid", station)
+        values = F.when(is_feature, feature_set.values(F.col("value"), F.col("dd"))).otherwise(F.array("value"))
+        rows = with_direction(cells, wind).groupBy("ts").agg(ordered_list(values, ["column"]).alias("values"))
+
+        names = F.when(is_feature, feature_set.names(station)).otherwise(F.array("series"))
+        stations_before = F.greatest(F.col("column") - 2 * len(ZONE_MAPCODES), F.lit(0))
+        position = F.col("column") + stations_before * (len(feature_set.suffixes) - 1) + F.col("offset")
+        named = columns.select("column", F.posexplode(names).alias("offset", "series"))
+        rows = rows.withColumn("values", F.transform(F.flatten("values"), to_hundredths))
+        return Matrix(rows, named.select(position.alias("position"), "series"))
+
+    def _columns(self) -> DataFrame:
+        """Each series with the number of its `column`, by which cells are sorted more cheaply than by name."""
+        return number_rows(self.series(), ["kind", "series"]).rows.withColumnRenamed("position", "column")
 
     def _spans_of(self, kind: Kind | None) -> DataFrame:
         return self.spans if kind is None else self.spans.where(F.col("kind") == kind.value)

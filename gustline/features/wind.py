@@ -8,6 +8,7 @@ from gustline.functions.physics import usable_power
 from gustline.functions.times import HOUR, QUARTERS_PER_HOUR, add_seconds, floor_time, lead_hours
 from gustline.operators.filling import along_shorter_arc
 from gustline.operators.grids import QuarterHourGrid
+from gustline.storage.forecast_history import lead_one_history
 from gustline.storage.warehouse import Warehouse
 
 
@@ -36,11 +37,11 @@ def generation_time(valid_time: Column) -> Column:
 
 
 def hourly_wind(forecasts: DataFrame, listed_stations: DataFrame) -> DataFrame:
-    """One row per listed `stationid` and `ts` with history: power `vw`, direction `dd` and `row_count`.
+    """One row per listed `stationid` and `ts` of some forecast rows: power `vw`, direction `dd` and `row_count`.
 
     Repeated rows give their mean power but their least direction, as directions can't be averaged.
     """
-    hours = lead_one(forecasts).groupBy("stationid", generation_time(F.col("forecast_timestamp")).alias("ts"))
+    hours = forecasts.groupBy("stationid", generation_time(F.col("forecast_timestamp")).alias("ts"))
     wind = hours.agg(
         F.avg(training_power()).alias("vw"), F.min("dd").alias("dd"), F.count("*").alias("row_count")
     )
@@ -48,8 +49,8 @@ def hourly_wind(forecasts: DataFrame, listed_stations: DataFrame) -> DataFrame:
 
 
 def listed_wind(tables: Warehouse) -> DataFrame:
-    """The `hourly_wind` of a warehouse."""
-    return hourly_wind(tables.read("forecasts"), tables.read("listed_stations"))
+    """The `hourly_wind` of a warehouse's history."""
+    return hourly_wind(lead_one_history(tables), tables.read("listed_stations"))
 
 
 def power_points(wind: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from gustline.functions.times import time_literal
 from gustline.operators.asof import asof_join
 from gustline.operators.grids import ObservedGrid
 from gustline.operators.revisions import revision
-from gustline.schemas import GENERATION, ZONES, MarketDataset
+from gustline.schemas import GENERATION, GENERATION_FORECAST, ZONES, MarketDataset
 from gustline.sources.capacity import parse_capacity
 from gustline.storage.warehouse import Warehouse
 
@@ -61,6 +61,14 @@ def zone_values(areas: DataFrame) -> DataFrame:
     return areas.select(zone_of_mapcode(F.col("mapcode")).alias("zone"), "ts", "value").dropna()
 
 
+def with_market_values(rows: DataFrame, tables: Warehouse, how: str = "inner") -> DataFrame:
+    """Add the `actual` output and its published `day_ahead` forecast to rows of `zone` and `ts`."""
+    for name, dataset in (("actual", GENERATION), ("day_ahead", GENERATION_FORECAST)):
+        values = zone_values(area_values(tables.read(dataset.table), dataset))
+        rows = rows.join(values.withColumnRenamed("value", name), ["zone", "ts"], how)
+    return rows
+
+
 def recent_capacity(capacity_lines: DataFrame) -> DataFrame:
     """The last data lines of the capacity file."""
     return parse_capacity(capacity_lines).orderBy(F.desc("line_no")).limit(RECENT_CAPACITY_LINES)

@@ -6,21 +6,20 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.names import is_month_file, month_file_name
-from gustline.functions.times import is_any_of, time_literal
+from gustline.functions.names import month_file_name
+from gustline.functions.times import time_literal
 from gustline.schemas import MARKET_DATASETS, QUARANTINED_LINES, MarketDataset
 from gustline.session import map_concurrently, run_concurrently
 from gustline.sources.landing import read_landing
 from gustline.sources.market_files import (
-    DELIVERY,
     bad_lines,
+    belongs_to,
     good_lines,
     newest_sound_deliveries,
     parse_market_files,
     to_table_rows,
 )
 from gustline.storage.scratch import materialize
-from gustline.storage.table import BatchId
 from gustline.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,19 +35,37 @@ def due_month(day: Column) -> tuple[Column, Column]:
 
 
 def load_due_month(
-    spark: SparkSession, as_of: datetime, landing: str, warehouse: str, dataset: MarketDataset
+    spark: SparkSession, as_of: datetime, landing: str, warehouse: str | Warehouse, *datasets: MarketDataset
 ) -> list[Row]:
-    """Replace the due month of a dataset's table with its newest sound delivery up to `as_of`, if any."""
-    now = time_literal(as_of)
-    is_due = F.col("file_name") == month_file_name(*due_month(now), F.lit(dataset.name))
-    files = read_landing(spark, landing).where(is_due & (F.col("received_at") <= now))
-    return _restate(Warehouse(spark, warehouse), files)
+    """Replace the due month of each dataset's table with its newest sound delivery up to `as_of`, and return those.
+
+    A month is delivered again every day, and its newest delivery is nearly always sound. So they are tried from
+    the newest back, and those that it has superseded aren't opened.
+    """
+    tables, now = Warehouse.at(spark, warehouse), time_literal(as_of)
+    names = [month_file_name(*due_month(now), F.lit(dataset.name)) for dataset in datasets]
+    untried = read_landing(spark, landing).where(F.col("file_name").isin(names) & (F.col("received_at") <= now))
+    loaded = []
+    while len(loaded) < len(datasets):
+        newest = untried.groupBy("file_name").agg(F.max("received_at").alias("received_at")).collect()
+        if not newest:
+            break
+        lines = materialize(parse_market_files(untried.where(belongs_to(newest))), "market-lines")
+        sound = _validate(tables, lines)
+        _replace_months(tables, sound, lines)
+        untried = untried.where(~belongs_to(newest) & ~F.col("file_name").isin([row.file_name for row in sound]))
+        loaded += sound
+    return loaded
 
 
 def backfill_months(spark: SparkSession, landing: str, warehouse: str) -> list[Row]:
-    """Replace every delivered month of all three tables with its newest sound delivery."""
-    files = read_landing(spark, landing).where(is_month_file(F.col("file_name")))
-    return _restate(Warehouse(spark, warehouse), files)
+    """Validate all deliveries, replace every month of the three tables with its newest sound one, and return those."""
+    tables, files = Warehouse(spark, warehouse), read_landing(spark, landing)
+    # Headers and bad lines are enough to judge by, so the superseded deliveries' data is never stored.
+    findings = parse_market_files(files).where((F.col("line_no") == 1) | F.col("fault").isNotNull())
+    sound = _validate(tables, materialize(findings, "market-findings"))
+    _replace_months(tables, sound, materialize(parse_market_files(files.where(belongs_to(sound))), "market-lines"))
+    return sound
 
 
 def quarantine_lines(tables: Warehouse, lines: DataFrame) -> None:
@@ -57,53 +74,18 @@ def quarantine_lines(tables: Warehouse, lines: DataFrame) -> None:
     tables.table("quarantined_lines").append_new(bad, ["file_id", "line_no"])
 
 
-def replace_months(
-    tables: Warehouse,
-    months: list[tuple[str, int, int]],
-    lines: DataFrame,
-    deliveries: list[tuple[str, datetime]],
-    batch: BatchId | None = None,
-) -> None:
-    """Replace months, given as table, year and month, with the data lines of the deliveries, if any."""
-    rows = good_lines(lines).where(_belongs_to(deliveries))
+def _validate(tables: Warehouse, lines: DataFrame) -> list[Row]:
+    """Quarantine the bad lines, and return each month's newest sound delivery."""
+    jobs = newest_sound_deliveries(lines).collect, lambda: quarantine_lines(tables, lines)
+    return run_concurrently(tables.spark, *jobs)[0]
+
+
+def _replace_months(tables: Warehouse, deliveries: list[Row], lines: DataFrame) -> None:
+    rows = good_lines(lines).where(belongs_to(deliveries))
 
     def replace(dataset: MarketDataset) -> None:
-        if own := [(year, month) for table_name, year, month in months if table_name == dataset.table]:
-            tables.table(dataset.table).replace(own, to_table_rows(rows, dataset), batch)
+        if own := [(row.file_year, row.file_month) for row in deliveries if row.table_name == dataset.table]:
+            tables.table(dataset.table).replace(own, to_table_rows(rows, dataset))
             log.info("replaced the months %s of %s", own, dataset.table)
 
     map_concurrently(tables.spark, replace, MARKET_DATASETS)
-
-
-def _restate(tables: Warehouse, files: DataFrame) -> list[Row]:
-    """Load each month from its newest sound delivery, and return those deliveries.
-
-    A month is delivered again every day, and its newest delivery is nearly always sound. So they are
-    tried from the newest back, and the older ones are never opened.
-    """
-    untried: dict[str, list[datetime]] = {}
-    for file_name, received_at in sorted(files.select(DELIVERY).distinct().collect()):
-        untried.setdefault(file_name, []).append(received_at)
-
-    loaded = []
-    while untried:
-        attempt = _belongs_to([(file_name, times.pop()) for file_name, times in untried.items()])
-        loaded += _load_sound(tables, materialize(parse_market_files(files.where(attempt)), "market-lines"))
-        settled = {delivery.file_name for delivery in loaded}
-        untried = {name: times for name, times in untried.items() if times and name not in settled}
-    return loaded
-
-
-def _load_sound(tables: Warehouse, lines: DataFrame) -> list[Row]:
-    sound, _ = run_concurrently(
-        tables.spark, newest_sound_deliveries(lines).collect, lambda: quarantine_lines(tables, lines)
-    )
-    months = [(row.table_name, row.file_year, row.file_month) for row in sound]
-    replace_months(tables, months, lines, [(row.file_name, row.received_at) for row in sound])
-    return sound
-
-
-def _belongs_to(deliveries: list[tuple[str, datetime]]) -> Column:
-    pairs = [F.struct(F.lit(name).alias("file_name"), time_literal(at).alias("received_at")) for name, at in deliveries]
-    # The test of the times alone is one that Parquet can skip files by.
-    return is_any_of(F.col("received_at"), {at for _, at in deliveries}) & F.struct(DELIVERY).isin(pairs)

@@ -1,11 +1,13 @@
-"""The deployed models: networks kept as tables, and applied without gathering them anywhere.
+"""The deployed models: networks kept as tables.
 
 A network's first layer has a row of weights per station, so it is evaluated as a join and a sum. Only the
-later layers, whose size doesn't depend on the data, are evaluated with NumPy.
+later layers, whose size doesn't depend on the data, are sent to the executors and evaluated with NumPy.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +15,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.features.scoring import ScoringSeries
-from gustline.functions.names import each_zone
-from gustline.functions.times import QUARTER_HOUR, slot
-from gustline.models.network import MAX_WEIGHT_BYTES, Layer, Network, as_matrix
+from gustline.features.feature_sets import FeatureSet
+from gustline.features.scoring import ModelInput
+from gustline.models.examples import Examples
+from gustline.models.network import Layer, Network, as_matrix
+from gustline.models.outputs import network_output
+from gustline.models.transfer import gather_by_zone
+from gustline.operators.matrix import ordered_list
 from gustline.operators.ordering import number_within
-from gustline.schemas import DOUBLE, FORECAST_COLUMNS, MODEL_FEATURES, MODEL_LAYERS, conform
-from gustline.session import map_concurrently
+from gustline.operators.partitioning import task_count
+from gustline.schemas import FORECAST_COLUMNS, MODEL_FEATURES, MODEL_LAYERS, ZONES, conform
+from gustline.session import map_concurrently, run_concurrently
 from gustline.storage.editions import Editions
+from gustline.storage.folder import Folder
 
 # First-layer units are summed this many to a row, which keeps the plan narrow for layers of any width.
 _UNITS_PER_ROW = 8
 
-# One task runs a zone's later layers on this many quarter-hours.
-_TIMES_PER_TASK = 4096
+_FEATURE_SETS_FILE = "feature_sets.json"
 
 
 def deployments(spark: SparkSession, folder: str) -> Editions:
@@ -36,50 +42,65 @@ def deployments(spark: SparkSession, folder: str) -> Editions:
 
 @dataclass(frozen=True)
 class DeployedModels:
-    """`features` has each zone's scaler and input weights, and `layers` the rest of its network."""
+    """`features` has each zone's scaler and input weights, and `layers` the rest of its network.
+
+    A zone that `feature_sets` doesn't name is fed power alone.
+    """
 
     features: DataFrame
     layers: DataFrame
+    feature_sets: Mapping[str, FeatureSet] = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DeployedModels":
         """The models last saved to a folder, or else the two tables that lie directly in it."""
-        folder = deployments(spark, folder).latest() or folder
+        edition = Folder(spark, deployments(spark, folder).latest() or folder)
+        named = json.loads(edition.read(_FEATURE_SETS_FILE)) if edition.holds(_FEATURE_SETS_FILE) else {}
         return cls(
-            spark.read.schema(MODEL_FEATURES).parquet(f"{folder}/model_features.parquet"),
-            spark.read.schema(MODEL_LAYERS).parquet(f"{folder}/model_layers.parquet"),
+            spark.read.schema(MODEL_FEATURES).parquet(edition / "model_features.parquet"),
+            spark.read.schema(MODEL_LAYERS).parquet(edition / "model_layers.parquet"),
+            {zone: FeatureSet(name) for zone, name in named.items()},
+        )
+
+    def save(self, folder: str, **records: DataFrame) -> None:
+        """Deploy to a folder, with any tables that record why. Scoring sees all of the new edition or none."""
+        spark = self.features.sparkSession
+        tables = {
+            "model_features": conform(self.features, MODEL_FEATURES),
+            "model_layers": conform(self.layers, MODEL_LAYERS),
+            **records,
+        }
+        with deployments(spark, folder).new() as edition:
+            map_concurrently(spark, lambda name: tables[name].write.parquet(f"{edition}/{name}.parquet"), tables)
+            Folder(spark, edition).publish(_FEATURE_SETS_FILE, json.dumps(dict(self.feature_sets)).encode())
+
+    def replacing(self, zones: Collection[str], others: "DeployedModels") -> "DeployedModels":
+        """These models, except that some zones get all of theirs from the others."""
+        replaced = F.col("zone").isin(*zones)
+        return DeployedModels(
+            self.features.where(~replaced).unionByName(others.features.where(replaced)),
+            self.layers.where(~replaced).unionByName(others.layers.where(replaced)),
+            {zone: (others if zone in zones else self).feature_set(zone) for zone in ZONES},
         )
 
-    def save(self, folder: str) -> None:
-        """Deploy to a folder. Scoring sees both new tables or neither."""
-        with deployments(self.features.sparkSession, folder).new() as edition:
-            conform(self.features, MODEL_FEATURES).write.parquet(f"{edition}/model_features.parquet")
-            conform(self.layers, MODEL_LAYERS).write.parquet(f"{edition}/model_layers.parquet")
+    def feature_set(self, zone: str) -> FeatureSet:
+        """What a zone's model is fed."""
+        return self.feature_sets.get(zone, FeatureSet.POWER)
 
-    def forecast(self, series: ScoringSeries) -> DataFrame:
+    def forecast(self, series: ModelInput) -> DataFrame:
         """Each `zone`'s `forecast` in MW at every `ts` of the series; null where an input is unknown."""
-        keys = [*series.grid.by, "zone", "ts"]
-        sums = self._first_layer_sums(series, keys)
-
-        def apply_later_layers(partial: pa.Table, layers: pa.Table) -> pa.Table:
-            partial = partial.sort_by([(name, "ascending") for name in (*keys, "offset")])
-            times = partial.filter(pc.field("offset") == 0).select(keys)
-            forecast = np.full(len(times), np.nan)
-            if len(times) and len(layers):
-                (_, biases), *later = stored_layers(layers)
-                inputs = as_matrix(partial["sums"]).reshape(len(times), -1)[:, : len(biases)]
-                forecast = Network.of([(np.eye(len(biases)), biases), *later]).predict(inputs)
-            return times.append_column("forecast", pa.array(forecast, from_pandas=True))
-
-        blocks = F.sequence(_block(F.col("first")), _block(F.col("last")))
-        tasks = series.grid.extents.select(F.explode(blocks).alias("block")).distinct()
-        layers = tasks.withColumn("zone", each_zone()).join(self.layers, "zone")
-        return (
-            sums.withColumn("block", _block(slot(F.col("ts"), QUARTER_HOUR)))
-            .groupBy("zone", "block")
-            .cogroup(layers.groupBy("zone", "block"))
-            .applyInArrow(apply_later_layers, sums.select(keys).schema.add("forecast", DOUBLE))
+        spark, keys = self.features.sparkSession, [*series.by, "zone", "ts"]
+        sums, output = run_concurrently(
+            spark, lambda: self._first_layer_sums(series, keys), lambda: network_output(spark, self._later_layers())
         )
+        times = sums.repartition(task_count(spark), *keys).groupBy(keys)
+        units = times.agg(F.flatten(ordered_list("sums", ["offset"])).alias("features"))
+        return units.select(*keys, output.alias("forecast"))
+
+    def predict(self, examples: Examples, name: str) -> DataFrame:
+        """The examples' labels, each with the output of its zone's model in a column of that name."""
+        output = network_output(self.features.sparkSession, self.networks())
+        return examples.standardized(self.scalers()).select(*examples.labels.columns, output.alias(name))
 
     def scalers(self) -> DataFrame:
         """The scalers as a model folder keeps them, with each zone's features numbered by name."""
@@ -90,26 +111,35 @@ class DeployedModels:
 
     def networks(self) -> dict[str, Network]:
         """Each zone's network in one piece, for further training, with its inputs in order of their names."""
-        rows = self.features.select("zone", "weights").union(self.layers.select("zone", "weights"))
-        sizes = dict(rows.groupBy("zone").agg(8 * F.sum(F.size("weights") + 1)).collect())
-        if max(sizes.values(), default=0) > MAX_WEIGHT_BYTES:
-            raise ValueError(f"networks of {sizes} bytes are too large to gather")
 
-        def gather(zone: str) -> Network:
-            own = F.col("zone") == zone
-            inputs = self.features.where(own).select("feature", "weights").toArrow().sort_by("feature")
-            (_, biases), *later = stored_layers(self.layers.where(own).toArrow())
-            return Network.of([(as_matrix(inputs["weights"]), biases), *later])
+        def assemble(rows: pa.Table) -> Network:
+            inputs = rows.filter(pc.field("feature").is_valid()).sort_by("feature")
+            (_, biases), *later = stored_layers(rows.filter(pc.field("layer").is_valid()))
+            return Network.of([(as_matrix(inputs["weights"]), biases), *later]).narrowed()
+
+        both = self.features.drop("mean", "std").unionByName(self.layers, allowMissingColumns=True)
+        return {zone: assemble(rows) for zone, rows in gather_by_zone(both, _weight_bytes())}
 
-        return dict(zip(sizes, map_concurrently(self.features.sparkSession, gather, sizes)))
+    def _later_layers(self) -> Iterator[tuple[str, Network]]:
+        """Each zone's network with the first layer's sums, padded to whole rows of units, for its inputs."""
+        for zone, units in gather_by_zone(self.layers, _weight_bytes()):
+            (_, biases), *later = stored_layers(units)
+            padded = len(biases) + -len(biases) % _UNITS_PER_ROW
+            yield zone, Network.of([(np.eye(padded, len(biases)), biases), *later]).narrowed()
 
-    def _first_layer_sums(self, series: ScoringSeries, keys: Sequence[str]) -> DataFrame:
+    def _first_layer_sums(self, series: ModelInput, keys: Sequence[str]) -> DataFrame:
         offsets = F.sequence(F.lit(0), F.size("weights") - 1, F.lit(_UNITS_PER_ROW))
+        padded = F.concat("weights", F.array_repeat(F.lit(0.0), _UNITS_PER_ROW))
         pieces = self.features.withColumn("offset", F.explode(offsets))
-        pieces = pieces.withColumn("weights", F.slice("weights", F.col("offset") + 1, _UNITS_PER_ROW))
+        pieces = pieces.withColumn("weights", F.slice(padded, F.col("offset") + 1, _UNITS_PER_ROW))
+        inputs = [
+            series.inputs(pieces.where(F.col("zone").isin(zones)), feature_set).drop("filled")
+            for feature_set in FeatureSet
+            if (zones := [zone for zone in ZONES if self.feature_set(zone) == feature_set])
+        ]
         sums = [F.sum(F.col("value") * F.get("weights", unit)) for unit in range(_UNITS_PER_ROW)]
         # An input is unknown only if the zone has no usable feature at all, and then every sum is null.
-        return series.model_inputs(pieces).groupBy(*keys, "offset").agg(F.array(*sums).alias("sums"))
+        return reduce(DataFrame.union, inputs).groupBy(*keys, "offset").agg(F.array(*sums).alias("sums"))
 
 
 def stored_layers(units: pa.Table) -> list[Layer]:
@@ -130,5 +160,5 @@ def side_by_side(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _block(position: Column) -> Column:
-    return F.floor(position / _TIMES_PER_TASK)
+def _weight_bytes() -> Column:
+    return 8 * (F.size("weights") + 1)

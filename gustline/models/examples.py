@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gustline.features.training_set import Kind, TrainingSet
 from gustline.functions.names import zone_of_mapcode
 from gustline.functions.numeric import finite
-from gustline.models.scaling import scaled_vectors, training_statistics
+from gustline.models.scaling import scaled_vectors, vector_statistics
 from gustline.models.splits import Splitter
 from gustline.operators.matrix import Matrix
 from gustline.schemas import ZONE_MAPCODES, SchemaMismatch
@@ -71,8 +71,7 @@ class Examples:
 
     def fit_scalers(self) -> DataFrame:
         """`training_statistics` for each `zone` and `feature`, with the feature's `position`."""
-        cells = self.rows().select("zone", "split", F.posexplode_outer("features").alias("position", "value"))
-        named = training_statistics(cells, "position").join(self.features.columns, "position")
+        named = vector_statistics(self.features.rows, self.labels).join(self.features.columns, "position")
         return named.withColumnRenamed("series", "feature")
 
     def standardized(self, scalers: DataFrame) -> DataFrame:

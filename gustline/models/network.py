@@ -1,5 +1,6 @@
 """The dense ELU network, as the NumPy arithmetic that a task does on its own rows."""
 
+import hashlib
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -8,9 +9,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# No job sends out, or gathers, more bytes of weights than this. It fits one full-size network.
-MAX_WEIGHT_BYTES = 512 << 20
-
 Layer = tuple[np.ndarray, np.ndarray]
 
 
@@ -46,6 +44,15 @@ class Network(NamedTuple):
         blocks = np.split(self.parameters, np.cumsum([rows * units for rows, units in shapes[:-1]], dtype=int))
         return [(block[:-1], block[-1]) for block in map(np.reshape, blocks, shapes)]
 
+    def narrowed(self) -> "Network":
+        """The same network in single precision if that loses nothing, as for any that was trained here."""
+        single = self.parameters.astype(np.float32)
+        return Network(self.sizes, single) if np.array_equal(single, self.parameters) else self
+
+    def digest(self) -> str:
+        """What tells this network from any other."""
+        return f"{self.sizes} {hashlib.sha256(np.ascontiguousarray(self.parameters)).hexdigest()}"
+
     def with_output(self, scale: float, shift: float) -> "Network":
         """A copy whose output is this one's times `scale` plus `shift`."""
         copy = Network(self.sizes, self.parameters.copy())

@@ -1,21 +1,20 @@
 """Standardizing features by the means and deviations of each zone's training rows."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.names import translate
 from gustline.functions.numeric import sample_std
-from gustline.models.network import MAX_WEIGHT_BYTES, as_matrix
+from gustline.models.network import as_matrix
 from gustline.models.splits import is_train
+from gustline.models.transfer import SharedArrays, gather_by_zone
 from gustline.schemas import ZONES
 
-_SCALER = ("source", "mean", "std")
-
-# Scalers are part of a model and go to the executors as its weights do, so the same bound holds for them.
-MAX_SCALERS = MAX_WEIGHT_BYTES // (8 * len(_SCALER))
+_STEPS = ("source", "mean", "std")
 
 
 def training_statistics(cells: DataFrame, feature: str) -> DataFrame:
@@ -26,34 +25,88 @@ def training_statistics(cells: DataFrame, feature: str) -> DataFrame:
     )
 
 
+def vector_statistics(vectors: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `training_statistics` of each `position` of the `values` that the zones' split labels share by `ts`.
+
+    Every value is visited once: times that have the same zones in the same splits are summed up together, and
+    each zone then pools the few such sums that are its own.
+    """
+    uses = labels.groupBy("ts").agg(F.sort_array(F.collect_list(F.struct("zone", "split"))).alias("uses"))
+    uses = uses.withColumn("use", F.xxhash64("uses"))
+    cells = vectors.join(uses.drop("uses"), "ts").select("use", F.posexplode_outer("values").alias("position", "value"))
+    sums = cells.groupBy("use", "position").agg(
+        F.struct(
+            F.count("value").alias("count"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+        ).alias("sums")
+    )
+    sums = sums.join(uses.drop("ts").distinct(), "use").select("position", "sums", F.inline("uses"))
+
+    part, feature = F.when(is_train(), F.col("sums")), Window.partitionBy("zone", "position")
+    mean = F.try_divide(F.sum(part["count"] * part.mean).over(feature), F.sum(part["count"]).over(feature))
+    count, squares = F.sum(part["count"]), F.sum(part["count"] * (part.variance + (part.mean - F.col("mean")) ** 2))
+    std = F.when(F.min(part.least) < F.max(part.greatest), F.sqrt(squares / (count - 1))).when(count > 1, 0.0)
+    return (
+        sums.withColumn("mean", mean)
+        .groupBy("zone", "position")
+        .agg(F.coalesce(count, F.lit(0)).alias("value_count"), F.max("mean").alias("mean"), std.alias("std"))
+    )
+
+
+def scaler_digest() -> Column:
+    """Aggregate: what tells one zone's features, their order and their scaling from any other."""
+    # Single precision hides the last digits, in which sums differ with the order of their terms.
+    return F.bit_xor(_scaler_hash())
+
+
+def _scaler_hash() -> Column:
+    return F.xxhash64("feature", "position", F.col("mean").cast("float"), F.col("std").cast("float"))
+
+
 def scaled_vectors(scalers: DataFrame, columns: DataFrame) -> dict[str, Column]:
-    """A row's `features` as its zone's model takes them, and their `feature_count`.
+    """A row's `features` as its zone's model takes them, their `feature_count`, and the digest of their `scaler`.
 
     The scalers say which features a model has and at which `position`. `columns` says where in the row's
     unscaled vector each `series` is. Whatever is missing or undefined becomes 0, an average value.
     """
     sources = columns.selectExpr("series AS feature", "position AS source")
-    steps = scalers.join(sources, "feature", "left").select("zone", "position", *_SCALER)
-    steps = steps.limit(MAX_SCALERS + 1).toArrow().sort_by("position")
-    if len(steps) > MAX_SCALERS:
-        raise ValueError(f"more than {MAX_SCALERS} scalers are too many to broadcast")
-    by_zone = {zone: steps.filter(pc.field("zone") == zone) for zone in ZONES}
-    shared = scalers.sparkSession.sparkContext.broadcast(
-        {zone: [own[name].to_numpy() for name in _SCALER] for zone, own in by_zone.items()}
-    )
+    steps = scalers.join(sources, "feature", "left").select("zone", "position", _scaler_hash().alias("hash"), *_STEPS)
+    counts, digests = dict.fromkeys(ZONES, 0), dict.fromkeys(ZONES, 0)
+
+    def arrays() -> Iterator[tuple[str, np.ndarray]]:
+        for zone, own in gather_by_zone(steps, F.lit(8 * len(steps.columns))):
+            counts[zone], digests[zone] = len(own), int(np.bitwise_xor.reduce(own["hash"].to_numpy()))
+            yield zone, np.concatenate([own.sort_by("position")[name].to_numpy() for name in _STEPS], dtype=float)
+
+    shared = SharedArrays(scalers.sparkSession, arrays())
 
     # Spark interprets functions over array elements one by one, which takes about ten times as long as this.
     @F.arrow_udf("array<double>")
     def scale(zones: pa.Array, features: pa.Array) -> pa.Array:
-        rows = zip(zones.to_pylist(), as_matrix(features))
-        return pa.array([_scaled(vector, *shared.value[zone]) for zone, vector in rows], pa.list_(pa.float64()))
+        names, zone_of_row = np.unique(zones.to_numpy(zero_copy_only=False), return_inverse=True)
+        vectors = as_matrix(features)
+        by_zone = [
+            _scaled(vectors[zone_of_row == number], *np.split(shared[zone] if counts[zone] else np.empty(0), 3))
+            for number, zone in enumerate(names)
+        ]
+        return pa.concat_arrays(by_zone).take(np.argsort(np.argsort(zone_of_row, stable=True)))
 
-    counts = {zone: len(own) for zone, own in by_zone.items()}
-    return {"features": scale("zone", "features"), "feature_count": translate(F.col("zone"), counts)}
+    zone = F.col("zone")
+    return {
+        "features": scale(zone, "features"),
+        "feature_count": translate(zone, counts),
+        "scaler": translate(zone, digests).cast("bigint"),
+    }
 
 
-def _scaled(vector: np.ndarray, source: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
-    present, scores = ~np.isnan(source), np.zeros(len(source))
-    with np.errstate(all="ignore"):
-        scores[present] = (vector[source[present].astype(int)] - mean[present]) / std[present]
-    return np.where(np.isfinite(scores), scores, 0)
+def _scaled(vectors: np.ndarray, source: np.ndarray, mean: np.ndarray, std: np.ndarray) -> pa.ListArray:
+    absent = np.isnan(source)
+    scores = np.zeros((len(vectors), len(source)))
+    if not absent.all():
+        with np.errstate(all="ignore"):
+            exact = (vectors.take(np.where(absent, 0, source).astype(int), axis=1) - mean) / std
+        np.copyto(scores, exact, where=np.isfinite(exact) & ~absent)
+    return pa.ListArray.from_arrays(np.arange(len(scores) + 1, dtype=np.int32) * len(source), scores.ravel())

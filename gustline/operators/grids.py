@@ -6,7 +6,9 @@ Only the sparse values are shuffled, and each resulting *cell* knows its nearest
 which is all that the rules in `gustline.operators.filling` need.
 
 A span has the columns `start` and `start_value`, `stop` and `stop_value` (grid positions and values, null
-where the series has no value on that side) and covers the positions `first` to `last`.
+where the series has no value on that side) and covers the positions `first` to `last`. It is marked
+`long` unless it is known to be short. A few bytes of such spans can stand for any number of cells, so they
+are cut into pieces and dealt out before they unfold.
 """
 
 from abc import ABC, abstractmethod
@@ -18,11 +20,15 @@ from pyspark.sql import functions as F
 
 from gustline.functions.times import DAY, QUARTER_HOUR, slot, slot_start
 from gustline.operators.ordering import number_rows
-from gustline.operators.partitioning import task_count
+from gustline.operators.partitioning import spread, task_count
+from gustline.storage.scratch import materialize
 
-# No task sees more of a series than this at once, however long the series is.
+# No task sorts more of a series than this at once, however long the series is.
 BLOCK_SECONDS = 32 * DAY
 
+# The number of cells in a piece of a long span.
+PIECE_LENGTH = 256
+
 
 class Grid(ABC):
     """Times numbered by consecutive positions; a separate grid for each value of the `by` columns."""
@@ -37,8 +43,10 @@ class Grid(ABC):
 
     def cover(self, links: DataFrame) -> DataFrame:
         """Make spans of the result of `link_values`, by letting the open ends reach to those of the grid."""
-        covered = {"first": F.coalesce("start", "first"), "last": F.coalesce(F.col("stop") - 1, "last")}
-        return self.with_extent(links.drop("first", "last")).withColumns(covered)
+        first, last = F.col("start"), F.col("stop") - 1
+        covered = {"first": F.coalesce(first, "first"), "last": F.coalesce(last, "last")}
+        long = self.with_extent(links.where("long").drop("first", "last")).withColumns(covered)
+        return links.where("NOT long").withColumns({"first": first, "last": last}).unionByName(long)
 
     def cells(self, spans: DataFrame) -> DataFrame:
         """One row per series and grid time, with `ts`, `position` and the columns of its span."""
@@ -112,10 +120,29 @@ class QuarterHourGrid(Grid):
         return rows.withColumn("extent", extent).select(*rows.columns, "extent.*")
 
 
-def unfold(spans: DataFrame) -> DataFrame:
-    """Repeat each span for every `position` that it covers."""
-    covered = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))
-    return spans.withColumn("position", F.explode(covered)).drop("first", "last")
+def unfold(spans: DataFrame, limit: int | None = None) -> DataFrame:
+    """Repeat each span for every `position` that it covers, or for the first few up to a `limit`."""
+
+    def every(step: int) -> Column:
+        return F.explode(F.when(F.col("first") <= F.col("last"), F.sequence("first", "last", F.lit(step))))
+
+    def shortened(rows: DataFrame, length: int) -> DataFrame:
+        return rows.withColumn("last", F.least("last", F.col("first") + length - 1))
+
+    if limit:
+        pieces = shortened(spans, limit)
+    else:
+        names = [name for name, kind in spans.dtypes if kind == "string"]
+        pieces = shortened(spans.where("long").withColumn("first", every(PIECE_LENGTH)), PIECE_LENGTH)
+        pieces = spans.where("NOT long").union(pieces.repartition(task_count(spans.sparkSession), *names, "first"))
+    return pieces.withColumn("position", every(1)).drop("first", "last", "long")
+
+
+def stored_spans(spans: DataFrame, label: str) -> DataFrame:
+    """Compute spans or links once, and read them back so that their few bytes don't limit the tasks that unfold."""
+    is_long = F.col("long") | (F.col("stop") - F.col("start") > PIECE_LENGTH)
+    stored = materialize(spans.withColumn("long", is_long), label)
+    return spread(stored.where("NOT long")).union(stored.where("long"))
 
 
 def _extents(rows: DataFrame, by: Sequence[str], position: Column) -> DataFrame:
@@ -162,4 +189,5 @@ def link_values(located: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     outer = chained.withColumn("link", F.explode(F.arrays_zip("left", "right")))
     outer = outer.select(*keys, "link.left.*", "link.right.*", "first", "last")
+    inner, outer = inner.withColumn("long", F.lit(False)), outer.withColumn("long", F.lit(True))
     return inner.unionByName(outer, allowMissingColumns=True)

@@ -12,9 +12,6 @@ from gustline.operators.grids import QuarterHourGrid
 
 SeriesFunction = Callable[[pd.Series], pd.Series]
 
-# A whole series has to fit in one task. This many quarter-hours are 32 MB, or 120 years.
-MAX_SERIES_LENGTH = 1 << 22
-
 
 def apply_to_each_series(points: DataFrame, grid: QuarterHourGrid, function: SeriesFunction) -> DataFrame:
     """Call `function` once per series and return its `series`, `first_ts` and the resulting `values`.
@@ -26,8 +23,6 @@ def apply_to_each_series(points: DataFrame, grid: QuarterHourGrid, function: Ser
 
     def apply(known: pd.DataFrame) -> pd.DataFrame:
         name, first, last = known.iloc[0][["series", "first", "last"]]
-        if last - first >= MAX_SERIES_LENGTH:
-            raise ValueError(f"a series of {last - first + 1} quarter-hours is too long to pass whole")
         positions = np.arange(first, last + 1)
         series = known.dropna(subset="position").set_index("position")["value"].reindex(positions)
         series = series.set_axis(pd.to_datetime(positions * QUARTER_HOUR, unit="s")).rename(name)

@@ -5,8 +5,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.features.scoring import HISTORY_SINCE, ScoringSeries, scoring_power, scoring_value
-from gustline.features.zones import area_values, zone_values
+from gustline.features.scoring import (
+    HISTORY_SINCE,
+    ScoringSeries,
+    quarter_hour_power,
+    scoring_power,
+    scoring_value,
+    warehouse_input,
+)
+from gustline.features.zones import area_values, with_market_values, zone_values
 from gustline.functions.names import each_zone
 from gustline.functions.numeric import mean_absolute, mean_squared, sample_std
 from gustline.functions.physics import usable_power
@@ -14,34 +21,32 @@ from gustline.functions.times import as_utc, lead_hours
 from gustline.models.deployed import DeployedModels
 from gustline.operators.filling import unfilled
 from gustline.plans.series import interpolate_wind_power
-from gustline.schemas import GENERATION, GENERATION_FORECAST
+from gustline.schemas import GENERATION
 from gustline.session import map_concurrently, run_concurrently
+from gustline.storage.forecast_history import lead_one_history, newest_run_rows
+from gustline.storage.scratch import materialize
 from gustline.storage.warehouse import Warehouse
 
 # Reads the views that `register_scoring_views` defines. `:since` is the cut-off of the history.
 SCORING_INPUT_SQL = """
-WITH newest AS (
-    SELECT * FROM forecast_power
-    WHERE time_of_prediction = (SELECT max(time_of_prediction) FROM forecasts)
-)
 SELECT 'history' AS source, forecast_timestamp, time_of_prediction, stationid, vw
-FROM forecast_power LEFT SEMI JOIN listed_stations USING (stationid)
-WHERE lead_hours = 1 AND forecast_timestamp > CAST(:since AS TIMESTAMP_NTZ)
+FROM history_power LEFT SEMI JOIN listed_stations USING (stationid)
+WHERE forecast_timestamp > CAST(:since AS TIMESTAMP_NTZ)
 UNION ALL
 SELECT 'latest', forecast_timestamp, time_of_prediction, stationid, vw
-FROM newest LEFT SEMI JOIN listed_stations USING (stationid)
+FROM newest_power LEFT SEMI JOIN listed_stations USING (stationid)
 UNION ALL
 SELECT 'latest', NULL, NULL, stationid, 0
 FROM (SELECT DISTINCT stationid FROM listed_stations WHERE stationid IS NOT NULL)
-LEFT ANTI JOIN (SELECT DISTINCT stationid FROM newest) USING (stationid)
+LEFT ANTI JOIN (SELECT DISTINCT stationid FROM newest_power) USING (stationid)
 """
 
 
 def register_scoring_views(tables: Warehouse) -> None:
-    """Let SQL read `forecasts`, `listed_stations` and `forecast_power`, which adds `lead_hours` and `vw`."""
+    """Let SQL read `forecasts` and `listed_stations`, and with `vw` the lead-1 rows and the newest run."""
     tables.register_views("forecasts", "listed_stations")
-    derived = {"lead_hours": lead_hours(), "vw": usable_power()}
-    tables.spark.table("forecasts").withColumns(derived).createOrReplaceTempView("forecast_power")
+    for name, rows in {"history_power": lead_one_history(tables), "newest_power": newest_run_rows(tables)}.items():
+        rows.withColumn("vw", usable_power()).createOrReplaceTempView(name)
 
 
 def scoring_input_sql(spark: SparkSession, warehouse: str, since: datetime = HISTORY_SINCE) -> DataFrame:
@@ -61,7 +66,7 @@ def prepare_scoring_features(
     """The deployed models' inputs, filled and scaled. Without `models`, they are sought in the warehouse."""
     series = ScoringSeries.of(scoring_power(Warehouse(spark, warehouse), since))
     scalers = DeployedModels.load(spark, models or warehouse).features.drop("weights")
-    return series.model_inputs(scalers).select("zone", "ts", "feature", "value", "filled")
+    return series.inputs(scalers).select("zone", "ts", "feature", "value", "filled")
 
 
 def training_scoring_skew(spark: SparkSession, warehouse: str, since: datetime = HISTORY_SINCE) -> DataFrame:
@@ -108,20 +113,20 @@ def deployed_model_error(
 ) -> DataFrame:
     """The deployed models' daily error per zone, beside that of the published forecast at the same times."""
     tables = Warehouse(spark, warehouse)
-    series = ScoringSeries.of(scoring_power(tables, since))
-    rows = DeployedModels.load(spark, models or warehouse).forecast(series).dropna()
-    for name, dataset in (("actual", GENERATION), ("day_ahead", GENERATION_FORECAST)):
-        values = zone_values(area_values(tables.read(dataset.table), dataset))
-        rows = rows.join(values.withColumnRenamed("value", name), ["zone", "ts"])
+    forecasts = DeployedModels.load(spark, models or warehouse).forecast(warehouse_input(tables, since))
+    return _errors(forecasts, tables, F.col("ts").cast("date").alias("utc_date"))
 
-    model, published = F.col("forecast") - F.col("actual"), F.col("day_ahead") - F.col("actual")
-    return rows.groupBy("zone", F.col("ts").cast("date").alias("utc_date")).agg(
-        F.count("*").alias("pairs"),
-        mean_absolute(model).alias("model_mae"),
-        mean_squared(model).alias("model_mse"),
-        mean_absolute(published).alias("day_ahead_mae"),
-        mean_squared(published).alias("day_ahead_mse"),
-    )
+
+def hindcast_error_by_lead(spark: SparkSession, warehouse: str, models: str | None = None) -> DataFrame:
+    """How the deployed models' error grows with the lead of the weather, beside that of the published forecast.
+
+    Each lead is scored as if its rows were all there is, and judged at the full hours for which it has any.
+    """
+    tables, by = Warehouse(spark, warehouse), ["lead_hours"]
+    rows = tables.read("forecasts").withColumn("lead_hours", lead_hours()).where(F.col("lead_hours") >= 1)
+    power = materialize(quarter_hour_power(rows, tables.read("listed_stations"), by), "power-by-lead")
+    forecasts = DeployedModels.load(spark, models or warehouse).forecast(ScoringSeries.of(power, by).at_full_hours())
+    return _errors(forecasts, tables, F.col("lead_hours"))
 
 
 def compare_scoring_preparations(
@@ -131,8 +136,7 @@ def compare_scoring_preparations(
     tables, deployed = Warehouse(spark, warehouse), DeployedModels.load(spark, models or warehouse)
 
     def forecasts(preparation: str) -> DataFrame:
-        like_training = preparation == "training"
-        series = ScoringSeries.of(scoring_power(tables, since, like_training), like_training=like_training)
+        series = warehouse_input(tables, since, like_training=preparation == "training")
         return deployed.forecast(series).withColumnRenamed("forecast", preparation).dropna()
 
     def errors(preparation: str) -> Column:
@@ -149,3 +153,18 @@ def compare_scoring_preparations(
     actual = zone_values(area_values(tables.read("generation"), GENERATION))
     zones = usual.join(consistent, ["zone", "ts"]).join(actual, ["zone", "ts"]).groupBy("zone")
     return zones.agg(F.array(*map(errors, preparations)).alias("both")).select("zone", F.inline("both"))
+
+
+def _errors(forecasts: DataFrame, tables: Warehouse, per: Column) -> DataFrame:
+    """The errors of the models and of the published forecast, at the times for which both and the output are known."""
+    model, published = F.col("forecast") - F.col("actual"), F.col("day_ahead") - F.col("actual")
+    # Filtering on the forecast itself would make Spark run the networks once for the filter and once for the value.
+    published = F.when(model.isNotNull(), published)
+    errors = with_market_values(forecasts, tables).groupBy("zone", per).agg(
+        F.count(model).alias("pairs"),
+        mean_absolute(model).alias("model_mae"),
+        mean_squared(model).alias("model_mse"),
+        mean_absolute(published).alias("day_ahead_mae"),
+        mean_squared(published).alias("day_ahead_mse"),
+    )
+    return errors.where(F.col("pairs") > 0)

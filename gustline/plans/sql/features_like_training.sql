@@ -1,24 +1,3 @@
-WITH means AS (
-    SELECT stationid || '_vw' AS feature, forecast_timestamp, avg(coalesce(vw, 0)) AS vw,
-        time_bucket(INTERVAL 15 MINUTE, forecast_timestamp) - INTERVAL 1 HOUR AS ts
-    FROM $scoring_input_sql
-    WHERE forecast_timestamp IS NOT NULL
-    GROUP BY ALL
-), grid AS (
-    SELECT ts, feature, epoch(ts) / 900 AS i, arg_min(vw, forecast_timestamp) AS own
-    FROM (SELECT unnest(generate_series(min(ts), max(ts), INTERVAL 15 MINUTE)) AS ts FROM means)
-    JOIN (SELECT DISTINCT feature FROM means) ON true
-    LEFT JOIN means USING (ts, feature)
-    GROUP BY ts, feature
-), neighbours AS (
-    SELECT *,
-        max(if(own IS NULL, NULL, i)) OVER earlier AS i0, last_value(own IGNORE NULLS) OVER earlier AS x0,
-        min(if(own IS NULL, NULL, i)) OVER later AS i1, last_value(own IGNORE NULLS) OVER later AS x1
-    FROM grid
-    WINDOW earlier AS (PARTITION BY feature ORDER BY i), later AS (PARTITION BY feature ORDER BY i DESC)
-), filled AS (
-    SELECT ts, feature, coalesce(own, if(i - i0 <= 4, x0 + (x1 - x0) / (i1 - i0) * (i - i0), NULL)) AS x
-    FROM neighbours
-)
-SELECT zone, ts, feature, coalesce((round_even(x * 100, 0) / 100 - mean) / nullif(std, 0), 0) AS value
-FROM filled JOIN model_features USING (feature)
+SELECT zone, ts, feature, coalesce((round_even(value * 100, 0) / 100 - mean) / nullif(std, 0), 0) AS value
+FROM $interpolate_wind_power JOIN model_features ON feature = series
+WHERE ts >= TIMESTAMP '2020-05-10'

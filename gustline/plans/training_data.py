@@ -42,9 +42,7 @@ def fit_feature_scalers(spark: SparkSession, warehouse: str, models: str | None
     )
     order = numbered.rows.select("series", F.col("position").cast("int"))
     scalers = _scalers(training_set, splits).join(order, "series").withColumnRenamed("series", "feature")
-    store = ModelStore(spark, models)
-    store.scalers.overwrite(scalers)
-    return store.scalers.read()
+    return ModelStore(spark, models).save_scalers(scalers)
 
 
 def standardize_features(spark: SparkSession, warehouse: str) -> DataFrame:

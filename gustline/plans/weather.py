@@ -10,6 +10,7 @@ from gustline.functions.physics import air, turbines_running
 from gustline.functions.times import HOUR, lead_hours, slot, slot_start
 from gustline.operators.grids import link_values
 from gustline.operators.retention import Retention, strictest_retention
+from gustline.storage.forecast_history import lead_one_history
 from gustline.storage.warehouse import Warehouse
 
 _ROW_KEY = ["forecast_timestamp", "time_of_prediction", "stationid"]
@@ -69,7 +70,7 @@ def compare_retention_policies(spark: SparkSession, warehouse: str) -> DataFrame
 def repeated_forecast_keys(spark: SparkSession, warehouse: str) -> DataFrame:
     """Listed stations' times with several lead-1 rows. More than one `variants` means that they disagree."""
     tables = Warehouse(spark, warehouse)
-    keys = lead_one(tables.read("forecasts")).groupBy("stationid", "forecast_timestamp").agg(
+    keys = lead_one_history(tables).groupBy("stationid", "forecast_timestamp").agg(
         F.count("*").alias("row_count"),
         F.count_distinct(F.struct("pppp", "ttt", "td", "ff", "dd")).alias("variants"),
     )
@@ -80,7 +81,7 @@ def weather_history_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stretches of hours missing inside each listed station's history."""
     tables = Warehouse(spark, warehouse)
     hour = slot(F.col("forecast_timestamp"), HOUR).alias("position")
-    hours = lead_one(tables.read("forecasts")).select("stationid", hour).distinct()
+    hours = lead_one_history(tables).select("stationid", hour).distinct()
     hours = only_listed(hours, tables.read("listed_stations"))
     present = hours.withColumns({"ts": slot_start(F.col("position"), HOUR), "value": F.lit(True)})
     gaps = link_values(present, ["stationid"]).select(

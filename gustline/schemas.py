@@ -137,27 +137,39 @@ REFUSED_WIND_SPEEDS = schema(
     forecasttime=TIME, time_of_prediction=TIME, stationid=TEXT, ff=DOUBLE, reason=TEXT
 )
 
+_MONTH_FILE = {"file_id": LONG, "file_name": TEXT, "received_at": TIME, "file_year": INT, "file_month": INT}
+
 # Every line of the market files, good or bad, with where it came from.
 MARKET_LINES = schema(
-    file_id=LONG,
-    file_name=TEXT,
-    received_at=TIME,
-    file_year=INT,
-    file_month=INT,
+    **_MONTH_FILE,
     line_no=LONG,
     fault=TEXT,
     text=TEXT,
     **{field.name: field.dataType for field in MARKET_ROWS},
 )
 
-# The part of a forecast row that its wind power follows from.
+DELIVERED_FILES = schema(**_MONTH_FILE, table_name=TEXT, faults=LONG, batch=TEXT)
+
+# The part of a forecast row that the models' features follow from.
 RUN_WEATHER = schema(
-    forecast_timestamp=TIME, time_of_prediction=TIME, stationid=TEXT, pppp=DOUBLE, ttt=DOUBLE, td=DOUBLE, ff=DOUBLE
+    forecast_timestamp=TIME,
+    time_of_prediction=TIME,
+    stationid=TEXT,
+    **dict.fromkeys(["pppp", "ttt", "td", "dd", "ff"], DOUBLE),
 )
 RUNS = schema(run=TIME)
 RUN_FORECASTS = schema(run=TIME, ts=TIME, **dict.fromkeys(FORECAST_COLUMNS.values(), DOUBLE))
 ADMISSIONS = schema(
-    file_id=LONG, folder=TEXT, run=TIME, age_hours=LONG, verdict=TEXT, placemarks=LONG, rows_loaded=LONG, batch=TEXT
+    file_id=LONG,
+    folder=TEXT,
+    received_at=TIME,
+    run=TIME,
+    age_hours=LONG,
+    verdict=TEXT,
+    placemarks=LONG,
+    rows_loaded=LONG,
+    batch=TEXT,
+    displaced_by=TEXT,
 )
 HOURLY_POWER = schema(stationid=TEXT, ts=TIME, row_count=LONG, vw=DOUBLE)
 LATEST_WIND = schema(stationid=TEXT, forecast_timestamp=TIME, time_of_prediction=TIME, ff=DOUBLE, dd=DOUBLE)

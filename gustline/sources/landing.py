@@ -8,6 +8,8 @@ receipt in front of its percent-encoded name:
 The receipt holds the time of arrival in UTC and an id. A file without one arrived at its modification
 time and takes its id from that and its path. Either way it is read as a *received file*, a row of
 `file_id`, `folder`, `file_name`, `received_at` and `content`.
+
+A folder or name that is too long for one part of a path goes on in the next part, after `%~`.
 """
 
 from collections.abc import Iterator
@@ -28,6 +30,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 # Spark doesn't list files of no bytes. So an empty delivery lands as one byte, with a mark after its id.
 _EMPTY_MARK = "e"
+_PART_LENGTH = 200
+_CONTINUED = "/%~"
 _RECEIPT = rf"\A(\d{{4}}-\d\d-\d\dT\d\d)-(\d\d)-(\d\d\.\d{{6}})~(-?\d{{1,19}})({_EMPTY_MARK}?)~(.*)\z"
 
 
@@ -38,7 +42,7 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def stream_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """The received files as a stream, oldest first. Each path is seen once, so resends need a receipt."""
+    """The received files as a stream, by modification time. Each path is seen once, so resends need a receipt."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.load(landing, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch or ALL_FILES)
     return _as_received(files, landing)
@@ -62,14 +66,21 @@ def land_files(files: DataFrame, landing: str) -> None:
 
 def _land(file_system: FileSystem, root: str, file: dict) -> None:
     # Spark takes names that begin with a dot or an underscore for hidden, and drafts rely on that.
-    folder = f"{root}/{quote(file['folder'], safe='').replace('_', '%5F').replace('.', '%2E')}"
+    feed = quote(file["folder"], safe="").replace("_", "%5F").replace(".", "%2E")
     receipt = f"{file['received_at']:%Y-%m-%dT%H-%M-%S.%f}~{file['file_id']}"
     mark = "" if file["content"] else _EMPTY_MARK
+    name = f"{receipt}{mark}~{quote(file['file_name'], safe='')}"
+    path = f"{root}/{_in_parts(feed)}/{_in_parts(name)}"
+    folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid4().hex}"
     file_system.create_dir(folder)
     with file_system.open_output_stream(draft, compression=None) as stream:
         stream.write(file["content"] or b"\0")
-    file_system.move(draft, f"{folder}/{receipt}{mark}~{quote(file['file_name'], safe='')}")
+    file_system.move(draft, path)
+
+
+def _in_parts(name: str) -> str:
+    return _CONTINUED.join(name[start : start + _PART_LENGTH] for start in range(0, len(name), _PART_LENGTH))
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -78,8 +89,8 @@ def _percent_decoded(text: Column) -> Column:
 
 def _as_received(files: DataFrame, landing: str) -> DataFrame:
     # Deriving the columns from `_metadata` lets Spark apply filters on them while it lists the files.
-    path = _percent_decoded(F.col("_metadata.file_path"))
-    name = _percent_decoded(F.col("_metadata.file_name"))
+    path = F.replace(_percent_decoded(F.col("_metadata.file_path")), F.lit(_CONTINUED))
+    name = F.substring_index(path, "/", -1)
     modified = F.unix_micros("_metadata.file_modification_time")
     has_receipt = name.rlike(_RECEIPT)
 

@@ -1,20 +1,19 @@
 """Market files as rows: from received UTF-16 tab-separated files to typed and checked lines.
 
 Spark's CSV reader can neither number lines nor say why it refuses one, and both are needed to audit a
-delivery. So the files are decoded, split and cast with built-in functions.
+delivery. So the files are decoded whole, and then split and cast with built-in functions.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 from operator import or_
-from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gustline.functions.names import is_month_file, month_of_file, translate
 from gustline.functions.numeric import finite
+from gustline.functions.times import is_any_of, time_literal
 from gustline.operators.partitioning import task_count
 from gustline.schemas import DOUBLE, INT, MARKET_DATASETS, MARKET_LINES, MARKET_ROWS, TIME, MarketDataset
 
@@ -36,8 +35,6 @@ SPELLINGS = {
 
 _FIELDS = [field for field in MARKET_ROWS if field.name != "table_name"]
 _LINES_PER_PIECE = 2048
-_LENIENT_DECODING = "spark.sql.legacy.codingErrorAction"
-_DECODING_LOCK = Lock()
 
 
 def parse_market_files(files: DataFrame) -> DataFrame:
@@ -89,6 +86,16 @@ def newest_sound_deliveries(lines: DataFrame) -> DataFrame:
     return deliveries.where(F.col("faults") == 0).groupBy(*month).agg(F.max("received_at").alias("received_at"))
 
 
+def belongs_to(deliveries: list[Row]) -> Column:
+    """Whether a file or line is part of one of these deliveries, given as rows with the columns of `DELIVERY`."""
+    pairs = [
+        F.struct(F.lit(row.file_name).alias("file_name"), time_literal(row.received_at).alias("received_at"))
+        for row in deliveries
+    ]
+    # The test of the times alone is one that Parquet can skip files by.
+    return is_any_of(F.col("received_at"), {row.received_at for row in deliveries}) & F.struct(DELIVERY).isin(pairs)
+
+
 def to_table_rows(rows: DataFrame, dataset: MarketDataset) -> DataFrame:
     """One dataset's share of rows in the common shape, in the shape of its own table."""
     own = rows.where(F.col("table_name") == dataset.table)
@@ -102,26 +109,16 @@ def to_market_rows(rows: DataFrame, dataset: MarketDataset) -> DataFrame:
     return named.withColumns(lacking).select(MARKET_ROWS.names)
 
 
-@contextmanager
-def _lenient_decoding(spark: SparkSession) -> Iterator[None]:
-    """Expressions built in here decode a cut-off character to U+FFFD, a bad line, instead of failing."""
-    with _DECODING_LOCK:
-        before = spark.conf.get(_LENIENT_DECODING, None)
-        spark.conf.set(_LENIENT_DECODING, "true")
-        try:
-            yield
-        finally:
-            if before is None:
-                spark.conf.unset(_LENIENT_DECODING)
-            else:
-                spark.conf.set(_LENIENT_DECODING, before)
+def _decoded(contents: pa.Array) -> pa.Array:
+    """UTF-16 as text. A cut-off character becomes U+FFFD, a bad line, where Spark's `decode` would fail the job."""
+    return pa.array([content.as_py().decode("utf-16", "replace") for content in contents], pa.string())
 
 
 def _lines(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     named = files.where(is_month_file(F.col("file_name"))).withColumns(month_of_file(F.col("file_name")))
-    with _lenient_decoding(spark):
-        lines = named.select("*", F.posexplode(F.split(F.decode("content", "UTF-16"), "\n")).alias("index", "raw"))
+    text = F.arrow_udf(_decoded, "string")("content")
+    lines = named.select("*", F.posexplode(F.split(text, "\n")).alias("index", "raw"))
     lines = lines.select(
         "file_id",
         *DELIVERY,

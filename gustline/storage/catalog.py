@@ -72,7 +72,8 @@ TABLES = {
     "scoring_admissions": TableSpec(schemas.ADMISSIONS, _by_run_month),
     "runs_before_stream": TableSpec(schemas.RUNS),
     "run_weather": TableSpec(schemas.RUN_WEATHER, _by_run("time_of_prediction")),
-    "delivered_lines": TableSpec(schemas.MARKET_LINES, _by("table_name", "file_year", "file_month")),
+    "delivered_files": TableSpec(schemas.DELIVERED_FILES, _by("table_name", "file_year", "file_month")),
+    "months_before_stream": TableSpec(schemas.MARKET_ROWS, _by("table_name", "year", "month")),
     "day_ahead_pairs": TableSpec(schemas.DAY_AHEAD_PAIRS, _by_day("datetime"), ["mapcode"]),
 }
 

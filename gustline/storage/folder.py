@@ -70,6 +70,12 @@ class Folder:
             raise FileExistsError(self / name)
         return OwnPath(self._files, final)
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Rename the files that end in one suffix to end in another."""
+        for name in self.glob(f"*{old}"):
+            if not self._files.rename(self._as_path(self / name), self._as_path(self / name.removesuffix(old) + new)):
+                raise OSError(f"can't rename {self / name}")
+
     def new_subfolder(self, label: str) -> "OwnPath":
         """Make a subfolder under a name that nothing else has."""
         path = self._as_path(self / f"{label}-{uuid4().hex}")

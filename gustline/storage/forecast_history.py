@@ -1,17 +1,48 @@
 """The forecast table as a history of runs. Nothing here reads or rewrites more than recent partitions."""
 
 from collections.abc import Collection
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.times import is_any_of, time_literal
+from gustline.functions.times import as_utc, is_any_of, lead_hours, time_literal
 from gustline.operators.retention import Retention, is_retained
 from gustline.storage.table import BatchId, Partition
 from gustline.storage.warehouse import Warehouse
 
 
+def lead_one_history(tables: Warehouse, since: datetime | None = None) -> DataFrame:
+    """The lead-1 rows, or those valid after a time. Only the partitions that can hold any are read."""
+    first_month = _month_of(as_utc(since) - timedelta(hours=2)) if since else 0
+
+    def choose(partitions: set[Partition]) -> list[Partition]:
+        history = [(month, level) for month, level in partitions if month and int(level) == Retention.LEAD_ONE]
+        return [(month, level) for month, level in history if int(month) >= first_month]
+
+    rows = tables.read("forecasts", choose).where(lead_hours() == 1)
+    return rows.where(F.col("forecast_timestamp") > time_literal(since)) if since else rows
+
+
+def newest_run_rows(tables: Warehouse) -> DataFrame:
+    """All rows of the latest stored run. Only the last month's partitions are read."""
+    recent, run = tables.read("forecasts", _last_month), F.col("time_of_prediction")
+    return recent.where(run == recent.agg(F.max(run)).scalar())
+
+
+def _month_of(run: datetime) -> int:
+    return run.year * 100 + run.month
+
+
+def _last_month(partitions: set[Partition]) -> list[Partition]:
+    last = max((int(month) for month, _ in partitions if month), default=None)
+    return [(month, level) for month, level in partitions if month and int(month) == last]
+
+
+def _partitions_of(runs: Collection[datetime]) -> set[Partition]:
+    return {(str(_month_of(run)), str(level.value)) for run in runs for level in Retention}
+
+
 class ForecastHistory:
     """Looks runs up, adds them and prunes them, using the table's partitions by run month and retention."""
 
@@ -20,30 +51,30 @@ class ForecastHistory:
 
     def newest_run(self) -> datetime | None:
         """The latest stored run."""
-        partitions = [partition for partition in self.table.partitions() if partition[0] is not None]
-        last_month = max((int(month) for month, _ in partitions), default=None)
-        recent = self.table.read(partition for partition in partitions if int(partition[0]) == last_month)
-        return recent.agg(F.max("time_of_prediction")).first()[0]
+        return self.table.read(_last_month(self.table.partitions())).agg(F.max("time_of_prediction")).first()[0]
 
     def stored_runs(self, candidates: Collection[datetime]) -> DataFrame:
         """Those of the candidates that have any row, as `run`."""
-        partitions = [(run.year * 100 + run.month, level.value) for run in candidates for level in Retention]
-        return self._runs(partitions).where(is_any_of(F.col("run"), candidates))
+        return self._runs(_partitions_of(candidates)).where(is_any_of(F.col("run"), candidates))
 
     def expiring_runs(self, retention: Retention) -> DataFrame:
         """The runs with rows that the policy doesn't keep for good, as `run`."""
         return self._runs(self._expiring(retention))
 
     def add(
-        self, rows: DataFrame, newest_run: datetime | None, retention: Retention, batch: BatchId | None = None
+        self,
+        rows: DataFrame,
+        newest_run: datetime | None,
+        retention: Retention,
+        batch: BatchId | None = None,
+        redone: Collection[datetime] = (),
     ) -> None:
-        """Store rows and prune all runs before `newest_run`, in one step."""
-        run, newest = F.col("time_of_prediction"), time_literal(newest_run)
+        """Store rows in place of those of the `redone` runs, and prune all runs before `newest_run`, in one step."""
         expiring = self._expiring(retention)
-        if not self._has_expired(expiring, newest_run):
-            expiring = []
-        still_needed = self.table.read(expiring).where(run == newest)
-        self.table.replace(expiring, rows.where(is_retained(retention, newest)).union(still_needed), batch)
+        rewritten = _partitions_of(redone).union(expiring if self._has_expired(expiring, newest_run) else [])
+        is_redone = is_any_of(F.col("time_of_prediction"), redone)
+        both = rows.union(self.table.read(rewritten).where(~is_redone))
+        self.table.replace(rewritten, both.where(is_retained(retention, time_literal(newest_run))), batch)
 
     def prune(self, retention: Retention) -> None:
         """Remove the rows that the policy doesn't keep."""
@@ -58,5 +89,5 @@ class ForecastHistory:
         superseded = F.col("time_of_prediction") < time_literal(newest_run)
         return bool(expiring) and not self.table.read(expiring).where(superseded).isEmpty()
 
-    def _runs(self, partitions: list[Partition]) -> DataFrame:
+    def _runs(self, partitions: Collection[Partition]) -> DataFrame:
         return self.table.read(partitions).select(F.col("time_of_prediction").alias("run")).distinct()

@@ -48,6 +48,10 @@ class _Manifest:
         return [folder for folder in self.folders if _partition_of(folder) in wanted]
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _partition_of(folder: str) -> Partition:
     values = (level.partition("=")[2] for level in folder.split("/")[1:])
     return tuple(None if value == _NULL_PARTITION else value for value in values)
@@ -73,10 +77,11 @@ class Table:
         self.cluster_by = cluster_by
         self._folder = Folder(spark, path)
         self._manifests = Folder(spark, self._folder / "_manifests")
+        self._known_version = 0
 
     def exists(self) -> bool:
         """Whether anything, even no rows, has been written to the table."""
-        return self._manifests.last("*.json") is not None
+        return self._has_version(1)
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
@@ -119,7 +124,7 @@ class Table:
         dropped = set(before.folders_of(partitions))
         folders = [folder for folder in before.folders if folder not in dropped] + self._write(rows, version)
         after = _Manifest(version, folders, before.batches | dict([batch] if batch else []))
-        self._manifests.publish(f"{version:010d}.json", json.dumps(asdict(after)).encode())
+        self._manifests.publish(_manifest_name(version), json.dumps(asdict(after)).encode())
 
     def compact(self) -> None:
         """Rewrite the partitions that several appends have left in pieces as few large files."""
@@ -145,5 +150,12 @@ class Table:
         return self._folder.glob("/".join([write, *(f"{name}=*" for name in self.layout)]))
 
     def _manifest(self) -> _Manifest:
-        name = self._manifests.last("*.json")
-        return _Manifest(**json.loads(self._manifests.read(name))) if name else _Manifest()
+        """The newest manifest. Versions have no gaps, so a few probes find it however many there are."""
+        version, step = self._known_version, 1
+        while step:
+            version, step = (version + step, 2 * step) if self._has_version(version + step) else (version, step // 2)
+        self._known_version = version
+        return _Manifest(**json.loads(self._manifests.read(_manifest_name(version)))) if version else _Manifest()
+
+    def _has_version(self, version: int) -> bool:
+        return self._manifests.holds(_manifest_name(version))

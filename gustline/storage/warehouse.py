@@ -1,28 +1,44 @@
 """The warehouse: a folder of tables with declared schemas."""
 
+import json
+import re
+from collections.abc import Callable, Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.storage.catalog import TABLES
 from gustline.storage.folder import Folder
 from gustline.storage.scratch import scratch_path
-from gustline.storage.table import Table
+from gustline.storage.table import Partition, Table
 
 # In a sandbox, this file names the warehouse that it was made from.
 _BASE_FILE = "_base"
 
+_TABLE_NAME = re.compile(r"[^\W_]\w*(\.[^\W_]\w*)*")
+
+PartitionChoice = Callable[[set[Partition]], Iterable[Partition]]
+
 
 class Warehouse:
     """Access to the tables in one folder.
 
     A table that no job has written yet is read from plain Parquet at `<name>.parquet`. So an export of
     the tables can be queried as it is, and hand-kept inputs can simply be dropped in.
+
+    `names` says what an existing warehouse calls the tables. The name `schema.table` stands for a subfolder.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, names: Mapping[str, str] | None = None):
+        self.names = _checked(names or {})
         self.spark = spark
         self.folder = Folder(spark, path)
         is_sandbox = self.folder.holds(_BASE_FILE)
-        self._base = Warehouse(spark, self.folder.read(_BASE_FILE).decode()) if is_sandbox else None
+        self._base = Warehouse(spark, *json.loads(self.folder.read(_BASE_FILE))) if is_sandbox else None
+
+    @classmethod
+    def at(cls, spark: SparkSession, warehouse: "str | Warehouse") -> "Warehouse":
+        """The warehouse that a job was given, by its folder or as it is."""
+        return warehouse if isinstance(warehouse, Warehouse) else cls(spark, warehouse)
 
     @property
     def path(self) -> str:
@@ -32,22 +48,23 @@ class Warehouse:
     def sandbox(self) -> "Warehouse":
         """A warehouse in scratch space that reads this one's tables and copies them only to change them."""
         folder = Folder(self.spark, scratch_path(self.spark, "sandbox"))
-        folder.publish(_BASE_FILE, self.path.encode())
+        folder.publish(_BASE_FILE, json.dumps([self.path, self.names]).encode())
         return Warehouse(self.spark, folder.path)
 
     def has(self, name: str) -> bool:
         """Whether the table can be read."""
         if self._is_managed(name):
             return True
-        return self._base.has(name) if self._base else self.folder.holds(f"{name}.parquet")
+        return self._base.has(name) if self._base else self.folder.holds(f"{self._place(name)}.parquet")
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows."""
+    def read(self, name: str, choose: PartitionChoice | None = None) -> DataFrame:
+        """A table's rows. `choose` picks the partitions that are needed; plain Parquet has none and gives all rows."""
         if self._is_managed(name):
-            return self._open(name).read()
+            table = self._open(name)
+            return table.read(choose(table.partitions()) if choose else None)
         if self._base:
-            return self._base.read(name)
-        return self.spark.read.schema(TABLES[name].schema).parquet(self.folder / f"{name}.parquet")
+            return self._base.read(name, choose)
+        return self.spark.read.schema(TABLES[name].schema).parquet(self._plain_path(name))
 
     def received(self, name: str) -> DataFrame:
         """`run_archives` or `market_files` as the received files of `gustline.sources.landing`."""
@@ -72,11 +89,26 @@ class Warehouse:
         """Like `read`, but plain Parquet shows its own schema, so that a wrong one is noticed."""
         if self._is_managed(name):
             return self.read(name)
-        return self._base._offered(name) if self._base else self.spark.read.parquet(self.folder / f"{name}.parquet")
+        return self._base._offered(name) if self._base else self.spark.read.parquet(self._plain_path(name))
 
     def _is_managed(self, name: str) -> bool:
-        return self.folder.holds(name) and Table(self.spark, self.folder / name, TABLES[name].schema).exists()
+        place = self._place(name)
+        return self.folder.holds(place) and Table(self.spark, self.folder / place, TABLES[name].schema).exists()
 
     def _open(self, name: str) -> Table:
         spec = TABLES[name]
-        return Table(self.spark, self.folder / name, spec.schema, spec.layout(), spec.cluster_by)
+        return Table(self.spark, self.folder / self._place(name), spec.schema, spec.layout(), spec.cluster_by)
+
+    def _place(self, name: str) -> str:
+        return self.names.get(name, name).replace(".", "/")
+
+    def _plain_path(self, name: str) -> str:
+        return self.folder / f"{self._place(name)}.parquet"
+
+
+def _checked(names: Mapping[str, str]) -> dict[str, str]:
+    """Refuse a mapping under which a table would go unmapped by a typo, leave the folder, or share another's."""
+    wrong = [f"{name}={own}" for name, own in names.items() if name not in TABLES or not _TABLE_NAME.fullmatch(own)]
+    if wrong or len({names.get(name, name) for name in TABLES}) < len(TABLES):
+        raise ValueError(f"not a usable mapping of table names: {wrong or 'two tables have one name'}")
+    return dict(names)

@@ -1,18 +1,22 @@
 """Keeping the three market tables current as deliveries arrive."""
 
-from functools import partial, reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions.names import month_file_name
-from gustline.functions.times import EPOCH, time_literal
-from gustline.jobs.market_load import quarantine_lines, replace_months
+from gustline.jobs.market_load import quarantine_lines
 from gustline.schemas import MARKET_DATASETS, MarketDataset
 from gustline.session import map_concurrently, run_concurrently
-from gustline.sources.landing import stream_landing
-from gustline.sources.market_files import DELIVERY, newest_sound_deliveries, parse_market_files, to_market_rows
+from gustline.sources.landing import read_landing, stream_landing
+from gustline.sources.market_files import (
+    DELIVERY,
+    MONTH,
+    belongs_to,
+    good_lines,
+    parse_market_files,
+    to_market_rows,
+    to_table_rows,
+)
 from gustline.storage.scratch import materialize
 from gustline.storage.table import BatchId, Partition
 from gustline.storage.warehouse import Warehouse
@@ -22,37 +26,70 @@ from gustline.streaming.batches import Schedule
 def start_month_restatement(spark: SparkSession, landing: str, warehouse: str, schedule: Schedule) -> StreamingQuery:
     """Keep every delivered month equal to its newest sound delivery, in whatever order the files come.
 
-    A delivery's files can fall into different batches, so one that looked sound can turn out not to be,
-    and its month must then fall back. All lines are therefore kept in `delivered_lines`, together with the
-    rows that a month had before its first file, which count as the oldest delivery of all.
+    The stream remembers one row per file, in `delivered_files`, and rewrites a month only when another delivery
+    takes it over. A delivery's files can fall into different batches, so one that looked sound can turn out not to
+    be. Its month then falls back to an older delivery, which is read again from the landing area, or to the rows
+    that it had before its first file, which are kept in `months_before_stream`.
     """
     tables = Warehouse(spark, warehouse)
-    delivered = tables.table("delivered_lines")
+    delivered = tables.table("delivered_files")
 
     def restate(files: DataFrame, batch: BatchId) -> None:
-        new = materialize(parse_market_files(files), "market-lines")
-        months, _ = run_concurrently(spark, lambda: delivered.partitions_of(new), lambda: quarantine_lines(tables, new))
-
+        label = F.lit(f"{batch.stream}/{batch.number}")
+        lines = materialize(parse_market_files(files), "market-lines")
+        months, _ = run_concurrently(
+            spark, lambda: delivered.partitions_of(lines), lambda: quarantine_lines(tables, lines)
+        )
         known = delivered.partitions()
-        first_seen = [month for month in months if tuple(map(str, month)) not in known]
-        starting = map_concurrently(spark, partial(_starting_lines, tables, first_seen), MARKET_DATASETS)
-        delivered.append(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), starting, new), batch)
+        _keep_starting_rows(tables, [month for month in months if tuple(map(str, month)) not in known], batch)
+        summaries = lines.groupBy("file_id", *DELIVERY, *MONTH).agg(F.count("fault").alias("faults"))
+        delivered.append(summaries.withColumn("batch", label), batch)
 
-        lines = delivered.read(months)
-        replace_months(tables, months, lines, newest_sound_deliveries(lines).select(DELIVERY).collect(), batch)
+        seen, is_earlier = delivered.read(months), F.col("batch") != label
+        winners = _winners(seen, is_earlier)
+        if older := [month for month in winners if month.changed and month.has_earlier_files]:
+            again = read_landing(spark, landing).where(belongs_to(older))
+            again = parse_market_files(again).join(seen.where(is_earlier), "file_id", "left_semi")
+            lines = lines.unionByName(materialize(again, "market-lines"))
+        rows = good_lines(lines).where(belongs_to([month for month in winners if month.received_at]))
+        map_concurrently(spark, lambda dataset: _apply(tables, dataset, winners, rows, batch), MARKET_DATASETS)
 
     return schedule.start(stream_landing(spark, landing, schedule.files_per_batch), restate)
 
 
-def _starting_lines(tables: Warehouse, months: list[Partition], dataset: MarketDataset) -> DataFrame:
-    """A table's stored rows of some months, as lines of a delivery that precedes all real ones."""
-    own = [(year, month) for table_name, year, month in months if table_name == dataset.table]
-    return to_market_rows(tables.table(dataset.table).read(own), dataset).withColumns(
-        {
-            "file_name": month_file_name(F.col("year"), F.col("month"), F.lit(dataset.name)),
-            "received_at": time_literal(EPOCH),
-            "file_year": F.col("year"),
-            "file_month": F.col("month"),
-            "line_no": F.lit(2).cast("bigint"),
-        }
+def _keep_starting_rows(tables: Warehouse, months: list[Partition], batch: BatchId) -> None:
+    def stored(dataset: MarketDataset) -> DataFrame:
+        own = [(year, month) for table_name, year, month in months if table_name == dataset.table]
+        return to_market_rows(tables.table(dataset.table).read(own), dataset)
+
+    if months:
+        first, second, third = map_concurrently(tables.spark, stored, MARKET_DATASETS)
+        tables.table("months_before_stream").replace(months, first.union(second).union(third), batch)
+
+
+def _winners(files: DataFrame, is_earlier: Column) -> list[Row]:
+    """The months that this batch affects, with the `received_at` of their newest sound delivery, null if none.
+
+    Either the winner has `changed`, or it has just gained further files.
+    """
+    deliveries = files.groupBy(*DELIVERY, *MONTH).agg(
+        (F.sum("faults") == 0).alias("is_sound"),
+        (F.sum(F.when(is_earlier, F.col("faults"))) == 0).alias("was_sound"),
+        F.bool_or(is_earlier).alias("has_earlier_files"),
+        F.bool_or(~is_earlier).alias("has_new_files"),
+    )
+    months = deliveries.groupBy("file_name", *MONTH).agg(
+        F.max(F.when(F.col("is_sound"), F.struct("received_at", "has_earlier_files", "has_new_files"))).alias("now"),
+        F.max(F.when(F.col("was_sound"), F.col("received_at"))).alias("before"),
     )
+    months = months.select("*", "now.*").withColumn("changed", ~F.col("received_at").eqNullSafe(F.col("before")))
+    return months.where(F.col("changed") | F.col("has_new_files")).collect()
+
+
+def _apply(tables: Warehouse, dataset: MarketDataset, winners: list[Row], rows: DataFrame, batch: BatchId) -> None:
+    if own := [month for month in winners if month.table_name == dataset.table]:
+        replaced = [(month.file_year, month.file_month) for month in own if month.changed]
+        restored = [(dataset.table, month.file_year, month.file_month) for month in own if not month.received_at]
+        starting = tables.table("months_before_stream").read(restored)
+        both = to_table_rows(rows, dataset).union(to_table_rows(starting, dataset))
+        tables.table(dataset.table).replace(replaced, both, batch)

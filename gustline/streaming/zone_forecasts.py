@@ -3,11 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.features.scoring import HISTORY_SINCE, ScoringSeries, quarter_hour_power
+from gustline.features.wind import lead_one
+from gustline.functions.times import is_any_of, time_literal
 from gustline.models.deployed import DeployedModels, side_by_side
-from gustline.sources.archives import Archives
 from gustline.sources.landing import stream_landing
 from gustline.storage.table import BatchId
 from gustline.storage.warehouse import Warehouse
@@ -31,11 +33,14 @@ def start_zone_forecasts(
     weather, forecasts = tables.table("run_weather"), tables.table("run_forecasts")
 
     def score(files: DataFrame, batch: BatchId) -> None:
-        archives = Archives.unpack(files)
-        admitted = AdmissionLog(tables.table("scoring_admissions")).admit(archives.audit, batch)
-        if runs := forecasts.partitions_of(admitted):
-            weather.append(archives.forecasts(admitted).select(weather.schema.names), batch)
-            power = quarter_hour_power(weather.read(runs), tables.read("listed_stations"), since, each_run_alone=True)
+        archives, chosen, redone = AdmissionLog(tables.table("scoring_admissions"), landing).admit(files, batch)
+        if runs := forecasts.partitions_of(chosen):
+            emptied = forecasts.partitions_of(chosen.where(is_any_of(F.col("run"), redone))) if redone else []
+            weather.replace(emptied, archives.forecasts(chosen).select(weather.schema.names), batch)
+            # A run on its own is both the newest and the whole history, so its lead-1 rows count twice.
+            rows = weather.read(runs).withColumn("run", F.col("time_of_prediction"))
+            rows = rows.union(lead_one(rows).where(F.col("forecast_timestamp") > time_literal(since)))
+            power = quarter_hour_power(rows, tables.read("listed_stations"), by=["run"])
             scored = DeployedModels.load(spark, models).forecast(ScoringSeries.of(power, by=["run"]))
             forecasts.replace(runs, side_by_side(scored), batch)
 

@@ -113,7 +113,7 @@ def market_file(
 def odd_tables() -> dict[str, list[dict]]:
     """A few days of everything, with the nulls, copies, gaps and misspellings that real feeds have."""
     chance = random.Random(7)
-    stations = ["00417", "A", "A-B", 'x,"y" ', "ÄÖÜßé", "CALM", "-", "", "OTHER"]
+    stations = ["00417", "A", "A-B", 'x,"y"\r\n ', "ÄÖÜßé", "CALM", "-", "", "OTHER"]
     # Three stretches, far enough apart for whole blocks of time to be empty, the first over a clock change.
     hours = [
         start + hour * HOUR
@@ -221,6 +221,7 @@ def _odd_archives() -> list[dict]:
         for number, (folder, hour, delay, content) in enumerate(arrivals)
     ]
     names = ["MOSMIX_S_2020063110_240.kmz", "MOSMIX_S_2020060424_240.kmz", "mosmix_s_2020060410_240.kmz", ".a/b+%"]
+    rows.append(archive(99, "_ö" * 60, TODAY, 9, b"x", file_name="ü._" * 90))
     return rows + [archive(-n, "north", TODAY, 9, sound(10, "A"), file_name=name) for n, name in enumerate(names)]
 
 
@@ -259,6 +260,7 @@ def _odd_market_files() -> list[dict]:
         market_file(10, f"{prices}.tmp", datetime(2019, 12, 31), bad) | {"content": b"\xff"},
         cut_off | {"content": cut_off["content"][:-3]},
         market_file(12, f"2020_3_{PRICES.name}.csv", TODAY, []) | {"content": b""},
+        market_file(13, actual, TODAY - 2 * HOUR, bad[:1]),
     ]
 
 

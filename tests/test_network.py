@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from gustline.models.control import FULL_SIZE, Errors, Fit, TrainingSettings
-from gustline.models.network import MAX_WEIGHT_BYTES, Network, parameter_count
+from gustline.models.network import Network, parameter_count
+from gustline.models.transfer import PIECE_BYTES
 
 
 def random_network(*sizes: int) -> Network:
@@ -42,7 +43,7 @@ def test_starting_weights_are_he_uniform():
 
 def test_the_full_size_network_can_be_broadcast():
     count = parameter_count(FULL_SIZE.sizes(3213))
-    assert count == 107_608_001 and 4 * count <= MAX_WEIGHT_BYTES
+    assert count == 107_608_001 and 4 * count <= PIECE_BYTES
 
 
 def test_the_rate_is_cut_on_plateaus_until_training_stops():

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.features.scoring import scoring_power
+from gustline.features.wind import listed_wind
 from gustline.functions.times import QUARTER_HOUR, slot_start
 from gustline.operators.filling import linear
 from gustline.operators.grids import QuarterHourGrid
@@ -13,9 +15,11 @@ from gustline.plans import market, scoring, series, training_data, weather
 from gustline.schemas import PRICES
 from gustline.sources.archives import Archives
 from gustline.sources.market_files import parse_market_files
+from gustline.storage.forecast_history import newest_run_rows
 from gustline.storage.scratch import materialize
 from gustline.storage.warehouse import Warehouse
-from tests.builders import TODAY, archive, frame, kml, market_file, market_line, zipped
+from tests.builders import HOUR, TODAY, archive, forecast, frame, kml, market_file, market_line, write_tables, zipped
+from tests.compare import assert_same_rows
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -87,6 +91,31 @@ def test_one_long_series_is_shared_among_tasks(spark):
     assert sum(sizes) == 199_997 and max(sizes) < sum(sizes) / 4
 
 
+@pytest.mark.parametrize("query", [series.interpolate_direction, scoring.resample_scoring_grid])
+def test_long_gaps_and_open_ends_are_shared_among_tasks(spark, tmp_path, query):
+    stations = [str(number) for number in range(30)]
+    rows = [forecast("0", TODAY, 1), *(forecast(station, TODAY + 9000 * HOUR, 1) for station in stations)]
+    listed = [{"stationid": station} for station in stations]
+    sizes = partition_sizes(query(spark, write_tables(tmp_path, forecasts=rows, listed_stations=listed)))
+    assert sum(sizes) == 30 * 36_001 and max(sizes) < sum(sizes) / 6
+
+
+def test_only_the_needed_partitions_of_the_forecasts_are_read(spark, odd_warehouse):
+    def partitions(rows: DataFrame) -> set[tuple[str, str]]:
+        return set(re.findall(r"run_month=(\w+)/retention=(\d)", " ".join(rows.inputFiles())))
+
+    plain, managed = Warehouse(spark, odd_warehouse), Warehouse(spark, odd_warehouse).sandbox()
+    managed.table("forecasts")
+    june = {("202006", level) for level in "012"}
+    assert partitions(listed_wind(managed)) == {("202003", "0"), ("202005", "0"), ("202006", "0")}
+    assert partitions(newest_run_rows(managed)) == june
+    assert partitions(scoring_power(managed)) == june | {("202005", "0")}
+    assert "GreaterThan(forecast_timestamp" in spark._jvm.PythonSQLUtils.explainString(
+        scoring_power(managed)._jdf.queryExecution(), "formatted"
+    )
+    assert_same_rows(scoring_power(managed), scoring_power(plain))
+
+
 def test_one_large_archive_is_shared_among_tasks(spark):
     content = zipped(kml(TODAY, [str(number) for number in range(1000)], steps=2))
     archives = Archives.unpack(received(spark, archive(1, "north", TODAY, 1, content)))

@@ -71,7 +71,7 @@ def test_a_malformed_weather_line_fails_the_load(spark, tmp_path):
 def test_wide_csv_in_many_files_reads_back_here_and_in_pandas(spark, tmp_path, pivot_of):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    names = sorted([" pad ", "007", 'q"', "a,b", "é"])
+    names = sorted([" pad ", "007", 'q"', "a,b", "é", "B\nC", "\r\n\n,", "x\n2020-06-04 00:00:00,1", "\x1f"])
     values = np.random.default_rng(1).normal(size=(40, len(names))) ** 9
     values[3], values[:, -1] = np.nan, np.nan
     rows = [(TODAY + t * QUARTER, names[s], None if np.isnan(x) else x) for (t, s), x in np.ndenumerate(values)]
@@ -92,6 +92,7 @@ def test_wide_csv_in_many_files_reads_back_here_and_in_pandas(spark, tmp_path, p
         (["t,a,b\n2020-06-04 00:00:00,1\n"], "doesn't match the header"),
         (["t,a\n2020-06-04 00:00:00,1\n", "t,b\n2020-06-04 01:00:00,1\n"], "name different series"),
         (["t,a\n2020-06-04 00:00:00,much\n"], "much"),
+        (["t,a\n2020-06-04 00:00:00,1\nyesterday,2\n"], "neither header nor data"),
     ],
 )
 def test_inconsistent_wide_csv_is_refused(spark, tmp_path, files, complaint):

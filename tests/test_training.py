@@ -4,16 +4,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.models import shards, training
+from gustline.models import shards, training, transfer
 from gustline.models.control import TrainingSettings
 from gustline.models.deployed import DeployedModels
 from gustline.models.descent import Step, take_steps
 from gustline.models.examples import Examples
-from gustline.models.network import as_matrix
+from gustline.models.network import Network, as_matrix
+from gustline.models.outputs import network_output
 from gustline.models.ridge import fit_ridge
 from gustline.models.splits import is_train, split_at_random
-from gustline.models.store import ModelStore
-from gustline.models.training import network_output, scale_for_training, train_networks
+from gustline.models.store import ModelMismatch, ModelStore
+from gustline.models.training import scale_for_training, train_networks
 from gustline.operators.matrix import Matrix
 from gustline.schemas import SchemaMismatch
 from gustline.sources.matrix_csv import read_matrix_csv
@@ -46,7 +47,7 @@ def examples(spark) -> Examples:
 
 @pytest.fixture(scope="module")
 def rows(spark, examples):
-    return materialize(scale_for_training(examples, ModelStore(spark), ZONES), "rows")
+    return materialize(scale_for_training(examples, ModelStore(spark)), "rows")
 
 
 @pytest.fixture(scope="module")
@@ -178,19 +179,57 @@ def test_large_networks_are_trained_in_waves_and_averaged_in_stages(spark, rows,
     settings = replace(SMALL, epochs=2, check_every=2, shard_rows=50)
     direct, staged = ModelStore(spark), ModelStore(spark)
     train_networks(rows, direct, settings)
-    for module in (shards, training):
-        monkeypatch.setattr(module, "MAX_WEIGHT_BYTES", direct.load_network("AMP").parameters.nbytes)
+    monkeypatch.setattr(transfer, "PIECE_BYTES", direct.load_network("AMP").parameters.nbytes)
     monkeypatch.setattr(shards, "_FAN_IN", 3)
     monkeypatch.setattr(shards, "_BLOCK_BYTES", 200)
     train_networks(rows, staged, settings)
     assert_same_networks(staged, direct, tolerance=1e-5)
-    with pytest.raises(ValueError, match="too many to broadcast"):
-        train_networks(rows, ModelStore(spark), replace(settings, width=9))
+
+
+def test_models_larger_than_a_piece_are_scaled_trained_deployed_and_resumed_alike(spark, examples, monkeypatch):
+    settings = replace(SMALL, epochs=2, check_every=2)
+
+    def trained_twice() -> ModelStore:
+        first, second = ModelStore(spark), ModelStore(spark)
+        rows = scale_for_training(examples, first)
+        train_networks(rows, first, settings)
+        first.deploy()
+        train_networks(rows, second, settings, start=DeployedModels.load(spark, first.folder.path).networks())
+        return second
+
+    whole, sent, broadcast = trained_twice(), [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda arrays: sent.append(arrays) or broadcast(arrays))
+    monkeypatch.setattr(transfer, "PIECE_BYTES", 200)
+    monkeypatch.setattr(shards, "_BLOCK_BYTES", 100)
+    assert_same_networks(trained_twice(), whole)
+    assert max(sum(array.nbytes for array in arrays.values()) for arrays in sent) <= 200
+    assert whole.load_network("AMP").parameters.nbytes > 400
+
+
+def test_a_stopped_retraining_with_a_new_station_leaves_the_old_model_whole(spark, examples, trained):
+    store = ModelStore(spark)
+    train_networks(scale_for_training(examples, store), store, replace(SMALL, epochs=1))
+    before = store.trained_models().features.toArrow()
+
+    columns = frame(spark, "position bigint, series string", list(enumerate("0abcde")))
+    wider = examples.features.rows.withColumn("values", F.array_prepend("values", 1.0))
+    scale_for_training(Examples(examples.labels, Matrix(wider, columns)), store)
+    store.deploy()
+    assert_same_rows(DeployedModels.load(spark, store.folder.path).features, before)
+    with pytest.raises(ModelMismatch):
+        trained.deploy()
+
+
+def test_other_start_weights_are_not_answered_from_earlier_progress(spark, rows):
+    store = ModelStore(spark)
+    for width in (4, 7):
+        start = {zone: Network.he_uniform([5, width, width, 1], np.random.default_rng(0)) for zone in ZONES}
+        assert train_networks(rows, store, replace(SMALL, epochs=1), start=start)["AMP"].sizes[1] == width
 
 
 def test_deployed_tables_hold_the_trained_networks(spark, examples):
     store = ModelStore(spark)
-    networks = train_networks(scale_for_training(examples, store, ZONES), store, replace(SMALL, epochs=1))
+    networks = train_networks(scale_for_training(examples, store), store, replace(SMALL, epochs=1))
     store.deploy()
     for zone, deployed in DeployedModels.load(spark, store.folder.path).networks().items():
         assert deployed.sizes == networks[zone].sizes

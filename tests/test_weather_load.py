@@ -100,7 +100,14 @@ def test_a_stopped_load_changes_no_forecasts_and_can_be_repeated(spark, odd_ware
     assert weather_load.load_due_runs(spark, REHEARSAL_TIME, landing, sandbox.path) == []
     assert_rows(sandbox.read("forecasts"), after_hourly_load(odd_warehouse))
     assert_rows(sandbox.read("stations"), stations_of_run(odd_warehouse, loaded[-1]))
-    broken = [row for row in brute_force.archives(odd_warehouse) if row["run"] and row["status"] != "sound"]
+    broken = [row for row in brute_force.archives(odd_warehouse) if row["status"] != "sound"]
+    assert_rows(sandbox.read("quarantined_archives").selectExpr("file_id AS archive_id", "status"), broken)
+
+
+def test_a_backfill_quarantines_every_broken_archive(spark, sample_warehouse):
+    sandbox, landing = rehearsals.stage(spark, sample_warehouse, "run_archives")
+    weather_load.backfill_runs(spark, landing, sandbox.path)
+    broken = [row for row in brute_force.archives(sample_warehouse) if row["status"] != "sound"]
     assert_rows(sandbox.read("quarantined_archives").selectExpr("file_id AS archive_id", "status"), broken)
 
 
