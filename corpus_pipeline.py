@@ -2,15 +2,22 @@
 
 Each stage takes the documents that the one before it kept, and the folder with the other tables. Its result is stored
 before the next begins, so a lost executor costs part of one stage at most.
+
+`python corpus_pipeline.py <folder> <output>` also writes the documents into their shards.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.llm.decontamination import drop_contaminated
 from gustline.llm.mixing import cyclic_weights, mix_documents
 from gustline.llm.near_duplicates import drop_near_duplicates
 from gustline.llm.quality_classifier import fit_quality_classifier
-from gustline.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, read_table, read_texts, shard_listing
+from gustline.llm.queries import MIN_QUALITY, SHARDS, SOURCE_WEIGHTS, read_table, read_texts, shard_listing
+from gustline.llm.sharding import write_shards
+from gustline.session import build_session
 from gustline.storage.scratch import materialize
 
 
@@ -50,7 +57,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents and return the last one's result."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def write_corpus(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the mixed documents to a new folder, in the shards and slots that `run` lists."""
+    write_shards(_apply(spark, sf_dir, STAGES[:-1]), output, SHARDS)
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
     docs = read_texts(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into the shards of a training corpus.")
+    parser.add_argument("folder", help="folder of the Parquet tables")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_corpus(build_session(), args.folder, args.output)
