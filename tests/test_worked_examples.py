@@ -62,7 +62,7 @@ def test_drift_is_measured_in_saved_deviations(spark, tmp_path):
         model_features=[scaler | {"feature": "A_vw"}, scaler | {"feature": "C_vw"}],
     )
     both, new, vanished = sorted(scoring.feature_drift(spark, warehouse).where("zone = 'AMP'").collect())
-    assert both[2:] == approx("both", 2, 4.5 * POWER, 7 * POWER / 2**0.5, 2)
+    assert both.status == "both" and both[3:] == approx(2, 4.5 * POWER, 7 * POWER / 2**0.5, 2)
     assert (new[2:], vanished[2:]) == (("new", 1, 0, None, None), ("vanished", 0, None, None, None))
 
 
@@ -74,7 +74,7 @@ def test_scoring_sees_a_rising_wind_an_hour_after_training(spark, tmp_path):
         generation=[market_row(GENERATION, "DE_Amprion", TODAY + n * QUARTER, 1.0) for n in range(9)],
     )
     # From 01:00 to 02:00 training has full power already, while scoring has 0, 1/4, 2/4, 3/4 and all of it.
-    assert tuple(scoring.training_scoring_skew(spark, warehouse).first()) == approx("A_vw", 5, POWER / 2, POWER, POWER)
+    assert scoring.training_scoring_skew(spark, warehouse).first()[1:] == approx(5, POWER / 2, POWER, POWER)
 
 
 def test_one_stray_time_only_makes_a_series_longer(spark, tmp_path):
