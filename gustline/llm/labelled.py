@@ -51,7 +51,7 @@ def fit_averaged(
         return fit([], np.zeros(0))
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(count))
     chosen = materialize(labelled.where(lot < max_rows).orderBy(lot, "doc_id").limit(max_rows), "sample")
-    task = F.pmod(F.hash("doc_id"), F.lit(math.ceil(min(count, max_rows) / rows_per_task)))
+    tasks = math.ceil(min(count, max_rows) / rows_per_task)
 
     def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
@@ -60,7 +60,8 @@ def fit_averaged(
         parameters = fit(list(inputs), np.array(labels, float)).astype(np.float32)
         yield pa.record_batch([[len(inputs)], [parameters.tobytes()]], ["examples", "parameters"])
 
-    sample = with_texts(chosen, docs).distinct().withColumns({"task": task, "digest": F.xxhash64("text")})
+    sample = with_texts(chosen, docs).distinct().withColumn("digest", F.xxhash64("text"))
+    sample = sample.withColumn("task", F.pmod(F.hash("doc_id"), F.lit(tasks))).repartitionById(tasks, "task")
     fits = sample.groupBy("task").applyInArrow(fit_one, "examples long, parameters binary")
     total, examples = 0.0, 0
     for row in sorted(fits.collect()):

@@ -59,11 +59,13 @@ class SubwordModel:
         return numbers, np.bincount(place, each).astype(np.float32)
 
     def fit(self, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
-        """The output layer's two rows followed by all vectors, flat. Every task starts from the same values."""
+        """Learn the vectors and the output layer, and return each vector's effect on the logit of class 1.
+
+        Averaging and the output layer are linear, so these effects are all that scoring needs.
+        """
         random = np.random.default_rng(self.seed)
-        parameters = np.zeros((2 + (1 << self.hash_bits), self.dimensions), np.float32)
-        output, vectors = parameters[:2], parameters[2:]
-        output[:] = random.normal(size=output.shape)
+        vectors = np.zeros((1 << self.hash_bits, self.dimensions), np.float32)
+        output = random.normal(size=(2, self.dimensions)).astype(np.float32)
         order = np.concatenate([random.permutation(len(examples)) for _ in range(self.epochs)])
         for step, index in enumerate(order):
             numbers, shares = examples[index]
@@ -74,12 +76,12 @@ class SubwordModel:
             # Without the norm, a long text with many small shares would hardly move its own average.
             vectors[numbers] = own + np.outer(shares * (error / np.linalg.norm(shares)), contrast)
             output += np.outer([-error, error], average) / self.dimensions
-        return parameters.ravel()
+        return vectors @ (output[1] - output[0])
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A fitted model. Averaging and the output layer are linear, so each vector is kept as its effect on the logit."""
+    """A fitted model: the mean of the `logits` that the tasks have learned."""
 
     model: SubwordModel
     logits: np.ndarray
@@ -111,6 +113,5 @@ def fit_quality_classifier(
     any usable label every score is 0.5.
     """
     labelled = training_labels(docs, labels, column)
-    parameters = fit_averaged(labelled, docs, model.shares, model.fit, model.max_rows, model.rows_per_task)
-    output, vectors = np.split(parameters.reshape(-1, model.dimensions), [2])
-    return QualityClassifier(model, vectors @ (output[1] - output[0]))
+    logits = fit_averaged(labelled, docs, model.shares, model.fit, model.max_rows, model.rows_per_task)
+    return QualityClassifier(model, logits)
