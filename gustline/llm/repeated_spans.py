@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.lookups import broadcast_if_small, lookup
+from gustline.llm.lookups import after_the_first, broadcast_if_small
 from gustline.llm.text import map_rows, readable_text
 from gustline.storage.scratch import materialize
 
@@ -67,10 +67,7 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
         return (list({digest for *_, digest in spans.of(split_sentences(text))}),)
 
     hashed = materialize(map_rows(docs, [_turn()], [readable_text()], hashes, "spans array<long>"), "spans")
-    occurrences = hashed.select("turn", F.explode("spans").alias("span"))
-    turns = occurrences.groupBy("span").agg(F.min("turn").alias("first"), F.max("turn").alias("last"))
-    shared = materialize(turns.where(F.col("first") < F.col("last")).drop("last"), "shared-spans")
-    later = lookup(occurrences, shared, ["span"]).where(F.col("turn") > F.col("first"))
+    later = after_the_first(hashed.select("turn", F.explode("spans").alias("span")), ["span"], "turn")
     taken = materialize(later.groupBy("turn").agg(F.collect_set("span").alias("taken")), "taken-spans")
 
     # Only the texts that have lost a span to another document are shuffled to meet their list.
