@@ -6,6 +6,14 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Tags that structure running text rather than divide a page.
+PROSE_TAGS = HEADINGS | frozenset(
+    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody tfoot th thead tr ul".split()
+)
+# Words in a class, id or role that mark an advert or a notice, even in the middle of a line.
+INSERT_NAMES = frozenset(
+    "ad ads adsbygoogle advert advertisement adverts consent cookie cookies promo sponsor sponsored".split()
+)
 
 # Tags by their role in HTML: those that start a block, that have no end tag, and whose content is never shown as prose.
 _BLOCK = HEADINGS | frozenset(
@@ -35,11 +43,12 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. `names` are the words of its class, id and role."""
+    """A block-level element. `names` are the words of its class, id and role, and `classes` is its class as written."""
 
     tag: str
     names: frozenset[str]
     parent: "Element | None" = field(repr=False)
+    classes: str = ""
 
 
 @dataclass
@@ -50,6 +59,11 @@ class Block:
     text: str
     link_share: float
 
+    @property
+    def plain_length(self) -> float:
+        """The length of the text outside links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The page's elements, parents first and beginning with a root, and its blocks in page order."""
@@ -82,7 +96,9 @@ class _BlockReader(HTMLParser):
         self._linked: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK:
+        # A custom element divides the page unless it stands in running text.
+        is_block = tag in _BLOCK or ("-" in tag and not self._is_in_prose())
+        if is_block:
             self.end_block()
             while (current := self._open[-1].element.tag) == "p" or current in _ENDED_BY.get(tag, ()):
                 self.handle_endtag(current)
@@ -91,19 +107,20 @@ class _BlockReader(HTMLParser):
         if tag in _VOID or tag in _DOCUMENT:
             return
         given, outer = dict(attrs), self._open[-1]
-        element = outer.element
-        if tag in _BLOCK:
-            element = Element(tag, _names(given), element)
+        element, names = outer.element, _names(tag, given)
+        if is_block:
+            element = Element(tag, names, element, given.get("class") or "")
             self.elements.append(element)
-        unseen = outer.unseen or tag in _UNSEEN or _is_hidden(given)
+        is_insert = not is_block and element.tag not in HEADINGS and not names.isdisjoint(INSERT_NAMES)
+        unseen = outer.unseen or tag in _UNSEEN or is_insert or _is_hidden(given)
         self._open.append(_Open(tag, element, unseen, outer.linked or (tag == "a" and "href" in given)))
         self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         while self._open_count[tag]:
             closed = self._open[-1].tag
-            if closed in _BLOCK:
-                if tag not in _BLOCK and not self._open[-1].unseen and tag != "a":
+            if closed == self._open[-1].element.tag:
+                if tag not in _BLOCK and "-" not in tag and tag != "a" and not self._open[-1].unseen:
                     return
                 self.end_block()
             self._open.pop()
@@ -125,12 +142,19 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(self._open[-1].element, " ".join(words), linked / sum(map(len, words))))
         self._pieces, self._linked = [], []
 
+    def _is_in_prose(self) -> bool:
+        return self._open[-1].element.tag in PROSE_TAGS or any(map(str.strip, self._pieces))
+
+
+def _names(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+    """The words that name an element, among them those of a custom tag.
 
-def _names(attributes: dict[str, str | None]) -> frozenset[str]:
-    """The words that name an element. Classes like `has-sidebar` describe something else and are left out."""
-    if not attributes:
+    Classes like `has-sidebar` describe something else, and a heading's id repeats its text, so both are left out.
+    """
+    if not attributes and "-" not in tag:
         return frozenset()
-    given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    given = " ".join([tag if "-" in tag else "", *(attributes.get(name) or "" for name in naming)])
     return frozenset(map(str.lower, _NAME_PART.findall(_STATE_NAME.sub("", given))))
 
 

@@ -3,6 +3,7 @@
 An article's paragraphs hang on the same few paths of tags, which carry much text and punctuation per block. Menus,
 notices and comments hang on others. So text and punctuation are added up per path and fused into one score, the
 scores are smoothed over related paths so that headings and lists share in their article's, and a threshold selects.
+What the markup itself tells (`page_layout`) is the prior.
 """
 
 import re
@@ -10,21 +11,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from gustline.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from gustline.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Element, read_blocks
+from gustline.llm.page_layout import Layout, find_layout
 from gustline.llm.text import map_rows, readable_text
 
-# Tags, and words in a class, id or role, that mark page furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment comments complementary "
-    "consent contentinfo cookie cookies copyright disclaimer footer header login masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo recommended related replies reply share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
-)
-# Tags that structure running text rather than divide a page.
-_PROSE_TAGS = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody tfoot th thead tr ul".split()
-)
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？]")
 
 _MAX_LINK_SHARE = 0.6
@@ -45,24 +35,25 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks whose path has at least `threshold` times the best score, and the headings right above them."""
     elements, blocks = read_blocks(html)
-    path_of = _tag_paths(elements, blocks)
+    layout = find_layout(elements, blocks)
+    path_of = _tag_paths(elements, layout)
     for block in blocks:
         path_of[block.element].add(block)
-    scores = _smoothed(_fused(list(dict.fromkeys(path_of.values()))))
+    title = path_of.get(layout.title)
+    scores = _smoothed(_fused(list(dict.fromkeys(path_of.values())), title))
     least = threshold * max(scores.values())
 
-    lines, above_content = [], False
-    for block in reversed(blocks):
+    kept, above_content = [], False
+    for number, block in reversed(list(enumerate(blocks))):
         path = path_of[block.element]
         if path.is_furniture:
             continue
-        is_heading = path.tag in HEADINGS
+        introduces = path.tag in HEADINGS and above_content and not path.is_beside(title)
         is_links = path.link_share > _MAX_LINK_SHARE and block.link_share > _MAX_LINK_SHARE
-        selected = scores[path] >= least > 0 or (is_heading and above_content and not path.beside_article)
-        above_content = selected and (not is_links or path.tag == "h1")
+        above_content = introduces or (scores[path] >= least > 0 and (not is_links or path is title))
         if above_content:
-            lines.append(block.text)
-    return "\n".join(reversed(lines))
+            kept.append(number)
+    return "\n".join(blocks[number].text for number in _without_idle_headings(kept[::-1], elements, blocks))
 
 
 @dataclass(eq=False)
@@ -73,7 +64,6 @@ class _Path:
     parent: "_Path | None" = field(repr=False)
     is_furniture: bool = False
     in_article: bool = False
-    beside_article: bool = False
     blocks: int = 0
     length: int = 0
     plain_length: float = 0.0
@@ -83,7 +73,7 @@ class _Path:
     def add(self, block: Block) -> None:
         self.blocks += 1
         self.length += len(block.text)
-        self.plain_length += len(block.text) * (1 - block.link_share)
+        self.plain_length += block.plain_length
         self.punctuation += len(_PUNCTUATION.findall(block.text))
         self.containers.add(block.element.parent)
 
@@ -91,6 +81,14 @@ class _Path:
     def link_share(self) -> float:
         return 1 - self.plain_length / self.length
 
+    @property
+    def text_per_block(self) -> float:
+        return self.plain_length / self.blocks
+
+    def is_beside(self, title: "_Path | None") -> bool:
+        """Whether the title is in an article and this path isn't."""
+        return title is not None and title.in_article and not self.in_article
+
     def fused_ratios(self) -> float:
         """One score from the text per block, and the text and punctuation per container.
 
@@ -99,60 +97,54 @@ class _Path:
         if self.is_furniture or not self.blocks or self.link_share > _MAX_LINK_SHARE:
             return 0.0
         text, punctuation = self.plain_length / len(self.containers), 1 + self.punctuation / len(self.containers)
-        return (self.plain_length / self.blocks * text * punctuation) ** 0.5
+        return (self.text_per_block * text * punctuation) ** 0.5
+
 
+def _tag_paths(elements: list[Element], layout: Layout) -> dict[Element, _Path]:
+    """Each element's path. Elements with the same tags and names all the way up share one.
 
-def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
-    """Each element's path. Elements with the same tags and names all the way up share one."""
-    wrappers = _wrappers(elements, blocks)
+    The branch with the title has its own, or a page of nameless divisions or table cells would be all one path.
+    """
     path_of, known = {elements[0]: _Path("body", None)}, {}
     for element in elements[1:]:
-        parent = path_of[element.parent]
-        marks = (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
-        if parent.in_article:
-            marks -= {"header"}
-        is_furniture = parent.is_furniture or (bool(marks) and element not in wrappers)
-        step = parent, element.tag, element.names, is_furniture
+        parent, is_furniture = path_of[element.parent], element in layout.furniture
+        step = parent, element.tag, element.names, is_furniture, layout.goes_with_title(element)
         if step not in known:
             known[step] = _Path(element.tag, parent, is_furniture, parent.in_article or element.tag == "article")
         path_of[element] = known[step]
-    if any(path.in_article and path.tag == "h1" and not path.is_furniture for path in known.values()):
-        for path in path_of.values():
-            path.beside_article = not path.in_article
     return path_of
 
 
-def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The forms and divisions around the page's title and most of its text, which aren't furniture by any name."""
-    length = dict.fromkeys(elements, 0)
-    for block in blocks:
-        length[block.element] += len(block.text)
-    titled = set()
-    for element in reversed(elements[1:]):
-        length[element.parent] += length[element]
-        if element.tag in ("h1", "main") or element in titled:
-            titled.add(element.parent)
-    most = length[elements[0]] / 2
-    return {one for one in titled if one.tag in ("article", "div", "form", "section") and length[one] > most}
-
-
-def _fused(paths: list[_Path]) -> dict[_Path, float]:
+def _fused(paths: list[_Path], title: _Path | None) -> dict[_Path, float]:
     """Each path's own score. If there is prose in an article or beside the title, the other paths count less."""
-    scores = {path: 0.0 if path.beside_article else path.fused_ratios() for path in paths}
-    favoured = {path.parent for path in paths if path.tag == "h1" and not path.is_furniture}
-    for path in paths[1:]:
-        if path.in_article or path.parent in favoured:
-            favoured.add(path)
+    scores = {path: 0.0 if path.is_beside(title) else path.fused_ratios() for path in paths}
+    story = {title.parent} if title else set()
+    for path in paths:
+        if path.parent in story:
+            story.add(path)
+    if paths[0] not in story:
+        scores |= _continuations({path: scores[path] for path in paths if path in story and scores[path]})
+    favoured = story | {path for path in paths if path.in_article}
     if any(scores[path] and path.tag not in HEADINGS for path in favoured):
         return {path: score if path in favoured else score * _OUTSIDE_ARTICLE for path, score in scores.items()}
     return scores
 
 
+def _continuations(story: dict[_Path, float]) -> dict[_Path, float]:
+    """Scores for a lead, or for the part after an advert: few blocks, but as long as those on the story's best path."""
+    best = max(story, key=story.get, default=None)
+    return {
+        path: max(score, story[best] * _INWARD * min(1.0, path.text_per_block / best.text_per_block))
+        for path, score in story.items()
+        if len(path.containers) == 1 and path.tag in ("div", "p")
+    }
+
+
 def _smoothed(scores: dict[_Path, float]) -> dict[_Path, float]:
     """Let scores spread along the tree of paths: freely within running text, and damped across divisions."""
 
     def is_free(path: _Path) -> bool:
-        return path.tag in _PROSE_TAGS or path.parent.in_article
+        return path.tag in PROSE_TAGS or path.parent.in_article
 
     below_root = list(scores)[1:]
     for path in reversed(below_root):
@@ -160,3 +152,13 @@ def _smoothed(scores: dict[_Path, float]) -> dict[_Path, float]:
     for path in below_root:
         scores[path] = max(scores[path], scores[path.parent] * (1 if is_free(path) else _INWARD))
     return scores
+
+
+def _without_idle_headings(kept: list[int], elements: list[Element], blocks: list[Block]) -> list[int]:
+    """Leave out headings at the end that introduce only what was dropped, such as the comments."""
+    last_block = dict.fromkeys(elements, -1) | {block.element: number for number, block in enumerate(blocks)}
+    for element in reversed(elements[1:]):
+        last_block[element.parent] = max(last_block[element.parent], last_block[element])
+    while len(kept) > 1 and (last := blocks[kept[-1]].element).tag in HEADINGS and last_block[last.parent] > kept[-1]:
+        kept.pop()
+    return kept

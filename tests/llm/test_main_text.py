@@ -47,6 +47,39 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == ARTICLE
 
 
+TEXT = BODY.removeprefix("<h1>Storm</h1>")
+RESPONSES = f"<article><p>{REMARK * 3}</p></article>" * 3
+MISLEADING = {
+    "nested articles": f"<article>{BODY}<section><h2>3 responses</h2>{RESPONSES}</section></article>",
+    "sibling articles": f"<main><article>{BODY}</article>{RESPONSES}</main>",
+    "only the comments are articles": f"<div>{BODY}</div><div>{RESPONSES}</div>",
+    "teaser with a headline": f"<article><h1>Also</h1><p>Read on.</article><article>{BODY}</article>",
+    "table cells": f"<table><tr><td>{MENU}<td>{BODY}<td>Buy now, cheap.<tr><td>Made in 2020.</table>",
+    "nameless divisions": f"<div><p>We use biscuits, sorry.</div><div>{BODY}</div><div><p>{REMARK}</div>",
+    "numbered classes": f'<div class="col1">{BODY}</div><div class="col2"><p>{REMARK}</div>',
+    "sections": f"<div><section>{BODY.replace('<h2>', '</section><section><h2>')}</section></div>",
+    "header in main": f"<header><h1>Site</h1></header><main><header><h1>Storm</h1></header>{TEXT}</main>",
+    "header of the entry": f'<div><div class="entry-header"><h1>Storm</h1></div><div>{TEXT}</div></div>',
+    "inline advert": f'<article>{BODY}<span class="ad">{REMARK}</span></article>',
+    "dialog": f'<div role="dialog"><p>{REMARK * 9}</div><div>{BODY}</div>',
+    "custom elements": f"<site-header>{REMARK}</site-header>{BODY.replace('night', '<x-y>night</x-y>')}",
+    "unclosed menu": f"<nav>{MENU}<main>{BODY}</main>",
+    "article named like furniture": f'<article class="comments-open">{BODY}</article><aside>{REMARK * 9}</aside>',
+    "anchored heading": BODY.replace("<h2>Prices", '<h2 id="market-share"><a href="#market-share">Prices</a>'),
+}
+
+
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_misleading_or_missing_hints_change_nothing(layout):
+    assert main_text(MISLEADING[layout]) == ARTICLE
+
+
+def test_a_lead_and_the_part_after_an_advert_belong_to_the_story():
+    parts = [SECOND, f"<p>{FIRST}" * 8, "Buy now, cheap.", f"<p>{SECOND}", f"<div><p>{REMARK}</div>" * 3]
+    page = "".join(f'<div class="{name}">{part}</div>' for name, part in zip("abcde", parts))
+    assert main_text(f"<div><h1>Storm</h1>{page}</div>").split("\n") == ["Storm", SECOND, *[FIRST] * 8, SECOND]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
