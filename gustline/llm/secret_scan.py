@@ -53,15 +53,16 @@ def scan_secrets(docs: DataFrame, min_token_length: int = 20, false_discovery_ra
     rows = rows.withColumns({p.kind: F.regexp_extract_all("text", F.lit(p.regex), 0) for p in patterns})
     rows = rows.withColumns({p.kind: _located(F.col("text"), F.col(p.kind), p) for p in patterns})
 
-    known = F.transform(F.concat(*(form.kind for form in KNOWN_FORMS)), lambda span: span.dropFields("value"))
+    known = [form.kind for form in KNOWN_FORMS]
+    places = [F.transform(kind, lambda span: span.dropFields("value")).alias(kind) for kind in known]
     tokens = F.transform(assess(F.col(RANDOM)), lambda span: span.withField("value", F.xxhash64(span.value)))
-    found = materialize(rows.select("doc_id", known.alias("known"), tokens.alias("tokens")), "secret-candidates")
+    found = materialize(rows.select("doc_id", *places, tokens.alias("tokens")), "secret-candidates")
 
     distinct = found.select(F.inline("tokens")).select("value", "stratum", "surprise").distinct()
     thresholds = dismissal_thresholds(distinct, false_discovery_rate).collect()
     threshold = F.create_map(*(F.lit(cell) for row in thresholds for cell in row)).cast("map<string, bigint>")
     random = F.filter("tokens", lambda span: F.coalesce(span.surprise < threshold[span.stratum], F.lit(True)))
-    return found.select("doc_id", _in_order(F.concat("known", _outside(random, F.col("known")))).alias("spans"))
+    return found.select("doc_id", _in_order(F.concat(*known, _outside(random, known))).alias("spans"))
 
 
 def _located(text: Column, matches: Column, pattern: Pattern) -> Column:
@@ -97,21 +98,28 @@ def _running_totals(steps: Column) -> Column:
     return F.transform(F.array(steps), totals)[0]
 
 
-def _outside(tokens: Column, known: Column) -> Column:
-    """The tokens that no known span contains. Those that equal one, which most do, are taken out first."""
+def _outside(tokens: Column, known: list[str]) -> Column:
+    """The places of the tokens that no span in the `known` columns contains."""
+    for kind in known:
+        tokens = _uncovered(tokens, F.col(kind))
+    return F.transform(tokens, lambda token: F.struct(*(token[name].alias(name) for name in ("kind", "start", "end"))))
 
-    def as_place(span: Column) -> Column:
-        return F.shiftleft(span.start.cast("long"), 32) + span.end
 
-    def as_span(place: Column) -> Column:
-        start, end = F.shiftright(place, 32).cast("int"), (place % (1 << 32)).cast("int")
-        return F.struct(F.lit(RANDOM).alias("kind"), start.alias("start"), end.alias("end"))
+def _uncovered(tokens: Column, spans: Column) -> Column:
+    """Spans of one kind are in order and apart, so bisection finds the only one that could contain a token."""
+    halvings = F.sequence(F.floor(F.log2(F.size(spans) + 1)).cast("int"), F.lit(0))
 
     def is_free(token: Column) -> Column:
-        return ~F.exists(known, lambda span: (span.start <= token.start) & (token.end <= span.end))
+        def advance(place: Column, power: Column) -> Column:
+            further = place + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(F.get(spans, further).start <= token.start, further).otherwise(place)
 
-    places = F.array_except(F.transform(tokens, as_place), F.transform(known, as_place))
-    return F.filter(F.transform(places, as_span), is_free)
+        def misses(place: Column) -> Column:
+            return F.coalesce(F.get(spans, place).end < token.end, F.lit(True))
+
+        return F.aggregate(halvings, F.lit(-1), advance, misses)
+
+    return F.filter(tokens, is_free)
 
 
 def _in_order(spans: Column) -> Column:
