@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.lookups import broadcast_if_small, lookup
-from gustline.llm.text import packed, whole_text, words
-from gustline.operators.ordering import number_rows
+from gustline.llm.lookups import lookup
+from gustline.llm.text import packed, stored_with_serial, whole_text, words
+from gustline.operators.ordering import number_rows, number_within
 from gustline.storage.scratch import materialize
 
 # So many words of a budget are left to the knapsack; the others are shared among the sizes in proportion.
@@ -43,19 +43,32 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 
     `weights` has `source` and `weight`; null is a source like any other, and one without a weight gets nothing. What a
     source can't supply within `max_epochs` is shared out among the others by weight. Documents without words are
-    never taken. Among documents of one source and size the seed and the id decide, so reruns agree and rows that
-    share an id, or have none, are taken together.
+    never taken. Among documents of one source and size the seed, the id and the text decide, so reruns agree. Every
+    row counts on its own, with or without an id: of a repeated row, as many repeats are taken as the target needs.
     """
-    rows = materialize(docs.select("doc_id", *(c.alias(name) for name, c in _measures(mix).items())), "sizes")
-    planned = lookup(rows, _quotas(rows, weights, mix), _GROUP)
-    return planned.select("doc_id", "size", "source_size", "target", _copies().alias("copies"))
+    ranked = _ranked(docs.select("doc_id", *(column.alias(name) for name, column in _measures(mix).items())))
+    planned = lookup(ranked, _quotas(ranked, weights, mix), _GROUP)
+    copies = _copies(F.col("position") < F.col("end"))
+    return planned.select("doc_id", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """Each row, with all its columns, as often as `plan_mix` takes it."""
+    """Each row, with all its columns, as often as `plan_mix` takes it.
+
+    A row's draw tells whether it is taken, so the texts needn't be ranked. Only where a quota ends among the repeats
+    of one id and text are those counted off, in any order.
+    """
     rows = packed(docs, **_measures(mix))
-    quotas = _quotas(materialize(rows.drop("row"), "sizes"), weights, mix)
-    return lookup(rows, quotas, _GROUP, "left").select(F.inline(F.array_repeat("row", _copies().cast("int"))))
+    ranked = _ranked(rows.drop("row"))
+    cuts = _cuts(ranked, _quotas(ranked, weights, mix))
+    planned = lookup(rows, cuts, _GROUP, "left")
+    copies = _copies(F.col("cut").isNull() | (F.col("draw") < F.col("cut")))
+    mixed = planned.select(F.inline(F.array_repeat("row", copies.cast("int"))))
+    if cuts.where(F.col("taken_at_cut") > 0).isEmpty():
+        return mixed
+    tied = stored_with_serial(planned.where((F.col("draw") == F.col("cut")) & (F.col("taken_at_cut") > 0)), "ties")
+    counted = number_within(tied, _GROUP, ["serial"])
+    return mixed.union(counted.where(F.col("position") < F.col("taken_at_cut")).select("row.*"))
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
@@ -104,17 +117,20 @@ def _knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) ->
 def _measures(mix: Mix) -> dict[str, Column]:
     """`origin` is the source as a key that equals itself when null, and `draw` a document's lot."""
     size = F.size(words(whole_text())).cast("long")
-    return {"origin": F.struct("source"), "size": size, "draw": F.xxhash64(F.lit(mix.seed), "doc_id")}
+    return {"origin": F.struct("source"), "size": size, "draw": F.xxhash64(F.lit(mix.seed), "doc_id", "text")}
+
+
+def _copies(is_drawn: Column) -> Column:
+    return F.when(F.col("size") > 0, F.col("epochs") + is_drawn.cast("int")).otherwise(0)
 
 
-def _copies() -> Column:
-    drawn = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
-    return F.when(F.col("size") > 0, F.col("epochs") + drawn).otherwise(0)
+def _ranked(rows: DataFrame) -> DataFrame:
+    """The measured rows, each with its `position` by source, size and draw."""
+    return number_rows(stored_with_serial(rows, "sizes"), [*_GROUP, "draw", "serial"]).rows
 
 
-def _quotas(rows: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    """Per source and size: the source's figures, its whole `epochs`, and the `last_draw` that is taken once more."""
-    ranked = number_rows(rows.select(*_GROUP, "draw"), [*_GROUP, "draw"]).rows
+def _quotas(ranked: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    """Per source and size: the source's figures, its whole `epochs`, and the `end` of the positions taken once more."""
     histogram = ranked.groupBy(_GROUP).agg(F.count("*").alias("count"), F.min("position").alias("first"))
     histogram = materialize(histogram, "size-histogram")
 
@@ -122,15 +138,22 @@ def _quotas(rows: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         sizes, counts, first = (source[name].to_numpy() for name in ("size", "count", "first"))
         taken = np.zeros_like(counts)
         taken[sizes > 0] = fit_budget(sizes[sizes > 0], counts[sizes > 0], source["rest"][0].as_py(), mix.seed)
-        return source.append_column("position", pa.array(first + taken - 1, mask=taken == 0))
+        return source.append_column("end", pa.array(first + taken))
 
     fitted = lookup(histogram, _targets(histogram, weights, mix), ["origin"])
-    schema = fitted.withColumn("position", F.lit(None).cast("long")).schema
-    fitted = materialize(fitted.groupBy("origin").applyInArrow(fit, schema), "fitted")
-    lasts = broadcast_if_small(fitted.select("position").dropna())
-    lasts = ranked.join(lasts, "position").select(*_GROUP, F.col("draw").alias("last_draw"))
-    quotas = fitted.join(lasts, _GROUP, "left")
-    return materialize(quotas.select(*_GROUP, "source_size", "target", "epochs", "last_draw"), "quotas")
+    fitted = fitted.groupBy("origin").applyInArrow(fit, fitted.withColumn("end", F.lit(None).cast("long")).schema)
+    return materialize(fitted.select(*_GROUP, "source_size", "target", "epochs", "end"), "quotas")
+
+
+def _cuts(ranked: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The quotas in terms of draws: the `cut` is the least of any row left over, and `taken_at_cut` share it."""
+    is_drawn = F.col("position") < F.col("end")
+    last_run = F.struct("draw", (F.col("end") - F.col("position")).alias("rows"))
+    cuts = lookup(ranked, quotas, _GROUP).groupBy(*_GROUP, "epochs").agg(
+        F.min(F.when(~is_drawn, F.col("draw"))).alias("cut"), F.max(F.when(is_drawn, last_run)).alias("last")
+    )
+    taken_at_cut = F.when(F.col("last.draw") == F.col("cut"), F.col("last.rows")).otherwise(0)
+    return materialize(cuts.withColumn("taken_at_cut", taken_at_cut).drop("last"), "cuts")
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:

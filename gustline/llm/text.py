@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gustline.storage.scratch import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 TERM = r"[\p{L}\p{N}]+"
 
@@ -45,6 +47,11 @@ def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))
 
 
+def stored_with_serial(rows: DataFrame, label: str) -> DataFrame:
+    """Store rows with a `serial` that tells even equal ones apart, so that a sort can spread them over tasks."""
+    return materialize(rows.withColumn("serial", F.monotonically_increasing_id()), label)
+
+
 def map_rows(
     rows: DataFrame, keep: Sequence[Column | str], inputs: Sequence[Column], function: Callable[..., tuple], added: str
 ) -> DataFrame:
