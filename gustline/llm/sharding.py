@@ -1,24 +1,28 @@
 """Dealing documents into shards of nearly equal bytes that keep linked documents together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.lookups import broadcast_if_small, lookup
 from gustline.llm.propagation import Balance, balanced_parts
-from gustline.llm.text import document_key, packed, whole_text
-from gustline.operators.ordering import number_rows
+from gustline.llm.text import document_key, packed, stored_with_serial, whole_text
+from gustline.operators.ordering import number_rows, number_within
 from gustline.storage.scratch import materialize
 
 # What a record takes besides its text.
 RECORD_BYTES = 8
 
+# The rows of one id move as one node, up to this number of them and this share of a shard.
+_NODE_ROWS, _NODE_SHARE = 1024, 0.1
+
 
 def assign_shards(docs: DataFrame, balance: Balance, links: DataFrame | None = None) -> DataFrame:
     """One row per input row: `doc_id`, `size` in bytes, `text_crc32`, `shard`, and `slot`, its place there from 0.
 
     `links` has two ids, `a` and `b`, per pair that belongs together; unknown ids are ignored. By default equal texts
     are linked. Balance comes first: a group that is larger than a shard is split. The slots are in a seeded random
-    order. A null text is an empty one. Rows that share an id, or have none, go to one shard, each with its own slot.
+    order, which also parts the repeats of a document. A null text is an empty one. Rows that share an id, or have
+    none, go to one shard; if they are too many for that, each is placed on its own and `links` apply to the first.
     """
     return _placed(docs, balance, links).select("doc_id", "size", "text_crc32", "shard", "slot")
 
@@ -42,17 +46,33 @@ def _placed(docs: DataFrame, balance: Balance, links: DataFrame | None) -> DataF
         (F.octet_length(whole_text()).cast("long") + RECORD_BYTES).alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
     )
-    rows = materialize(rows, "records")
+    rows = _split_crowded(stored_with_serial(rows, "records"), balance)
     nodes = rows.groupBy("node").agg(F.sum("size").alias("size"))
     links = _equal_texts(rows) if links is None else _known_links(links, nodes)
     shards = materialize(balanced_parts(nodes, links, balance).withColumnRenamed("part", "shard"), "shards")
 
-    order = ["shard", F.xxhash64(F.lit(balance.seed), "node"), "key"]
-    numbered = number_rows(rows.join(broadcast_if_small(shards), "node"), order).rows
+    repeat = F.row_number().over(Window.partitionBy("node").orderBy("key"))
+    order = ["shard", F.xxhash64(F.lit(balance.seed), "node", "repeat"), "node", "repeat"]
+    placed = rows.drop("serial").join(broadcast_if_small(shards), "node").withColumn("repeat", repeat)
+    numbered = number_rows(placed, order).rows
     firsts = numbered.groupBy("shard").agg(F.min("position").alias("first"))
     return numbered.join(F.broadcast(firsts), "shard").withColumn("slot", F.col("position") - F.col("first"))
 
 
+def _split_crowded(rows: DataFrame, balance: Balance) -> DataFrame:
+    """Make a node of each row of the nodes that are too large to be moved as one."""
+    mean_shard = (rows.agg(F.sum("size")).first()[0] or 0) / balance.parts
+    is_crowded = (F.count("*") > _NODE_ROWS) | ((F.count("*") > 1) & (F.sum("size") > _NODE_SHARE * mean_shard))
+    crowded = materialize(rows.groupBy("node").agg(is_crowded.alias("crowded")).where("crowded"), "crowded-nodes")
+    if crowded.isEmpty():
+        return rows
+    marked = lookup(rows, crowded, ["node"], "left")
+    apart = number_within(marked.where("crowded"), ["node"], ["key", "serial"])
+    own_node = F.when(F.col("position") > 0, F.xxhash64("node", "position")).otherwise(F.col("node"))
+    parts = marked.where("crowded IS NULL"), apart.withColumn("node", own_node)
+    return materialize(DataFrame.union(*(part.select(rows.columns) for part in parts)), "records")
+
+
 def _equal_texts(rows: DataFrame) -> DataFrame:
     """Each copy of a text is linked to the first, not to all the others."""
     texts = rows.select("key.digest", "text_crc32", F.col("node").alias("b"))
