@@ -4,6 +4,7 @@ import re
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
+from zlib import crc32
 
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from gustline.llm.text import map_rows, readable_text
 from gustline.storage.scratch import materialize
 
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’)\]]*\s)\s*""")
+_SPACED_WORD = re.compile(r"\s*\S+\s*")
 _LAST_ID = (1 << 63) - 1
 
 
@@ -21,13 +23,18 @@ _LAST_ID = (1 << 63) - 1
 class Spans:
     """Which runs of sentences are long enough to count as a passage when they recur.
 
-    A run needs `sentences` sentences and `min_words` words, so that a few stock phrases don't count. Fewer sentences
-    do if they have `long_words` words. A sentence ends at its final punctuation or at a line break.
+    A run needs `sentences` sentences and `min_words` words, so that a few stock phrases don't count. A sentence ends at
+    its final punctuation or at a line break, and one of over `max_words` words counts as several. So a passage is found
+    even without punctuation, or spliced into other sentences: with the defaults always, if it has over fifty words.
     """
 
     sentences: int = 3
     min_words: int = 25
-    long_words: int = 35
+    max_words: int = 12
+
+    def split(self, text: str) -> list[str]:
+        """The sentences, long ones in parts. Together they are the text."""
+        return [part for sentence in split_sentences(text) for part in _parts(sentence, self.max_words)]
 
     def of(self, sentences: list[str]) -> list[tuple[int, int, int]]:
         """In order, the first sentence, end and hash of the shortest such run from, and up to, each sentence.
@@ -38,10 +45,8 @@ class Spans:
         before = [0, *accumulate(map(len, split))]
         runs = set()
         for at, words in enumerate(before):
-            end = max(at + self.sentences, bisect_left(before, words + self.min_words))
-            first = min(at - self.sentences, bisect_right(before, words - self.min_words) - 1)
-            runs.add((at, min(end, bisect_left(before, words + self.long_words))))
-            runs.add((max(first, bisect_right(before, words - self.long_words) - 1), at))
+            runs.add((at, max(at + self.sentences, bisect_left(before, words + self.min_words))))
+            runs.add((min(at - self.sentences, bisect_right(before, words - self.min_words) - 1), at))
 
         digests = b"".join(xxhash.xxh3_64_digest(" ".join(words).encode()) for words in split)
         inside = sorted(run for run in runs if run[0] >= 0 and run[1] <= len(split))
@@ -64,7 +69,7 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
     """
 
     def hashes(text: str) -> tuple[list[int]]:
-        return (list({digest for *_, digest in spans.of(split_sentences(text))}),)
+        return (list({digest for *_, digest in spans.of(spans.split(text))}),)
 
     hashed = materialize(map_rows(docs, [_turn()], [readable_text()], hashes, "spans array<long>"), "spans")
     later = after_the_first(hashed.select("turn", F.explode("spans").alias("span")), ["span"], "turn")
@@ -82,8 +87,26 @@ def _turn() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("turn")
 
 
+def _parts(sentence: str, most: int) -> list[str]:
+    """Cut after the word with the least hash among any `most` in a row, so that equal passages are cut alike."""
+    words = sentence.split()
+    if len(words) <= most:
+        return [sentence]
+    hashes, least, cuts = list(map(crc32, map(str.encode, words))), -1, [0]
+    for last in range(most - 1, len(words) - 1):
+        if least <= last - most:
+            least = min(range(last - most + 1, last + 1), key=hashes.__getitem__)
+        elif hashes[last] < hashes[least]:
+            least = last
+        else:
+            continue
+        cuts.append(least + 1)
+    spaced = _SPACED_WORD.findall(sentence)
+    return ["".join(spaced[first:end]) for first, end in pairwise([*cuts, len(words)])]
+
+
 def _cut(text: str, taken: list[int] | None, spans: Spans) -> tuple[str, int, int]:
-    sentences = split_sentences(text)
+    sentences = spans.split(text)
     seen, removed = set(taken or ()), set()
     for first, end, digest in spans.of(sentences):
         if digest in seen:
