@@ -37,16 +37,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return salted.drop("_pieces").join(repeated.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
 
 
-def after_the_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The rows whose `order` isn't the least of their key, with one shuffle.
+def after_the_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows whose `order` columns aren't the least of their key, with one shuffle.
 
     The rows of frequent keys stay out of it: their least values come from a partial aggregate and are broadcast.
     """
-    keys = list(keys)
+    keys, place = list(keys), F.struct(*order)
     frequent = rows.join(F.broadcast(_frequent_keys(rows, keys)), keys, "left_semi")
-    firsts = F.broadcast(materialize(frequent.groupBy(keys).agg(F.min(order).alias("_first")), "firsts"))
-    others = rows.join(firsts, keys, "left_anti").withColumn("_first", F.min(order).over(Window.partitionBy(keys)))
-    return rows.join(firsts, keys).unionByName(others).where(F.col(order) > F.col("_first")).drop("_first")
+    firsts = F.broadcast(materialize(frequent.groupBy(keys).agg(F.min(place).alias("_first")), "firsts"))
+    others = rows.join(firsts, keys, "left_anti").withColumn("_first", F.min(place).over(Window.partitionBy(keys)))
+    return rows.join(firsts, keys).unionByName(others).where(place > F.col("_first")).drop("_first")
 
 
 def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

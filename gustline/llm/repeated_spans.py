@@ -17,6 +17,7 @@ from gustline.storage.scratch import materialize
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’)\]]*\s)\s*""")
 _SPACED_WORD = re.compile(r"\s*\S+\s*")
 _LAST_ID = (1 << 63) - 1
+_TURN = ["id", "digest"]
 
 
 @dataclass(frozen=True)
@@ -64,27 +65,28 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
     """One row per input row: `doc_id`, what is left of its `text`, `removed_sentences` and `removed_chars`.
 
     A passage stays where it occurs first, by id and then by position, and its sentences go everywhere else. A text
-    without such sentences is returned unchanged, a null one as empty. Rows that share an id don't compete with each
-    other, and rows without one come last.
+    without such sentences is returned unchanged, a null one as empty. Rows without an id come last, and different texts
+    under one id go by their hash. The repeats of a row are one document, and all get the same result.
     """
 
     def hashes(text: str) -> tuple[list[int]]:
         return (list({digest for *_, digest in spans.of(spans.split(text))}),)
 
-    hashed = materialize(map_rows(docs, [_turn()], [readable_text()], hashes, "spans array<long>"), "spans")
-    later = after_the_first(hashed.select("turn", F.explode("spans").alias("span")), ["span"], "turn")
-    taken = materialize(later.groupBy("turn").agg(F.collect_set("span").alias("taken")), "taken-spans")
+    hashed = materialize(map_rows(docs, _turn(), [readable_text()], hashes, "spans array<long>"), "spans")
+    later = after_the_first(hashed.select(*_TURN, F.explode("spans").alias("span")), ["span"], _TURN)
+    taken = materialize(later.groupBy(_TURN).agg(F.collect_set("span").alias("taken")), "taken-spans")
 
     # Only the texts that have lost a span to another document are shuffled to meet their list.
-    rows, affected = docs.select("doc_id", "text", _turn()), broadcast_if_small(taken.select("turn"))
-    others = rows.join(affected, "turn", "left_anti")
-    rows = rows.join(affected, "turn", "left_semi").join(taken, "turn").unionByName(others, allowMissingColumns=True)
+    rows, affected = docs.select("doc_id", "text", *_turn()), broadcast_if_small(taken.select(_TURN))
+    others = rows.join(affected, _TURN, "left_anti")
+    rows = rows.join(affected, _TURN, "left_semi").join(taken, _TURN).unionByName(others, allowMissingColumns=True)
     columns = "text string, removed_sentences long, removed_chars long"
     return map_rows(rows, ["doc_id"], [readable_text(), F.col("taken")], lambda *row: _cut(*row, spans), columns)
 
 
-def _turn() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("turn")
+def _turn() -> list[Column]:
+    last_if_null = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    return [last_if_null.alias("id"), F.xxhash64("text").alias("digest")]
 
 
 def _parts(sentence: str, most: int) -> list[str]:

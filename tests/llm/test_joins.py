@@ -20,7 +20,8 @@ def test_a_frequent_key_is_spread_over_tasks(spark, nothing_is_small):
 
 def test_only_the_first_row_of_rare_and_frequent_keys_is_left_out(spark):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 9000))
-    assert_same_rows(after_the_first(rows, ["key"], "id").select("id"), rows.where("id > 0 AND id != key").select("id"))
+    later = after_the_first(rows, ["key"], ["id"])
+    assert_same_rows(later.select("id"), rows.where("id > 0 AND id != key").select("id"))
 
 
 def test_components_of_a_chain_a_star_and_a_loop(spark):
