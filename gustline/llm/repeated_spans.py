@@ -69,19 +69,23 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
     under one id go by their hash. The repeats of a row are one document, and all get the same result.
     """
 
-    def hashes(text: str) -> tuple[list[int]]:
-        return (list({digest for *_, digest in spans.of(spans.split(text))}),)
+    def hashes(text: str) -> tuple[list[int], bool]:
+        digests = [digest for _, _, digest in spans.of(spans.split(text))]
+        distinct = set(digests)
+        return list(distinct), len(distinct) < len(digests)
 
-    hashed = materialize(map_rows(docs, _turn(), [readable_text()], hashes, "spans array<long>"), "spans")
+    hashed = map_rows(docs, _turn(), [readable_text()], hashes, "spans array<long>, repeats_itself boolean")
+    hashed = materialize(hashed, "spans")
     later = after_the_first(hashed.select(*_TURN, F.explode("spans").alias("span")), ["span"], _TURN)
+    later = later.unionByName(hashed.where("repeats_itself").select(_TURN), allowMissingColumns=True)
     taken = materialize(later.groupBy(_TURN).agg(F.collect_set("span").alias("taken")), "taken-spans")
 
-    # Only the texts that have lost a span to another document are shuffled to meet their list.
+    # Only the texts that lose something are shuffled to meet their list, and split again.
     rows, affected = docs.select("doc_id", "text", *_turn()), broadcast_if_small(taken.select(_TURN))
-    others = rows.join(affected, _TURN, "left_anti")
-    rows = rows.join(affected, _TURN, "left_semi").join(taken, _TURN).unionByName(others, allowMissingColumns=True)
+    losing = rows.join(affected, _TURN, "left_semi").join(taken, _TURN)
     columns = "text string, removed_sentences long, removed_chars long"
-    return map_rows(rows, ["doc_id"], [readable_text(), F.col("taken")], lambda *row: _cut(*row, spans), columns)
+    cut = map_rows(losing, ["doc_id"], [readable_text(), F.col("taken")], lambda *row: _cut(*row, spans), columns)
+    return cut.union(rows.join(affected, _TURN, "left_anti").select("doc_id", readable_text(), F.lit(0), F.lit(0)))
 
 
 def _turn() -> list[Column]:
@@ -97,7 +101,7 @@ def _parts(sentence: str, most: int) -> list[str]:
     hashes, least, cuts = list(map(crc32, map(str.encode, words))), -1, [0]
     for last in range(most - 1, len(words) - 1):
         if least <= last - most:
-            least = min(range(last - most + 1, last + 1), key=hashes.__getitem__)
+            least = hashes.index(min(hashes[least + 1 : last + 1]), least + 1)
         elif hashes[last] < hashes[least]:
             least = last
         else:
