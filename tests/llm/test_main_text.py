@@ -1,5 +1,7 @@
 """The pages here are made up, including the broken ones."""
 
+import html
+import re
 from collections import Counter
 
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gustline.llm.main_text import extract_main_text, main_text
-from tests.builders import frame
+from tests.builders import frame, read_rows
 from tests.llm.corpus import with_clashing_columns
 
 FIRST = "The wind rose in the night, and by morning every turbine on the ridge was turning. Output doubled."
@@ -101,6 +103,17 @@ def test_no_markup_is_too_broken(pieces):
     assert all(line == " ".join(line.split()) for line in main_text("".join(pieces)).split("\n"))
 
 
+def test_the_sample_pages_give_their_article_even_without_semantic_tags(data_dir):
+    pages, found_unaided = [row["html"] for row in read_rows(str(data_dir / "sf0.1"), "pages")], 0
+    for page in pages:
+        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.S)[1])
+        lines = (" ".join(html.unescape(re.sub("<[^>]*>", " ", block)).split()) for block in blocks)
+        article = "\n".join(filter(None, lines))
+        assert main_text(page) == article
+        found_unaided += main_text(re.sub("<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1div>", page)) == article
+    assert found_unaided >= 0.95 * len(pages)
+
+
 def test_every_page_gets_a_row(spark):
     long = f"<p>{FIRST}" * 20_000
     rows = [(1, "u", BODY), (1, "u", BODY), (2, None, None), (None, "v", ""), (3, "w", long)]
