@@ -32,7 +32,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     frequent = F.broadcast(_frequent_keys(rows, keys))
     pieces = F.coalesce("_pieces", F.lit(1))
-    salted = rows.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), pieces))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salted = rows.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*hashable), pieces))
     repeated = table.join(frequent, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.drop("_pieces").join(repeated.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
 

@@ -31,3 +31,8 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
         groups.setdefault(component, []).append(node)
     assert sorted(map(sorted, groups.values())) == [list(range(-199, 0)), list(range(61)), [600, 700]]
     assert all(component in members for component, members in groups.items())
+
+
+def test_rows_may_carry_columns_that_cannot_be_hashed(spark, nothing_is_small):
+    rows = spark.range(10).selectExpr("id AS key", "struct(map('a', id) AS tags) AS row", "parse_json('1') AS extra")
+    assert lookup(rows, spark.range(5).toDF("key"), ["key"]).count() == 5
