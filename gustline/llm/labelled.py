@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.lookups import broadcast_if_small
-from gustline.llm.text import readable_text
+from gustline.llm.text import document_key, readable_text
 from gustline.storage.scratch import materialize
 
 _FOLDS = 5
@@ -28,20 +28,25 @@ def training_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFram
     return materialize(present.withColumn("label", F.col("label").cast("int")), "labels")
 
 
-def with_texts(labelled: DataFrame, docs: DataFrame) -> DataFrame:
-    """A stored, narrow table with the `text` of each of its ids."""
-    return docs.select("doc_id", readable_text().alias("text")).join(broadcast_if_small(labelled), "doc_id")
+def with_texts(labelled: DataFrame, docs: DataFrame, on: str) -> DataFrame:
+    """`doc_id`, `key` and `text` of the rows that a stored, narrow table names, once each, by one of the first two."""
+    texts = docs.select("doc_id", document_key().alias("key"), readable_text().alias("text"))
+    return texts.join(broadcast_if_small(labelled), on)
 
 
 def fit_averaged(
     labelled: DataFrame,
     docs: DataFrame,
+    on: str,
     features: Callable[[str], object],
     fit: Callable[[list, np.ndarray], np.ndarray],
     max_rows: int,
     rows_per_task: int,
 ) -> np.ndarray:
-    """Fit a model on at most `max_rows` labelled documents, chosen by a hash of their id, and return its parameters.
+    """Fit a model on at most `max_rows` labelled documents, chosen by a hash, and return its parameters.
+
+    `labelled` has one row per value of `on`, which is `doc_id` or `key`. Of several texts under one id, that with the
+    least hash stands for all, so the bound holds however ids repeat.
 
     Tasks of about `rows_per_task` documents each call `fit` with the `features` of their whole texts and their
     labels, and the results are averaged. Without any rows, the result is that of `fit` on none.
@@ -49,24 +54,25 @@ def fit_averaged(
     count = labelled.count()
     if count == 0:
         return fit([], np.zeros(0))
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(count))
-    chosen = materialize(labelled.where(lot < max_rows).orderBy(lot, "doc_id").limit(max_rows), "sample")
+    lot = F.pmod(F.xxhash64(on), F.lit(count))
+    chosen = materialize(labelled.where(lot < max_rows).orderBy(lot, on).limit(max_rows), "sample")
     tasks = math.ceil(min(count, max_rows) / rows_per_task)
 
     def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        examples = {(row["doc_id"], row["digest"]): (features(row["text"]), row["label"]) for row in rows}
-        inputs, labels = zip(*(examples[key] for key in sorted(examples)))
+        examples = {row["turn"]: (features(row["text"]), row["label"]) for row in rows}
+        inputs, labels = zip(*(examples[turn] for turn in sorted(examples)))
         parameters = fit(list(inputs), np.array(labels, float)).astype(np.float32)
         yield pa.record_batch([[len(inputs)], [parameters.tobytes()]], ["examples", "parameters"])
 
-    sample = with_texts(chosen, docs).distinct().withColumn("digest", F.xxhash64("text"))
-    sample = sample.withColumn("task", F.pmod(F.hash("doc_id"), F.lit(tasks))).repartitionById(tasks, "task")
+    sample = with_texts(chosen, docs, on).groupBy(on, "label").agg(F.min_by("text", "key.digest").alias("text"))
+    task, turn = F.pmod(F.hash(on), F.lit(tasks)).alias("task"), F.xxhash64(on).alias("turn")
+    sample = sample.select(task, turn, "label", "text").repartitionById(tasks, "task")
     fits = sample.groupBy("task").applyInArrow(fit_one, "examples long, parameters binary")
     total, examples = 0.0, 0
     for row in sorted(fits.collect()):
         total, examples = total + row.examples * np.frombuffer(row.parameters, np.float32), examples + row.examples
-    return total / examples
+    return total / examples if examples else fit([], np.zeros(0))
 
 
 def sigmoid(logit: float) -> float:

@@ -110,8 +110,8 @@ def fit_quality_classifier(
     """Learn from the labels in `column` that aren't held out.
 
     Null and contradictory labels are ignored. A null text is an empty one, which has a score like any other. Without
-    any usable label every score is 0.5.
+    any usable label every score is 0.5. A label teaches through one text, however many rows have its id.
     """
     labelled = training_labels(docs, labels, column)
-    logits = fit_averaged(labelled, docs, model.shares, model.fit, model.max_rows, model.rows_per_task)
+    logits = fit_averaged(labelled, docs, "doc_id", model.shares, model.fit, model.max_rows, model.rows_per_task)
     return QualityClassifier(model, logits)

@@ -88,9 +88,7 @@ def mine_voters(docs: DataFrame, labelled: DataFrame, max_terms: int) -> Voters:
 
     All labelled documents count, but copies and near copies only once, or all their words would seem to matter.
     """
-    examples = with_texts(_one_per_copy_group(docs, labelled), docs)
-    found = examples.select("label", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
-    words = materialize(found.groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")), "terms")
+    words = _term_counts(with_texts(_one_per_copy_group(docs, labelled), docs, "key"))
     toxic_share = words.agg(F.sum("toxic") / F.sum("all")).first()[0]
     if not toxic_share or toxic_share == 1:
         return Voters()
@@ -117,12 +115,24 @@ def _mined_bit(kind: str, term: str) -> int:
     return _BIT[f"mined {kind} {crc32(term.encode()) % MINED_VOTERS}"]
 
 
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """Each `term` with the number of `toxic` and of `all` documents that have it. A row's repeats share one count."""
+    found = examples.select("label", "repeats", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
+    toxic, every = (F.rint(F.sum(count / F.col("repeats"))).cast("long") for count in (F.col("label"), F.lit(1)))
+    return materialize(found.groupBy("term").agg(toxic.alias("toxic"), every.alias("all")), "terms")
+
+
 def _one_per_copy_group(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Near copies mostly share the word pair that has the least hash, and other texts seldom do."""
+    """The `label`, `key` and number of `repeats` of one row per group.
+
+    Near copies mostly share the word pair that has the least hash, and other texts seldom do.
+    """
 
     def least_hash(text: str) -> tuple[int]:
         return (min(map(crc32, map(b" ".join, pairwise([b"", *text.encode().split()]))), default=0),)
 
-    sketched = map_rows(with_texts(labelled, docs), ["doc_id", "label"], [F.col("text")], least_hash, "sketch long")
-    firsts = sketched.groupBy("sketch", "label").agg(F.min("doc_id").alias("doc_id"))
-    return materialize(firsts.drop("sketch"), "labels")
+    texts = with_texts(labelled, docs, "doc_id")
+    sketched = map_rows(texts, ["key", "label"], [F.col("text")], least_hash, "sketch long")
+    rows = sketched.groupBy("sketch", "label", "key").agg(F.count("*").alias("repeats"))
+    firsts = rows.groupBy("sketch", "label").agg(F.min(F.struct("key", "repeats")).alias("first"))
+    return materialize(firsts.select("label", "first.*"), "labels")

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from gustline.llm.label_model import LabelModel, fit_label_model
 from gustline.llm.labelled import fit_averaged, is_held_out, sigmoid, training_labels
 from gustline.llm.lookups import broadcast_if_small, lookup
-from gustline.llm.text import map_rows, readable_text
+from gustline.llm.text import document_key, map_rows, readable_text
 from gustline.llm.toxic_voters import VOTERS, Voters, mine_voters
 from gustline.session import local_rows
 from gustline.storage.scratch import materialize
@@ -85,11 +85,13 @@ def fit_toxicity_classifier(
     """Learn from the corpus and from those labels in `column` that aren't held out.
 
     The labels supply the mined terms and anchor the label model. Null and contradictory ones are ignored, and without
-    any the built-in voters work alone. A null text is an empty one, on which no voter fires.
+    any the built-in voters work alone. A null text is an empty one, on which no voter fires. Rows without an id teach
+    like any unlabelled ones, and the repeats of a row count once in the lexicon and in the regression.
     """
     labelled = training_labels(docs, labels, column)
     voters = mine_voters(docs, labelled, training.max_terms)
-    votes = map_rows(docs, ["doc_id"], [readable_text()], lambda text: voters.vote(text)[:1], "votes int")
+    identity = ["doc_id", document_key().alias("key")]
+    votes = map_rows(docs, identity, [readable_text()], lambda text: voters.vote(text)[:1], "votes int")
     votes = materialize(votes.join(broadcast_if_small(labelled), "doc_id", "left"), "votes")
 
     # However large the corpus, there are at most three rows for each subset of the voters.
@@ -102,9 +104,9 @@ def fit_toxicity_classifier(
     posteriors = list(zip(seen.tolist(), label_model.posterior(_unpacked(seen)).tolist()))
     posteriors = local_rows(docs.sparkSession, posteriors, StructType.fromDDL("votes int, chance double"))
     soft = lookup(votes.where(~is_held_out()), posteriors, ["votes"])
-    soft = soft.select("doc_id", F.coalesce("label", "chance").alias("label"))
+    soft = soft.select("key", F.coalesce("label", "chance").alias("label")).distinct()
     features = partial(training.features, voters)
-    weights = fit_averaged(soft, docs, features, training.fit, training.max_rows, training.rows_per_task)
+    weights = fit_averaged(soft, docs, "key", features, training.fit, training.max_rows, training.rows_per_task)
     return ToxicityClassifier(training, voters, label_model, weights)
 
 
