@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gustline.functions.times import lead_hours
 
+_HALF_DAY_LEADS = (13, 37)
+
 
 class Retention(IntEnum):
     """The policies from strictest to most generous; each keeps all that the one before keeps."""
@@ -15,6 +17,11 @@ class Retention(IntEnum):
     DAY_AHEAD = 1
     EVERYTHING = 2
 
+    def keeps(self, lead: int) -> bool:
+        """Whether a lead survives, for readers that drop time steps before they become rows."""
+        is_day_ahead = lead in _HALF_DAY_LEADS or (lead > 0 and lead % 24 == 1)
+        return (lead == 1, is_day_ahead, True)[self]
+
 
 def strictest_retention() -> Column:
     """The strictest policy under which a row of a superseded run survives.
@@ -25,7 +32,7 @@ def strictest_retention() -> Column:
     lead = F.coalesce(lead_hours(), F.lit(1))
     return (
         F.when(lead == 1, Retention.LEAD_ONE.value)
-        .when(lead.isin(13, 37) | (lead % 24 == 1), Retention.DAY_AHEAD.value)
+        .when(lead.isin(*_HALF_DAY_LEADS) | (lead % 24 == 1), Retention.DAY_AHEAD.value)
         .otherwise(Retention.EVERYTHING.value)
     )
 

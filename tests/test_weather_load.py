@@ -4,14 +4,17 @@ from statistics import fmean
 
 import pytest
 
+from gustline.functions.times import time_literal
 from gustline.jobs import weather_load
+from gustline.operators.retention import Retention, is_retained
 from gustline.plans import deliveries, rehearsals
 from gustline.plans.rehearsals import REHEARSAL_TIME
 from gustline.schemas import FORECASTS, MEASURES
+from gustline.sources.archives import Archives, StepChoice
 from gustline.storage.warehouse import Warehouse
 from tests import brute_force
 from tests.builders import HOUR, TODAY, archive, kml, read_rows, write_tables, zipped
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same_rows
 from tests.stops import stopped_before_publishing
 
 
@@ -55,6 +58,29 @@ def test_day_ahead_load(spark, odd_warehouse):
     assert_rows(rehearsals.ingest_weather_day_ahead(spark, odd_warehouse), expected)
 
 
+@pytest.mark.parametrize("retention", [Retention.LEAD_ONE, Retention.DAY_AHEAD])
+def test_only_the_steps_that_would_be_stored_are_unpacked(spark, tmp_path, retention):
+    newest = TODAY + 2 * HOUR
+    files = [
+        archive(1, "north", TODAY, 1, zipped(kml(TODAY - 49.5 * HOUR, ["A", "B"], steps=110))),
+        archive(2, "north", TODAY + HOUR, 1, zipped(kml(TODAY + 3 * HOUR, ["A"]))),
+        archive(3, "north", newest, 1, zipped(kml(newest, ["A"], steps=40))),
+    ]
+    received = Warehouse(spark, write_tables(tmp_path, run_archives=files)).received("run_archives")
+    whole, thinned = Archives.unpack(received), Archives.unpack(received, StepChoice(retention, newest))
+    retained = whole.forecasts(whole.sound()).where(is_retained(retention, time_literal(newest)))
+    assert_same_rows(thinned.forecasts(thinned.sound()), retained)
+    assert_same_rows(thinned.audit, whole.audit)
+
+
+def test_a_run_stays_whole_if_the_later_ones_bring_no_rows(spark, tmp_path):
+    runs = [TODAY + hour * HOUR for hour in (4, 5, 6, 7)]
+    contents = [zipped(kml(runs[0], ["A"])), zipped(kml(runs[1], ["A"])), zipped(kml(runs[2], [])), b""]
+    files = [archive(number, "north", runs[number], 1, content) for number, content in enumerate(contents)]
+    stored = rehearsals.ingest_weather_runs(spark, write_tables(tmp_path, run_archives=files))
+    assert sorted(row.time_of_prediction for row in stored.collect()) == [runs[0], *[runs[1]] * 3]
+
+
 def test_backfill_summary(spark, odd_warehouse):
     stored = {row["time_of_prediction"] for row in read_rows(odd_warehouse, "forecasts")}
     runs = {}
