@@ -127,9 +127,13 @@ def _suspects(texts: DataFrame, item_shingles: DataFrame, search: LeakSearch) ->
 
 
 def _stretches(texts: DataFrame, suspects: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each suspect stretch with all `shingles` that its windows cover."""
+    """Each suspect stretch with all `shingles` that its windows cover.
+
+    A text's stretches of one length are cut out together, so its terms aren't copied for each of them.
+    """
     wanted = broadcast_if_small(materialize(suspects.select("key").distinct(), "suspect-documents"))
-    located = suspects.groupBy("key").agg(F.collect_list(F.struct("length", "first")).alias("places"))
+    located = suspects.repartition("key").groupBy("key", "length").agg(F.collect_list("first").alias("firsts"))
+    located = located.groupBy("key").agg(F.collect_list(F.struct("length", "firsts")).alias("places"))
     documents = texts.join(wanted, "key", "left_semi").distinct().join(located, "key")
     places = documents.select("key", "places", terms(F.col("text")).alias("terms"))
     places = places.select("key", "terms", F.inline("places"))
@@ -138,8 +142,11 @@ def _stretches(texts: DataFrame, suspects: DataFrame, search: LeakSearch) -> Dat
         inside = position + search.shingle_words <= F.size("terms")
         return F.when(inside, _shingle_at(position, search)).otherwise(F.xxhash64(position))
 
-    positions = F.sequence("first", F.col("first") + 2 * F.col("length") - 2)
-    return materialize(places.select(*_STRETCH, F.transform(positions, shingle).alias("shingles")), "stretches")
+    def stretch(first: Column) -> Column:
+        positions = F.sequence(first, first + 2 * F.col("length") - 2)
+        return F.struct(first.alias("first"), F.transform(positions, shingle).alias("shingles"))
+
+    return materialize(places.select("key", "length", F.inline(F.transform("firsts", stretch))), "stretches")
 
 
 def _close_windows(stretches: DataFrame, item_shingles: DataFrame, counters: BitCounters, radius: int) -> DataFrame:

@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -129,3 +130,11 @@ def test_clean_rows_stay_whole(spark, rows, items, nothing_is_small):
     docs = with_clashing_columns(documents(spark, rows))
     kept = assert_clashing_columns_kept(drop_contaminated(docs, frame(spark, "item_id long, text string", items)), docs)
     assert sorted(row.doc_id for row in kept) == [1, *range(7, 13)]
+
+
+def test_a_long_dump_of_the_benchmark_gives_every_item(spark, chance):
+    texts = [prose(chance, 20 + number % 10) for number in range(5000)]
+    benchmark = frame(spark, "item_id long, text string", list(enumerate(texts)))
+    found = find_leaks(documents(spark, [(1, "\n".join(texts))]), benchmark, LeakSearch(radius=4)).collect()
+    starts = accumulate((len(text.split()) for text in texts[:-1]), initial=0)
+    assert sorted(found) == [(1, item_id, 1.0, start) for item_id, start in enumerate(starts)]
