@@ -39,6 +39,9 @@ _ENDED_BY = {
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAME = re.compile(r"(?<!\S)(has|with|without|no|is|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Python refuses to read a number of thousands of digits, and eight are already beyond every code point.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_CUT_OFF_MARKUP = re.compile(r"<!--(?!-?>)|<[A-Za-z/!?][^>]*\Z")
 
 
 @dataclass(eq=False)
@@ -69,8 +72,10 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The page's elements, parents first and beginning with a root, and its blocks in page order."""
     reader = _BlockReader()
     # Browsers take a marked section for a comment, while some versions of the parser refuse unknown ones.
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
+    # Browsers drop a tag or comment that never ends. Closing the parser would make it text, in quadratic time.
+    if not _CUT_OFF_MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.elements, reader.blocks
 

@@ -103,6 +103,16 @@ def test_no_markup_is_too_broken(pieces):
     assert all(line == " ".join(line.split()) for line in main_text("".join(pieces)).split("\n"))
 
 
+@pytest.mark.parametrize(("markup", "times"), [('<a href="/next', 1), ("<a ", 100_000), ("<!-- <b>", 100_000)])
+def test_markup_that_never_ends_is_not_text(markup, times):
+    assert main_text(BODY + markup * times) == ARTICLE
+
+
+def test_character_references_may_have_any_length():
+    page = f"<p>{FIRST} &#{'0' * 9000}65; &#{'9' * 9000}; &#{'0' * 9}; R&D"
+    assert main_text(page) == f"{FIRST} A \N{REPLACEMENT CHARACTER} \N{REPLACEMENT CHARACTER} R&D"
+
+
 def test_the_sample_pages_give_their_article_even_without_semantic_tags(data_dir):
     pages, found_unaided = [row["html"] for row in read_rows(str(data_dir / "sf0.1"), "pages")], 0
     for page in pages:
