@@ -2,7 +2,8 @@
 
 A **window** is a run of a document's word shingles that is exactly as long as some item. Windows get a SimHash, a
 multi-index over blocks of bits finds every item of that length whose SimHash is within the radius, and the weighted
-Jaccard similarity of the shingles then decides.
+Jaccard similarity of the shingles then decides. That settles verbatim copies. An edited copy can lie at any distance,
+so a second search, by the shingles themselves, finds every other window that may be similar enough.
 
 Most of a corpus shares no shingle with a benchmark. Stretches that have too few of them for any window to pass the
 last check aren't fingerprinted, which changes no result and keeps the corpus's shingles out of every shuffle.
@@ -29,9 +30,9 @@ _STRETCH = ["key", "length", "first"]
 class LeakSearch:
     """What counts as a leak.
 
-    Shingles are `shingle_words` runs of letters and digits, in any case. At a similarity of 0.8 fingerprints differ
-    in ten bits on average, and 19 times in 20 by no more than the default `radius`. A benchmark with more than
-    `shingles_per_scan` distinct shingles is broadcast in parts, each for one scan of the corpus.
+    Shingles are `shingle_words` runs of letters and digits, in any case. The `radius` only bounds the search by
+    fingerprints, and changes no result. A benchmark with more than `shingles_per_scan` distinct shingles is broadcast
+    in parts, each for one scan of the corpus.
     """
 
     shingle_words: int = 5
@@ -84,11 +85,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
 
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     stretches = _stretches(texts, _suspects(texts, item_shingles, search), search)
-    candidates = _close_windows(stretches, item_shingles, counters, search.radius)
-    windows = _similarities(candidates.join(stretches, _STRETCH), item_shingles, item_count)
+    weighted = _weighted(item_shingles, item_count)
+
+    def similar(candidates: DataFrame) -> DataFrame:
+        windows = _similarities(candidates.join(stretches, _STRETCH), weighted, item_count)
+        return windows.where(F.col("similarity") >= search.min_similarity).select("key", "item", "start", "similarity")
+
+    close = materialize(similar(_close_windows(stretches, item_shingles, counters, search.radius)), "close")
+    verbatim = close.where(F.col("similarity") == 1).select("key", "item").distinct()
+    unsettled = _possible_items(stretches, weighted, search).join(verbatim, ["key", "item"], "left_anti")
+    edited = similar(_overlapping_windows(unsettled.join(stretches, _STRETCH), item_shingles, search))
 
     first_word = F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("first_word")
-    verified = windows.where(F.col("similarity") >= search.min_similarity).groupBy("key", "item")
+    verified = close.union(edited).groupBy("key", "item")
     verified = verified.agg(F.max("similarity").alias("similarity"), first_word)
     return lookup(verified, items.select("item", "item_id"), ["item"])
 
@@ -171,21 +180,53 @@ def _close_windows(stretches: DataFrame, item_shingles: DataFrame, counters: Bit
     return close.select(*_STRETCH, "offset", "item").distinct()
 
 
-def _similarities(candidates: DataFrame, item_shingles: DataFrame, item_count: int) -> DataFrame:
-    """The weighted Jaccard `similarity` of each candidate window, from shingle `start` of its text, with its item."""
+def _possible_items(stretches: DataFrame, weighted: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each stretch with every `item` that one of its windows may be similar to.
+
+    A match needs more than an item's commonest shingles, as long as these weigh too little together. Only the others
+    are looked up, so a template doesn't pair a stretch with all items that share it.
+    """
+    item, weight = Window.partitionBy("item"), F.sum(F.col("weight") * F.col("in_item"))
+    ranked = weighted.withColumn("share", weight.over(item.orderBy("weight", "shingle")) / weight.over(item))
+    rarest = ranked.where(F.col("share") >= search.min_similarity).select("length", "shingle", "item")
+    shingles = stretches.select(*_STRETCH, F.explode(F.array_distinct("shingles")).alias("shingle"))
+    return lookup(shingles, materialize(rarest, "rarest"), ["length", "shingle"]).select(*_STRETCH, "item").distinct()
+
+
+def _overlapping_windows(pairs: DataFrame, item_shingles: DataFrame, search: LeakSearch) -> DataFrame:
+    """For pairs of a stretch and an `item`, the `offset` of each window that has enough shingles of the item.
+
+    A window's similarity is at most the share of its shingles that the item has, so no leak is left out.
+    """
+    steps = pairs.select(*_STRETCH, "item", F.posexplode("shingles").alias("last", "shingle"))
+    steps = lookup(steps, item_shingles.drop("length"), ["item", "shingle"], "left")
+    along = Window.partitionBy(*_STRETCH, "item").orderBy("last")
+    in_strides = Window.partitionBy(*_STRETCH, "item", F.col("last") % F.col("length")).orderBy("last")
+    steps = steps.withColumn("so_far", F.count("in_item").over(along))
+    hits = F.col("so_far") - F.lag("so_far", default=0).over(in_strides)
+    windows = steps.withColumns({"share": hits / F.col("length"), "offset": F.col("last") - F.col("length") + 1})
+    enough = (F.col("offset") >= 0) & (F.col("share") >= search.min_similarity)
+    return windows.where(enough).select(*_STRETCH, "offset", "item")
+
+
+def _weight(items_with_it: Column, item_count: int) -> Column:
+    return F.ceil(F.log1p(item_count / items_with_it) * _WEIGHT_UNIT)
 
-    def weight(items_with_it: Column) -> Column:
-        return F.ceil(F.log1p(item_count / items_with_it) * _WEIGHT_UNIT)
 
-    weights = materialize(item_shingles.groupBy("shingle").agg(weight(F.count("*")).alias("weight")), "weights")
-    weighted = materialize(lookup(item_shingles.drop("length"), weights, ["shingle"]), "weighted-shingles")
+def _weighted(item_shingles: DataFrame, item_count: int) -> DataFrame:
+    weights = item_shingles.groupBy("shingle").agg(_weight(F.count("*"), item_count).alias("weight"))
+    return materialize(lookup(item_shingles, materialize(weights, "weights"), ["shingle"]), "weighted-shingles")
+
+
+def _similarities(candidates: DataFrame, weighted: DataFrame, item_count: int) -> DataFrame:
+    """The weighted Jaccard `similarity` of each candidate window, from shingle `start` of its text, with its item."""
     item_weights = weighted.groupBy("item").agg(F.sum(F.col("weight") * F.col("in_item")).alias("item_weight"))
 
     start = (F.col("first") + F.col("offset")).alias("start")
     shingle = F.explode(F.slice("shingles", F.col("offset") + 1, F.col("length"))).alias("shingle")
     in_window = candidates.select("key", start, "item", shingle).groupBy("key", "start", "item", "shingle").count()
-    both = lookup(in_window, weighted, ["item", "shingle"], "left").fillna(0, "in_item")
-    shared, each = F.least("count", "in_item"), F.coalesce("weight", weight(F.lit(1)))
+    both = lookup(in_window, weighted.drop("length"), ["item", "shingle"], "left").fillna(0, "in_item")
+    shared, each = F.least("count", "in_item"), F.coalesce("weight", _weight(F.lit(1), item_count))
     totals = both.groupBy("key", "start", "item").agg(
         F.sum(each * shared).alias("shared"), F.sum(each * (F.col("count") - shared)).alias("surplus")
     )

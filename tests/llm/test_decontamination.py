@@ -48,7 +48,7 @@ def all_windows_compared(rows: list[tuple], items: list[tuple], search: LeakSear
         for start in range(len(body) * (not set(own).isdisjoint(body))):
             window = (body[start : start + len(own)] + padding)[: len(own)]
             similarity = weight(Counter(window) & Counter(own)) / weight(Counter(window) | Counter(own))
-            if similarity >= search.min_similarity and (majority(window) ^ majority(own)).bit_count() <= search.radius:
+            if similarity >= search.min_similarity:
                 matches.append((-similarity, start))
         found += [(doc_id, item_id, -similarity, start) for similarity, start in sorted(matches)[:1]]
     return found
@@ -113,6 +113,22 @@ def test_leaks_match_a_comparison_of_all_windows(spark, rows, items, search):
     assert {row.doc_id for row in found} >= {*range(7), None}
 
 
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(radius=0)], ids=["default", "no radius"])
+def test_edited_items_are_found_beyond_the_radius(spark, chance, search):
+    items, rows = [], []
+    while len(items) < 4:
+        words = prose(chance, 50).split()
+        text, edited = " ".join(words), " ".join([*words[:25], "changed", *words[26:]])
+        if (majority(shingles(text, 5)) ^ majority(shingles(edited, 5))).bit_count() > search.radius:
+            rows.append((len(items), f"{prose(chance, 1 + 23 * len(items))} {edited} {prose(chance, 9)}"))
+            items.append((len(items), text))
+    rows.append((4, f"{items[1][1]} {rows[0][1]}"))
+
+    found = find_leaks(documents(spark, rows), frame(spark, "item_id long, text string", items), search).collect()
+    assert sorted(row[:2] for row in found) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 0), (4, 1)]
+    assert Counter(map(tuple, found)) == Counter(all_windows_compared(rows, items, search))
+
+
 def test_every_row_is_flagged_without_python(spark, rows, items, monkeypatch):
     def checked(table, label):
         assert_no_python(table)
