@@ -3,7 +3,6 @@
 import re
 from collections import Counter
 from collections.abc import Iterable
-from itertools import pairwise
 from zlib import crc32
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustline.llm.labelled import with_texts
-from gustline.llm.text import map_rows, terms
+from gustline.llm.labelled_copies import without_copies
+from gustline.llm.text import terms
 from gustline.session import local_rows
 from gustline.storage.scratch import materialize
 
@@ -88,7 +88,7 @@ def mine_voters(docs: DataFrame, labelled: DataFrame, max_terms: int) -> Voters:
 
     All labelled documents count, but copies and near copies only once, or all their words would seem to matter.
     """
-    words = _term_counts(with_texts(_one_per_copy_group(docs, labelled), docs, "key"))
+    words = _term_counts(with_texts(without_copies(docs, labelled), docs, "key"))
     toxic_share = words.agg(F.sum("toxic") / F.sum("all")).first()[0]
     if not toxic_share or toxic_share == 1:
         return Voters()
@@ -120,19 +120,3 @@ def _term_counts(examples: DataFrame) -> DataFrame:
     found = examples.select("label", "repeats", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
     toxic, every = (F.rint(F.sum(count / F.col("repeats"))).cast("long") for count in (F.col("label"), F.lit(1)))
     return materialize(found.groupBy("term").agg(toxic.alias("toxic"), every.alias("all")), "terms")
-
-
-def _one_per_copy_group(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The `label`, `key` and number of `repeats` of one row per group.
-
-    Near copies mostly share the word pair that has the least hash, and other texts seldom do.
-    """
-
-    def least_hash(text: str) -> tuple[int]:
-        return (min(map(crc32, map(b" ".join, pairwise([b"", *text.encode().split()]))), default=0),)
-
-    texts = with_texts(labelled, docs, "doc_id")
-    sketched = map_rows(texts, ["key", "label"], [F.col("text")], least_hash, "sketch long")
-    rows = sketched.groupBy("sketch", "label", "key").agg(F.count("*").alias("repeats"))
-    firsts = rows.groupBy("sketch", "label").agg(F.min(F.struct("key", "repeats")).alias("first"))
-    return materialize(firsts.select("label", "first.*"), "labels")
