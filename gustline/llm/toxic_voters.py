@@ -5,14 +5,13 @@ from collections import Counter
 from collections.abc import Iterable
 from zlib import crc32
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gustline.llm.labelled import with_texts
 from gustline.llm.labelled_copies import without_copies
+from gustline.llm.lookups import broadcast_if_small
 from gustline.llm.text import terms
-from gustline.session import local_rows
 from gustline.storage.scratch import materialize
 
 # Common abusive English words, by kind. They give a corpus without labels its start.
@@ -57,18 +56,16 @@ class Voters:
         self._words = {word: _mined_bit("words", word) for word in words}
         self._words |= {word: _BIT[name] for name, listed in WORD_LISTS.items() for word in listed.split()}
         self._harmless = frozenset(harmless)
-        self._stems: dict[str, tuple[str, ...]] = {}
-        for stem in stems:
-            head = stem[: _STEM_LENGTHS.start]
-            self._stems[head] = (*self._stems.get(head, ()), stem)
+        self._stems = frozenset(stems)
+        self._heads = frozenset(stem[: _STEM_LENGTHS.start] for stem in self._stems)
 
     def vote(self, text: str) -> tuple[int, Counter[str]]:
         """The voters that fire on a text, as bits in the order of `VOTERS`, and the text's counted terms."""
         lowered = text.lower()
         counts = Counter(_TERM.findall(lowered))
-        stems, head = self._stems, _STEM_LENGTHS.start
+        stems, heads, head = self._stems, self._heads, _STEM_LENGTHS.start
         listed = counts.keys() & self._words.keys()
-        stemmed = {term for term in counts if term[:head] in stems and term.startswith(stems[term[:head]])}
+        stemmed = {term for term in counts if term[:head] in heads and any(term[:n] in stems for n in _STEM_LENGTHS)}
         stemmed = stemmed - listed - self._harmless
         hits = sum(counts[term] for term in listed | stemmed)
 
@@ -83,8 +80,8 @@ class Voters:
         return votes, counts
 
 
-def mine_voters(docs: DataFrame, labelled: DataFrame, max_terms: int) -> Voters:
-    """Voters with the `max_terms` words and stems that most clearly occur in toxic documents alone.
+def mine_voters(docs: DataFrame, labelled: DataFrame) -> Voters:
+    """Voters with all words and stems that clearly occur in toxic documents alone, and all harmless exceptions.
 
     All labelled documents count, but copies and near copies only once, or all their words would seem to matter.
     """
@@ -93,8 +90,7 @@ def mine_voters(docs: DataFrame, labelled: DataFrame, max_terms: int) -> Voters:
     if not toxic_share or toxic_share == 1:
         return Voters()
 
-    beginnings = F.array(*(F.when(F.length("term") >= n, F.substring("term", 1, n)) for n in _STEM_LENGTHS))
-    stems = words.withColumn("term", F.explode(beginnings)).dropna().groupBy("term")
+    stems = words.withColumn("term", F.explode(_beginnings())).dropna().groupBy("term")
     stems = stems.agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
     candidates = words.withColumn("is_stem", F.lit(False)).union(stems.withColumn("is_stem", F.lit(True)))
 
@@ -102,13 +98,24 @@ def mine_voters(docs: DataFrame, labelled: DataFrame, max_terms: int) -> Voters:
     against = F.coalesce(clean * F.log((1 - precision) / (1 - toxic_share)), F.lit(0.0))
     evidence = F.col("toxic") * F.log(precision / toxic_share) + against
     telling = (precision >= max(_MIN_PRECISION, toxic_share)) & (evidence >= _MIN_LOG_LIKELIHOOD_RATIO)
-    mined = candidates.where(telling).orderBy(evidence.desc(), "term", "is_stem").limit(max_terms).collect()
-    mined_words, mined_stems = ([row.term for row in mined if row.is_stem == kind] for kind in (False, True))
+    mined = materialize(candidates.where(telling).select("term", "is_stem"), "mined")
 
-    known_stems = local_rows(docs.sparkSession, [(stem,) for stem in mined_stems], StructType.fromDDL("stem string"))
-    harmless = words.where((precision < 0.5) & (clean > 1)).withColumn("stem", F.explode(beginnings))
-    harmless = harmless.join(F.broadcast(known_stems), "stem").orderBy(clean.desc(), "term").limit(max_terms)
-    return Voters(mined_words, mined_stems, [row.term for row in harmless.collect()])
+    # A stem that begins with a shorter one matches nothing more.
+    known = mined.where("is_stem").select(F.col("term").alias("stem"))
+    longer = _beginning_with(known.toDF("term"), known).where(F.col("term") != F.col("stem"))
+    shortest = known.toDF("term").join(longer, "term", "left_anti")
+    harmless = _beginning_with(words.where((precision < 0.5) & (clean > 1)), known).select("term").distinct()
+    lists = mined.where(~F.col("is_stem")), shortest, harmless
+    return Voters(*(listed.select("term").toArrow()["term"].to_pylist() for listed in lists))
+
+
+def _beginnings() -> Column:
+    return F.array(*(F.when(F.length("term") >= n, F.substring("term", 1, n)) for n in _STEM_LENGTHS))
+
+
+def _beginning_with(words: DataFrame, stems: DataFrame) -> DataFrame:
+    """Each `term` with every `stem` that it begins with."""
+    return words.select("term", F.explode(_beginnings()).alias("stem")).join(broadcast_if_small(stems), "stem")
 
 
 def _mined_bit(kind: str, term: str) -> int:

@@ -28,9 +28,8 @@ _FIRST_TERM = len(VOTERS) + 1
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The regression learns from at most `max_rows` documents, and the lexicon has at most `max_terms` mined terms."""
+    """The regression learns from at most `max_rows` documents. The lexicon has every term that qualifies."""
 
-    max_terms: int = 20_000
     hash_bits: int = 18
     epochs: int = 10
     learning_rate: float = 0.3
@@ -89,7 +88,7 @@ def fit_toxicity_classifier(
     like any unlabelled ones, and the repeats of a row count once in the lexicon and in the regression.
     """
     labelled = training_labels(docs, labels, column)
-    voters = mine_voters(docs, labelled, training.max_terms)
+    voters = mine_voters(docs, labelled)
     identity = ["doc_id", document_key().alias("key")]
     votes = map_rows(docs, identity, [readable_text()], lambda text: voters.vote(text)[:1], "votes int")
     votes = materialize(votes.join(broadcast_if_small(labelled), "doc_id", "left"), "votes")
