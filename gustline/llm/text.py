@@ -13,6 +13,9 @@ from gustline.storage.scratch import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 TERM = r"[\p{L}\p{N}]+"
 
+# The code points of the scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and ideographs.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
 # Python objects take several times the space of their Arrow form, so only this many rows are converted at once.
 _ROWS_AT_ONCE = 256
 
@@ -32,6 +35,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def words_in_any_script(text: Column) -> Column:
+    """Like `words`, except that each character of an unspaced script is a word."""
+    return F.regexp_extract_all(text, F.lit(rf"[^\x20\x09-\x0D{UNSPACED}]+|[{UNSPACED}]"), 0)
+
+
 def terms(text: Column) -> Column:
     """The runs of letters and digits in lower case, which survive changes of case, spacing and punctuation."""
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
