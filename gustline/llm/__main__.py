@@ -16,6 +16,9 @@ QUERIES = (
     queries.benchmark_contamination,
     queries.source_mix,
     queries.document_shards,
+    queries.document_fingerprints,
+    queries.conversation_prefixes,
+    queries.benchmark_matches,
 )
 
 

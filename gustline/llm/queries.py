@@ -1,20 +1,23 @@
 """Each corpus operator applied, with its production settings, to the tables in one folder.
 
 The tables are Parquet: `documents` (doc_id, text, source), `labels` (doc_id, quality, toxic), `benchmark` (item_id,
-text) and `pages` (page_id, url, html).
+text), `pages` (page_id, url, html) and `conversations` (conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.decontamination import flag_contaminated
+from gustline.llm.fingerprints import fingerprint_documents
 from gustline.llm.labelled import is_held_out
 from gustline.llm.main_text import extract_main_text
 from gustline.llm.mixing import cyclic_weights, plan_mix
 from gustline.llm.near_duplicates import near_duplicate_groups
+from gustline.llm.prefix_trie import prefix_trie
 from gustline.llm.propagation import Balance
 from gustline.llm.quality_classifier import fit_quality_classifier
 from gustline.llm.quality_rules import judge_by_rules
+from gustline.llm.ranked_search import rank_documents
 from gustline.llm.repeated_spans import remove_repeated_spans
 from gustline.llm.secret_scan import KINDS, RANDOM, scan_secrets
 from gustline.llm.sharding import assign_shards
@@ -26,6 +29,35 @@ MIN_QUALITY = 0.3
 MIN_TOXICITY = 0.5
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARDS = Balance(parts=24)
+MATCHES_PER_ITEM = 50
+
+# What `benchmark_matches` returns, in plain DuckDB SQL that scores every document.
+BENCHMARK_MATCHES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term, is_item
+    FROM (
+        SELECT doc_id, text, false AS is_item FROM documents
+        UNION ALL BY NAME
+        SELECT item_id, text, true AS is_item FROM benchmark
+    )
+), counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM split WHERE NOT is_item GROUP BY doc_id, term
+), norms AS (
+    SELECT doc_id, 50 + (50 * sum(tf) * count(*) OVER ()) // sum(sum(tf)) OVER () AS norm FROM counts GROUP BY doc_id
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM norms) + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM counts GROUP BY term
+), scores AS (
+    SELECT item_id, doc_id, sum(weight * ((1000000000 * tf) // (1000 * tf + 20 * norm)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, term FROM split WHERE is_item)
+    JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id)
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
 
 # Spark gives a task no less of a file than this.
 _LEAST_SPLIT_BYTES = 4 << 20
@@ -119,6 +151,21 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.rows.select("doc_id", *COUNTS, "base_failed", "kept", "rule")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its fingerprint and the number of distinct shingles that follows from it."""
+    return fingerprint_documents(read_texts(spark, folder))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct beginning of a conversation, how many share it, how they go on, and the words that this saves."""
+    return prefix_trie(read_table(spark, folder, "conversations")).nodes
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per benchmark item, the fifty documents that match its terms best, with their ranks and scores."""
+    return rank_documents(read_texts(spark, folder), read_table(spark, folder, "benchmark"), MATCHES_PER_ITEM)
+
+
 def _verdicts(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
