@@ -87,6 +87,10 @@ class ModelInput(ABC):
     def winds(self, directed: bool) -> DataFrame:
         """Each `stationid`'s filled power `value` at every `ts`, and if `directed` its direction `dd`."""
 
+    @abstractmethod
+    def time_count(self) -> int:
+        """About how many times there are, over all values of `by`. Scoring sizes its tasks by this."""
+
 
 @dataclass(frozen=True)
 class ScoringSeries(ModelInput):
@@ -130,6 +134,9 @@ class ScoringSeries(ModelInput):
             cells = cells.join(directions.withColumnRenamed("value", "dd").hint("merge"), [*keys, "ts"], "left")
         return cells.withColumn("stationid", station_of_series(F.col("series"), POWER_SUFFIX))
 
+    def time_count(self) -> int:
+        return self.grid.time_count() if self.wanted is None else self.wanted.count()
+
     def inputs(self, model_features: DataFrame, feature_set: FeatureSet = FeatureSet.POWER) -> DataFrame:
         """Power alone is rounded after scaling, and also says whether its `value` is `filled`.
 
@@ -203,6 +210,10 @@ class SeriesLikeTraining(ModelInput):
         others = filled(QuarterHourGrid.covering(self.outlook), self.outlook).join(self.grid.times, "ts", "left_anti")
         return filled(self.grid, self.history).unionByName(others)
 
+    def time_count(self) -> int:
+        observed = self.grid.times.where(F.col("ts") >= time_literal(self.since))
+        return max(observed.count(), QuarterHourGrid.covering(self.outlook).time_count())
+
 
 def warehouse_input(tables: Warehouse, since: datetime = HISTORY_SINCE, like_training: bool = False) -> ModelInput:
     """A warehouse's history and newest run, prepared in the usual way or as for training."""

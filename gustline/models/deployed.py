@@ -1,15 +1,15 @@
 """The deployed models: networks kept as tables.
 
-A network's first layer has a row of weights per station, so it is evaluated as a join and a sum. Only the
-later layers, whose size doesn't depend on the data, are sent to the executors and evaluated with NumPy.
+A network has a row of weights per station and per unit. Scoring reads these rows like any others (`inference`), so its
+size is limited by the cluster rather than by one process.
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,19 +18,18 @@ from pyspark.sql import functions as F
 from gustline.features.feature_sets import FeatureSet
 from gustline.features.scoring import ModelInput
 from gustline.models.examples import Examples
-from gustline.models.network import Layer, Network, as_matrix
+from gustline.models.inference import network_forecasts
+from gustline.models.network import BrokenNetwork, Layer, Network, as_matrix
 from gustline.models.outputs import network_output
 from gustline.models.transfer import gather_by_zone
-from gustline.operators.matrix import ordered_list
 from gustline.operators.ordering import number_within
-from gustline.operators.partitioning import task_count
 from gustline.schemas import FORECAST_COLUMNS, MODEL_FEATURES, MODEL_LAYERS, ZONES, conform
 from gustline.session import map_concurrently, run_concurrently
 from gustline.storage.editions import Editions
 from gustline.storage.folder import Folder
 
-# First-layer units are summed this many to a row, which keeps the plan narrow for layers of any width.
-_UNITS_PER_ROW = 8
+# Writers buffer a row group and readers decode up to one at a time, so rows of many weights need small groups.
+_ROW_GROUP_BYTES = 8 << 20
 
 _FEATURE_SETS_FILE = "feature_sets.json"
 
@@ -70,8 +69,9 @@ class DeployedModels:
             "model_layers": conform(self.layers, MODEL_LAYERS),
             **records,
         }
+        writers = {name: rows.write.option("parquet.block.size", _ROW_GROUP_BYTES) for name, rows in tables.items()}
         with deployments(spark, folder).new() as edition:
-            map_concurrently(spark, lambda name: tables[name].write.parquet(f"{edition}/{name}.parquet"), tables)
+            map_concurrently(spark, lambda name: writers[name].parquet(f"{edition}/{name}.parquet"), writers)
             Folder(spark, edition).publish(_FEATURE_SETS_FILE, json.dumps(dict(self.feature_sets)).encode())
 
     def replacing(self, zones: Collection[str], others: "DeployedModels") -> "DeployedModels":
@@ -87,15 +87,36 @@ class DeployedModels:
         """What a zone's model is fed."""
         return self.feature_sets.get(zone, FeatureSet.POWER)
 
+    def sizes(self) -> dict[str, tuple[int, ...]]:
+        """The numbers of inputs and of each layer's units, for the zones that have both. No weights are read."""
+        places = self.layers.select("zone", "layer").union(self.features.select("zone", F.lit(0)))
+        counts = sorted(places.where(F.col("zone").isin(*ZONES)).groupBy("zone", "layer").count().collect())
+        sizes = {}
+        for zone, rows in groupby(counts, lambda row: row.zone):
+            _, numbers, own = zip(*rows)
+            if numbers[0] == 0 and len(own) > 1:
+                if numbers[-1] >= len(own) or own[-1] != 1:
+                    raise BrokenNetwork(f"the layers of {zone} must count from 1 without gaps and end in one unit")
+                sizes[zone] = own
+        return sizes
+
     def forecast(self, series: ModelInput) -> DataFrame:
         """Each `zone`'s `forecast` in MW at every `ts` of the series; null where an input is unknown."""
-        spark, keys = self.features.sparkSession, [*series.by, "zone", "ts"]
-        sums, output = run_concurrently(
-            spark, lambda: self._first_layer_sums(series, keys), lambda: network_output(spark, self._later_layers())
-        )
-        times = sums.repartition(task_count(spark), *keys).groupBy(keys)
-        units = times.agg(F.flatten(ordered_list("sums", ["offset"])).alias("features"))
-        return units.select(*keys, output.alias("forecast"))
+
+        def inputs() -> DataFrame:
+            scalers = self.features.drop("weights")
+            parts = [
+                series.inputs(scalers.where(F.col("zone").isin(zones)), feature_set).drop("filled")
+                for feature_set in FeatureSet
+                if (zones := [zone for zone in ZONES if self.feature_set(zone) == feature_set])
+            ]
+            return reduce(DataFrame.union, parts)
+
+        cells, times, sizes = run_concurrently(self.features.sparkSession, inputs, series.time_count, self.sizes)
+        if not sizes:
+            return cells.select(*series.by, "zone", "ts", F.col("value").alias("forecast")).limit(0)
+        tables = (rows.where(F.col("zone").isin(*sizes)) for rows in (cells, self.features, self.layers))
+        return network_forecasts(*tables, [*series.by, "ts"], times, sizes).select(*series.by, "zone", "ts", "forecast")
 
     def predict(self, examples: Examples, name: str) -> DataFrame:
         """The examples' labels, each with the output of its zone's model in a column of that name."""
@@ -120,27 +141,6 @@ class DeployedModels:
         both = self.features.drop("mean", "std").unionByName(self.layers, allowMissingColumns=True)
         return {zone: assemble(rows) for zone, rows in gather_by_zone(both, _weight_bytes())}
 
-    def _later_layers(self) -> Iterator[tuple[str, Network]]:
-        """Each zone's network with the first layer's sums, padded to whole rows of units, for its inputs."""
-        for zone, units in gather_by_zone(self.layers, _weight_bytes()):
-            (_, biases), *later = stored_layers(units)
-            padded = len(biases) + -len(biases) % _UNITS_PER_ROW
-            yield zone, Network.of([(np.eye(padded, len(biases)), biases), *later]).narrowed()
-
-    def _first_layer_sums(self, series: ModelInput, keys: Sequence[str]) -> DataFrame:
-        offsets = F.sequence(F.lit(0), F.size("weights") - 1, F.lit(_UNITS_PER_ROW))
-        padded = F.concat("weights", F.array_repeat(F.lit(0.0), _UNITS_PER_ROW))
-        pieces = self.features.withColumn("offset", F.explode(offsets))
-        pieces = pieces.withColumn("weights", F.slice(padded, F.col("offset") + 1, _UNITS_PER_ROW))
-        inputs = [
-            series.inputs(pieces.where(F.col("zone").isin(zones)), feature_set).drop("filled")
-            for feature_set in FeatureSet
-            if (zones := [zone for zone in ZONES if self.feature_set(zone) == feature_set])
-        ]
-        sums = [F.sum(F.col("value") * F.get("weights", unit)) for unit in range(_UNITS_PER_ROW)]
-        # An input is unknown only if the zone has no usable feature at all, and then every sum is null.
-        return reduce(DataFrame.union, inputs).groupBy(*keys, "offset").agg(F.array(*sums).alias("sums"))
-
 
 def stored_layers(units: pa.Table) -> list[Layer]:
     """One zone's rows of the layer table as weights and biases. The first layer has only its biases."""

@@ -12,6 +12,10 @@ import pyarrow as pa
 Layer = tuple[np.ndarray, np.ndarray]
 
 
+class BrokenNetwork(ValueError):
+    """The rows of a network's tables don't fit together."""
+
+
 class Network(NamedTuple):
     """Dense layers of which all but the last two pass their units through ELU.
 
@@ -75,23 +79,35 @@ class Network(NamedTuple):
             error.sum(axis=0, out=slopes[1])
             if index > 0:
                 error = error @ weights.T
-            if self._has_elu(index - 1):
+            if has_elu(index - 1, self.sizes):
                 error *= np.minimum(signals[index], 0) + 1
         return gradient.parameters
 
-    def _has_elu(self, layer: int) -> bool:
-        return 0 <= layer < len(self.sizes) - 3
-
     def _signals(self, signal: np.ndarray) -> Iterator[np.ndarray]:
         """The inputs, and then what each layer makes of them."""
         yield signal
         for index, (weights, biases) in enumerate(self.layers()):
             signal = signal @ weights + biases
-            if self._has_elu(index):
-                signal = np.maximum(signal, 0) + (np.exp(np.minimum(signal, 0)) - 1)
+            if has_elu(index, self.sizes):
+                signal = elu(signal)
             yield signal
 
 
+def has_elu(layer: int, sizes: Sequence[int]) -> bool:
+    """Whether a layer, counted from 0, of a network of these sizes passes its units through ELU."""
+    return 0 <= layer < len(sizes) - 3
+
+
+def elu(signal: np.ndarray) -> np.ndarray:
+    """Positive values as they are and the others as exp(x) - 1, in the same array."""
+    negative = np.minimum(signal, 0)
+    np.exp(negative, out=negative)
+    negative -= 1
+    np.maximum(signal, 0, out=signal)
+    signal += negative
+    return signal
+
+
 def parameter_count(sizes: Sequence[int]) -> int:
     """How many weights and biases a network of these sizes has."""
     return sum((inputs + 1) * units for inputs, units in pairwise(sizes))
@@ -102,3 +118,8 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     values = vectors.flatten().to_numpy(zero_copy_only=False)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def as_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.names import translate
 from gustline.functions.numeric import sample_std
-from gustline.models.network import as_matrix
+from gustline.models.network import as_matrix, as_vectors
 from gustline.models.splits import is_train
 from gustline.models.transfer import SharedArrays, gather_by_zone
 from gustline.schemas import ZONES
@@ -109,4 +109,4 @@ def _scaled(vectors: np.ndarray, source: np.ndarray, mean: np.ndarray, std: np.n
         with np.errstate(all="ignore"):
             exact = (vectors.take(np.where(absent, 0, source).astype(int), axis=1) - mean) / std
         np.copyto(scores, exact, where=np.isfinite(exact) & ~absent)
-    return pa.ListArray.from_arrays(np.arange(len(scores) + 1, dtype=np.int32) * len(source), scores.ravel())
+    return as_vectors(scores)

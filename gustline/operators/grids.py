@@ -106,6 +106,10 @@ class QuarterHourGrid(Grid):
         """The grid from the quarter-hour holding the rows' earliest `ts` to the one holding the latest."""
         return cls(_extents(rows, by, slot(F.col("ts"), QUARTER_HOUR)), tuple(by))
 
+    def time_count(self) -> int:
+        """The number of times, in all grids together."""
+        return self.extents.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] or 0
+
     def locate(self, rows: DataFrame) -> DataFrame:
         number = slot(F.col("ts"), QUARTER_HOUR)
         return rows.withColumn("position", F.when(slot_start(number, QUARTER_HOUR) == F.col("ts"), number))
