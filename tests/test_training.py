@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gustline.functions.times import add_seconds
 from gustline.models import shards, training, transfer
 from gustline.models.control import TrainingSettings
 from gustline.models.deployed import DeployedModels
-from gustline.models.descent import Step, take_steps
+from gustline.models.descent import Step, take_steps, untrained_network
 from gustline.models.examples import Examples
 from gustline.models.network import Network, as_matrix
 from gustline.models.outputs import network_output
@@ -25,6 +26,8 @@ from tests.stops import stopped_before_publishing
 
 ZONES = ["AMP", "TEN"]
 SMALL = TrainingSettings(width=8, depth=1, epochs=40, batch_size=64, shard_rows=100)
+# Each of two tasks has three shards to go through.
+STREAMED = replace(SMALL, epochs=30, learning_rate=0.02, shard_rows=50, replicas=2)
 
 
 def labels_of(spark, values: dict[str, list[float]]):
@@ -186,6 +189,73 @@ def test_large_networks_are_trained_in_waves_and_averaged_in_stages(spark, rows,
     assert_same_networks(staged, direct, tolerance=1e-5)
 
 
+def repeated(rows, times: int):
+    """So many copies of one zone's rows, each at a time of its own."""
+    copies = rows.where("zone = 'AMP'").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(times))))
+    return copies.withColumn("ts", add_seconds(F.col("ts"), F.col("copy"))).drop("copy")
+
+
+def test_a_hundred_times_the_rows_send_no_more_weights(spark, rows, monkeypatch):
+    settings, gather = replace(STREAMED, epochs=2, check_every=2), shards._gathered
+
+    def weight_bytes(times: int) -> int:
+        returned = []
+        monkeypatch.setattr(shards, "_gathered", lambda *pieces: returned.extend(gather(*pieces)) or returned)
+        with shards.Shards(repeated(rows, times), settings.shard_rows, settings.replicas) as dealt:
+            network = untrained_network(dealt.zones["AMP"], settings, 0)
+            ((errors, _),) = take_steps(dealt, [Step("AMP", 0, 0, 2, 0.1)], [network], settings)
+        assert sum(errors[:3]) == 300 * times
+        return sum(len(piece["data"]) for piece in returned if piece["result"]) / network.parameters.nbytes
+
+    assert weight_bytes(1) == weight_bytes(100) == settings.replicas
+
+
+def test_a_task_meets_all_its_rows_in_every_lap_but_few_at_a_time(rows):
+    class Census:
+        def __init__(self, _: int, __: np.ndarray, replica: int):
+            self.replica, self.visits = replica, []
+
+        def visit(self, shard: shards.Shard, lap: int) -> None:
+            self.visits.append((lap, shard.number, len(shard.labels)))
+
+        def results(self) -> list[np.ndarray]:
+            return [np.array(self.visits) * (replica == self.replica) for replica in range(2)]
+
+    with shards.Shards(repeated(rows, 100), shard_rows=100, replicas=2) as dealt:
+        (visits,) = dealt.carry_out([("AMP", np.empty(0))], Census, laps=3)
+    laps, numbers, sizes = np.moveaxis(np.reshape(visits, (2, 3, -1, 3)), -1, 0)
+    assert (laps == np.arange(3)[:, None]).all() and list(sizes.sum(axis=(0, 2))) == [30_000] * 3 and sizes.max() < 160
+    assert list(numbers[0, 0]) != list(numbers[0, 1]) and set(numbers[0, 0]) == set(numbers[0, 1])
+
+
+def test_one_replica_with_whole_batches_is_plain_descent_with_momentum(rows):
+    settings = replace(SMALL, shard_rows=1000, batch_size=1000, replicas=1)
+    fitted = rows.where("zone = 'AMP' AND fold != 0").toArrow()
+    with shards.Shards(rows, settings.shard_rows, settings.replicas) as dealt:
+        zone, start = dealt.zones["AMP"], untrained_network(dealt.zones["AMP"], settings, 0)
+        ((_, trained),) = take_steps(dealt, [Step("AMP", 0, 0, 5, 0.1)], [start], settings)
+
+    unit, velocity = zone.label_std / 10, 0
+    plain = start.with_output(1 / unit, -zone.label_mean / unit)
+    for _ in range(5):
+        gradient = plain.gradient(as_matrix(fitted["features"]), (fitted["label"].to_numpy() - zone.label_mean) / unit)
+        velocity = 0.95 * velocity - 0.1 * gradient / max(1, np.linalg.norm(gradient))
+        plain = Network(plain.sizes, plain.parameters + velocity)
+    np.testing.assert_allclose(trained.parameters, plain.with_output(unit, zone.label_mean).parameters, atol=1e-3)
+
+
+def test_replicas_that_stream_their_shards_learn_and_resume_exactly(spark, rows, tmp_path):
+    whole = ModelStore(spark)
+    train_networks(rows, whole, STREAMED, folds=[0, 1])
+    with stopped_before_publishing("progress", after=1):
+        train_networks(rows.repartition(3), ModelStore(spark, str(tmp_path)), STREAMED, folds=[0, 1])
+    resumed = ModelStore(spark, str(tmp_path))
+    train_networks(rows, resumed, STREAMED, folds=[0, 1])
+    assert_same_networks(resumed, whole)
+    variances = dict(rows.groupBy("zone").agg(F.variance("label")).collect())
+    assert all(row.test_mse < 0.1 * variances[row.zone] for row in whole.metrics.read().collect())
+
+
 def test_models_larger_than_a_piece_are_scaled_trained_deployed_and_resumed_alike(spark, examples, monkeypatch):
     settings = replace(SMALL, epochs=2, check_every=2)
 
