@@ -15,6 +15,7 @@ from gustline.features.feature_sets import FeatureSet
 from gustline.features.scoring import HISTORY_SINCE
 from gustline.features.training_set import TrainingSet, TrainingSetRules
 from gustline.jobs import database_sync, extracts, market_load, weather_load
+from gustline.jobs.backtesting import backtest_retraining, weekly_errors
 from gustline.jobs.cycle import run_cycle
 from gustline.jobs.forecasting import forecast_zones
 from gustline.jobs.releases import deploy_best_features, promote_models
@@ -233,6 +234,13 @@ def _promote(spark: SparkSession, args: Args) -> None:
     rows.select("zone", "promoted").distinct().orderBy("zone").show()
 
 
+@_command("backtest", "warehouse", "models", *_RULES)
+def _backtest(spark: SparkSession, args: Args) -> None:
+    """Refit a baseline on what was known each Monday, and show its errors in the week after."""
+    backtest_retraining(spark, args.warehouse, args.models, _rules(args))
+    weekly_errors(spark, args.models).read().drop("folder").orderBy("origin", "zone", ascending=[False, True]).show()
+
+
 @_command("forecast", "warehouse", "models", "--as-of", "--since", "--like-training")
 def _forecast(spark: SparkSession, args: Args) -> None:
     """Append a batch of zone forecasts by the deployed models."""

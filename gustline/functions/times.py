@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 QUARTER_HOUR = 15 * 60
 HOUR = 60 * 60
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 QUARTERS_PER_HOUR = HOUR // QUARTER_HOUR
 
 EPOCH = datetime(1970, 1, 1)
@@ -69,6 +70,12 @@ def ceil_time(ts: Column, seconds: int) -> Column:
     return F.when(floor < ts, add_seconds(floor, seconds)).otherwise(floor)
 
 
+def week_start(ts: Column) -> Column:
+    """The latest Monday at midnight that isn't after the time."""
+    into_week = EPOCH.weekday() * DAY
+    return add_seconds(floor_time(add_seconds(ts, into_week), WEEK), -into_week)
+
+
 def month_number(ts: Column) -> Column:
     """Year and month as one number, such as 202006."""
     return F.year(ts) * 100 + F.month(ts)

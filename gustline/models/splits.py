@@ -26,6 +26,11 @@ def is_train() -> Column:
     return F.col("split") == "train"
 
 
+def all_for_training(labels: DataFrame) -> DataFrame:
+    """Add `split` and `fold` so that every row is learned from."""
+    return labels.withColumns({"split": F.lit("train"), "fold": F.lit(NO_FOLD)})
+
+
 def split_by_time(labels: DataFrame) -> DataFrame:
     """Add `position`, `split` and `fold`: a zone's earliest rows are 'train', in no fold, the rest 'test'."""
     rows = _split(number_within(labels, ["zone"], ["ts"]))
