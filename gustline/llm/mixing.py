@@ -12,13 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.llm.knapsack import fit_budget
 from gustline.llm.lookups import lookup
 from gustline.llm.text import packed, stored_with_serial, whole_text, words
 from gustline.operators.ordering import number_rows, number_within
 from gustline.storage.scratch import materialize
 
-# So many words of a budget are left to the knapsack; the others are shared among the sizes in proportion.
-_KNAPSACK_WORDS = 1 << 15
 _GROUP = ["origin", "size"]
 
 
@@ -45,6 +44,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     source can't supply within `max_epochs` is shared out among the others by weight. Documents without words are
     never taken. Among documents of one source and size the seed, the id and the text decide, so reruns agree. Every
     row counts on its own, with or without an id: of a repeated row, as many repeats are taken as the target needs.
+    Texts are taken whole, however long, and no other choice of them comes nearer to a source's target.
     """
     ranked = _ranked(docs.select("doc_id", *(column.alias(name) for name, column in _measures(mix).items())))
     planned = lookup(ranked, _quotas(ranked, weights, mix), _GROUP)
@@ -71,49 +71,6 @@ def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
     return mixed.union(counted.where(F.col("position") < F.col("taken_at_cut")).select("row.*"))
 
 
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
-    """How many documents of each positive size to take so that their words come as near the budget as they can.
-
-    Most of the budget goes to the sizes in proportion, which keeps the source's blend of long and short documents.
-    """
-    taken = np.zeros_like(counts)
-    share, owed = max(0, budget - _KNAPSACK_WORDS) / max(1, sizes @ counts), 0.0
-    for index in np.argsort(-sizes):
-        owed += share * counts[index] * sizes[index]
-        taken[index] = min(counts[index], owed // sizes[index])
-        owed -= taken[index] * sizes[index]
-    return taken + _knapsack(sizes, counts - taken, budget - int(sizes @ taken), seed)
-
-
-def _knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
-    """Bounded subset sum. A size's documents form bundles of 1, 2, 4, ..., of which any count is a selection."""
-    bundles = []
-    capacity = budget + min(budget, int(sizes.max(initial=0)))
-    for index in np.argsort(sizes):
-        left, bundle = min(counts[index], capacity // sizes[index]), 1
-        while left > 0:
-            bundles.append((index, min(bundle, left)))
-            left, bundle = left - bundle, 2 * bundle
-    bundles = np.random.default_rng(seed).permutation(bundles)
-
-    reached = np.arange(capacity + 1) == 0
-    reached_by = np.zeros(capacity + 1, np.int32)
-    for number, (index, count) in enumerate(bundles):
-        if reached[budget]:
-            break
-        step = sizes[index] * count
-        new = step + np.flatnonzero(reached[:-step] & ~reached[step:])
-        reached[new], reached_by[new] = True, number
-
-    totals, taken = np.flatnonzero(reached), np.zeros_like(counts)
-    total = totals[np.abs(totals - budget).argmin()]
-    while total:
-        index, count = bundles[reached_by[total]]
-        taken[index] += count
-        total -= sizes[index] * count
-    return taken
-
-
 def _measures(mix: Mix) -> dict[str, Column]:
     """`origin` is the source as a key that equals itself when null, and `draw` a document's lot."""
     size = F.size(words(whole_text())).cast("long")
