@@ -55,46 +55,46 @@ def first_match(rules: Sequence[Rule]) -> Column:
     return chain
 
 
-def learn_rules(
-    examples: DataFrame, statistics: Sequence[str], max_rules: int = 12, max_conditions: int = 4
-) -> list[Rule]:
+def learn_rules(examples: DataFrame, statistics: Sequence[str]) -> list[Rule]:
     """Rules that pick out the examples whose `target` is true, from statistics that are never null or negative.
 
     `examples` is a stored table that also has `doc_id`, whose hash splits it. Learning ends when the next rule would
-    be wrong more often than right on the examples that it wasn't grown on.
+    be wrong more often than right on the examples that it wasn't grown on. A rule ends when its next condition would
+    save fewer bits in telling the targets than it takes to name. Of conditions with equal gain, that with the wider gap
+    around its threshold wins, then a pure one, and then the last by name.
     """
     for_pruning = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     rules: list[Rule] = []
-    while len(rules) < max_rules:
-        grown = _grow(examples.where(~for_pruning), statistics, max_conditions)
+    while True:
+        grown = _grow(examples.where(~for_pruning), statistics)
         rule = _prune(examples.where(for_pruning), grown) if grown.conditions else None
         if rule is None:
-            break
+            return rules
         rules.append(rule)
         examples = examples.where(~rule.holds())
-    return rules
 
 
 class _Split(NamedTuple):
-    """A condition's merit. Of two with the same gain, that with the wider gap around its threshold is better."""
+    """A condition's merit, in the order in which it counts, and the bits that knowing the condition saves."""
 
     gain: float
     gap: float
     is_pure: bool
     condition: Condition
+    saved_bits: float
 
 
-def _grow(examples: DataFrame, statistics: Sequence[str], max_conditions: int) -> Rule:
+def _grow(examples: DataFrame, statistics: Sequence[str]) -> Rule:
     rule = Rule()
-    while len(rule.conditions) < max_conditions:
+    while True:
         histograms = groupby(_histograms(examples.where(rule.holds()), statistics), lambda row: row.statistic)
-        best = max((split for _, bins in histograms for split in _splits(list(bins))), default=None)
-        if best is None or best.gain <= 0:
-            break
+        splits = [split for _, bins in histograms for split in _splits(list(bins))]
+        best = max(splits, default=None)
+        if best is None or best.gain <= 0 or (rule.conditions and best.saved_bits <= math.log2(len(splits))):
+            return rule
         rule = Rule((*rule.conditions, best.condition))
         if best.is_pure:
-            break
-    return rule
+            return rule
 
 
 def _histograms(examples: DataFrame, statistics: Sequence[str]) -> list[Row]:
@@ -115,11 +115,17 @@ def _splits(bins: list[Row]) -> Iterator[_Split]:
     for below, above in pairwise(bins):
         targets_below, rows_below = targets_below + below.targets, rows_below + below.rows
         sides = {False: (targets_below, rows_below), True: (targets - targets_below, rows - rows_below)}
+        saved_bits = _bits(targets, rows) - sum(_bits(*side) for side in sides.values())
         for is_above, (hit, covered) in sides.items():
             if hit >= _MIN_COVERED:
                 condition = Condition(below.statistic, is_above, _round_between(below.greatest, above.least))
                 gain = hit * math.log2(hit * rows / (covered * targets))
-                yield _Split(gain, 1 - below.greatest / above.least, hit == covered, condition)
+                yield _Split(gain, 1 - below.greatest / above.least, hit == covered, condition, saved_bits)
+
+
+def _bits(targets: int, rows: int) -> float:
+    """What it takes to tell which of so many rows are the targets."""
+    return -sum(count * math.log2(count / rows) for count in (targets, rows - targets) if count)
 
 
 def _round_between(low: float, high: float) -> float:

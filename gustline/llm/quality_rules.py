@@ -41,7 +41,8 @@ def judge_by_rules(
     """Learn which statistics go with label 0, from all labels that aren't held out, and judge every document.
 
     Null and contradictory labels are ignored, and without any only the base rules apply. Null and empty texts fail
-    those. Repeated rows are judged alike.
+    those. Repeated rows are judged alike. Where several rules hold, the one learned first is named. A long text is
+    counted whole, in time that follows its words times their logarithm.
     """
     statistics = materialize(text_statistics(docs), "statistics")
     labelled = broadcast_if_small(training_labels(statistics, labels, column))

@@ -1,11 +1,14 @@
+import math
 import re
 from collections import Counter
+from statistics import fmean
 
 from pyspark.sql import functions as F
 
-from gustline.llm.decision_list import first_match, learn_rules
+from gustline.llm.decision_list import Condition, first_match, learn_rules
 from gustline.llm.quality_rules import judge_by_rules
 from gustline.llm.text_statistics import COUNTS, text_statistics
+from gustline.storage.scratch import materialize
 from tests.builders import frame
 from tests.llm.corpus import assert_no_python, documents, is_held_out, prose, with_clashing_columns
 
@@ -37,20 +40,47 @@ def test_a_conjunction_and_a_second_rule_are_recovered_from_noisy_labels(spark,
     rows = [(n, *point, truth[n] != (chance.random() < 0.03)) for n, point in enumerate(points)]
     examples = frame(spark, "doc_id long, x double, y double, z double, target boolean", rows)
 
-    rules = learn_rules(examples, ["x", "y", "z"], max_rules=3)
+    rules = learn_rules(examples, ["x", "y", "z"])
     matched = examples.select("doc_id", first_match(rules), F.expr(" OR ".join(map(str, rules)))).collect()
     assert sum((rule is not None) == truth[doc_id] for doc_id, rule, _ in matched) >= 0.98 * len(rows)
     assert all((rule is not None) == as_sql for _, rule, as_sql in matched)
 
 
+def test_fifteen_planted_rules_and_one_of_six_conditions_are_recovered(spark, chance):
+    single, joint = [f"s{number:02d}" for number in range(15)], [f"j{number}" for number in range(6)]
+    rows = [[int(chance.random() < share) for share in [0.02] * 15 + [0.75] * 6] for _ in range(4000)]
+    rows = [(n, *row, any(row[:15]) or all(row[15:])) for n, row in enumerate(rows)]
+    examples = frame(spark, f"doc_id long, {' int, '.join(single + joint)} int, target boolean", rows)
+
+    rules = learn_rules(materialize(examples.coalesce(1), "examples"), single + joint)
+    expected = [[Condition(name, True, 0.5) for name in names] for names in (joint, *zip(single))]
+    assert sorted(sorted(rule.conditions) for rule in rules) == expected
+
+
+def test_a_rule_begins_with_the_condition_that_trying_all_finds_best(spark, chance):
+    rows = [(n, chance.randint(0, 9), chance.randint(0, 9)) for n in range(600)]
+    rows = [(n, x, y, chance.random() < (x + (9 - y) ** 2 / 6) / 24) for n, x, y in rows]
+    examples = frame(spark, "doc_id long, x int, y int, target boolean", rows)
+    grown_on = examples.where(F.pmod(F.xxhash64("doc_id"), F.lit(3)) != 0).collect()
+
+    def gain(condition: Condition) -> float:
+        name, above, threshold = condition
+        covered = [row.target for row in grown_on if (row[name] > threshold) == above]
+        return sum(covered) * math.log2(fmean(covered) / fmean(row.target for row in grown_on))
+
+    conditions = [Condition(name, above, edge + 0.5) for name in "xy" for above in (False, True) for edge in range(9)]
+    assert learn_rules(examples, ["x", "y"])[0].conditions[0] == max(conditions, key=gain)
+
+
 def test_learned_rules_reject_what_the_base_rules_let_through(spark, chance):
     # Made-up junk: shouted prose, and prose with a symbol after every word.
     kinds = [str, str, str, str.upper, lambda text: text.replace(" ", "$ ")]
     rows = [(n, kinds[n % 5](prose(chance, chance.randint(60, 200)))) for n in range(300)]
-    odd = [(300, None), (301, "too short"), (302, "again and " * 90), (None, rows[0][1]), rows[1]]
+    odd = [(300, None), (301, "too short"), (302, "again and " * 90_000), (None, rows[0][1]), rows[1]]
     labels = [(n, int((n % 5 < 3) != is_held_out(n))) for n in range(300)] + [(300, None), (None, 0)]
 
-    judged = judge_by_rules(documents(spark, rows + odd), frame(spark, "doc_id long, quality int", labels))
+    docs = with_clashing_columns(documents(spark, rows + odd))
+    judged = judge_by_rules(docs, with_clashing_columns(frame(spark, "doc_id long, quality int", labels)))
     verdicts = Counter(map(tuple, judged.rows.select("doc_id", "base_failed", "kept").collect()))
     expected = [(n, False, n % 5 < 3) for n in (*range(300), 1)] + [(n, True, False) for n in (300, 301, 302)]
     assert verdicts == Counter([*expected, (None, False, True)])
