@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.lookups import after_the_first, broadcast_if_small
-from gustline.llm.text import map_rows, readable_text
+from gustline.llm.text import UNSPACED, map_rows, readable_text
 from gustline.storage.scratch import materialize
 
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’)\]]*\s)\s*""")
+_UNSPACED = re.compile(f"[{UNSPACED}]")
 _SPACED_WORD = re.compile(r"\s*\S+\s*")
 _LAST_ID = (1 << 63) - 1
 _TURN = ["id", "digest"]
@@ -25,33 +26,39 @@ class Spans:
     """Which runs of sentences are long enough to count as a passage when they recur.
 
     A run needs `sentences` sentences and `min_words` words, so that a few stock phrases don't count. A sentence ends at
-    its final punctuation or at a line break, and one of over `max_words` words counts as several. So a passage is found
-    even without punctuation, or spliced into other sentences: with the defaults always, if it has over fifty words.
+    its final punctuation or at a line break, and each character of an unspaced script counts as a word.
+
+    With `max_words`, a longer sentence counts as several. That finds passages without punctuation, but cuts sentences
+    into which one is spliced, so it suits transcripts rather than prose.
     """
 
     sentences: int = 3
     min_words: int = 25
-    max_words: int = 12
+    max_words: int | None = None
 
     def split(self, text: str) -> list[str]:
-        """The sentences, long ones in parts. Together they are the text."""
-        return [part for sentence in split_sentences(text) for part in _parts(sentence, self.max_words)]
+        """The sentences, which together are the text."""
+        sentences = split_sentences(text)
+        return [part for one in sentences for part in _parts(one, self.max_words)] if self.max_words else sentences
 
-    def of(self, sentences: list[str]) -> list[tuple[int, int, int]]:
+    def of(self, sentences: list[str]) -> list[tuple[int, int, bytes]]:
         """In order, the first sentence, end and hash of the shortest such run from, and up to, each sentence.
 
-        These spans cover every longer run completely. Their hashes ignore the kind and amount of white space.
+        These spans cover every longer run completely. Their 128-bit hashes ignore the kind and amount of white space.
         """
         split = [sentence.split() for sentence in sentences]
-        before = [0, *accumulate(map(len, split))]
+        lengths = map(len, split)
+        if _UNSPACED.search("".join(sentences)):
+            lengths = (len(_UNSPACED.sub(" . ", sentence).split()) for sentence in sentences)
+        before = [0, *accumulate(lengths)]
         runs = set()
         for at, words in enumerate(before):
             runs.add((at, max(at + self.sentences, bisect_left(before, words + self.min_words))))
             runs.add((min(at - self.sentences, bisect_right(before, words - self.min_words) - 1), at))
 
-        digests = b"".join(xxhash.xxh3_64_digest(" ".join(words).encode()) for words in split)
+        digests = b"".join(xxhash.xxh3_128_digest(" ".join(words).encode()) for words in split)
         inside = sorted(run for run in runs if run[0] >= 0 and run[1] <= len(split))
-        return [(at, end, xxhash.xxh3_64_intdigest(digests[8 * at : 8 * end]) - (1 << 63)) for at, end in inside]
+        return [(at, end, xxhash.xxh3_128_digest(digests[16 * at : 16 * end])) for at, end in inside]
 
 
 def split_sentences(text: str) -> list[str]:
@@ -66,15 +73,16 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
 
     A passage stays where it occurs first, by id and then by position, and its sentences go everywhere else. A text
     without such sentences is returned unchanged, a null one as empty. Rows without an id come last, and different texts
-    under one id go by their hash. The repeats of a row are one document, and all get the same result.
+    under one id go by their hash. The repeats of a row are one document, and all get the same result. A long text
+    takes time and memory in proportion to its length.
     """
 
-    def hashes(text: str) -> tuple[list[int], bool]:
+    def hashes(text: str) -> tuple[list[bytes], bool]:
         digests = [digest for _, _, digest in spans.of(spans.split(text))]
         distinct = set(digests)
         return list(distinct), len(distinct) < len(digests)
 
-    hashed = map_rows(docs, _turn(), [readable_text()], hashes, "spans array<long>, repeats_itself boolean")
+    hashed = map_rows(docs, _turn(), [readable_text()], hashes, "spans array<binary>, repeats_itself boolean")
     hashed = materialize(hashed, "spans")
     later = after_the_first(hashed.select(*_TURN, F.explode("spans").alias("span")), ["span"], _TURN)
     later = later.unionByName(hashed.where("repeats_itself").select(_TURN), allowMissingColumns=True)
@@ -111,7 +119,7 @@ def _parts(sentence: str, most: int) -> list[str]:
     return ["".join(spaced[first:end]) for first, end in pairwise([*cuts, len(words)])]
 
 
-def _cut(text: str, taken: list[int] | None, spans: Spans) -> tuple[str, int, int]:
+def _cut(text: str, taken: list[bytes] | None, spans: Spans) -> tuple[str, int, int]:
     sentences = spans.split(text)
     seen, removed = set(taken or ()), set()
     for first, end, digest in spans.of(sentences):
