@@ -12,7 +12,11 @@ MAX_BROADCAST_ROWS = 200_000
 
 _SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 4
-_PIECES = 4096
+
+# Rows are thought of as so many equal pieces, or as more if these would be too large for a task. Every key that
+# overfills a piece is broadcast, so their number is bounded too; that binds from a million million rows on.
+_PIECES, _MAX_PIECES = 4096, 1_000_000
+_PIECE_ROWS = 1_000_000
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -51,7 +55,8 @@ def after_the_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that fill more than one of `_PIECES` equal pieces of the rows. There are fewer of them than that."""
+    """The keys that fill more than one piece of the rows, each with the number of `_pieces` that it does fill."""
     counts = materialize(rows.select(keys).sample(_SAMPLED_SHARE, seed=0).groupBy(keys).count(), "key-counts")
-    piece = max((counts.agg(F.sum("count")).first()[0] or 0) / _PIECES, _MIN_SAMPLED_ROWS)
+    sampled = counts.agg(F.sum("count")).first()[0] or 0
+    piece = max(min(sampled / _PIECES, _PIECE_ROWS * _SAMPLED_SHARE), sampled / _MAX_PIECES, _MIN_SAMPLED_ROWS)
     return counts.where(F.col("count") > piece).select(*keys, F.ceil(F.col("count") / piece).alias("_pieces"))
