@@ -2,15 +2,15 @@
 
 A **window** is a run of a document's word shingles that is exactly as long as some item. Windows get a SimHash, a
 multi-index over blocks of bits finds every item of that length whose SimHash is within the radius, and the weighted
-Jaccard similarity of the shingles then decides. That settles verbatim copies. An edited copy can lie at any distance,
-so a second search, by the shingles themselves, finds every other window that may be similar enough.
+Jaccard similarity of the shingles then decides. No radius holds every edited copy, so a second search, by an item's
+rarest shingles, adds the few windows beyond it that are similar enough.
 
 Most of a corpus shares no shingle with a benchmark. Stretches that have too few of them for any window to pass the
 last check aren't fingerprinted, which changes no result and keeps the corpus's shingles out of every shuffle.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,21 +18,22 @@ from pyspark.sql import functions as F
 
 from gustline.llm.hamming import BitCounters, index_keys, probe_keys
 from gustline.llm.lookups import broadcast_if_small, lookup
-from gustline.llm.text import document_key, packed, terms, whole_text
+from gustline.llm.text import document_key, packed, terms_in_any_script, whole_text
 from gustline.storage.scratch import materialize
 
 # Weights are whole numbers of this unit, so that their sums don't depend on the order of the rows.
 _WEIGHT_UNIT = 1000
 _STRETCH = ["key", "length", "first"]
+_PAIR = [*_STRETCH, "item"]
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a leak.
 
-    Shingles are `shingle_words` runs of letters and digits, in any case. The `radius` only bounds the search by
-    fingerprints, and changes no result. A benchmark with more than `shingles_per_scan` distinct shingles is broadcast
-    in parts, each for one scan of the corpus.
+    Shingles are `shingle_words` runs of letters and digits, in any case; in unspaced scripts each letter is a word. The
+    `radius` divides the work between the two searches, and changes no verdict. A benchmark with more than
+    `shingles_per_scan` distinct shingles is broadcast in parts, each for one scan of the corpus.
     """
 
     shingle_words: int = 5
@@ -44,14 +45,17 @@ class LeakSearch:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """One row per document and benchmark item (`item_id`, `text`) that it contains.
 
-    The columns are `doc_id`, `item_id`, and the `similarity` and `first_word` of the best and then earliest window.
-    An item's shingle weighs less the more items have it, so a shared template doesn't make a match; a shingle that
-    the item lacks weighs as much as the rarest. A window that runs past the end of its text is filled with those.
-    Texts and items shorter than a shingle, null ones included, match nothing. Repeated rows on either side count
-    once, and null ids are reported as they are.
+    The columns are `doc_id`, `item_id`, the `similarity` and `first_word` of the best and then earliest window, and
+    whether any matching window was `within_radius`. An item's shingle weighs less the more items have it, so a shared
+    template doesn't make a match; a shingle that the item lacks weighs as much as the rarest. A window that runs past
+    the end of its text is filled with those.
+
+    An item with fewer words than a shingle is one shingle, and has to occur verbatim. Each such length costs a scan.
+    Texts and items without words, null ones included, match nothing. Repeated rows on either side count once, and null
+    ids are reported as they are. The work on a text is in proportion to its length, however repetitive it is.
     """
     leaks = _leaks(docs, benchmark, search)
-    return leaks.select(F.col("key.id").alias("doc_id"), "item_id", "similarity", "first_word")
+    return leaks.select(F.col("key.id").alias("doc_id"), "item_id", "similarity", "first_word", "within_radius")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -76,30 +80,44 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    items = benchmark.select("item_id", terms(whole_text()).alias("terms")).withColumn("item", F.xxhash64("terms"))
-    items = materialize(items.distinct(), "items")
-    item_shingles = _shingles(items.drop("item_id").distinct(), search).groupBy("item", "length", "shingle")
+    items = benchmark.select("item_id", terms_in_any_script(whole_text()).alias("terms")).distinct()
+    width = F.least(F.size("terms"), F.lit(search.shingle_words))
+    items = materialize(items.withColumns({"item": F.xxhash64("terms"), "width": width}), "items")
+    widths = [row.width for row in items.select("width").distinct().collect() if row.width] or [search.shingle_words]
+    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
+
+    def matches(width: int) -> DataFrame:
+        own = items.where(F.col("width") == width).select("item", "terms").distinct()
+        return _matching_windows(texts, own, replace(search, shingle_words=width))
+
+    start = F.col("first") + F.col("offset")
+    verified = reduce(DataFrame.union, map(matches, widths)).groupBy("key", "item").agg(
+        F.max("similarity").alias("similarity"),
+        F.min_by(start, F.struct(-F.col("similarity"), start)).alias("first_word"),
+        F.bool_or("within_radius").alias("within_radius"),
+    )
+    return lookup(verified, items.select("item", "item_id"), ["item"])
+
+
+def _matching_windows(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """The windows that are similar enough to items of at least one shingle, save those beside a verbatim copy."""
+    item_shingles = _shingles(items, search).groupBy("item", "length", "shingle")
     item_shingles = materialize(item_shingles.agg(F.count("*").alias("in_item")), "item-shingles")
     item_count, longest = item_shingles.agg(F.count_distinct("item"), F.max("length")).first()
-    counters = BitCounters(longest or 1)
-
-    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     stretches = _stretches(texts, _suspects(texts, item_shingles, search), search)
     weighted = _weighted(item_shingles, item_count)
 
-    def similar(candidates: DataFrame) -> DataFrame:
-        windows = _similarities(candidates.join(stretches, _STRETCH), weighted, item_count)
-        return windows.where(F.col("similarity") >= search.min_similarity).select("key", "item", "start", "similarity")
+    def similar(pairs: DataFrame) -> DataFrame:
+        windows = _similarities(pairs.join(stretches, _STRETCH), weighted, item_count)
+        return windows.where(F.col("similarity") >= search.min_similarity)
 
-    close = materialize(similar(_close_windows(stretches, item_shingles, counters, search.radius)), "close")
-    verbatim = close.where(F.col("similarity") == 1).select("key", "item").distinct()
+    window = [*_PAIR, "offset"]
+    close = materialize(_close_windows(stretches, item_shingles, BitCounters(longest or 1), search.radius), "close")
+    within = materialize(similar(close.select(_PAIR).distinct()).join(close, window, "left_semi"), "within-radius")
+    verbatim = within.where(F.col("similarity") == 1).select("key", "item").distinct()
     unsettled = _possible_items(stretches, weighted, search).join(verbatim, ["key", "item"], "left_anti")
-    edited = similar(_overlapping_windows(unsettled.join(stretches, _STRETCH), item_shingles, search))
-
-    first_word = F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("first_word")
-    verified = close.union(edited).groupBy("key", "item")
-    verified = verified.agg(F.max("similarity").alias("similarity"), first_word)
-    return lookup(verified, items.select("item", "item_id"), ["item"])
+    beyond = similar(unsettled).join(close, window, "left_anti")
+    return within.withColumn("within_radius", F.lit(True)).unionByName(beyond.withColumn("within_radius", F.lit(False)))
 
 
 def _shingle_at(position: Column, search: LeakSearch) -> Column:
@@ -123,7 +141,7 @@ def _suspects(texts: DataFrame, item_shingles: DataFrame, search: LeakSearch) ->
     """
     known = materialize(item_shingles.select("shingle", "length").distinct(), "known-shingles")
     parts = max(1, math.ceil(known.count() / search.shingles_per_scan))
-    shingles = _shingles(texts.select("key", terms(F.col("text")).alias("terms")), search).drop("length")
+    shingles = _shingles(texts.select("key", terms_in_any_script(F.col("text")).alias("terms")), search).drop("length")
     own = F.col("position") - F.col("position") % F.col("length")
 
     def hits(part: int) -> DataFrame:
@@ -144,7 +162,7 @@ def _stretches(texts: DataFrame, suspects: DataFrame, search: LeakSearch) -> Dat
     located = suspects.repartition("key").groupBy("key", "length").agg(F.collect_list("first").alias("firsts"))
     located = located.groupBy("key").agg(F.collect_list(F.struct("length", "firsts")).alias("places"))
     documents = texts.join(wanted, "key", "left_semi").distinct().join(located, "key")
-    places = documents.select("key", "places", terms(F.col("text")).alias("terms"))
+    places = documents.select("key", "places", terms_in_any_script(F.col("text")).alias("terms"))
     places = places.select("key", "terms", F.inline("places"))
 
     def shingle(position: Column) -> Column:
@@ -193,22 +211,6 @@ def _possible_items(stretches: DataFrame, weighted: DataFrame, search: LeakSearc
     return lookup(shingles, materialize(rarest, "rarest"), ["length", "shingle"]).select(*_STRETCH, "item").distinct()
 
 
-def _overlapping_windows(pairs: DataFrame, item_shingles: DataFrame, search: LeakSearch) -> DataFrame:
-    """For pairs of a stretch and an `item`, the `offset` of each window that has enough shingles of the item.
-
-    A window's similarity is at most the share of its shingles that the item has, so no leak is left out.
-    """
-    steps = pairs.select(*_STRETCH, "item", F.posexplode("shingles").alias("last", "shingle"))
-    steps = lookup(steps, item_shingles.drop("length"), ["item", "shingle"], "left")
-    along = Window.partitionBy(*_STRETCH, "item").orderBy("last")
-    in_strides = Window.partitionBy(*_STRETCH, "item", F.col("last") % F.col("length")).orderBy("last")
-    steps = steps.withColumn("so_far", F.count("in_item").over(along))
-    hits = F.col("so_far") - F.lag("so_far", default=0).over(in_strides)
-    windows = steps.withColumns({"share": hits / F.col("length"), "offset": F.col("last") - F.col("length") + 1})
-    enough = (F.col("offset") >= 0) & (F.col("share") >= search.min_similarity)
-    return windows.where(enough).select(*_STRETCH, "offset", "item")
-
-
 def _weight(items_with_it: Column, item_count: int) -> Column:
     return F.ceil(F.log1p(item_count / items_with_it) * _WEIGHT_UNIT)
 
@@ -218,17 +220,37 @@ def _weighted(item_shingles: DataFrame, item_count: int) -> DataFrame:
     return materialize(lookup(item_shingles, materialize(weights, "weights"), ["shingle"]), "weighted-shingles")
 
 
-def _similarities(candidates: DataFrame, weighted: DataFrame, item_count: int) -> DataFrame:
-    """The weighted Jaccard `similarity` of each candidate window, from shingle `start` of its text, with its item."""
-    item_weights = weighted.groupBy("item").agg(F.sum(F.col("weight") * F.col("in_item")).alias("item_weight"))
+def _similarities(pairs: DataFrame, weighted: DataFrame, item_count: int) -> DataFrame:
+    """For pairs of a stretch and an `item`, the weighted Jaccard `similarity` of the window at every `offset`.
 
-    start = (F.col("first") + F.col("offset")).alias("start")
-    shingle = F.explode(F.slice("shingles", F.col("offset") + 1, F.col("length"))).alias("shingle")
-    in_window = candidates.select("key", start, "item", shingle).groupBy("key", "start", "item", "shingle").count()
-    both = lookup(in_window, weighted.drop("length"), ["item", "shingle"], "left").fillna(0, "in_item")
-    shared, each = F.least("count", "in_item"), F.coalesce("weight", _weight(F.lit(1), item_count))
-    totals = both.groupBy("key", "start", "item").agg(
-        F.sum(each * shared).alias("shared"), F.sum(each * (F.col("count") - shared)).alias("surplus")
+    The sums slide along the stretch. A shingle is in a range of windows, and the item shares it in the later part of
+    that range: once the window no longer has, before it, as many equal ones as the item has in all.
+    """
+    item_weights = weighted.groupBy("item").agg(F.sum(F.col("weight") * F.col("in_item")).alias("item_weight"))
+    steps = pairs.select(*_PAIR, F.posexplode("shingles").alias("place", "shingle"))
+    steps = lookup(steps, weighted.drop("length"), ["item", "shingle"]).repartition(*_PAIR)
+
+    place, weight, rarest = F.col("place"), F.col("weight"), _weight(F.lit(1), item_count)
+    turn = F.row_number().over(Window.partitionBy(*_PAIR, "shingle").orderBy(place)) % F.col("in_item")
+    rival = F.lag(place, default=-1).over(Window.partitionBy(*_PAIR, "shingle", "turn").orderBy(place))
+    steps = steps.withColumn("turn", turn).withColumn("rival", rival)
+
+    # A window weighs as much as one of the rarest shingles only, less the discounts of those that the item has.
+    def change(offset: Column, discount: Column | int = 0, shared: Column | int = 0) -> Column:
+        return F.struct(offset.alias("offset"), F.lit(discount).alias("discount"), F.lit(shared).alias("shared"))
+
+    entry = F.greatest(place - F.col("length") + 1, F.lit(0))
+    changes = F.array(
+        change(entry, discount=rarest - weight),
+        change(F.greatest(entry, F.col("rival") + 1), shared=weight),
+        change(place + 1, weight - rarest, -weight),
+    )
+    changes = steps.select(*_PAIR, F.inline(changes)).where(F.col("offset") < F.col("length"))
+    along = Window.partitionBy(_PAIR).orderBy("offset")
+    sums = changes.groupBy(*_PAIR, "offset").agg(
+        *(F.sum(F.sum(name)).over(along).alias(name) for name in ("discount", "shared")),
+        F.coalesce(F.lead("offset").over(along), "length").alias("next_change"),
     )
-    similarity = F.col("shared") / (F.col("item_weight") + F.col("surplus"))
-    return lookup(totals, item_weights, ["item"]).withColumn("similarity", similarity)
+    either = F.col("item_weight") + F.col("length") * rarest - F.col("discount") - F.col("shared")
+    offsets = F.explode(F.sequence("offset", F.col("next_change") - 1)).alias("offset")
+    return lookup(sums, item_weights, ["item"]).select(*_PAIR, (F.col("shared") / either).alias("similarity"), offsets)

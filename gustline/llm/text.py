@@ -45,6 +45,11 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
+def terms_in_any_script(text: Column) -> Column:
+    """Like `terms`, except that each letter of an unspaced script is a term."""
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{N}}]"), 0)
+
+
 def document_key() -> Column:
     """A join key that finds a row again even if its `doc_id` is null or is shared with another text."""
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64(whole_text()).alias("digest"))

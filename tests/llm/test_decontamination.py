@@ -2,7 +2,7 @@ import math
 import re
 from collections import Counter
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gustline.llm import decontamination
 from gustline.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, flag_contaminated
 from gustline.llm.hamming import BitCounters, index_keys, probe_keys
+from gustline.llm.lookups import lookup
 from gustline.storage.scratch import materialize
 from tests.builders import frame
 from tests.llm.corpus import assert_clashing_columns_kept, assert_no_python, documents, prose, with_clashing_columns
@@ -26,24 +27,29 @@ def majority(hashes: list[int]) -> int:
     return sum(1 << bit for bit in range(64) if 2 * ones[bit] > len(hashes))
 
 
+def terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\W_]+", re.sub("([一-鿿])", r" \1 ", (text or "").lower()))
+
+
 def shingles(text: str | None, length: int) -> list[int]:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
+    words = terms(text)
     runs = (words[at : at + length] for at in range(len(words) - length + 1))
     return [reduce(lambda seed, word: xxhash.xxh64_intdigest(word.encode(), seed), run, 42) for run in runs]
 
 
 def all_windows_compared(rows: list[tuple], items: list[tuple], search: LeakSearch) -> list[tuple]:
-    items = [(item_id, tuple(shingles(text, search.shingle_words))) for item_id, text in set(items)]
-    distinct = {own for _, own in items if own}
-    frequency = Counter(shingle for own in distinct for shingle in set(own))
+    widths = {text: min(len(terms(text)), search.shingle_words) for _, text in items}
+    items = [(n, tuple(shingles(text, widths[text])), widths[text]) for n, text in set(items) if widths[text]]
+    distinct = {own for _, own, width in items if width == search.shingle_words}
+    frequency = Counter(shingle for own in {item[1] for item in items} for shingle in set(own))
     found = []
-    for (doc_id, text), (item_id, own) in ((row, item) for row in set(rows) for item in items if item[1]):
+    for (doc_id, text), (item_id, own, width) in product(set(rows), items):
 
         def weight(counts: Counter) -> int:
             each = {one: math.log1p(len(distinct) / (frequency[one] if one in own else 1)) for one in counts}
             return sum(math.ceil(1000 * each[one]) * count for one, count in counts.items())
 
-        body, matches = shingles(text, search.shingle_words), []
+        body, matches = shingles(text, width), []
         padding = [xxhash.xxh64_intdigest((len(body) + n).to_bytes(4, "little"), 42) for n in range(len(own))]
         for start in range(len(body) * (not set(own).isdisjoint(body))):
             window = (body[start : start + len(own)] + padding)[: len(own)]
@@ -77,6 +83,7 @@ def items(chance) -> list[tuple]:
     template = prose(chance, 25)
     texts = [prose(chance, length) for length in (5, 14, 30, 30, 120)]
     texts += [f"{template} {prose(chance, 8)}" for _ in range(6)] + ["la " * 20, None, "", "too short"]
+    texts += ["Who wrote this poem?", "风力发电机在夜里转得最快吗？", "la le " * 4 + "la la le li " * 3]
     return [*enumerate(texts), (1, texts[1]), (None, texts[2])]
 
 
@@ -96,9 +103,12 @@ def rows(chance, items) -> list[tuple]:
         " ".join(text[5].split()[:25]) + f" {prose(chance, 30)}",
         " ".join(text[4].split()[:70]),
         prose(chance, 200),
-        "too short",
+        "Who wrote this? A poem, too.",
         "",
         None,
+        "Too short! Who wrote this poem, and when?",
+        "他问风力发电机在夜里转得最快吗，我不知道。",
+        " ".join(chance.choices(["la le la le", "la la le li"], k=60)),
     ]
     return [*enumerate(texts), (0, texts[0]), (1, "a clean text under a shared id"), (None, texts[1])]
 
@@ -109,8 +119,8 @@ def rows(chance, items) -> list[tuple]:
 def test_leaks_match_a_comparison_of_all_windows(spark, rows, items, search):
     benchmark = with_clashing_columns(frame(spark, "item_id long, text string", items))
     found = find_leaks(with_clashing_columns(documents(spark, rows)), benchmark, search).collect()
-    assert Counter(map(tuple, found)) == Counter(all_windows_compared(rows, items, search))
-    assert {row.doc_id for row in found} >= {*range(7), None}
+    assert Counter(row[:4] for row in found) == Counter(all_windows_compared(rows, items, search))
+    assert {row.doc_id for row in found if row.within_radius} >= {*range(7), 13, 14, 15, None}
 
 
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(radius=0)], ids=["default", "no radius"])
@@ -126,7 +136,8 @@ def test_edited_items_are_found_beyond_the_radius(spark, chance, search):
 
     found = find_leaks(documents(spark, rows), frame(spark, "item_id long, text string", items), search).collect()
     assert sorted(row[:2] for row in found) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 0), (4, 1)]
-    assert Counter(map(tuple, found)) == Counter(all_windows_compared(rows, items, search))
+    assert Counter(row[:4] for row in found) == Counter(all_windows_compared(rows, items, search))
+    assert not all(row.within_radius for row in found)
 
 
 def test_every_row_is_flagged_without_python(spark, rows, items, monkeypatch):
@@ -136,7 +147,7 @@ def test_every_row_is_flagged_without_python(spark, rows, items, monkeypatch):
 
     monkeypatch.setattr(decontamination, "materialize", checked)
     flags = flag_contaminated(documents(spark, rows), frame(spark, "item_id long, text string", items)).collect()
-    leaked = [(0, 1), (0, 1), (1, 1), (2, 3), (3, 1), (4, 1), (5, 1), (6, 1), (None, 1)]
+    leaked = [(0, 1), (0, 1), (1, 1), (2, 3), (3, 1), (4, 1), (5, 1), (6, 1), (13, 2), (14, 1), (15, 1), (None, 1)]
     clean = [(doc_id, 0) for doc_id in (1, *range(7, 13))]
     assert Counter((row.doc_id, row.n_items) for row in flags) == Counter(leaked + clean)
     assert all(row.contaminated == (row.similarity >= 0.8) for row in flags)
@@ -148,6 +159,18 @@ def test_clean_rows_stay_whole(spark, rows, items, nothing_is_small):
     assert sorted(row.doc_id for row in kept) == [1, *range(7, 13)]
 
 
+def test_an_empty_benchmark_leaves_every_row(spark, rows):
+    assert drop_contaminated(documents(spark, rows), frame(spark, "item_id long, text string", [])).count() == len(rows)
+
+
+def test_a_repetitive_text_makes_rows_in_proportion_to_its_length(spark, monkeypatch):
+    counts = []
+    monkeypatch.setattr(decontamination, "lookup", lambda *join: counts.append(join[0].count()) or lookup(*join))
+    benchmark = frame(spark, "item_id long, text string", [(1, "0 1 2 3 4 5 6 7 8 9 " * 50)])
+    found = find_leaks(documents(spark, [(2, "0 1 2 3 4 5 6 7 8 9 " * 2000)]), benchmark).collect()
+    assert found == [(2, 1, 1.0, 0, True)] and max(counts) <= 5 * 20_000
+
+
 def test_a_long_dump_of_the_benchmark_gives_every_item(spark, chance):
     texts = [prose(chance, 20 + number % 10) for number in range(5000)]
     benchmark = frame(spark, "item_id long, text string", list(enumerate(texts)))
