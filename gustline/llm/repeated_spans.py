@@ -3,12 +3,12 @@
 import re
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from zlib import crc32
 
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from gustline.llm.lookups import after_the_first, broadcast_if_small
 from gustline.llm.text import UNSPACED, map_rows, readable_text
@@ -26,7 +26,8 @@ class Spans:
     """Which runs of sentences are long enough to count as a passage when they recur.
 
     A run needs `sentences` sentences and `min_words` words, so that a few stock phrases don't count. A sentence ends at
-    its final punctuation or at a line break, and each character of an unspaced script counts as a word.
+    its final punctuation or at a line break, and each character of an unspaced script counts as a word. As passages get
+    spliced into other sentences, one end of a run may lie inside a sentence. That one isn't covered by it.
 
     With `max_words`, a longer sentence counts as several. That finds passages without punctuation, but cuts sentences
     into which one is spliced, so it suits transcripts rather than prose.
@@ -42,23 +43,23 @@ class Spans:
         return [part for one in sentences for part in _parts(one, self.max_words)] if self.max_words else sentences
 
     def of(self, sentences: list[str]) -> list[tuple[int, int, bytes]]:
-        """In order, the first sentence, end and hash of the shortest such run from, and up to, each sentence.
+        """The shortest such run from, and up to, each sentence, in order: the range that it covers, and its hash.
 
-        These spans cover every longer run completely. Their 128-bit hashes ignore the kind and amount of white space.
+        These spans cover all that longer runs would. Their 128-bit hashes ignore the kind and amount of white space.
         """
-        split = [sentence.split() for sentence in sentences]
-        lengths = map(len, split)
         if _UNSPACED.search("".join(sentences)):
-            lengths = (len(_UNSPACED.sub(" . ", sentence).split()) for sentence in sentences)
-        before = [0, *accumulate(lengths)]
-        runs = set()
-        for at, words in enumerate(before):
-            runs.add((at, max(at + self.sentences, bisect_left(before, words + self.min_words))))
-            runs.add((min(at - self.sentences, bisect_right(before, words - self.min_words) - 1), at))
-
-        digests = b"".join(xxhash.xxh3_128_digest(" ".join(words).encode()) for words in split)
-        inside = sorted(run for run in runs if run[0] >= 0 and run[1] <= len(split))
-        return [(at, end, xxhash.xxh3_128_digest(digests[16 * at : 16 * end])) for at, end in inside]
+            sentences = [_UNSPACED.sub(r" \g<0> ", sentence) for sentence in sentences]
+        split = [sentence.encode().split() for sentence in sentences]
+        words, before, runs = list(chain.from_iterable(split)), [0, *accumulate(map(len, split))], set()
+        for at in range(len(split) - self.sentences + 1):
+            start, stop = before[at], before[at + self.sentences]
+            runs.add((start, max(before[at + self.sentences - 1] + 1, start + self.min_words)))
+            runs.add((min(before[at + 1] - 1, stop - self.min_words), stop))
+        return [
+            (bisect_left(before, start), bisect_right(before, stop) - 1, xxh3_128_digest(b" ".join(words[start:stop])))
+            for start, stop in sorted(runs)
+            if start >= 0 and stop <= len(words)
+        ]
 
 
 def split_sentences(text: str) -> list[str]:
