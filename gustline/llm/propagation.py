@@ -1,19 +1,24 @@
 """Balanced label propagation: parts of nearly equal size that cut few links.
 
-In each pass every linked node counts its neighbours' parts and asks to move to the most frequent. The requests are
-added up in batches, of which there is a fixed number, and as many batches are admitted as the parts' capacities allow.
-Nodes without links can go anywhere, so they are placed last and level the parts.
+Each connected group of nodes starts under one label, as far as the balance allows; the others start scattered. In each
+pass every linked node then counts its neighbours' parts and asks to move to the most frequent. The requests are added
+up in batches, of which there is a fixed number, and as many batches are admitted as the parts' capacities allow. Nodes
+without links can go anywhere, so they are placed last and level the parts.
 """
 
 import heapq
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gustline.llm.components import connected_components
 from gustline.llm.lookups import lookup
 from gustline.session import local_rows
 from gustline.storage.scratch import materialize
@@ -24,43 +29,108 @@ _BATCHES = 1 << 16
 
 @dataclass(frozen=True)
 class Balance:
-    """No move takes a part further than `tolerance` from the mean size. There are at most `max_passes` passes."""
+    """No move takes a part further than `tolerance` from the mean size.
+
+    Propagation goes on until a pass in each direction has joined no link, or for `max_passes` if that is given.
+    """
 
     parts: int
     tolerance: float = 0.01
-    max_passes: int = 8
+    max_passes: int | None = None
     seed: int = 0
 
 
 def balanced_parts(nodes: DataFrame, links: DataFrame, balance: Balance) -> DataFrame:
-    """Each `node` of a stored table of distinct longs with a `size`, and its `part`. `links` has nodes `a` and `b`."""
+    """Each `node` of a table of distinct longs with a `size`, its `part`, and how many of its links are `cut`.
+
+    `links` has nodes `a` and `b`.
+    """
     both_ways = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")))
     arcs = materialize(links.where(F.col("a") != F.col("b")).select(F.inline(both_ways)).distinct(), "arcs")
-    marks = arcs.select("node", F.lit(True).alias("linked")).distinct()
-    nodes = materialize(nodes.join(marks, "node", "left"), "nodes")
-    linked, free = (nodes.where(f"linked IS {state}").drop("linked") for state in ("NOT NULL", "NULL"))
+    nodes = nodes.join(connected_components(arcs.toDF("a", "b")), "node", "left")
+    marks = F.coalesce("component", "node").alias("group"), F.col("component").isNotNull().alias("linked")
+    start = _first_packing(materialize(nodes.select("node", "size", *marks), "nodes"), balance)
+
+    free = {parcel: size for parcel, size in start.sizes.items() if not parcel.linked}
+    if len(free) == len(start.sizes):
+        return start.placed(linked=False).select("node", "part", F.lit(0).cast("long").alias("cut"))
+    before = start.loads(balance, start.sizes.keys() - free.keys())
+    placed, after = _propagate(start.placed(linked=True), arcs, before, sum(free.values()), balance)
+    levelled = start if np.array_equal(before, after) else start._replace(places=_level(free, after))
+    return placed.drop("size").union(levelled.placed(linked=False).select("node", "part", F.lit(0)))
+
+
+def _lot(lots: int, *salt: int, of: str = "node") -> Column:
+    return F.pmod(F.xxhash64(*map(F.lit, salt), of), F.lit(lots)).cast("int")
 
-    placed, loads = _level(linked, np.zeros(balance.parts), balance)
-    if loads.any():
-        placed, loads = _propagate(placed, arcs, loads, free.agg(F.sum("size")).first()[0] or 0, balance)
-    return placed.union(_level(free, loads, balance)[0]).drop("size")
 
+class _Parcel(NamedTuple):
+    linked: bool
+    number: int
 
-def _lot(count: int, *salt: int) -> Column:
-    return F.pmod(F.xxhash64(*map(F.lit, salt), "node"), F.lit(count)).cast("int")
 
+class _Packing(NamedTuple):
+    """The `nodes`, each in a parcel, and the parcels' `sizes` and `places`."""
 
-def _level(nodes: DataFrame, loads: np.ndarray, balance: Balance) -> tuple[DataFrame, np.ndarray]:
-    """Hash nodes into a fixed number of parcels, and give each, the largest first, to the lightest part."""
-    nodes = nodes.withColumn("parcel", _lot(balance.parts * _PARCELS_PER_PART, balance.seed))
-    lightest, places = sorted((load, part) for part, load in enumerate(loads.tolist())), []
-    for parcel, size in sorted(nodes.groupBy("parcel").sum("size").collect(), key=lambda row: (-row[1], row[0])):
-        load, part = lightest[0]
-        heapq.heapreplace(lightest, (load + size, part))
-        places.append((parcel, part))
-    places = local_rows(nodes.sparkSession, places, StructType.fromDDL("parcel int, part int"))
-    placed = nodes.join(F.broadcast(places), "parcel").select("node", "size", "part")
-    return placed, np.array([load for load, _ in sorted(lightest, key=lambda entry: entry[1])])
+    nodes: DataFrame
+    sizes: dict[_Parcel, int]
+    places: dict[_Parcel, int]
+
+    def loads(self, balance: Balance, parcels: Iterable[_Parcel]) -> np.ndarray:
+        loads = np.zeros(balance.parts)
+        for parcel in parcels:
+            loads[self.places[parcel]] += self.sizes[parcel]
+        return loads
+
+    def imbalance(self, balance: Balance) -> float:
+        loads = self.loads(balance, self.sizes)
+        return np.abs(loads - loads.mean()).max() / (loads.mean() or 1)
+
+    def placed(self, linked: bool) -> DataFrame:
+        own = [(*parcel, part) for parcel, part in self.places.items() if parcel.linked == linked]
+        places = local_rows(self.nodes.sparkSession, own, StructType.fromDDL("linked boolean, parcel int, part int"))
+        return self.nodes.join(F.broadcast(places), ["linked", "parcel"]).select("node", "size", "part")
+
+
+def _first_packing(nodes: DataFrame, balance: Balance) -> _Packing:
+    """Hash whole groups into a fixed number of parcels and level these, scattering as few groups as the balance needs.
+
+    A group that is larger than the mean parcel is one of its own. There are fewer of those than there are parcels.
+    """
+    parcels, total = balance.parts * _PARCELS_PER_PART, nodes.agg(F.sum("size")).first()[0] or 0
+    groups = nodes.groupBy("group", "linked").agg(F.sum("size").alias("size"))
+    large = dict(enumerate(sorted(groups.where(F.col("size") > total / parcels).collect()), start=parcels))
+    divisible = {number for number, group in large.items() if group.linked}
+
+    def pack(scattered: set[int]) -> _Packing:
+        own = [(group.group, number, number in scattered) for number, group in large.items()]
+        own = local_rows(nodes.sparkSession, own, StructType.fromDDL("group long, own int, scattered boolean"))
+        whole = F.coalesce("own", _lot(parcels, balance.seed, of="group"))
+        parcel = F.when(F.col("scattered"), _lot(parcels, balance.seed)).otherwise(whole)
+        packed = nodes.join(F.broadcast(own), "group", "left").withColumn("parcel", parcel)
+        sizes = {_Parcel(*key): size for *key, size in packed.groupBy("linked", "parcel").sum("size").collect()}
+        return _Packing(packed, sizes, _level(sizes, np.zeros(balance.parts)))
+
+    capacity = total / balance.parts * (1 + balance.tolerance)
+    scattered = {number for number in divisible if large[number].size > capacity}
+    packing, allowed, more = pack(scattered), balance.tolerance, 1
+    if packing.imbalance(balance) > allowed:
+        allowed = max(allowed, pack(divisible).imbalance(balance))
+    while packing.imbalance(balance) > allowed:
+        loads = packing.loads(balance, packing.sizes)
+        crowding = {n: (-loads[packing.places[True, n]], large[n].size, n) for n in divisible - scattered}
+        scattered |= set(sorted(crowding, key=crowding.get)[:more])
+        packing, more = pack(scattered), 2 * more
+    return packing
+
+
+def _level(sizes: dict[_Parcel, int], loads: np.ndarray) -> dict[_Parcel, int]:
+    """Give each parcel, the largest first, to the lightest part."""
+    lightest, places = sorted((load, part) for part, load in enumerate(loads.tolist())), {}
+    for parcel in sorted(sizes, key=lambda one: (-sizes[one], one)):
+        load, places[parcel] = lightest[0]
+        heapq.heapreplace(lightest, (load + sizes[parcel], places[parcel]))
+    return places
 
 
 def _propagate(
@@ -71,16 +141,16 @@ def _propagate(
     limits = mean * (1 - balance.tolerance), mean * (1 + balance.tolerance)
     keys = ["part", "wanted", "batch"]
     best, least_cut, stale = (placed, loads), np.inf, 0
-    for number in range(balance.max_passes + 1):
+    for number in count():
         batch = _lot(max(1, _BATCHES // balance.parts**2), balance.seed, number)
         requests = materialize(_requests(placed, arcs, number).withColumn("batch", batch), "requests")
         batches = requests.groupBy(keys).agg(*(F.sum(name).alias(name) for name in ("size", "gain", "cut"))).collect()
 
         cut = sum(row.cut for row in batches)
-        stale = stale + 1 if cut > 0.99 * least_cut else 0
+        stale += 1
         if cut < least_cut:
-            best, least_cut = (requests.select("node", "size", "part"), loads), cut
-        if cut == 0 or stale == 2:
+            best, least_cut, stale = (requests.select("node", "size", "part", "cut"), loads), cut, 0
+        if cut == 0 or stale == 2 or number == balance.max_passes:
             break
 
         admitted, loads = admit([row for row in batches if row.gain > 0], loads, *limits, free_size)

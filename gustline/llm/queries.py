@@ -136,7 +136,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def shard_listing(docs: DataFrame) -> DataFrame:
     """The result of `document_shards` for the given documents."""
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(docs, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+    return assign_shards(docs, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "cut_links")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

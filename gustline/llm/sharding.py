@@ -17,14 +17,16 @@ _NODE_ROWS, _NODE_SHARE = 1024, 0.1
 
 
 def assign_shards(docs: DataFrame, balance: Balance, links: DataFrame | None = None) -> DataFrame:
-    """One row per input row: `doc_id`, `size` in bytes, `text_crc32`, `shard`, and `slot`, its place there from 0.
+    """One row per input row: `doc_id`, `size` in bytes, `text_crc32`, `shard`, `slot` there from 0, `cut_links`.
 
     `links` has two ids, `a` and `b`, per pair that belongs together; unknown ids are ignored. By default equal texts
-    are linked. Balance comes first: a group that is larger than a shard is split. The slots are in a seeded random
-    order, which also parts the repeats of a document. A null text is an empty one. Rows that share an id, or have
-    none, go to one shard; if they are too many for that, each is placed on its own and `links` apply to the first.
+    are linked. A group is split only if the balance needs it, and `cut_links` counts a document's links to other
+    shards. The slots are in a seeded random order, which also parts the repeats of a document.
+
+    A null text is an empty one, and one that is larger than a shard overfills it. Rows that share an id, or have none,
+    go to one shard; if they are too many for that, each is placed on its own and `links` apply to the first.
     """
-    return _placed(docs, balance, links).select("doc_id", "size", "text_crc32", "shard", "slot")
+    return _placed(docs, balance, links).select("doc_id", "size", "text_crc32", "shard", "slot", "cut_links")
 
 
 def write_shards(docs: DataFrame, path: str, balance: Balance, links: DataFrame | None = None) -> None:
@@ -49,7 +51,7 @@ def _placed(docs: DataFrame, balance: Balance, links: DataFrame | None) -> DataF
     rows = _split_crowded(stored_with_serial(rows, "records"), balance)
     nodes = rows.groupBy("node").agg(F.sum("size").alias("size"))
     links = _equal_texts(rows) if links is None else _known_links(links, nodes)
-    shards = materialize(balanced_parts(nodes, links, balance).withColumnRenamed("part", "shard"), "shards")
+    shards = materialize(balanced_parts(nodes, links, balance).toDF("node", "shard", "cut_links"), "shards")
 
     repeat = F.row_number().over(Window.partitionBy("node").orderBy("key"))
     order = ["shard", F.xxhash64(F.lit(balance.seed), "node", "repeat"), "node", "repeat"]
