@@ -25,6 +25,9 @@ from gustline.storage.scratch import materialize
 
 _FIRST_TERM = len(VOTERS) + 1
 
+# Toxic and harmless documents, with a label and without, each get this share of the sample at least, if they can.
+_LEAST_SHARE = 0.05
+
 
 @dataclass(frozen=True)
 class ToxicityTraining:
@@ -103,11 +106,22 @@ def fit_toxicity_classifier(
     posteriors = list(zip(seen.tolist(), label_model.posterior(_unpacked(seen)).tolist()))
     posteriors = local_rows(docs.sparkSession, posteriors, StructType.fromDDL("votes int, chance double"))
     soft = lookup(votes.where(~is_held_out()), posteriors, ["votes"])
-    soft = soft.select("key", F.coalesce("label", "chance").alias("label")).distinct()
+    soft = _stratified(soft, training.max_rows)
     features = partial(training.features, voters)
     weights = fit_averaged(soft, docs, "key", features, training.fit, training.max_rows, training.rows_per_task)
     return ToxicityClassifier(training, voters, label_model, weights)
 
 
+def _stratified(rows: DataFrame, count: int) -> DataFrame:
+    """The `key` and `label`, known or else by `chance`, of about so many rows, among which no rare kind is lost."""
+    label = F.coalesce("label", "chance")
+    kind = 2 * F.col("label").isNull().cast("int") + (label >= 0.5).cast("int")
+    rows = materialize(rows.select("key", label.alias("label"), kind.alias("kind")).distinct(), "soft-labels")
+    sizes = dict(rows.groupBy("kind").count().collect())
+    rates = [count / max(1, min(sum(sizes.values()), sizes.get(kind, 0) / _LEAST_SHARE)) for kind in range(4)]
+    lot = F.shiftrightunsigned(F.xxhash64("kind", "key"), 1) / 2.0**63
+    return rows.where(lot <= F.get(F.lit(rates), "kind")).drop("kind")
+
+
 def _unpacked(bits: np.ndarray) -> np.ndarray:
     return (bits[:, None] >> np.arange(len(VOTERS), dtype=np.int32) & 1).astype(np.int8)
