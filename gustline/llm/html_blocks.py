@@ -46,13 +46,18 @@ _CUT_OFF_MARKUP = re.compile(r"<!--(?!-?>)|<[A-Za-z/!?][^>]*\Z")
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. `names` are the words of its class, id and role, and `classes` is its class as written."""
+    """A block-level element. `labels` has the words of each class, id and role, and `classes` the class as given."""
 
     tag: str
-    names: frozenset[str]
+    labels: frozenset[frozenset[str]]
     parent: "Element | None" = field(repr=False)
     classes: str = ""
 
+    @property
+    def names(self) -> frozenset[str]:
+        """The words of all labels."""
+        return frozenset().union(*self.labels)
+
 
 @dataclass
 class Block:
@@ -112,11 +117,11 @@ class _BlockReader(HTMLParser):
         if tag in _VOID or tag in _DOCUMENT:
             return
         given, outer = dict(attrs), self._open[-1]
-        element, names = outer.element, _names(tag, given)
+        element, labels = outer.element, _labels(tag, given)
         if is_block:
-            element = Element(tag, names, element, given.get("class") or "")
+            element = Element(tag, labels, element, given.get("class") or "")
             self.elements.append(element)
-        is_insert = not is_block and element.tag not in HEADINGS and not names.isdisjoint(INSERT_NAMES)
+        is_insert = not is_block and element.tag not in HEADINGS and any(map(INSERT_NAMES.intersection, labels))
         unseen = outer.unseen or tag in _UNSEEN or is_insert or _is_hidden(given)
         self._open.append(_Open(tag, element, unseen, outer.linked or (tag == "a" and "href" in given)))
         self._open_count[tag] += 1
@@ -151,8 +156,8 @@ class _BlockReader(HTMLParser):
         return self._open[-1].element.tag in PROSE_TAGS or any(map(str.strip, self._pieces))
 
 
-def _names(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
-    """The words that name an element, among them those of a custom tag.
+def _labels(tag: str, attributes: dict[str, str | None]) -> frozenset[frozenset[str]]:
+    """The words of each name that an element has, among them a custom tag.
 
     Classes like `has-sidebar` describe something else, and a heading's id repeats its text, so both are left out.
     """
@@ -160,7 +165,8 @@ def _names(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
         return frozenset()
     naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     given = " ".join([tag if "-" in tag else "", *(attributes.get(name) or "" for name in naming)])
-    return frozenset(map(str.lower, _NAME_PART.findall(_STATE_NAME.sub("", given))))
+    names = _STATE_NAME.sub("", given).split()
+    return frozenset(frozenset(map(str.lower, _NAME_PART.findall(name))) for name in names)
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

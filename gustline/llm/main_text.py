@@ -3,7 +3,7 @@
 An article's paragraphs hang on the same few paths of tags, which carry much text and punctuation per block. Menus,
 notices and comments hang on others. So text and punctuation are added up per path and fused into one score, the
 scores are smoothed over related paths so that headings and lists share in their article's, and a threshold selects.
-What the markup itself tells (`page_layout`) is the prior.
+What the markup itself tells (`page_layout`) weighs the scores.
 """
 
 import re
@@ -12,21 +12,31 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from gustline.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Element, read_blocks
-from gustline.llm.page_layout import Layout, find_layout
+from gustline.llm.page_layout import NAMED, Layout, find_layout
 from gustline.llm.text import map_rows, readable_text
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？]")
 
 _MAX_LINK_SHARE = 0.6
 # What is left of a score that passes out of a division of the page, into one, or lies away from its article.
-_OUTWARD, _INWARD, _OUTSIDE_ARTICLE = 0.1, 0.75, 0.2
+_OUTWARD, _INWARD, _OUTSIDE_ARTICLE = 0.1, 0.7, 0.2
+# What a heading adds to the likeness of its section.
+_HEADED = 1.2
+
+# Tags that head or show something within a story, and words that name a division as a part of one.
+_EXHIBITS = HEADINGS | frozenset("blockquote figure pre table".split())
+_LISTS = frozenset("dl ol ul".split())
+_PART_NAMES = frozenset(
+    "abstract admonition callout caption info intro lead note paragraph quote standfirst summary tip warning".split()
+)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """One row per row of `pages` (`page_id`, `url`, `html`): `page_id`, `url` and the article's `text`.
 
     The text has one line per block, in page order, with character references decoded. It is empty for a null page
-    and for one that is all furniture. Broken markup is read as far as it goes, much as a browser would.
+    and for one that is all furniture. Broken markup is read as far as it goes, much as a browser would. Time and
+    memory follow the length of a page, however deeply it is nested.
     """
     html = readable_text("html")
     return map_rows(pages, ["page_id", "url"], [html], lambda page: (main_text(page, threshold),), "text string")
@@ -40,13 +50,18 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     for block in blocks:
         path_of[block.element].add(block)
     title = path_of.get(layout.title)
-    scores = _smoothed(_fused(list(dict.fromkeys(path_of.values())), title))
-    least = threshold * max(scores.values())
+    paths = list(dict.fromkeys(path_of.values()))
+    if title and title.in_article and _is_only_a_heading(paths):
+        for path in paths:
+            path.in_article = False
+    scores = _smoothed(_fused(paths, title))
+    # One unmarked letter scores 1, so furniture that is alone on its page needs real prose to be selected.
+    least = threshold * max(1, *scores.values())
 
     kept, above_content = [], False
     for number, block in reversed(list(enumerate(blocks))):
         path = path_of[block.element]
-        if path.is_furniture:
+        if path.is_furniture and scores[path] < least:
             continue
         introduces = path.tag in HEADINGS and above_content and not path.is_beside(title)
         is_links = path.link_share > _MAX_LINK_SHARE and block.link_share > _MAX_LINK_SHARE
@@ -58,21 +73,40 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 
 @dataclass(eq=False)
 class _Path:
-    """A path of tags from the root, with the totals of the blocks that end on it."""
+    """A path of tags from the root, with the totals of the blocks that end on it.
+
+    `own_weight` is the prior of its last step, and `weight` that of all its steps together.
+    """
 
     tag: str
     parent: "_Path | None" = field(repr=False)
+    classes: str = ""
+    is_set_apart: bool = False
+    own_weight: float = 1.0
+    weight: float = 1.0
     is_furniture: bool = False
     in_article: bool = False
+    has_heading: bool = False
     blocks: int = 0
     length: int = 0
+    squared_lengths: int = 0
     plain_length: float = 0.0
     punctuation: int = 0
     containers: set[Element | None] = field(default_factory=set)
 
+    def step(self, element: Element, weight: float) -> "_Path":
+        """The path that goes on to an element. A name sets it apart from the text around, unless it says otherwise."""
+        outer = _Path("body", None) if element.tag == "main" else self
+        is_set_apart = bool(element.labels) and _PART_NAMES.isdisjoint(element.names)
+        marks = outer.is_furniture or weight <= NAMED, self.in_article or element.tag == "article"
+        return _Path(element.tag, self, element.classes, is_set_apart, weight, outer.weight * weight, *marks)
+
     def add(self, block: Block) -> None:
+        if self.tag in HEADINGS:
+            self.parent.has_heading = True
         self.blocks += 1
         self.length += len(block.text)
+        self.squared_lengths += len(block.text) ** 2
         self.plain_length += block.plain_length
         self.punctuation += len(_PUNCTUATION.findall(block.text))
         self.containers.add(block.element.parent)
@@ -94,10 +128,10 @@ class _Path:
 
         An article has all its paragraphs in one container, while each comment or teaser has its own.
         """
-        if self.is_furniture or not self.blocks or self.link_share > _MAX_LINK_SHARE:
+        if not self.blocks or self.link_share > _MAX_LINK_SHARE:
             return 0.0
         text, punctuation = self.plain_length / len(self.containers), 1 + self.punctuation / len(self.containers)
-        return (self.text_per_block * text * punctuation) ** 0.5
+        return self.weight * (self.text_per_block * text * punctuation) ** 0.5
 
 
 def _tag_paths(elements: list[Element], layout: Layout) -> dict[Element, _Path]:
@@ -107,50 +141,81 @@ def _tag_paths(elements: list[Element], layout: Layout) -> dict[Element, _Path]:
     """
     path_of, known = {elements[0]: _Path("body", None)}, {}
     for element in elements[1:]:
-        parent, is_furniture = path_of[element.parent], element in layout.furniture
-        step = parent, element.tag, element.names, is_furniture, layout.goes_with_title(element)
+        parent, weight = path_of[element.parent], layout.weights.get(element, 1.0)
+        step = parent, element.tag, element.labels, weight, layout.goes_with_title(element)
         if step not in known:
-            known[step] = _Path(element.tag, parent, is_furniture, parent.in_article or element.tag == "article")
+            known[step] = parent.step(element, weight)
         path_of[element] = known[step]
     return path_of
 
 
+def _is_only_a_heading(paths: list[_Path]) -> bool:
+    """Whether the page's article has no prose, or only a lead while a run of paragraphs stands elsewhere."""
+    prose = [path for path in paths if not path.is_furniture and path.tag not in HEADINGS and path.fused_ratios()]
+    runs = (path for path in prose if path.tag == "p" and path.weight == 1 and path.blocks > 2 * len(path.containers))
+    return sum(path.blocks for path in prose if path.in_article) <= any(runs)
+
+
 def _fused(paths: list[_Path], title: _Path | None) -> dict[_Path, float]:
     """Each path's own score. If there is prose in an article or beside the title, the other paths count less."""
     scores = {path: 0.0 if path.is_beside(title) else path.fused_ratios() for path in paths}
-    story = {title.parent} if title else set()
-    for path in paths:
-        if path.parent in story:
-            story.add(path)
-    if paths[0] not in story:
-        scores |= _continuations({path: scores[path] for path in paths if path in story and scores[path]})
-    favoured = story | {path for path in paths if path.in_article}
-    if any(scores[path] and path.tag not in HEADINGS for path in favoured):
-        return {path: score if path in favoured else score * _OUTSIDE_ARTICLE for path, score in scores.items()}
+    story = _below({title.parent} if title else set(), paths) | {path for path in paths if path.in_article}
+    if any(scores[path] and not path.is_furniture and path.tag not in HEADINGS for path in story):
+        scores = {path: score if path in story else score * _OUTSIDE_ARTICLE for path, score in scores.items()}
+
+    best = max(scores, key=scores.get)
+    around = story if best in story and paths[0] not in story else _below({best.parent}, paths)
+    for path in around.intersection(scores):
+        if scores[path] and not path.is_furniture and path.tag in ("div", "p"):
+            scores[path] = max(scores[path], scores[best] * _likeness(path, best, is_in_story=paths[0] not in around))
     return scores
 
 
-def _continuations(story: dict[_Path, float]) -> dict[_Path, float]:
-    """Scores for a lead, or for the part after an advert: few blocks, but as long as those on the story's best path."""
-    best = max(story, key=story.get, default=None)
-    return {
-        path: max(score, story[best] * _INWARD * min(1.0, path.text_per_block / best.text_per_block))
-        for path, score in story.items()
-        if len(path.containers) == 1 and path.tag in ("div", "p")
-    }
+def _below(tops: set[_Path | None], paths: list[_Path]) -> set[_Path]:
+    for path in paths:
+        if path.parent in tops:
+            tops.add(path)
+    return tops
 
 
-def _smoothed(scores: dict[_Path, float]) -> dict[_Path, float]:
-    """Let scores spread along the tree of paths: freely within running text, and damped across divisions."""
+def _likeness(path: _Path, best: _Path, is_in_story: bool) -> float:
+    """How far a section, a lead or the part after an advert continues the best path, though it has few blocks.
+
+    Its blocks must be about as long as those, or nearly half as long if it is a section with a heading.
+    """
+    ratio, section = min(1.0, path.text_per_block * best.length / best.squared_lengths), path.parent
+    if path.tag == "p" and section.has_heading and (is_in_story or section.tag == "section"):
+        made_alike = best.parent and (section.parent, section.classes) == (best.parent.parent, best.parent.classes)
+        if made_alike and section.tag == best.parent.tag == "section":
+            return 1.0
+        if len(path.containers) == 1 or section.tag == "section":
+            return min(1.0, _HEADED * ratio)
+    return min(1.0, path.weight / best.weight) * ratio**3 if is_in_story and len(path.containers) == 1 else 0.0
 
-    def is_free(path: _Path) -> bool:
-        return path.tag in PROSE_TAGS or path.parent.in_article
 
-    below_root = list(scores)[1:]
+def _smoothed(scores: dict[_Path, float]) -> dict[_Path, float]:
+    """Let scores spread along the tree of paths: freely within running text, and damped across divisions.
+
+    A division that is set apart and has prose of its own gets nothing, so an advert or a comment has to stand alone.
+    """
+    below_root, with_prose = list(scores)[1:], set()
     for path in reversed(below_root):
-        scores[path.parent] = max(scores[path.parent], scores[path] * (1 if is_free(path) else _OUTWARD))
+        is_free = path.tag in PROSE_TAGS or path.parent.in_article
+        scores[path.parent] = max(scores[path.parent], scores[path] * (1 if is_free else _OUTWARD))
+        is_shown = path.tag in _EXHIBITS or (path.tag in _LISTS and path.parent.tag == "section")
+        if not is_shown and (path.blocks or path in with_prose):
+            with_prose |= {path, path.parent}
+    shown = _below({path for path in below_root if path.in_article and path.tag in _EXHIBITS}, below_root)
     for path in below_root:
-        scores[path] = max(scores[path], scores[path.parent] * (1 if is_free(path) else _INWARD))
+        if path.own_weight <= NAMED:
+            share = path.own_weight
+        elif path.tag in PROSE_TAGS or path in shown or (path.parent.in_article and path not in with_prose):
+            share = 1.0
+        elif path.is_set_apart and path in with_prose and path.tag != "td" and path.parent.tag not in PROSE_TAGS:
+            share = 0.0
+        else:
+            share = 1.0 if path.parent.in_article and path.tag != "div" else _INWARD
+        scores[path] = max(scores[path], scores[path.parent] * share)
     return scores
 
 

@@ -1,13 +1,12 @@
-"""What a page's markup says about its parts before any text is weighed: its furniture and its title."""
+"""What a page's markup says about its parts: a prior weight for each, and which is the title."""
 
 from collections import Counter
-from collections.abc import Iterable
 from typing import NamedTuple
 
 from gustline.llm.html_blocks import HEADINGS, INSERT_NAMES, Block, Element
 
-# Tags, and words in a class, id or role, that mark page furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+# Tags that HTML defines as page furniture, and words in a class, id or role that suggest it.
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_NAMES = INSERT_NAMES | frozenset(
     "alert alertdialog banner breadcrumb breadcrumbs byline comment comments complementary contentinfo copyright "
     "dialog disclaimer footer gdpr header login logo masthead menu modal nav navbar navigation newsletter notice "
@@ -16,12 +15,28 @@ _FURNITURE_NAMES = INSERT_NAMES | frozenset(
 )
 # Words that make a header the article's own rather than the site's.
 _STORY_NAMES = frozenset("article entry post story".split())
+# Words for the text of something, and others that say only where a part of a page is or what it is made of.
+_TEXT_NAMES = frozenset("body content text".split())
+_LAYOUT_NAMES = _STORY_NAMES | _TEXT_NAMES | frozenset(
+    "area articles bar block bottom box button buttons col column container form global icons inner item items left "
+    "link links list main outer page panel posts primary reader right secondary section side site slot stories this "
+    "thread top unit user wrap wrapper".split()
+)
+
+# The weight of what is named as furniture outright, like `share-buttons`, and of what only has such a word in its name,
+# like `market-share`. Even the former is selected if its text is that much better than any other.
+NAMED, HINTED = 0.005, 0.3
+
+_SENTENCE_LENGTH = 80
 
 
 class Layout(NamedTuple):
-    """`towards_title` leads from each element around the `title` to its child that holds the title."""
+    """`weights` has the elements that weigh less than 1, which goes for all inside them too.
+
+    `towards_title` leads from each element around the `title` to its child that holds the title.
+    """
 
-    furniture: set[Element]
+    weights: dict[Element, float]
     title: Element | None
     towards_title: dict[Element, Element]
 
@@ -38,7 +53,8 @@ def find_layout(elements: list[Element], blocks: list[Block]) -> Layout:
     article_of: dict[Element, Element | None] = {elements[0]: None}
     for element in elements[1:]:
         article_of[element] = element if element.tag == "article" else article_of[element.parent]
-    furniture = _marked(elements, blocks)
+    weights = _weights(elements, blocks)
+    furniture = _furniture(elements, weights)
 
     in_article, beside = Counter(), Counter()
     for block in blocks:
@@ -49,7 +65,7 @@ def find_layout(elements: list[Element], blocks: list[Block]) -> Layout:
     headlines = (block.element for block in blocks if block.element.tag == "h1" and block.element not in furniture)
     title = max(headlines, key=lambda one: (in_article[article_of[one]], beside[one.parent]), default=None)
     if title is None:
-        return Layout(furniture, None, {})
+        return Layout(weights, None, {})
 
     towards_title, inner = {}, title
     while inner.parent:
@@ -60,40 +76,60 @@ def find_layout(elements: list[Element], blocks: list[Block]) -> Layout:
     if not in_article[article_of[title]]:
         siblings = Counter(one.parent for one in others)
         others = [one for one in others if beside[title.parent] and siblings[one.parent] > 1]
-    return Layout(furniture | _with_descendants(elements, others), title, towards_title)
+    return Layout(weights | dict.fromkeys(others, 0.0), title, towards_title)
 
 
-def _marked(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """What a tag or a name marks as furniture, with all inside it. Only a missing end tag puts `main` there."""
-    wrappers, furniture, in_story = _wrappers(elements, blocks), set(), set()
+def _weights(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
+    """The weights that tags and names give, except to what wraps the page's story."""
+    weights, in_story = {}, set()
     for element in elements[1:]:
-        marks = (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
         if element.tag in ("article", "main") or element.parent in in_story:
             in_story.add(element)
-        if "header" in marks and (element in in_story or (element.names | element.parent.names) & _STORY_NAMES):
-            marks -= {"header"}
-        if element.tag != "main" and (element.parent in furniture or (marks and element not in wrappers)):
+        if (weight := _weight(element, element in in_story)) < 1:
+            weights[element] = weight
+
+    furniture = _furniture(elements, weights)
+    unmarked = [block for block in blocks if block.element not in furniture]
+    prose = [block.plain_length for block in unmarked if block.element.tag not in HEADINGS]
+    has_other_story = len(prose) < len(unmarked) and sum(prose) >= _SENTENCE_LENGTH
+    wrappers = _wrappers(elements, blocks, {"h1", "main"} if has_other_story else {"main", *HEADINGS})
+    return {element: weight for element, weight in weights.items() if element not in wrappers}
+
+
+def _weight(element: Element, in_story: bool) -> float:
+    tags, names = _FURNITURE_TAGS, _FURNITURE_NAMES
+    if not element.labels and element.tag not in tags:
+        return NAMED if element.tag == "form" else 1.0
+    if in_story or (element.names | element.parent.names) & _STORY_NAMES:
+        tags, names = tags - {"header"}, names - {"header"}
+    if element.tag in tags:
+        return 0.0
+    marks = {label for label in element.labels if label & names}
+    if element.tag == "main" or any(label & _STORY_NAMES and label & _TEXT_NAMES for label in element.labels - marks):
+        return 1.0
+    if element.tag == "form" or any(label - names <= _LAYOUT_NAMES for label in marks):
+        return NAMED
+    return HINTED if marks else 1.0
+
+
+def _furniture(elements: list[Element], weights: dict[Element, float]) -> set[Element]:
+    """What is marked as furniture outright, with all inside it. Only a missing end tag puts `main` there."""
+    furniture = set()
+    for element in elements:
+        if element.tag != "main" and (element.parent in furniture or weights.get(element, 1) <= NAMED):
             furniture.add(element)
     return furniture
 
 
-def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
+def _wrappers(elements: list[Element], blocks: list[Block], headlines: set[str]) -> set[Element]:
     """What no name makes furniture: an article with a headline, and a form or division around one and most text."""
-    length = dict.fromkeys(elements, 0)
+    length = dict.fromkeys(elements, 0.0)
     for block in blocks:
-        length[block.element] += len(block.text)
+        length[block.element] += block.plain_length
     titled = set()
     for element in reversed(elements[1:]):
-        length[element.parent] += length[element]
-        if element.tag in ("h1", "main") or element in titled:
+        length[element.parent] += length[element] * (element.tag not in _FURNITURE_TAGS)
+        if element.tag in headlines or element in titled:
             titled.add(element.parent)
     large = {one for one in titled if one.tag in ("div", "form", "section") and length[one] > length[elements[0]] / 2}
     return large | {one for one in titled if one.tag == "article"}
-
-
-def _with_descendants(elements: list[Element], tops: Iterable[Element]) -> set[Element]:
-    inside = set(tops)
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside

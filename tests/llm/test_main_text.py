@@ -68,6 +68,22 @@ MISLEADING = {
     "unclosed menu": f"<nav>{MENU}<main>{BODY}</main>",
     "article named like furniture": f'<article class="comments-open">{BODY}</article><aside>{REMARK * 9}</aside>',
     "anchored heading": BODY.replace("<h2>Prices", '<h2 id="market-share"><a href="#market-share">Prices</a>'),
+    "body named like furniture": f'<div><h1>Storm</h1><div class="entry-content share-enabled">{TEXT}</div></div>',
+    "body with a hint of furniture": f'<h1>Storm</h1><div class="share-enabled">{TEXT}</div><div>Made in 2020</div>',
+    "lesser headline in a wrapper": f'<div class="page right-sidebar"><h2>Storm</h2>{TEXT}</div><div>Since 2020</div>',
+    "lesser headline in a form": f"<header><h1>Site</h1></header><form><div><h2>Storm</h2>{TEXT}</div>{MENU}</form>",
+    "lesser headline and comments": f'<h2>Storm</h2>{TEXT}<div id="comments"><h2>Comments</h2><p>{REMARK * 9}</div>',
+    "body beside the article": f"<nav>{MENU}</nav><article><h1>Storm</h1></article><div>{TEXT}</div><p>Bye</p>",
+}
+for topic in ("market-share", "related-work", "social-impact", "ad-revenue"):
+    MISLEADING[topic] = f"<article>{BODY.replace('<h2>', f'<section id={topic}><h2>')}</section></article>"
+INSERTS = {
+    "advert": f'<div class="werbung">{REMARK}</div>',
+    "advert in a paragraph": '<div id="x7"><p>Buy now, cheap.</p></div>',
+    "comments": f'<section id="kommentare"><h3>Kommentare</h3><p>{REMARK}</p><p>lol</p></section>',
+    "comments in a list": f'<div class="kommentare"><ul><li>{REMARK}<li>lol</ul></div>',
+    "many comments": '<div class="kommentare">' + f'<div class="x7"><p>{REMARK}</p></div>' * 9 + "</div>",
+    "nameless comments": f"<div><div><p>{REMARK}</p></div><div><p>lol</p></div></div>",
 }
 
 
@@ -76,6 +92,41 @@ def test_misleading_or_missing_hints_change_nothing(layout):
     assert main_text(MISLEADING[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize("insert", INSERTS)
+def test_inserts_under_unknown_names_are_told_by_their_ratios(insert, container):
+    for body in BODY + INSERTS[insert], BODY.replace("<h2>", f"{INSERTS[insert]}<h2>"):
+        assert main_text(f"<{container}>{body}</{container}>") == ARTICLE
+        assert len(main_text(f"<{container}>{body}</{container}>", threshold=0.01)) > len(ARTICLE)
+
+
+def test_exhibits_and_short_sections_stay_in_their_article():
+    parts = [
+        '<div class="full"><div class="wide"><table><tr><td class="x">a<td><div class="y">b</div></table></div></div>',
+        '<div class="highlight"><pre>c</pre></div><div class="note"><p>d</p></div>',
+        '<section id="steps"><h2>e</h2><ol><li>f</ol></section><section><section><p>g</section></section>',
+    ]
+    assert main_text(f"<article>{BODY}{''.join(parts)}</article>").split("\n") == [*ARTICLE.split("\n"), *"abcdefg"]
+
+
+def test_enough_prose_overrules_a_name():
+    story = f"<p>{FIRST} {SECOND}" * 40
+    assert main_text(f'<div>Hi</div><div class="sidebar">{story}</div>') == "\n".join([f"{FIRST} {SECOND}"] * 40)
+
+
+@given(st.lists(st.lists(st.lists(st.text("ab,.", min_size=1), min_size=1), min_size=1), min_size=1), st.floats(0.2, 1))
+def test_separate_divisions_are_selected_by_their_plain_ratios(paths, threshold):
+    def score(containers: list[list[str]]) -> float:
+        blocks = sum(containers, [])
+        length, signs = len("".join(blocks)), len(re.findall("[,.]", "".join(blocks)))
+        return (length / len(blocks) * (length / len(containers)) * (1 + signs / len(containers))) ** 0.5
+
+    named = [("k" * number, blocks) for number, containers in enumerate(paths, start=1) for blocks in containers]
+    page = "".join(f'<div class="{name}"><p>{"<p>".join(blocks)}</div>' for name, blocks in named)
+    chosen = [containers for containers in paths if score(containers) >= threshold * max(map(score, paths))]
+    assert main_text(page, threshold).split("\n") == sum(sum(chosen, []), [])
+
+
 def test_a_lead_and_the_part_after_an_advert_belong_to_the_story():
     parts = [SECOND, f"<p>{FIRST}" * 8, "Buy now, cheap.", f"<p>{SECOND}", f"<div><p>{REMARK}</div>" * 3]
     page = "".join(f'<div class="{name}">{part}</div>' for name, part in zip("abcde", parts))
