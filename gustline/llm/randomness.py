@@ -1,10 +1,12 @@
 """A battery of randomness tests for tokens, and false-discovery control over them, as Spark expressions.
 
 Each test asks whether a token could have been drawn symbol by symbol, uniformly, from its encoding's alphabet. A
-small p-value says that it wasn't: the token has structure, as words, names and paths do.
+small p-value says that it wasn't: the token has structure, as words, names and paths do. A large one proves nothing
+about a short token, so its `evidence` also compares how likely chance and a person are to write it.
 """
 
 import math
+import re
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
@@ -23,12 +25,14 @@ class Encoding(NamedTuple):
 
 _BASE62 = digits + ascii_uppercase + ascii_lowercase
 
-# A token has the first encoding that fits. No key is encoded in letters alone, so those are tested as base 62.
+# A token has the first encoding that fits.
 ENCODINGS = (
     Encoding("decimal", "0-9", digits),
     Encoding("hex", "0-9a-f", digits + "abcdef"),
     Encoding("upper hex", "0-9A-F", digits + "ABCDEF"),
-    Encoding("letters", "A-Za-z", _BASE62),
+    Encoding("small letters", "a-z", ascii_lowercase),
+    Encoding("capitals", "A-Z", ascii_uppercase),
+    Encoding("letters", "A-Za-z", ascii_uppercase + ascii_lowercase),
     Encoding("base32", "A-Z2-7", ascii_uppercase + "234567"),
     Encoding("base36", "0-9a-z", digits + ascii_lowercase),
     Encoding("upper base36", "0-9A-Z", digits + ascii_uppercase),
@@ -40,18 +44,26 @@ ENCODINGS = (
 
 _CLASSES = (digits, ascii_uppercase, ascii_lowercase, "+/-_")
 
+# How people write. The rough frequencies of the letters from a to z in western European languages, in thousandths:
+_LETTER_RATES = (83, 16, 32, 45, 146, 14, 19, 31, 69, 4, 6, 45, 28, 76, 61, 19, 6, 66, 74, 68, 40, 12, 11, 2, 8, 5)
+# Of the digits, as dates and counters have them:
+_DIGIT_RATES = tuple(1 / (digit + 2) for digit in range(10))
+# The chance that a symbol is of the class of the one before it. After a capital, both cases are equally likely.
+_SAME_CLASS = 0.7
+
 # A token's `surprise` is -log(p) in steps of this size, rounded down, so that a corpus's p-values fit a histogram.
 _SURPRISE_STEP = 0.125
 _LEAST_P = 1e-30
 
 
 def assess(tokens: Column) -> Column:
-    """Add `stratum` and `surprise` to every struct of an array, for the string in its field `value`.
+    """Add `stratum`, `surprise`, `bits` and `evidence` to every struct of an array, for the string in its `value`.
 
     The stratum is the encoding and a class of lengths, since the tests' power depends on both. The surprise combines
-    the four p-values by Simes's rule, which allows for their dependence.
+    the four p-values by Simes's rule, which allows for their dependence. A random token of that encoding and length
+    holds so many `bits`, and `evidence` is how many more it takes to spell this one as something that a person wrote.
     """
-    for step in (_with_encoding, _with_symbols, _with_p_values, _with_verdict):
+    for step in (_with_encoding, _with_symbols, _with_evidence, _with_p_values, _with_verdict):
         tokens = F.transform(tokens, step)
     return tokens
 
@@ -82,6 +94,31 @@ def _with_symbols(token: Column) -> Column:
     return token.withField("symbols", F.transform(characters, lambda one: F.position(one, token.encoding["all"]) - 1))
 
 
+def _with_evidence(token: Column) -> Column:
+    value, alphabet, n = token.value, token.encoding["all"], F.length(token.value)
+
+    def outside(text: Column, symbols: str) -> Column:
+        return F.length(F.translate(text, symbols, ""))
+
+    rates = (_DIGIT_RATES, _LETTER_RATES, _LETTER_RATES)
+    costs = F.lit([math.log2(sum(own) / rate) for own in rates for rate in own])
+    sign_cost = F.log2(outside(alphabet, _BASE62))
+
+    def add_symbol(total: Column, symbol: Column) -> Column:
+        return total + F.coalesce(F.get(costs, F.position(symbol, F.lit(_BASE62)) - 1), sign_cost)
+
+    classes = sum((outside(alphabet, members) < F.length(alphabet)).cast("int") for members in _CLASSES)
+    same, other = F.lit(_SAME_CLASS), (1 - _SAME_CLASS) / (classes - 1)
+    changes = F.regexp_count(value, F.lit("|".join(f"[{re.escape(members)}]+" for members in _CLASSES))) - 1
+    upper, lower = (F.regexp_count(value, F.lit(f"[A-Z](?=[{case}])")) for case in ("A-Z", "a-z"))
+    evened = upper * F.log2(same) + lower * F.log2(other) - (upper + lower) * F.log2((same + other) / 2)
+    order = F.log2(classes) - changes * F.log2(other) - (n - 1 - changes) * F.log2(same)
+    order += F.when(alphabet.contains("z"), evened).otherwise(0)
+    written = F.aggregate(F.split(value, ""), F.when(classes > 1, order).otherwise(0.0), add_symbol)
+    bits = n * F.log2(F.length(alphabet))
+    return token.withField("bits", bits).withField("evidence", written - bits)
+
+
 def _with_p_values(token: Column) -> Column:
     alphabet = token.encoding["all"]
     size = F.length(alphabet).cast("double")

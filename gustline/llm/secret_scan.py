@@ -1,7 +1,8 @@
 """Finding passwords, keys and tokens in texts, with built-in Spark functions only.
 
 Three patterns find secrets of known forms. Any other long token is a secret if it is too random to be anything
-else, which the tests of `randomness` decide against all tokens of the corpus that have its encoding and length.
+else: the tests of `randomness` find no structure in it, judged against all tokens of the corpus that have its encoding
+and length, and chance explains it clearly better than writing does.
 """
 
 from typing import NamedTuple
@@ -36,6 +37,9 @@ KINDS = (*(form.kind for form in KNOWN_FORMS), RANDOM)
 _TOKEN_SYMBOL = "[A-Za-z0-9+/_-]"
 _SUM_BLOCK = 256
 
+# No key holds fewer bits than this, and a token must be 16 times likelier to be drawn than to be written.
+_MIN_KEY_BITS, _MIN_EVIDENCE_BITS = 80, 4
+
 
 def scan_secrets(docs: DataFrame, min_token_length: int = 20, false_discovery_rate: float = 0.01) -> DataFrame:
     """One row per input row: `doc_id` and `spans`, an array of `kind`, `start` and `end` by start and then `KINDS`.
@@ -43,7 +47,7 @@ def scan_secrets(docs: DataFrame, min_token_length: int = 20, false_discovery_ra
     Positions count code points from 0, and the end is exclusive. Spans of known forms may overlap each other; a
     `random` token is left out if one of them contains it. Of the distinct tokens dismissed as not random, about
     `false_discovery_rate` at most are in truth random. Null and empty texts have no spans. No secret is ever stored
-    or shuffled, only its position and a hash.
+    or shuffled, only its position and a hash. A long text is searched whole, once for each pattern.
     """
     if min_token_length < 2:
         raise ValueError("a token needs two symbols to be tested")
@@ -61,7 +65,12 @@ def scan_secrets(docs: DataFrame, min_token_length: int = 20, false_discovery_ra
     distinct = found.select(F.inline("tokens")).select("value", "stratum", "surprise").distinct()
     thresholds = dismissal_thresholds(distinct, false_discovery_rate).collect()
     threshold = F.create_map(*(F.lit(cell) for row in thresholds for cell in row)).cast("map<string, bigint>")
-    random = F.filter("tokens", lambda span: F.coalesce(span.surprise < threshold[span.stratum], F.lit(True)))
+
+    def is_random(token: Column) -> Column:
+        is_unstructured = F.coalesce(token.surprise < threshold[token.stratum], F.lit(True))
+        return is_unstructured & (token.bits >= _MIN_KEY_BITS) & (token.evidence >= _MIN_EVIDENCE_BITS)
+
+    random = F.filter("tokens", is_random)
     return found.select("doc_id", _in_order(F.concat(*known, _outside(random, known))).alias("spans"))
 
 
