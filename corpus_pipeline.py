@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept, and the folder with the other tables. Its result is stored
 before the next begins, so a lost executor costs part of one stage at most.
 
+All stages read texts whole, however long, and take a null text for an empty one. An empty table stays empty, and all
+but the last carry any further columns along, whatever their names.
+
 `python corpus_pipeline.py <folder> <output>` also writes the documents into their shards.
 """
 
@@ -22,27 +25,43 @@ from gustline.storage.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the labelled documents rejects."""
+    """Drop what a classifier trained on the labelled documents rejects.
+
+    Equal texts, empty ones too, get one verdict whatever their ids. Without any usable label, all documents stay.
+    """
     return fit_quality_classifier(docs, read_table(spark, sf_dir, "labels")).keep(docs, MIN_QUALITY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: that with the least id.
+
+    A repeated row stays once, and all texts without words are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    Rows are judged by their text, so repeats go together and other texts under their id stay. An empty text or item
+    matches nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words."""
+    """Drop and repeat documents until each source has its share of the words.
+
+    Null is a source like any other. Texts without words go, each repeat of a row counts, and a seed breaks ties.
+    """
     return mix_documents(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row of the mix its shard and slot."""
+    """Give every row of the mix its shard and slot.
+
+    Repeats, and rows without an id, share a shard if the balance allows, but never a slot.
+    """
     return shard_listing(docs)
 
 
