@@ -29,7 +29,7 @@ from gustline.storage.editions import Editions
 from gustline.storage.folder import Folder
 
 # Writers buffer a row group and readers decode up to one at a time, so rows of many weights need small groups.
-_ROW_GROUP_BYTES = 8 << 20
+_PARQUET_OPTIONS = {"parquet.block.size": 2 << 20, "parquet.enable.dictionary": False}
 
 _FEATURE_SETS_FILE = "feature_sets.json"
 
@@ -69,7 +69,7 @@ class DeployedModels:
             "model_layers": conform(self.layers, MODEL_LAYERS),
             **records,
         }
-        writers = {name: rows.write.option("parquet.block.size", _ROW_GROUP_BYTES) for name, rows in tables.items()}
+        writers = {name: rows.write.options(**_PARQUET_OPTIONS) for name, rows in tables.items()}
         with deployments(spark, folder).new() as edition:
             map_concurrently(spark, lambda name: writers[name].parquet(f"{edition}/{name}.parquet"), writers)
             Folder(spark, edition).publish(_FEATURE_SETS_FILE, json.dumps(dict(self.feature_sets)).encode())

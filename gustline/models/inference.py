@@ -5,6 +5,7 @@ lane's task receives one sorted stream: its times' partial sums, and then the zo
 signals of its times and one layer, and no weight passes through the coordinating process.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -16,15 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustline.models.network import as_matrix, elu, has_elu
-from gustline.models.products import (
-    block_count,
-    checked_matrix,
-    each_block,
-    hashed,
-    partial_products,
-    runs_of,
-    zone_block,
-)
+from gustline.models.products import checked_matrix, each_block, hashed, partial_products, runs_of, zone_block
 from gustline.schemas import DOUBLE, TEXT, schema
 
 # A lane's signals take this much: seven months of quarter-hours at 1,600 units, for which the layers are sent once.
@@ -34,6 +27,9 @@ LANE_BYTES = 256 << 20
 _KEY_BYTES = 256
 _BATCH_TIMES = 1024
 
+# Sending a task a layer takes about as long as passing this many times through it.
+_LEAST_TIMES = 2048
+
 # The partial sums travel as the rows of a layer that comes before all others.
 _SUMS = 0
 
@@ -51,8 +47,7 @@ def network_forecasts(
     `features` and `layers` are the tables of the zones in `sizes`, which counts their inputs and each layer's units.
     Sums are always added in the same order, so a task that is run again gives the same digits.
     """
-    zones, widest = list(sizes), max(max(own[1:]) for own in sizes.values())
-    lanes = block_count(cells.sparkSession, times, max(1, LANE_BYTES // (8 * widest + _KEY_BYTES)), len(zones))
+    zones, lanes = list(sizes), _lane_count(times, sizes, cells.sparkSession.sparkContext.defaultParallelism)
     result = StructType([*cells.select(*keys).schema, *schema(zone=TEXT, forecast=DOUBLE)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +73,13 @@ def network_forecasts(
     return ordered.mapInArrow(run, result)
 
 
+def _lane_count(times: int, sizes: Mapping[str, Sequence[int]], cores: int) -> int:
+    """As many lanes per zone as the signals' size calls for, and more for idle cores if there is work enough."""
+    widest = max(max(own[1:]) for own in sizes.values())
+    for_memory = math.ceil(times * (8 * widest + _KEY_BYTES) / LANE_BYTES)
+    return max(1, for_memory, min(math.ceil(cores / len(sizes)), times // _LEAST_TIMES))
+
+
 def _added_up(parts: Iterable[pa.RecordBatch], keys: Sequence[str]) -> tuple[pa.Table, list[np.ndarray]]:
     """The keys of a lane's times, and the totals of their partial sums in batches. Parts are added as they come."""
     totals: dict[tuple, np.ndarray] = {}

@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,9 +24,6 @@ from gustline.schemas import INT, TEXT, VECTOR, schema
 TILE_TIMES = 1024
 TILE_FEATURES = 2048
 
-# Sending a task some weights takes about as long as multiplying this many times with them.
-_LEAST_TIMES = 512
-
 
 def partial_products(
     cells: DataFrame, weights: DataFrame, keys: Sequence[str], times: int, sizes: Mapping[str, Sequence[int]]
@@ -37,7 +34,7 @@ def partial_products(
     numbers of features and units. A missing cell adds nothing, and a null one makes all sums of its time NaN.
     """
     zones = list(sizes)
-    time_blocks = block_count(cells.sparkSession, times, TILE_TIMES, len(zones))
+    time_blocks = max(1, math.ceil(times / TILE_TIMES))
     parts = math.ceil(max(own[0] for own in sizes.values()) / TILE_FEATURES)
 
     def tile(time_block: Column) -> Column:
@@ -63,12 +60,6 @@ def partial_products(
     return tiles.repartitionById(len(zones) * time_blocks * parts, "tile").mapInArrow(multiply, result)
 
 
-def block_count(spark: SparkSession, times: int, most: int, zones: int) -> int:
-    """Into how many blocks to cut each zone's times: enough for none to have over `most`, and more for idle cores."""
-    for_cores = min(math.ceil(spark.sparkContext.defaultParallelism / zones), times // _LEAST_TIMES)
-    return max(1, math.ceil(times / most), for_cores)
-
-
 def hashed(keys: Sequence[str], blocks: int) -> Column:
     """The block that a row falls into. Hashing fills them evenly, wherever the times have gaps."""
     return F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")

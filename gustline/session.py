@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # No result depends on these: the library works in any session and any time zone.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # A stream's batch runs more stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Rows of weights are wide, and a task holds each batch on its way to Python several times over.
+    ARROW_BATCH_BYTES: "8m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
