@@ -45,17 +45,17 @@ def partial_products(
             return
         rows = pa.Table.from_batches(batches)
         block, part = divmod(rows["tile"][0].as_py(), parts)
-        zone, has_weights = zones[block // time_blocks], rows["weights"].is_valid()
-        own = rows.filter(has_weights).sort_by("feature")
-        times, values = _dense(rows.filter(pc.invert(has_weights)), keys, own["feature"])
+        zone, own = zones[block // time_blocks], rows.filter(pc.field("block").is_valid()).sort_by("feature")
+        times, values = _dense(rows.filter(pc.field("block").is_null()), keys, own["feature"])
         sums = as_vectors(values @ checked_matrix(own["weights"], sizes[zone][1], f"layer 1 of {zone}"))
         labels = pa.repeat(zone, len(sums)), np.full(len(sums), part, np.int32)
         yield from pa.table([*times.columns, *labels, sums], [*keys, "zone", "part", "sums"]).to_batches()
 
-    copies = weights.withColumn("time_block", each_block(time_blocks))
-    tiles = cells.select(tile(hashed(keys, time_blocks)), *keys, "feature", "value").unionByName(
-        copies.select(tile(F.col("time_block")), "feature", "weights"), allowMissingColumns=True
-    )
+    # Cells get empty weights rather than none: converting a run of null arrays to Arrow takes quadratic time.
+    cell_rows = cells.select(tile(hashed(keys, time_blocks)), *keys, "feature", "value", F.array().alias("weights"))
+    copies = weights.withColumn("block", each_block(time_blocks))
+    copies = copies.select(tile(F.col("block")), "block", "feature", "weights")
+    tiles = cell_rows.unionByName(copies, allowMissingColumns=True)
     result = StructType([*cells.select(*keys).schema, *schema(zone=TEXT, part=INT, sums=VECTOR)])
     return tiles.repartitionById(len(zones) * time_blocks * parts, "tile").mapInArrow(multiply, result)
 
