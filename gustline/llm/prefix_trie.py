@@ -72,7 +72,7 @@ def number_turns(conversations: DataFrame) -> DataFrame:
 
     Turns go by `turn`, null first, and then by role and text. A null role or text is an empty one, and a repeated row
     is a repeated turn. A row without a `conv_id` is in no conversation. A text of any length is reduced to its id where
-    it is read; only those that have to break a tie are shuffled.
+    it is read. Unless ties are too many to broadcast, only the texts that have to break one are shuffled.
     """
     rows = conversations.where(F.col("conv_id").isNotNull()).select(
         F.struct("conv_id", "turn").alias("place"), whole_text("role").alias("role"), whole_text().alias("text")
