@@ -21,6 +21,7 @@ from gustline.models.examples import Examples
 from gustline.models.inference import network_forecasts
 from gustline.models.network import BrokenNetwork, Layer, Network, as_matrix
 from gustline.models.outputs import network_output
+from gustline.models.products import FEW_UNITS, partial_products, summed_products
 from gustline.models.transfer import gather_by_zone
 from gustline.operators.ordering import number_within
 from gustline.schemas import FORECAST_COLUMNS, MODEL_FEATURES, MODEL_LAYERS, ZONES, conform
@@ -102,21 +103,16 @@ class DeployedModels:
 
     def forecast(self, series: ModelInput) -> DataFrame:
         """Each `zone`'s `forecast` in MW at every `ts` of the series; null where an input is unknown."""
-
-        def inputs() -> DataFrame:
-            scalers = self.features.drop("weights")
-            parts = [
-                series.inputs(scalers.where(F.col("zone").isin(zones)), feature_set).drop("filled")
-                for feature_set in FeatureSet
-                if (zones := [zone for zone in ZONES if self.feature_set(zone) == feature_set])
-            ]
-            return reduce(DataFrame.union, parts)
-
-        cells, times, sizes = run_concurrently(self.features.sparkSession, inputs, series.time_count, self.sizes)
+        keys, columns = [*series.by, "ts"], [*series.by, "zone", "ts", "forecast"]
+        times, sizes = run_concurrently(self.features.sparkSession, series.time_count, self.sizes)
+        features, layers = (rows.where(F.col("zone").isin(*sizes)) for rows in (self.features, self.layers))
         if not sizes:
-            return cells.select(*series.by, "zone", "ts", F.col("value").alias("forecast")).limit(0)
-        tables = (rows.where(F.col("zone").isin(*sizes)) for rows in (cells, self.features, self.layers))
-        return network_forecasts(*tables, [*series.by, "ts"], times, sizes).select(*series.by, "zone", "ts", "forecast")
+            return self._inputs(series, features).withColumnRenamed("value", "forecast").select(columns)
+        if max(own[1] for own in sizes.values()) <= FEW_UNITS:
+            sums = summed_products(self._inputs(series, features), keys)
+        else:
+            sums = partial_products(self._inputs(series, features.drop("weights")), features, keys, times, sizes)
+        return network_forecasts(sums, layers, keys, times, sizes).select(columns)
 
     def predict(self, examples: Examples, name: str) -> DataFrame:
         """The examples' labels, each with the output of its zone's model in a column of that name."""
@@ -141,6 +137,15 @@ class DeployedModels:
         both = self.features.drop("mean", "std").unionByName(self.layers, allowMissingColumns=True)
         return {zone: assemble(rows) for zone, rows in gather_by_zone(both, _weight_bytes())}
 
+    def _inputs(self, series: ModelInput, features: DataFrame) -> DataFrame:
+        """Rows of features at every time, each with the `value` that its zone's model is fed."""
+        parts = [
+            series.inputs(features.where(F.col("zone").isin(zones)), feature_set).drop("filled")
+            for feature_set in FeatureSet
+            if (zones := [zone for zone in ZONES if self.feature_set(zone) == feature_set])
+        ]
+        return reduce(DataFrame.union, parts)
+
 
 def stored_layers(units: pa.Table) -> list[Layer]:
     """One zone's rows of the layer table as weights and biases. The first layer has only its biases."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustline.models.network import as_matrix, elu, has_elu
-from gustline.models.products import checked_matrix, each_block, hashed, partial_products, runs_of, zone_block
+from gustline.models.products import checked_matrix, each_block, hashed, runs_of, zone_block
 from gustline.schemas import DOUBLE, TEXT, schema
 
 # A lane's signals take this much: seven months of quarter-hours at 1,600 units, for which the layers are sent once.
@@ -35,20 +35,15 @@ _SUMS = 0
 
 
 def network_forecasts(
-    cells: DataFrame,
-    features: DataFrame,
-    layers: DataFrame,
-    keys: Sequence[str],
-    times: int,
-    sizes: Mapping[str, Sequence[int]],
+    sums: DataFrame, layers: DataFrame, keys: Sequence[str], times: int, sizes: Mapping[str, Sequence[int]]
 ) -> DataFrame:
-    """The `forecast` of each `zone`'s network at every time of its input cells; null if one of them is.
+    """The `forecast` of each `zone`'s network at every time of its first layer's `sums`; null if these are NaN.
 
-    `features` and `layers` are the tables of the zones in `sizes`, which counts their inputs and each layer's units.
-    Sums are always added in the same order, so a task that is run again gives the same digits.
+    `layers` is the table of the zones in `sizes`, which counts their inputs and each layer's units. The parts of the
+    sums are always added in the same order, so a task that is run again gives the same digits.
     """
-    zones, lanes = list(sizes), _lane_count(times, sizes, cells.sparkSession.sparkContext.defaultParallelism)
-    result = StructType([*cells.select(*keys).schema, *schema(zone=TEXT, forecast=DOUBLE)])
+    zones, lanes = list(sizes), _lane_count(times, sizes, sums.sparkSession.sparkContext.defaultParallelism)
+    result = StructType([*sums.select(*keys).schema, *schema(zone=TEXT, forecast=DOUBLE)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_times, signals = None, []
@@ -65,9 +60,9 @@ def network_forecasts(
             columns = *own_times.columns, pa.repeat(zone, len(forecasts)), forecasts
             yield from pa.table(columns, result.names).to_batches()
 
-    sums = partial_products(cells, features, keys, times, sizes).withColumnsRenamed({"part": "unit", "sums": "weights"})
-    sums = sums.withColumns({"block": hashed(keys, lanes), "layer": F.lit(_SUMS)})
-    stream = sums.unionByName(layers.withColumn("block", each_block(lanes)), allowMissingColumns=True)
+    first = sums.withColumnsRenamed({"part": "unit", "sums": "weights"})
+    first = first.withColumns({"block": hashed(keys, lanes), "layer": F.lit(_SUMS)})
+    stream = first.unionByName(layers.withColumn("block", each_block(lanes)), allowMissingColumns=True)
     stream = stream.withColumn("lane", zone_block(zones, lanes, F.col("block"))).drop("zone", "block")
     ordered = stream.repartitionById(len(zones) * lanes, "lane").sortWithinPartitions("layer", "unit", *keys)
     return ordered.mapInArrow(run, result)

@@ -3,6 +3,8 @@
 A zone's inputs are a matrix of times × features, given as cells, and its weights one of features × units. Both grow
 with the stations, so neither is broadcast or gathered. They are cut into **tiles** of a block of times by a block of
 features. A task gets one tile with its features' weights, makes both dense, and multiplies them.
+
+A layer of very few units isn't worth the shuffle of its cells, and is summed where they are made.
 """
 
 import math
@@ -24,6 +26,8 @@ from gustline.schemas import INT, TEXT, VECTOR, schema
 TILE_TIMES = 1024
 TILE_FEATURES = 2048
 
+FEW_UNITS = 8
+
 
 def partial_products(
     cells: DataFrame, weights: DataFrame, keys: Sequence[str], times: int, sizes: Mapping[str, Sequence[int]]
@@ -60,6 +64,13 @@ def partial_products(
     return tiles.repartitionById(len(zones) * time_blocks * parts, "tile").mapInArrow(multiply, result)
 
 
+def summed_products(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `partial_products`, in one part, of cells that come with their `weights` for at most `FEW_UNITS` units."""
+    value = F.coalesce("value", F.lit(math.nan))
+    sums = F.array(*(F.sum(value * F.get("weights", unit)) for unit in range(FEW_UNITS)))
+    return cells.groupBy(*keys, "zone").agg(F.lit(0).alias("part"), F.array_compact(sums).alias("sums"))
+
+
 def hashed(keys: Sequence[str], blocks: int) -> Column:
     """The block that a row falls into. Hashing fills them evenly, wherever the times have gaps."""
     return F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
