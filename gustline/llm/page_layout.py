@@ -80,7 +80,10 @@ def find_layout(elements: list[Element], blocks: list[Block]) -> Layout:
 
 
 def _weights(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
-    """The weights that tags and names give, except to what wraps the page's story."""
+    """The weights that tags and names give, except to what wraps the page's story.
+
+    If the page has a story outside all furniture, a name counts twice, or a thousand comments would outweigh it.
+    """
     weights, in_story = {}, set()
     for element in elements[1:]:
         if element.tag in ("article", "main") or element.parent in in_story:
@@ -93,7 +96,8 @@ def _weights(elements: list[Element], blocks: list[Block]) -> dict[Element, floa
     prose = [block.plain_length for block in unmarked if block.element.tag not in HEADINGS]
     has_other_story = len(prose) < len(unmarked) and sum(prose) >= _SENTENCE_LENGTH
     wrappers = _wrappers(elements, blocks, {"h1", "main"} if has_other_story else {"main", *HEADINGS})
-    return {element: weight for element, weight in weights.items() if element not in wrappers}
+    doubled = {NAMED: NAMED**2} if has_other_story else {}
+    return {element: doubled.get(weight, weight) for element, weight in weights.items() if element not in wrappers}
 
 
 def _weight(element: Element, in_story: bool) -> float:

@@ -73,6 +73,7 @@ MISLEADING = {
     "lesser headline in a wrapper": f'<div class="page right-sidebar"><h2>Storm</h2>{TEXT}</div><div>Since 2020</div>',
     "lesser headline in a form": f"<header><h1>Site</h1></header><form><div><h2>Storm</h2>{TEXT}</div>{MENU}</form>",
     "lesser headline and comments": f'<h2>Storm</h2>{TEXT}<div id="comments"><h2>Comments</h2><p>{REMARK * 9}</div>',
+    "a thousand comments": f'<article>{BODY}<div id="comments">' + f"<p>{REMARK}" * 1000,
     "body beside the article": f"<nav>{MENU}</nav><article><h1>Storm</h1></article><div>{TEXT}</div><p>Bye</p>",
 }
 for topic in ("market-share", "related-work", "social-impact", "ad-revenue"):
