@@ -64,4 +64,5 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = (), r
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    quoted = [f"`{name.replace('`', '``')}`" for name in rows.columns]
+    return spark.read.schema(rows.schema).parquet(path).select(quoted)

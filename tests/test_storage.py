@@ -141,3 +141,8 @@ def test_every_forecast_row_is_stored_as_a_wind_speed_or_refused(spark, odd_ware
     assert {row.reason for row in refused} == {"missing_key", "id_too_long", "speed_out_of_range"}
     assert len(refused) + sandbox.read("wind_speeds").count() == len(read_rows(odd_warehouse, "forecasts"))
     assert not Warehouse(spark, odd_warehouse).has("wind_speeds")
+
+
+def test_stored_rows_may_have_any_column_names(spark):
+    rows = spark.range(1).selectExpr("id AS `a.b`", "id AS `c``d`")
+    assert materialize(rows, "names").columns == ["a.b", "c`d"]
