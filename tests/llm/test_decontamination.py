@@ -176,4 +176,4 @@ def test_a_long_dump_of_the_benchmark_gives_every_item(spark, chance):
     benchmark = frame(spark, "item_id long, text string", list(enumerate(texts)))
     found = find_leaks(documents(spark, [(1, "\n".join(texts))]), benchmark, LeakSearch(radius=4)).collect()
     starts = accumulate((len(text.split()) for text in texts[:-1]), initial=0)
-    assert sorted(found) == [(1, item_id, 1.0, start) for item_id, start in enumerate(starts)]
+    assert sorted(found) == [(1, item_id, 1.0, start, True) for item_id, start in enumerate(starts)]
