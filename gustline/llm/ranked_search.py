@@ -102,7 +102,7 @@ class _Segment:
 
     def __init__(self, rows: pa.Table, scoring: Bm25):
         self.rows, self.wanted = rows, rows.filter(pc.field("weight").is_valid())
-        (self.own,) = rows.filter(pc.field("lengths").is_valid()).to_pylist()
+        (self.own,) = rows.filter(pc.field("term").is_null()).to_pylist()
         norms, self.lists = scoring.norms(self.own["lengths"]), {}
         for term, weight, docs, counts in zip(*self.wanted.select(["term", "weight", "docs", "counts"]).columns):
             docs = docs.values.to_numpy()
@@ -129,7 +129,9 @@ def _per_segment(
     parts = queries.index.segments().withColumn("block", blocks), lookup(queries.index.postings(), wanted, ["term"])
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*parts, *more])
     rows = rows if wave is None else rows.where(F.col("wave") == wave)
-    return rows.groupBy("segment", "block").applyInArrow(apply, columns)
+    # Converting a run of null arrays to Arrow takes quadratic time.
+    arrays = {name: F.coalesce(name, F.array()) for name, kind in rows.dtypes if kind.startswith("array")}
+    return rows.withColumns(arrays).groupBy("segment", "block").applyInArrow(apply, columns)
 
 
 def _columns(rows: pa.Table, *names: str) -> Iterator[tuple]:
@@ -138,7 +140,7 @@ def _columns(rows: pa.Table, *names: str) -> Iterator[tuple]:
 
 def _intersections(head: int, segment: _Segment) -> Iterator[tuple]:
     for term, partners in _columns(segment.wanted, "term", "partners"):
-        for partner in segment.lists.keys() & set(partners or ()):
+        for partner in segment.lists.keys() & set(partners):
             joint_maximum, docs = intersect(segment.lists[term], segment.lists[partner], head)
             yield segment.own["wave"], segment.own["segment"], term, partner, joint_maximum, docs.tolist()
 
