@@ -5,9 +5,9 @@ size is limited by the cluster rather than by one process.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 
 import pyarrow as pa
@@ -20,7 +20,6 @@ from gustline.features.scoring import ModelInput
 from gustline.models.examples import Examples
 from gustline.models.inference import network_forecasts
 from gustline.models.network import BrokenNetwork, Layer, Network, as_matrix
-from gustline.models.outputs import network_output
 from gustline.models.products import FEW_UNITS, partial_products, summed_products
 from gustline.models.transfer import gather_by_zone
 from gustline.operators.ordering import number_within
@@ -103,21 +102,16 @@ class DeployedModels:
 
     def forecast(self, series: ModelInput) -> DataFrame:
         """Each `zone`'s `forecast` in MW at every `ts` of the series; null where an input is unknown."""
-        keys, columns = [*series.by, "ts"], [*series.by, "zone", "ts", "forecast"]
-        times, sizes = run_concurrently(self.features.sparkSession, series.time_count, self.sizes)
-        features, layers = (rows.where(F.col("zone").isin(*sizes)) for rows in (self.features, self.layers))
-        if not sizes:
-            return self._inputs(series, features).withColumnRenamed("value", "forecast").select(columns)
-        if max(own[1] for own in sizes.values()) <= FEW_UNITS:
-            sums = summed_products(self._inputs(series, features), keys)
-        else:
-            sums = partial_products(self._inputs(series, features.drop("weights")), features, keys, times, sizes)
-        return network_forecasts(sums, layers, keys, times, sizes).select(columns)
+        return self._outputs(partial(self._inputs, series), series.time_count, series.by)
 
     def predict(self, examples: Examples, name: str) -> DataFrame:
-        """The examples' labels, each with the output of its zone's model in a column of that name."""
-        output = network_output(self.features.sparkSession, self.networks())
-        return examples.standardized(self.scalers()).select(*examples.labels.columns, output.alias(name))
+        """The examples' labels, each with the output of its zone's model in a column of that name; null without one.
+
+        As in `forecast`, weights and scalers go from their tables to the tasks, and no process holds a whole network.
+        """
+        outputs = self._outputs(examples.standardized_cells, examples.features.rows.count)
+        labelled = examples.labels.join(outputs.withColumnRenamed("forecast", name), ["zone", "ts"], "left")
+        return labelled.select(*examples.labels.columns, name)
 
     def scalers(self) -> DataFrame:
         """The scalers as a model folder keeps them, with each zone's features numbered by name."""
@@ -137,6 +131,21 @@ class DeployedModels:
         both = self.features.drop("mean", "std").unionByName(self.layers, allowMissingColumns=True)
         return {zone: assemble(rows) for zone, rows in gather_by_zone(both, _weight_bytes())}
 
+    def _outputs(
+        self, cells_of: Callable[[DataFrame], DataFrame], time_count: Callable[[], int], by: Sequence[str] = ()
+    ) -> DataFrame:
+        """The `forecast` per `by`, `zone` and `ts`. `cells_of` gives rows of features their `value` at every time."""
+        keys, columns = [*by, "ts"], [*by, "zone", "ts", "forecast"]
+        times, sizes = run_concurrently(self.features.sparkSession, time_count, self.sizes)
+        features, layers = (rows.where(F.col("zone").isin(*sizes)) for rows in (self.features, self.layers))
+        if not sizes:
+            return cells_of(features).withColumnRenamed("value", "forecast").select(columns)
+        if max(own[1] for own in sizes.values()) <= FEW_UNITS:
+            sums = summed_products(cells_of(features), keys)
+        else:
+            sums = partial_products(cells_of(features.drop("weights")), features, keys, times, sizes)
+        return network_forecasts(sums, layers, keys, times, sizes).select(columns)
+
     def _inputs(self, series: ModelInput, features: DataFrame) -> DataFrame:
         """Rows of features at every time, each with the `value` that its zone's model is fed."""
         parts = [

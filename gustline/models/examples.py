@@ -79,6 +79,21 @@ class Examples:
         rows = self.rows().withColumn("checksum", F.xxhash64(*self.labels.columns, "features"))
         return rows.withColumns(scaled_vectors(scalers, self.features.columns))
 
+    def standardized_cells(self, scalers: DataFrame) -> DataFrame:
+        """The long form of `standardized`, by joins alone: rows of scalers at every `ts`, each with its `value`.
+
+        A feature that the examples lack is 0 throughout, and so needs no cells. One per zone still gets them, so that a
+        model has every time even if all its stations are gone.
+        """
+        sources = self.features.columns.selectExpr("series AS feature", "position + 1 AS source")
+        lacking = scalers.join(sources, "feature", "left_anti").groupBy("zone").agg(F.min("feature").alias("feature"))
+        stand_ins = scalers.join(lacking, ["zone", "feature"]).withColumn("source", F.lit(0))
+        after_a_gap = F.concat(F.array(F.lit(None).cast("double")), "values")
+        cells = self.features.rows.select("ts", F.posexplode_outer(after_a_gap).alias("source", "value"))
+        score = finite(F.try_divide(F.col("value") - F.col("mean"), F.col("std")))
+        placed = cells.join(scalers.join(sources, "feature").unionByName(stand_ins), "source")
+        return placed.select(*scalers.columns, "ts", F.coalesce(score, F.lit(0.0)).alias("value"))
+
 
 def _feature_columns(training_set: Matrix) -> Matrix:
     """The wide training set without targets and capacities, and with infinite values taken for missing."""
