@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.llm.text import whole_text, words_in_any_script
+from gustline.llm.text import stored_with_serial, whole_text, words_in_any_script
+from gustline.operators.ordering import number_rows
 
 _HASH_RANGE = 1 << 63
 _PART_SHINGLES = 512
@@ -138,5 +139,51 @@ def merge_fingerprints(parts: DataFrame, keys: Sequence[str], sketches: BottomK
     return merged.select("key.*", *_described(F.col("sketch"), sketches))
 
 
+def fingerprint_parts(parts: DataFrame, keys: Sequence[str], order: str, sketches: BottomK = BottomK()) -> DataFrame:
+    """Per value of `keys`, null included, the `fingerprint` and `n_shingles` of its rows' texts joined by spaces.
+
+    So a text of any length can be kept as pages or turns, and still gets the fingerprint that it would have in one row.
+    It is never put together: each part is sketched where it is read, and only its first and last few words travel, to
+    make the shingles that cross a seam. The parts of one text may fill any number of tasks.
+
+    Parts go by the column `order`, null first, and ties by their first and then their last words. A repeated row is a
+    repeated part, and a null or blank one adds nothing.
+    """
+    reach, words = sketches.shingle_words - 1, F.col("words")
+    rows = parts.select(F.struct(*keys).alias("key"), F.col(order).alias("place"), whole_text().alias("text"))
+    summaries = rows.withColumn("words", words_in_any_script(F.col("text"))).select(
+        "key",
+        "place",
+        F.size(words).alias("n_words"),
+        F.slice(words, 1, reach).alias("head"),
+        F.slice(words, F.greatest(F.size(words) - reach, F.lit(0)) + 1, F.lit(reach)).alias("tail"),
+        F.when(F.size(words) > reach, to_fingerprint(sketches.sketch(F.col("text")))).alias("fingerprint"),
+    )
+    summaries = stored_with_serial(summaries, "part-sketches")
+    seams = _seams(summaries.where("n_words > 0").drop("fingerprint"), reach)
+    seams = seams.select("key", to_fingerprint(sketches.sketch(F.col("text"))).alias("fingerprint"))
+    merged = merge_fingerprints(summaries.select(seams.columns).union(seams), ["key"], sketches)
+    return merged.select("key.*", "fingerprint", "n_shingles")
+
+
+def _seams(parts: DataFrame, reach: int) -> DataFrame:
+    """Per part, the `text` of the shingles that begin in it and end after it, or that of a whole too short for one.
+
+    Every part has a word, so these shingles end within the next `reach` parts. Each part sends its head that many
+    `step`s back, and tells the part after it that it isn't the first.
+    """
+    step, words = F.col("step"), F.col("words")
+    numbered = number_rows(parts, ["key", "place", "head", "tail", "serial"]).rows
+    sent = numbered.withColumn("step", F.explode(F.sequence(F.lit(-1), F.lit(reach))))
+    heads = F.sort_array(F.collect_list(F.when(step > 0, F.struct("step", "head"))))["head"]
+    tail = F.first(F.when(step == 0, F.col("tail")), ignorenulls=True)
+    seams = sent.groupBy("key", F.col("position") - step).agg(
+        F.concat(tail, F.slice(F.flatten(heads), 1, reach)).alias("words"),
+        F.bool_or((step < 0) | ((step == 0) & (F.col("n_words") > reach))).alias("has_words_before"),
+    )
+    seams = seams.where(words.isNotNull() & ((F.size(words) > reach) | ~F.col("has_words_before")))
+    return seams.select("key", F.array_join(words, " ").alias("text"))
+
+
 def _described(sketch: Column, sketches: BottomK) -> tuple[Column, Column]:
     return to_fingerprint(sketch).alias("fingerprint"), sketches.shingle_count(sketch).alias("n_shingles")

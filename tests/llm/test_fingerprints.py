@@ -5,7 +5,14 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from gustline.llm.fingerprints import BottomK, fingerprint_documents, merge_fingerprints, to_fingerprint, to_sketch
+from gustline.llm.fingerprints import (
+    BottomK,
+    fingerprint_documents,
+    fingerprint_parts,
+    merge_fingerprints,
+    to_fingerprint,
+    to_sketch,
+)
 from tests.builders import frame
 from tests.llm.corpus import assert_no_python, documents, prose, with_clashing_columns
 
@@ -84,5 +91,27 @@ def test_merged_parts_have_the_fingerprint_of_their_union(spark, chance):
     assert parts.where(to_fingerprint(to_sketch(F.col("fingerprint"))) != F.col("fingerprint")).isEmpty()
 
 
+@pytest.mark.parametrize("sketches", [BottomK(1000), BottomK(9, 1)], ids=["every shingle", "single words"])
+def test_a_text_in_parts_has_the_fingerprint_of_the_whole(spark, chance, sketches):
+    def part() -> str | None:
+        return prose(chance, chance.randint(1, 9)) if chance.random() < 0.8 else chance.choice([None, "", " \n"])
+
+    texts = {key: [part() for _ in range(chance.randint(1, 7))] for key in range(60)}
+    texts |= {None: [part() for _ in range(150)], 60: [None, ""], 61: ["a", "", "b c"], 62: [*"abcdefg"]}
+    texts |= {63: [prose(chance, 30_000), "the end"]}
+    rows = [(key, at or None, text) for key, own in texts.items() for at, text in enumerate(own)]
+    rows += [(64, 1, text) for text in ("x y z", "a b c", "a b c")]
+    texts[64] = ["a b c", "a b c", "x y z"]
+    chance.shuffle(rows)
+
+    parts = with_clashing_columns(frame(spark, "step long, head long, text string", rows))
+    result = fingerprint_parts(parts, ["step"], "head", sketches)
+    assert_no_python(result)
+    wholes = {key: shingle_hashes(" ".join(filter(None, own)), sketches.shingle_words) for key, own in texts.items()}
+    found = {row.step: row.fingerprint for row in result.collect()}
+    assert found == {key: spelled(hashes, sketches.size) for key, hashes in wholes.items()}
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
+    assert fingerprint_parts(documents(spark, []), ["doc_id"], "doc_id").collect() == []
     assert merge_fingerprints(fingerprint_documents(documents(spark, [])), ["doc_id"]).collect() == []
