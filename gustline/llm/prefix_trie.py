@@ -37,10 +37,16 @@ WHERE get(turns, level - 1) IS NOT NULL OR (block = 0 AND level = 0)
 
 
 class Trie(NamedTuple):
-    """The result of `prefix_trie`: a row for each of the `nodes`, and the `node_id` at which each `conv_id` `ends`."""
+    """The result of `prefix_trie`: a row for each of the `nodes`, and the `node_id` at which each `conv_id` `ends`.
+
+    `overlaps` says how to train on every prefix once. Of a `conv_id`'s `n_turns`, the first `shared_turns`, with
+    `shared_words` in all, also begin a conversation of a lesser id, so they need no loss and no new cache entry. It
+    `owns_leaf` if it is the least to end at a childless node; these conversations alone cover the whole trie.
+    """
 
     nodes: DataFrame
     ends: DataFrame
+    overlaps: DataFrame
 
 
 def prefix_trie(conversations: DataFrame, block_turns: int = BLOCK_TURNS) -> Trie:
@@ -122,7 +128,14 @@ def trie_of_turns(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> Trie:
         "n_leaves",
         (F.col("shared") - others * F.coalesce("parent.words", F.lit(0))).alias("saved_tokens"),
     )
-    return Trie(nodes, members.select("conv_id", _spelled(F.col("end")).alias("node_id")))
+    overlaps = members.select(
+        "conv_id",
+        F.col("length").alias("n_turns"),
+        F.greatest(F.coalesce(F.col("fork") - 1, "length"), F.lit(0)).alias("shared_turns"),
+        F.expr(shared).alias("shared_words"),
+        F.coalesce("owns_leaf", F.lit(False)).alias("owns_leaf"),
+    )
+    return Trie(nodes, members.select("conv_id", _spelled(F.col("end")).alias("node_id")), overlaps)
 
 
 def _turn_columns(width: int) -> list[str]:
