@@ -75,8 +75,9 @@ class Bm25(NamedTuple):
 
 @dataclass(frozen=True)
 class InvertedIndex:
-    """The stored `rows` of an index, and the `scoring` that follows from all its documents."""
+    """The `rows` of the index stored at `path`, and the `scoring` that follows from all its documents."""
 
+    path: str
     rows: DataFrame
     scoring: Bm25
 
@@ -109,7 +110,7 @@ class InvertedIndex:
         """The index that `build` wrote to a folder."""
         rows = spark.read.schema(_ROWS).parquet(path)
         lengths = rows.select(F.explode("lengths").alias("length")).where("length > 0")
-        return cls(rows, Bm25(*lengths.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()))
+        return cls(path, rows, Bm25(*lengths.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()))
 
     def segments(self) -> DataFrame:
         """Per `segment`, the `doc_ids` of its documents in ascending order, and their `lengths` in terms."""

@@ -23,6 +23,7 @@ from gustline.llm.max_score import Pair, Postings, best_documents, intersect
 from gustline.llm.text import readable_text
 from gustline.operators.ordering import number_rows
 from gustline.session import local_rows
+from gustline.storage.editions import Editions
 from gustline.storage.scratch import materialize
 
 BLOCK_QUERIES = 512
@@ -76,12 +77,30 @@ def pair_lists(log: Queries, reach: int = 2, head: int = 4) -> DataFrame:
     return materialize(lists, "pair-lists")
 
 
-def search(queries: Queries, pairs: DataFrame, count: int = 50) -> DataFrame:
+def keep_pair_lists(log: Queries, reach: int = 2, head: int = 4) -> None:
+    """Make the `pair_lists` of a log part of its index, for all later searches and in place of any earlier ones.
+
+    Joint maxima hold only for the segments and weights from which they came, so they lie in that index's own folder. A
+    search sees all of the new lists or none of them.
+    """
+    with _pair_editions(log.index).new() as edition:
+        pair_lists(log, reach, head).write.parquet(edition)
+
+
+def kept_pair_lists(index: InvertedIndex) -> DataFrame:
+    """The pair lists last kept with an index. Without any, a search goes by the maxima of single terms."""
+    spark, edition = index.rows.sparkSession, _pair_editions(index).latest()
+    return spark.read.schema(_PAIRS).parquet(edition) if edition else local_rows(spark, [], StructType.fromDDL(_PAIRS))
+
+
+def search(queries: Queries, pairs: DataFrame | None = None, count: int = 50) -> DataFrame:
     """Each query's `count` best documents that score above 0: `item_id`, `rank` from 1, `doc_id` and `score`.
 
     A score is the sum of the impacts of the query's distinct terms. Equal scores go by ascending id, null last. A query
-    without a known term has no rows, and neither has any if the index is empty. `pairs` are some `pair_lists`.
+    without a known term has no rows, and neither has any if the index is empty. `pairs` are some `pair_lists` of the
+    same index, by default those kept with it.
     """
+    pairs = kept_pair_lists(queries.index) if pairs is None else pairs
     spark = pairs.sparkSession
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
     best = local_rows(spark, [], StructType.fromDDL(f"{_HITS}, rank int"))
@@ -97,6 +116,11 @@ def search(queries: Queries, pairs: DataFrame, count: int = 50) -> DataFrame:
     return best.join(broadcast_if_small(queries.items), "query").select("item_id", "rank", "doc_id", "score")
 
 
+def _pair_editions(index: InvertedIndex) -> Editions:
+    # The underscore keeps Parquet readers from taking these files for rows of the index.
+    return Editions(index.rows.sparkSession, f"{index.path}/_pairs")
+
+
 class _Segment:
     """A task's `rows` of one segment: its `own`, and those of the `wanted` terms, which give the `lists`."""
 

@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from gustline.llm.inverted_index import InvertedIndex
 from gustline.llm.max_score import Pair, Postings, best_documents, intersect, prefix_bounds
 from gustline.llm.queries import BENCHMARK_MATCHES_SQL, benchmark_matches
-from gustline.llm.ranked_search import Queries, pair_lists, rank_documents, search
+from gustline.llm.ranked_search import Queries, keep_pair_lists, kept_pair_lists, pair_lists, rank_documents, search
 from tests.builders import frame
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.stops import stopped_before_publishing
 
 ITEMS = "item_id long, text string"
 IMPACTS = st.lists(st.dictionaries(st.integers(0, 11), st.integers(1, 6), min_size=1), min_size=1, max_size=6)
@@ -103,6 +104,21 @@ def test_a_stored_index_and_its_pairs_serve_other_queries_in_waves(spark, rows,
     assert Counter(map(tuple, found)) == Counter(all_scored(rows, items, 3))
 
 
+def test_pair_lists_are_kept_with_their_index_whole_or_not_at_all(spark, rows, items, tmp_path):
+    built = InvertedIndex.build(documents(spark, rows).coalesce(2), str(tmp_path / "index"))
+    log = Queries.of(built, frame(spark, ITEMS, items[:10]))
+    with stopped_before_publishing("_pairs"):
+        keep_pair_lists(log)
+    assert kept_pair_lists(built).isEmpty()
+    assert Counter(map(tuple, search(log, count=3).collect())) == Counter(all_scored(rows, items[:10], 3))
+
+    keep_pair_lists(log)
+    index = InvertedIndex.open(spark, built.path)
+    assert index.rows.count() == built.rows.count() and not kept_pair_lists(index).isEmpty()
+    found = search(Queries.of(index, frame(spark, ITEMS, items[5:20])), count=3).collect()
+    assert Counter(map(tuple, found)) == Counter(all_scored(rows, items[5:20], 3))
+
+
 @pytest.mark.parametrize("texts, asked", [([None, "!"], ["a"]), (["a", "b"], [])], ids=["no terms", "no queries"])
 def test_nothing_to_rank_gives_no_rows(spark, texts, asked):
     docs, queries = documents(spark, list(enumerate(texts))), frame(spark, ITEMS, list(enumerate(asked)))
