@@ -19,11 +19,15 @@ Layout = Callable[[], dict[str, Column]]
 
 
 class TableSpec(NamedTuple):
-    """A table's declaration. The layout is a function because expressions need a running session."""
+    """A table's declaration. The layout is a function because expressions need a running session.
+
+    A table with `bucket_by` can be created with its partitions split further, by a hash of that column.
+    """
 
     schema: StructType
     layout: Layout = dict
     cluster_by: Sequence[str] = ()
+    bucket_by: str | None = None
 
 
 def _by(*columns: str) -> Layout:
@@ -63,8 +67,8 @@ TABLES = {
     "wind_speeds": TableSpec(schemas.WIND_SPEEDS, _by_day("forecasttime"), ["forecasttime", "time_of_prediction"]),
     "refused_wind_speeds": TableSpec(schemas.REFUSED_WIND_SPEEDS),
     # Results of streams.
-    "hourly_power": TableSpec(schemas.HOURLY_POWER, _by_day("ts"), ["stationid"]),
-    "latest_wind": TableSpec(schemas.LATEST_WIND, _by_day("forecast_timestamp"), ["stationid"]),
+    "hourly_power": TableSpec(schemas.HOURLY_POWER, _by_day("ts"), ["stationid"], bucket_by="stationid"),
+    "latest_wind": TableSpec(schemas.LATEST_WIND, _by_day("forecast_timestamp"), ["stationid"], bucket_by="stationid"),
     "daily_errors": TableSpec(schemas.DAILY_ERRORS, _by_day("utc_date"), ["mapcode"]),
     "run_forecasts": TableSpec(schemas.RUN_FORECASTS, _by_run("run")),
     # What streams remember between batches.

@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.storage.catalog import TABLES
 from gustline.storage.folder import Folder
@@ -14,6 +15,9 @@ from gustline.storage.table import Partition, Table
 # In a sandbox, this file names the warehouse that it was made from.
 _BASE_FILE = "_base"
 
+# In a table's folder, this file has its number of buckets. Without it there is one.
+_BUCKETS_FILE = "_buckets"
+
 _TABLE_NAME = re.compile(r"[^\W_]\w*(\.[^\W_]\w*)*")
 
 PartitionChoice = Callable[[set[Partition]], Iterable[Partition]]
@@ -76,6 +80,14 @@ class Warehouse:
             self.load(name, self._offered(name))
         return self._open(name)
 
+    def declare_buckets(self, name: str, count: Callable[[], int]) -> None:
+        """Have a new table's partitions split into `count` buckets. One that is written or declared keeps its own."""
+        if not TABLES[name].bucket_by:
+            raise ValueError(f"the table {name} has no column to make buckets by")
+        folder = Folder(self.spark, self.folder / self._place(name))
+        if not (self._is_managed(name) or folder.holds(_BUCKETS_FILE)) and (buckets := count()) > 1:
+            folder.publish(_BUCKETS_FILE, str(buckets).encode())
+
     def load(self, name: str, rows: DataFrame) -> None:
         """Create a table, or replace all its rows. Rows that don't fit its schema are refused."""
         self._open(name).overwrite(rows)
@@ -96,8 +108,11 @@ class Warehouse:
         return self.folder.holds(place) and Table(self.spark, self.folder / place, TABLES[name].schema).exists()
 
     def _open(self, name: str) -> Table:
-        spec = TABLES[name]
-        return Table(self.spark, self.folder / self._place(name), spec.schema, spec.layout(), spec.cluster_by)
+        spec, folder = TABLES[name], Folder(self.spark, self.folder / self._place(name))
+        layout = spec.layout()
+        if spec.bucket_by and folder.holds(_BUCKETS_FILE):
+            layout["bucket"] = F.pmod(F.xxhash64(spec.bucket_by), F.lit(int(folder.read(_BUCKETS_FILE))))
+        return Table(self.spark, folder.path, spec.schema, layout, spec.cluster_by)
 
     def _place(self, name: str) -> str:
         return self.names.get(name, name).replace(".", "/")

@@ -1,5 +1,7 @@
 """Tables that are kept current from streams of forecast and market rows, however late the rows come."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +15,18 @@ from gustline.storage.table import BatchId
 from gustline.storage.warehouse import Warehouse
 from gustline.streaming.batches import Schedule, upsert
 
+BUCKET_STATIONS = 1024
+
 
-def start_hourly_power(forecasts: DataFrame, warehouse: str, schedule: Schedule) -> StreamingQuery:
-    """Keep each listed station's mean power per hour in `hourly_power`, from a stream of forecast rows."""
+def start_hourly_power(
+    forecasts: DataFrame, warehouse: str, schedule: Schedule, bucket_stations: int = BUCKET_STATIONS
+) -> StreamingQuery:
+    """Keep each listed station's mean power per hour in `hourly_power`, from a stream of forecast rows.
+
+    A new table gets a bucket for every `bucket_stations` listed stations. A late row rewrites only its bucket's day.
+    """
     tables = Warehouse(forecasts.sparkSession, warehouse)
+    tables.declare_buckets("hourly_power", lambda: _bucket_count(tables, "listed_stations", bucket_stations))
 
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("stationid", "ts").agg(
@@ -35,12 +45,17 @@ def start_hourly_power(forecasts: DataFrame, warehouse: str, schedule: Schedule)
     return schedule.start(power, apply)
 
 
-def start_latest_wind(forecasts: DataFrame, warehouse: str, schedule: Schedule) -> StreamingQuery:
+def start_latest_wind(
+    forecasts: DataFrame, warehouse: str, schedule: Schedule, bucket_stations: int = BUCKET_STATIONS
+) -> StreamingQuery:
     """Keep the newest run's wind for every station and valid time in `latest_wind`.
 
-    Of several rows of that run, the greatest speed wins and then the greatest direction.
+    Of several rows of that run, the greatest speed wins and then the greatest direction. A new table gets a bucket for
+    every `bucket_stations` of the station snapshot, and a late row rewrites only its bucket's day.
     """
-    table = Warehouse(forecasts.sparkSession, warehouse).table("latest_wind")
+    tables = Warehouse(forecasts.sparkSession, warehouse)
+    tables.declare_buckets("latest_wind", lambda: _bucket_count(tables, "stations", bucket_stations))
+    table = tables.table("latest_wind")
     key = ["stationid", "forecast_timestamp"]
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -72,3 +87,7 @@ def start_daily_errors(
         tables.table("daily_errors").replace(days, totals, batch)
 
     return schedule.start(paired_revisions(generation, generation_forecast), apply)
+
+
+def _bucket_count(tables: Warehouse, stations: str, bucket_stations: int) -> int:
+    return math.ceil(tables.read(stations).count() / bucket_stations) if tables.has(stations) else 1
