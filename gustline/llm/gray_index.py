@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from gustline.llm.gray_tree import close_pairs, merge_sets
 from gustline.operators.ordering import number_rows
 from gustline.operators.partitioning import task_count
+from gustline.storage.scratch import materialize
 
 PAGE_SIZE = 2048
 
+# So many consecutive pages form a section, the node above them.
+SECTION_PAGES = 1024
+
 
 def spanning_links(fingerprints: DataFrame, radius: int, page_size: int = PAGE_SIZE) -> DataFrame:
     """Links `a`, `b` that connect exactly those fingerprints which chains of steps within the radius connect.
@@ -80,14 +84,27 @@ def _rearranged(blocks: list[range]) -> Column:
 
 
 def _page_pairs(entries: DataFrame, radius: int) -> DataFrame:
-    """The pages `left` and `right` that hold parts of one cell whose shared bits are within the radius."""
+    """The pages `left` and `right` that hold parts of one cell whose shared bits are within the radius.
+
+    Sections are paired first, by the bits that all their pages share. Pages then meet only within such a pair, and
+    under a section's own key, so a crowded cell is pruned in bulk and what is left of it spreads over tasks.
+    """
     cell = F.expr("shiftrightunsigned(code, free_bits)").alias("cell")
-    keys = ["ordering", "free_bits", "cell"]
-    nodes = entries.groupBy(*keys[:2], cell, "page").agg(F.bit_and("code"), F.bit_and(F.bitwise_not("code")))
-    left, right = (nodes.toDF(*keys, side, f"{side}_ones", f"{side}_zeros") for side in ("left", "right"))
-    differences = F.expr("bit_count(left_ones & right_zeros | left_zeros & right_ones)")
-    close = left.join(right, keys).where((F.col("left") <= F.col("right")) & (differences <= radius))
-    return close.select("ordering", "free_bits", "left", "right").distinct()
+    keys, section = ["ordering", "free_bits", "cell"], F.expr(f"page div {SECTION_PAGES}").alias("section")
+    shared = F.bit_and("code").alias("ones"), F.bit_and(F.bitwise_not("code")).alias("zeros")
+    pages = materialize(entries.groupBy(*keys[:2], cell, section, "page").agg(*shared), "page-nodes")
+    sections = pages.groupBy(*keys, "section").agg(*(F.bit_and(bits).alias(bits) for bits in ("ones", "zeros")))
+
+    def on(side: str, nodes: DataFrame) -> DataFrame:
+        return nodes.toDF(*(name if name in keys else f"{side}_{name}" for name in nodes.columns))
+
+    is_close = F.expr("bit_count(left_ones & right_zeros | left_zeros & right_ones)") <= radius
+    near = on("left", sections).join(on("right", sections), keys).where(is_close).where("left_section <= right_section")
+    pairs = near.select(*keys, "left_section", "right_section")
+    for side in ("left", "right"):
+        pairs = pairs.join(on(side, pages).hint("merge"), [*keys, f"{side}_section"])
+    close = pairs.where(is_close).where("left_page <= right_page")
+    return close.selectExpr(*keys[:2], "left_page AS left", "right_page AS right").distinct()
 
 
 def _search(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
