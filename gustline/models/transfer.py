@@ -1,12 +1,11 @@
 """Moving models between tables, the coordinating process and the executors.
 
-A model grows with the stations. Whatever its size, no broadcast, gathered result or uploaded table is much larger than
-`PIECE_BYTES`: a larger one travels in pieces.
+A model grows with the stations. Whatever its size, no broadcast or gathered result is much larger than `PIECE_BYTES`:
+a larger one travels in pieces.
 """
 
 import math
 from collections.abc import Hashable, Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +13,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from gustline.session import local_rows
-from gustline.storage.scratch import materialize
 
 # One full-size network fits.
 PIECE_BYTES = 512 << 20
 
-# Rows take several times their bytes while they are converted, and some of every zone's wait to be written together.
-_UPLOADS_PER_PIECE = 16
-
 
 class SharedArrays:
     """Flat arrays by name, of which each executor fetches those that it needs, once."""
@@ -63,15 +55,3 @@ def gather_by_zone(rows: DataFrame, row_bytes: Column) -> Iterator[tuple[str, pa
         own, count = rows.where(F.col("zone") == zone), math.ceil(size / PIECE_BYTES)
         piece = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
         yield zone, pa.concat_tables(own.where(piece == number).toArrow() for number in range(count))
-
-
-def upload(spark: SparkSession, rows: Iterable[tuple], row_schema: StructType) -> DataFrame:
-    """A DataFrame of rows that end in an array of weights. Each full piece is stored before the next is made."""
-    stored, pending, size = [], [], 0
-    for row in rows:
-        pending.append(row)
-        size += 8 * len(row[-1])
-        if size >= PIECE_BYTES / _UPLOADS_PER_PIECE:
-            stored.append(materialize(local_rows(spark, pending, row_schema), "weights"))
-            pending, size = [], 0
-    return reduce(DataFrame.union, stored, local_rows(spark, pending, row_schema))
