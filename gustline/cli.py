@@ -19,7 +19,7 @@ from gustline.jobs.backtesting import backtest_retraining, weekly_errors
 from gustline.jobs.cycle import run_cycle
 from gustline.jobs.forecasting import forecast_zones
 from gustline.jobs.releases import deploy_best_features, promote_models
-from gustline.jobs.retraining import run_model_chain, train_models
+from gustline.jobs.retraining import fit_models, run_model_chain
 from gustline.jobs.tables import create_tables, fill_wind_speeds
 from gustline.models.control import FULL_SIZE, TrainingSettings
 from gustline.models.store import ModelStore
@@ -210,7 +210,7 @@ def _direction_sets(spark: SparkSession, args: Args) -> None:
 @_command("train", "training_set", "models", "--zones", *_TRAINING)
 def _train(spark: SparkSession, args: Args) -> None:
     """Train the zones' networks, or resume their training, and show the errors of each fold."""
-    train_models(spark, args.training_set, args.models, args.zones, _training_settings(args))
+    fit_models(spark, args.training_set, args.models, args.zones, _training_settings(args))
     ModelStore(spark, args.models).metrics.read().orderBy("zone", "fold").show()
 
 

@@ -11,6 +11,7 @@ from gustline.models.deployed import DeployedModels
 from gustline.models.descent import Step, take_steps, untrained_network
 from gustline.models.examples import Examples
 from gustline.models.network import Network, as_matrix
+from gustline.models.network_files import SavedNetwork
 from gustline.models.outputs import network_output
 from gustline.models.ridge import fit_ridge
 from gustline.models.splits import is_train, split_at_random
@@ -306,6 +307,14 @@ def test_deployed_tables_hold_the_trained_networks(spark, examples):
         np.testing.assert_array_equal(deployed.parameters, networks[zone].parameters)
 
 
+def test_training_reads_a_zones_network_back_only_when_it_is_asked_for(spark, rows, trained, monkeypatch):
+    loaded, load = [], SavedNetwork.load
+    monkeypatch.setattr(SavedNetwork, "load", lambda saved: loaded.append(saved) or load(saved))
+    networks = train_networks(rows, ModelStore(spark, trained.folder.path), SMALL, folds=[0, 1])
+    assert list(networks) == ZONES and "AMP" in networks and not loaded
+    assert networks["TEN"].sizes == (5, 8, 8, 1) and len(loaded) == 1
+
+
 def test_nothing_is_deployed_after_training_on_no_rows(spark, rows):
     store = ModelStore(spark)
     assert train_networks(rows.limit(0), store, SMALL) == {}
