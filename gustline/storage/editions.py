@@ -18,10 +18,13 @@ class Editions:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
+    def complete(self) -> list[str]:
+        """The paths of all complete editions, from the oldest to the newest."""
+        return [self._folder / marker.partition("/")[0] for marker in self._folder.glob(f"{_NUMBER}/{_COMPLETE}")]
+
     def latest(self) -> str | None:
         """The path of the newest complete edition, if there is one."""
-        complete = self._folder.glob(f"{_NUMBER}/{_COMPLETE}")
-        return self._folder / complete[-1].partition("/")[0] if complete else None
+        return max(self.complete(), default=None)
 
     @contextmanager
     def new(self) -> Iterator[str]:
