@@ -1,7 +1,8 @@
 """An inverted index of a corpus, kept as a Parquet table, and the whole-number BM25 scores of its postings.
 
 The index is partitioned by documents. Each task turns the texts that it reads into **segments** of bounded size, so
-building it shuffles nothing, and a term that every document has is still only a short list in each segment.
+building it shuffles nothing, and a term that every document has is still only a short list in each segment. Postings
+hold counts rather than scores, so documents that come later only add segments.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from gustline.llm.lookups import lookup
 from gustline.llm.text import readable_text
+from gustline.storage.editions import Editions
 from gustline.storage.scratch import materialize, scratch_path
 
 SEGMENT_BYTES = 16 << 20
@@ -32,6 +34,9 @@ _FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in
 # What a document weighs in a segment besides its text, so that empty ones fill it too.
 _DOCUMENT_BYTES = 256
 
+# A segment's number is that of its task, followed by so many bits that count within the task.
+_TASK_BITS = 32
+
 # Each wave of segments is about 2 to the power of this times the size of the next higher one.
 _WAVE_BITS = 4
 
@@ -75,9 +80,10 @@ class Bm25(NamedTuple):
 
 @dataclass(frozen=True)
 class InvertedIndex:
-    """The `rows` of the index stored at `path`, and the `scoring` that follows from all its documents."""
+    """The `rows` of the index at `path` after so many `additions`, and the `scoring` that follows from all of them."""
 
     path: str
+    additions: int
     rows: DataFrame
     scoring: Bm25
 
@@ -88,29 +94,30 @@ class InvertedIndex:
         A repeated row is a document of its own, and so is one without an id. A null text has no terms. A task holds
         about ten times the bytes of a segment, or of a text that is longer than one.
         """
-        spark, row_schema = docs.sparkSession, to_arrow_schema(StructType.fromDDL(_ROWS))
-        path = path or scratch_path(spark, "inverted-index")
-
-        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, texts in enumerate(_segments(batches, segment_bytes)):
-                segment = TaskContext.get().partitionId() << 32 | number
-                wave = (64 - xxhash.xxh64_intdigest(str(segment)).bit_length()) // _WAVE_BITS
-                for given in _inverted(texts):
-                    count = len(next(iter(given.values())))
-                    given |= {"wave": np.full(count, wave), "segment": np.full(count, segment)}
-                    columns = [given.get(field.name, pa.nulls(count, field.type)) for field in row_schema]
-                    yield pa.record_batch(columns, schema=row_schema)
-
-        texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
-        texts.mapInArrow(index, _ROWS).write.parquet(path)
-        return cls.open(spark, path)
+        path = path or scratch_path(docs.sparkSession, "inverted-index")
+        _indexed(docs, segment_bytes, first_task=0).write.parquet(path)
+        return cls.open(docs.sparkSession, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "InvertedIndex":
-        """The index that `build` wrote to a folder."""
-        rows = spark.read.schema(_ROWS).parquet(path)
+        """The index that `build` wrote to a folder, with all that has been added so far."""
+        added = _additions(spark, path).complete()
+        rows = spark.read.schema(_ROWS).parquet(path, *added)
         lengths = rows.select(F.explode("lengths").alias("length")).where("length > 0")
-        return cls(path, rows, Bm25(*lengths.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()))
+        totals = lengths.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+        return cls(path, len(added), rows, Bm25(*totals))
+
+    def add(self, docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> "InvertedIndex":
+        """Store more documents, all or none, and return the index that ranks as if it had been built with them.
+
+        No earlier text is read and no segment rewritten, so this object and its searches still see what they saw. Rows
+        count as in `build`: one whose id is already there is another document. One process may add at a time.
+        """
+        spark = docs.sparkSession
+        last = self.open(spark, self.path).segments().agg(F.max("segment")).first()[0] or 0
+        with _additions(spark, self.path).new() as edition:
+            _indexed(docs, segment_bytes, first_task=(last >> _TASK_BITS) + 1).write.parquet(edition)
+        return self.open(spark, self.path)
 
     def segments(self) -> DataFrame:
         """Per `segment`, the `doc_ids` of its documents in ascending order, and their `lengths` in terms."""
@@ -132,6 +139,28 @@ class InvertedIndex:
         return materialize(weights.where("weight > 0"), "term-weights")
 
 
+def _additions(spark: SparkSession, path: str) -> Editions:
+    # The underscore keeps Parquet readers of the index's folder from meeting additions that aren't complete.
+    return Editions(spark, f"{path}/_added")
+
+
+def _indexed(docs: DataFrame, segment_bytes: int, first_task: int) -> DataFrame:
+    """The rows of the documents' segments, made by tasks that count on from `first_task`."""
+    row_schema = to_arrow_schema(StructType.fromDDL(_ROWS))
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, texts in enumerate(_segments(batches, segment_bytes)):
+            segment = (first_task + TaskContext.get().partitionId()) << _TASK_BITS | number
+            wave = (64 - xxhash.xxh64_intdigest(str(segment)).bit_length()) // _WAVE_BITS
+            for given in _inverted(texts):
+                count = len(next(iter(given.values())))
+                given |= {"wave": np.full(count, wave), "segment": np.full(count, segment)}
+                columns = [given.get(field.name, pa.nulls(count, field.type)) for field in row_schema]
+                yield pa.record_batch(columns, schema=row_schema)
+
+    return docs.select(F.col("doc_id").cast("long"), readable_text().alias("text")).mapInArrow(index, _ROWS)
+
+
 def _segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.Table]:
     """The rows in runs that end with the text that brings them to this size."""
     pending, size = [], 0

@@ -81,7 +81,8 @@ def keep_pair_lists(log: Queries, reach: int = 2, head: int = 4) -> None:
     """Make the `pair_lists` of a log part of its index, for all later searches and in place of any earlier ones.
 
     Joint maxima hold only for the segments and weights from which they came, so they lie in that index's own folder. A
-    search sees all of the new lists or none of them.
+    search sees all of the new lists or none of them. Added documents change the weights, so searches then go without
+    pair lists until these are kept anew.
     """
     with _pair_editions(log.index).new() as edition:
         pair_lists(log, reach, head).write.parquet(edition)
@@ -118,7 +119,7 @@ def search(queries: Queries, pairs: DataFrame | None = None, count: int = 50) ->
 
 def _pair_editions(index: InvertedIndex) -> Editions:
     # The underscore keeps Parquet readers from taking these files for rows of the index.
-    return Editions(index.rows.sparkSession, f"{index.path}/_pairs")
+    return Editions(index.rows.sparkSession, f"{index.path}/_pairs/{index.additions}")
 
 
 class _Segment:

@@ -119,6 +119,25 @@ def test_pair_lists_are_kept_with_their_index_whole_or_not_at_all(spark, rows, i
     assert Counter(map(tuple, found)) == Counter(all_scored(rows, items[5:20], 3))
 
 
+def test_added_documents_are_ranked_as_if_they_had_always_been_there(spark, rows, items, tmp_path):
+    def ranking(index: InvertedIndex) -> Counter:
+        return Counter(map(tuple, search(Queries.of(index, asked), count=3).collect()))
+
+    asked, later = frame(spark, ITEMS, items[:23]), documents(spark, rows[100:]).coalesce(2)
+    first = InvertedIndex.build(documents(spark, rows[:100]).coalesce(2), str(tmp_path / "index"))
+    keep_pair_lists(Queries.of(first, asked))
+    with stopped_before_publishing("_added"):
+        first.add(later)
+    assert InvertedIndex.open(spark, first.path).scoring == first.scoring
+
+    first.add(later)
+    first.add(documents(spark, []))
+    grown = first.add(documents(spark, rows[:2]).coalesce(1))
+    assert kept_pair_lists(grown).isEmpty() and not kept_pair_lists(first).isEmpty()
+    assert ranking(grown) == Counter(all_scored(rows + rows[:2], items[:23], 3))
+    assert ranking(first) == Counter(all_scored(rows[:100], items[:23], 3))
+
+
 @pytest.mark.parametrize("texts, asked", [([None, "!"], ["a"]), (["a", "b"], [])], ids=["no terms", "no queries"])
 def test_nothing_to_rank_gives_no_rows(spark, texts, asked):
     docs, queries = documents(spark, list(enumerate(texts))), frame(spark, ITEMS, list(enumerate(asked)))
