@@ -18,6 +18,7 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) ->
     """How many documents of each positive size to take so that their words come as near the budget as they can.
 
     The search starts from the same share of every size, which keeps the source's blend of long and short documents.
+    Sizes are distinct and may come in any order: among equally near choices, only the seed decides.
     """
     total = int(sizes @ counts)
     if budget >= total:
@@ -32,7 +33,7 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) ->
         taken[index] = min(count, (budget * offered // total - spent) // size)
         spent += size * int(taken[index])
 
-    order = np.random.default_rng(seed).permutation(len(sizes))
+    order = np.random.default_rng(seed).permutation(np.argsort(sizes))
     search = _Balancing(sizes[order].tolist(), taken[order].tolist(), spent - budget)
     for index, spare in enumerate((counts - taken)[order].tolist()):
         search.offer(index, spare)
