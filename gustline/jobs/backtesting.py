@@ -20,11 +20,12 @@ from gustline.functions.numeric import mean_absolute, mean_squared
 from gustline.functions.times import time_literal, week_start
 from gustline.models.examples import Examples
 from gustline.models.ridge import PENALTY, fit_ridges
+from gustline.models.row_space import RowSpace
 from gustline.models.splits import all_for_training
 from gustline.models.store import ModelStore
 from gustline.models.training import scale_for_training
 from gustline.schemas import DOUBLE, GENERATION, LONG, RUN_WEATHER, TEXT, TIME, schema
-from gustline.session import MAX_CONCURRENT_JOBS, local_rows, map_concurrently, run_concurrently
+from gustline.session import MAX_CONCURRENT_JOBS, local_rows, map_concurrently, run_concurrently, small_batches
 from gustline.storage.forecast_history import lead_one_history
 from gustline.storage.scratch import materialize, scratch_scope
 from gustline.storage.table import Table
@@ -108,7 +109,8 @@ def backtest_retraining(
 
     weeks = map_concurrently(spark, lambda origin: _predictions(today, origin, stores[origin]), origins)
     nothing = local_rows(spark, [], PREDICTIONS).withColumn("folder", F.lit(""))
-    rows = materialize(reduce(DataFrame.union, filter(None, weeks), nothing), "backtest")
+    with small_batches(spark):
+        rows = materialize(reduce(DataFrame.union, filter(None, weeks), nothing), "backtest")
 
     error = F.col("prediction") - F.col("label")
     errors = rows.groupBy("zone", "origin", "train_rows", "folder").agg(
@@ -145,11 +147,13 @@ def _refit(knowledge: Knowledge, stores: Mapping[datetime, ModelStore], rules: T
     """Build some origins' training sets side by side, and fit all their zones in the same passes."""
     spark = knowledge.weather.sparkSession
 
-    def scaled(origin: datetime) -> DataFrame:
-        return scale_for_training(knowledge.before(origin).examples(rules).split(all_for_training), stores[origin])
+    def scaled(origin: datetime) -> tuple[DataFrame, RowSpace | None]:
+        examples = knowledge.before(origin).examples(rules).split(all_for_training)
+        own = scale_for_training(examples, stores[origin])
+        return own, stores[origin].row_space(examples, own)
 
-    rows = dict(zip(stores, map_concurrently(spark, scaled, stores)))
-    fitted = fit_ridges(rows)
+    rows, spaces = (dict(zip(stores, each)) for each in zip(*map_concurrently(spark, scaled, stores)))
+    fitted = fit_ridges(rows, spaces=spaces)
 
     def save(origin: datetime) -> None:
         zones = rows[origin].groupBy("zone", "scaler").count().collect()
