@@ -337,3 +337,13 @@ def test_ridge_reaches_the_optimum(rows, monkeypatch, rank):
         features, labels = as_matrix(own["features"]), own["label"].to_numpy()
         optimum = np.linalg.solve(features.T @ features + 0.1 * len(labels) * np.eye(5), features.T @ labels)
         np.testing.assert_allclose(model.parameters, [*optimum, labels.mean()], rtol=1e-6, atol=1e-6)
+
+
+def test_wide_rows_make_shorter_shards(rows, monkeypatch):
+    def sizes(shard: shards.Shard, _: np.ndarray) -> list[np.ndarray]:
+        return [np.bincount([shard.number], [shard.inputs.nbytes], 20)]
+
+    monkeypatch.setattr(shards, "SHARD_BYTES", 2000)
+    with shards.Shards(rows) as dealt:
+        ((held,),) = dealt.add_up([("AMP", np.empty(0))], sizes)
+    assert held.sum() == 300 * 5 * 8 and held.max() < 3000
