@@ -2,11 +2,15 @@
 
 from pyspark.sql import functions as F
 
+from gustline.features.feature_sets import FeatureSet
+from gustline.features.training_set import TrainingSet
+from gustline.features.wind import listed_wind
 from gustline.functions.times import QUARTER_HOUR, slot_start
 from gustline.operators import grids
 from gustline.operators.filling import linear
 from gustline.operators.matrix import ordered_list
 from gustline.storage.scratch import materialize
+from gustline.storage.warehouse import Warehouse
 from tests.costs import measured
 
 
@@ -22,3 +26,13 @@ def test_cells_are_gathered_into_wide_rows_without_being_shuffled(spark, monkeyp
     expected = grids.unfold(spans).groupBy("position").agg(ordered_list(linear(4), ["column"])).collect()
     assert len(rows) == 797 and dict(rows) == dict(expected)
     assert 0 < costs.shuffled_rows < 20 * 797 / 4
+
+
+def test_each_set_with_direction_is_derived_without_a_shuffle_of_its_own(spark, odd_warehouse):
+    tables = Warehouse(spark, odd_warehouse)
+    winds = TrainingSet.build(tables).beside_directions(listed_wind(tables))
+    for feature_set in (FeatureSet.COMPONENTS, FeatureSet.SECTORS):
+        matrix = TrainingSet.matrix_with_direction(winds, feature_set)
+        with measured(spark) as costs:
+            widths = {len(row["values"]) for row in matrix.rows.collect()}
+        assert widths == {matrix.columns.count()} and costs.shuffled_rows == 0
