@@ -60,7 +60,8 @@ def parse_market_files(files: DataFrame) -> DataFrame:
         .when(reduce(or_, unreadable), "unreadable")
         .when(~own_month, "wrong_month")
     )
-    judged = typed.withColumn("fault", fault)
+    # A filter can't pass a generator. Below it, one on the fault would split the line anew for every test of a field.
+    judged = typed.withColumn("fault", F.explode_outer(F.array(fault)))
     return judged.withColumn("text", F.when(F.col("fault").isNotNull(), F.col("text"))).select(MARKET_LINES.names)
 
 

@@ -127,3 +127,9 @@ def test_one_large_market_file_is_shared_among_tasks(spark):
     file = market_file(1, f"2020_6_{PRICES.name}.csv", TODAY, [market_line(PRICES, TODAY, 1)] * 60_000)
     sizes = partition_sizes(parse_market_files(received(spark, file)))
     assert sum(sizes) == 60_001 and max(sizes) < sum(sizes) / 3
+
+
+def test_a_filter_on_faults_splits_each_line_once(spark):
+    file = market_file(1, f"2020_6_{PRICES.name}.csv", TODAY, [market_line(PRICES, TODAY, 1)])
+    findings = parse_market_files(received(spark, file)).where("line_no = 1 OR fault IS NOT NULL")
+    assert final_plan(findings).count("split(text#") == 1
