@@ -18,6 +18,7 @@ from gustline.sources.market_files import (
     good_lines,
     newest_sound_deliveries,
     parse_market_files,
+    stored_lines,
     stray_files,
     to_table_rows,
 )
@@ -86,7 +87,7 @@ def validate_market_files(spark: SparkSession, warehouse: str, export: str | Non
         with new_export(spark, export, "stray_files") as path:
             write_report_csv(stray_files(files), path)
 
-    counts, _ = run_concurrently(spark, lambda: materialize(counts, "file-counts"), report_strays)
+    counts, _ = run_concurrently(spark, lambda: stored_lines(counts, "file-counts"), report_strays)
     deliveries = counts.groupBy(DELIVERY).agg((F.sum("faults") == 0).alias("delivery_sound"))
     return counts.join(deliveries, DELIVERY).select("file_id", "data_lines", *FAULTS, "delivery_sound")
 
@@ -136,7 +137,7 @@ def _stored_runs(tables: Warehouse) -> DataFrame:
 def _delivered_generation(tables: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The months that have a sound generation delivery, and the rows of their newest ones."""
     files = tables.received("market_files").where(month_of_file(F.col("file_name"))["table_name"] == GENERATION.table)
-    lines = materialize(parse_market_files(files), "market-lines")
+    lines = stored_lines(parse_market_files(files))
     newest = materialize(newest_sound_deliveries(lines), "deliveries")
     rows = to_table_rows(good_lines(lines).join(newest, DELIVERY, "left_semi"), GENERATION)
     return newest.selectExpr("file_year AS year", "file_month AS month"), rows

@@ -16,6 +16,8 @@ from gustline.functions.numeric import finite
 from gustline.functions.times import is_any_of, time_literal
 from gustline.operators.partitioning import task_count
 from gustline.schemas import DOUBLE, INT, MARKET_DATASETS, MARKET_LINES, MARKET_ROWS, TIME, MarketDataset
+from gustline.session import small_batches
+from gustline.storage.scratch import materialize
 
 # A delivery is all files, in any folder, that share these columns. It is loaded whole or not at all.
 DELIVERY = ["file_name", "received_at"]
@@ -65,6 +67,12 @@ def parse_market_files(files: DataFrame) -> DataFrame:
     return judged.withColumn("text", F.when(F.col("fault").isNotNull(), F.col("text"))).select(MARKET_LINES.names)
 
 
+def stored_lines(lines: DataFrame, label: str = "market-lines") -> DataFrame:
+    """Compute parsed lines, or what follows from them, once. A task decodes only a few files at a time."""
+    with small_batches(lines.sparkSession):
+        return materialize(lines, label)
+
+
 def good_lines(lines: DataFrame) -> DataFrame:
     """The data lines without a fault."""
     return lines.where((F.col("line_no") > 1) & F.col("fault").isNull())

@@ -1,5 +1,7 @@
 """What steps that grow with the stations and areas may shuffle, sort and hold."""
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from gustline.features.feature_sets import FeatureSet
@@ -9,8 +11,12 @@ from gustline.functions.times import QUARTER_HOUR, slot_start
 from gustline.operators import grids
 from gustline.operators.filling import linear
 from gustline.operators.matrix import ordered_list
+from gustline.schemas import PRICES
+from gustline.session import ARROW_BATCH_BYTES, SETTINGS
+from gustline.sources import market_files
 from gustline.storage.scratch import materialize
 from gustline.storage.warehouse import Warehouse
+from tests.builders import TODAY, frame, market_file, market_line
 from tests.costs import measured
 
 
@@ -36,3 +42,26 @@ def test_each_set_with_direction_is_derived_without_a_shuffle_of_its_own(spark,
         with measured(spark) as costs:
             widths = {len(row["values"]) for row in matrix.rows.collect()}
         assert widths == {matrix.columns.count()} and costs.shuffled_rows == 0
+
+
+@pytest.fixture
+def many_files(spark, monkeypatch):
+    """Forty market files in one task, in a session that has none of the library's settings."""
+    session = spark.newSession()
+    session.conf.unset(ARROW_BATCH_BYTES)
+    file = market_file(1, f"2020_6_{PRICES.name}.csv", TODAY, [market_line(PRICES, TODAY, 1)] * 50)
+    monkeypatch.setitem(SETTINGS, ARROW_BATCH_BYTES, str(2 * len(file["content"])))
+    columns = "file_id bigint, folder string, file_name string, received_at timestamp_ntz, content binary"
+    rows = [(number, file["folder"], file["file_name"], TODAY, file["content"]) for number in range(40)]
+    return frame(session, columns, rows).coalesce(1)
+
+
+def test_market_files_are_decoded_a_few_at_a_time_in_any_session(many_files, monkeypatch):
+    def decoded(contents: pa.Array) -> pa.Array:
+        if len(contents) > 3:
+            raise MemoryError(f"{len(contents)} files at once")
+        return pa.array([content.as_py().decode("utf-16") for content in contents])
+
+    monkeypatch.setattr(market_files, "_decoded", decoded)
+    assert market_files.stored_lines(market_files.parse_market_files(many_files)).count() == 40 * 51
+    assert many_files.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None
