@@ -11,10 +11,11 @@ from gustline.functions.times import QUARTER_HOUR, slot_start
 from gustline.operators import grids
 from gustline.operators.filling import linear
 from gustline.operators.matrix import ordered_list
-from gustline.schemas import PRICES
+from gustline.schemas import LONG, PRICES, schema
 from gustline.session import ARROW_BATCH_BYTES, SETTINGS
 from gustline.sources import market_files
 from gustline.storage.scratch import materialize
+from gustline.storage.table import Table
 from gustline.storage.warehouse import Warehouse
 from tests.builders import TODAY, frame, market_file, market_line
 from tests.costs import measured
@@ -65,3 +66,14 @@ def test_market_files_are_decoded_a_few_at_a_time_in_any_session(many_files, mon
     monkeypatch.setattr(market_files, "_decoded", decoded)
     assert market_files.stored_lines(market_files.parse_market_files(many_files)).count() == 40 * 51
     assert many_files.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None
+
+
+@pytest.mark.parametrize("parts", [9, 40])
+def test_a_table_takes_rows_without_sorting_them_all_first(spark, tmp_path, parts):
+    table = Table(spark, str(tmp_path), schema(id=LONG), {"part": F.col("id") % parts})
+    table.overwrite(spark.range(1000, numPartitions=1))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert len(table.partitions()) == parts and sorted(row.id for row in table.read().collect()) == list(range(1000))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
