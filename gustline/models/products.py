@@ -2,14 +2,15 @@
 
 A zone's inputs are a matrix of times × features, given as cells, and its weights one of features × units. Both grow
 with the stations, so neither is broadcast or gathered. They are cut into **tiles** of a block of times by a block of
-features. A task gets one tile with its features' weights, makes both dense, and multiplies them.
+features. A task gets a few tiles of the same features and one copy of their weights, and multiplies tile by tile. Cells
+travel in compressed packs, since as rows each would repeat its feature's name.
 
 A layer of very few units isn't worth the shuffle of its cells, and is summed where they are made.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,21 @@ from pyspark.sql.types import StructType
 
 from gustline.functions.names import translate
 from gustline.models.network import BrokenNetwork, as_matrix, as_vectors
-from gustline.schemas import INT, TEXT, VECTOR, schema
+from gustline.schemas import BINARY, INT, TEXT, VECTOR, schema
 
 # A tile is about 100 MB as cells. With the production network's 1,600 units its weights add 26 MB.
 TILE_TIMES = 1024
 TILE_FEATURES = 2048
 
+# Up to so many blocks of times share a copy of the weights, as long as that leaves tasks enough for all cores.
+TILES_PER_TASK = 4
+_LEAST_TASKS = 32
+
 FEW_UNITS = 8
 
+_BATCHES_AT_ONCE = 64
+_PACKS = schema(tile=INT, pack=BINARY)
+
 
 def partial_products(
     cells: DataFrame, weights: DataFrame, keys: Sequence[str], times: int, sizes: Mapping[str, Sequence[int]]
@@ -40,28 +48,35 @@ def partial_products(
     zones = list(sizes)
     time_blocks = max(1, math.ceil(times / TILE_TIMES))
     parts = math.ceil(max(own[0] for own in sizes.values()) / TILE_FEATURES)
+    least_tasks = max(_LEAST_TASKS, cells.sparkSession.sparkContext.defaultParallelism)
+    per_task = min(TILES_PER_TASK, max(1, len(zones) * parts * time_blocks // least_tasks))
+    copies = math.ceil(time_blocks / per_task)
 
     def tile(time_block: Column) -> Column:
-        return (zone_block(zones, time_blocks, time_block) * parts + hashed(["feature"], parts)).alias("tile")
+        first = zone_block(zones, parts, hashed(["feature"], parts)) * copies * per_task
+        return (first + time_block).alias("tile")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
         rows = pa.Table.from_batches(batches)
-        block, part = divmod(rows["tile"][0].as_py(), parts)
-        zone, own = zones[block // time_blocks], rows.filter(pc.field("block").is_valid()).sort_by("feature")
-        times, values = _dense(rows.filter(pc.field("block").is_null()), keys, own["feature"])
-        sums = as_vectors(values @ checked_matrix(own["weights"], sizes[zone][1], f"layer 1 of {zone}"))
-        labels = pa.repeat(zone, len(sums)), np.full(len(sums), part, np.int32)
-        yield from pa.table([*times.columns, *labels, sums], [*keys, "zone", "part", "sums"]).to_batches()
-
-    # Cells get empty weights rather than none: converting a run of null arrays to Arrow takes quadratic time.
-    cell_rows = cells.select(tile(hashed(keys, time_blocks)), *keys, "feature", "value", F.array().alias("weights"))
-    copies = weights.withColumn("block", each_block(time_blocks))
-    copies = copies.select(tile(F.col("block")), "block", "feature", "weights")
-    tiles = cell_rows.unionByName(copies, allowMissingColumns=True)
+        number, part = divmod(rows["tile"][0].as_py() // (copies * per_task), parts)
+        zone, own = zones[number], rows.filter(pc.field("pack").is_null()).sort_by("feature")
+        matrix = checked_matrix(own["weights"], sizes[zone][1], f"layer 1 of {zone}")
+        for own_cells in _unpacked(rows.select(_PACKS.names).drop_null()):
+            times, values = _dense(own_cells, keys, own["feature"])
+            sums = as_vectors(values @ matrix)
+            labels = pa.repeat(zone, len(sums)), np.full(len(sums), part, np.int32)
+            yield from pa.table([*times.columns, *labels, sums], [*keys, "zone", "part", "sums"]).to_batches()
+
+    packs = cells.select(tile(hashed(keys, time_blocks)), *keys, "feature", "value").mapInArrow(_packed, _PACKS)
+    copied = weights.withColumn("copy", each_block(copies))
+    copied = copied.select(tile(F.col("copy") * per_task), "feature", "weights")
+    # Packs get empty weights rather than none: converting a run of null arrays to Arrow takes quadratic time.
+    tiles = packs.withColumn("weights", F.array()).unionByName(copied, allowMissingColumns=True)
     result = StructType([*cells.select(*keys).schema, *schema(zone=TEXT, part=INT, sums=VECTOR)])
-    return tiles.repartitionById(len(zones) * time_blocks * parts, "tile").mapInArrow(multiply, result)
+    task = F.floor(F.col("tile") / per_task).cast("int")
+    return tiles.repartitionById(len(zones) * parts * copies, task).mapInArrow(multiply, result)
 
 
 def summed_products(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,6 +116,28 @@ def runs_of(column: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[in
             yield int(values[first]), batch[first:end]
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cells of a few batches at a time, as one compressed `pack` per `tile`."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        tiles, packs = [], []
+        for tile, cells in runs_of("tile", pa.Table.from_batches(some).combine_chunks().sort_by("tile").to_batches()):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, cells.schema, options=options) as writer:
+                writer.write_batch(cells)
+            tiles.append(tile)
+            packs.append(sink.getvalue().to_pybytes())
+        yield pa.record_batch([pa.array(tiles, pa.int32()), pa.array(packs, pa.binary())], _PACKS.names)
+
+
+def _unpacked(packs: pa.Table) -> Iterator[pa.Table]:
+    """The cells of one tile after the other."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for tile in sorted(packs["tile"].unique().to_pylist()):
+        own = packs.filter(pc.field("tile") == tile)["pack"]
+        yield pa.concat_tables(pa.ipc.open_stream(pack.as_py(), options=options).read_all() for pack in own)
+
+
 def _dense(cells: pa.Table, keys: Sequence[str], features: pa.ChunkedArray) -> tuple[pa.Table, np.ndarray]:
     """The keys of the cells' distinct times in order, and the matrix of their values for these features."""
     row = np.zeros(len(cells), np.int64)

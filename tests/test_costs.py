@@ -1,5 +1,6 @@
 """What steps that grow with the stations and areas may shuffle, sort and hold."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from gustline.features.feature_sets import FeatureSet
 from gustline.features.training_set import TrainingSet
 from gustline.features.wind import listed_wind
 from gustline.functions.times import QUARTER_HOUR, slot_start
+from gustline.models.products import partial_products
 from gustline.operators import grids
 from gustline.operators.filling import linear
 from gustline.operators.matrix import ordered_list
@@ -77,3 +79,23 @@ def test_a_table_takes_rows_without_sorting_them_all_first(spark, tmp_path, part
     assert "WriteFiles" in plan and "Sort" not in plan
     assert len(table.partitions()) == parts and sorted(row.id for row in table.read().collect()) == list(range(1000))
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_the_cells_of_a_wide_layer_are_shuffled_in_packs(spark, monkeypatch):
+    monkeypatch.setattr("gustline.models.products.TILE_FEATURES", 2)
+    times, features, units = 3000, 100, 16
+    weights = np.random.default_rng(0).standard_normal((features, units))
+    rows = [("AMP", f"station_{number}_vw", own) for number, own in enumerate(weights)]
+    cells = spark.range(times * features, numPartitions=2).selectExpr(
+        "'AMP' AS zone",
+        f"id % {times} AS ts",
+        f"concat('station_', id DIV {times}, '_vw') AS feature",
+        "id * id % 701 / 100 AS value",
+    )
+    layer = frame(spark, "zone string, feature string, weights array<double>", rows)
+    with measured(spark) as costs:
+        sums = sorted(partial_products(cells, layer, ["ts"], times, {"AMP": (features, units)}).collect())
+    values = (np.arange(times * features) ** 2 % 701 / 100).reshape(features, times)
+    totals = np.reshape([row.sums for row in sums], (times, -1, units)).sum(axis=1)
+    np.testing.assert_allclose(totals, values.T @ weights, atol=1e-9)
+    assert costs.shuffled_rows <= features + 2 * 150 and costs.shuffled_bytes < 8 * times * features
