@@ -17,9 +17,9 @@ from gustline.sources.market_files import (
     good_lines,
     newest_sound_deliveries,
     parse_market_files,
+    stored_lines,
     to_table_rows,
 )
-from gustline.storage.scratch import materialize
 from gustline.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def load_due_month(
         newest = untried.groupBy("file_name").agg(F.max("received_at").alias("received_at")).collect()
         if not newest:
             break
-        lines = materialize(parse_market_files(untried.where(belongs_to(newest))), "market-lines")
+        lines = stored_lines(parse_market_files(untried.where(belongs_to(newest))))
         sound = _validate(tables, lines)
         _replace_months(tables, sound, lines)
         untried = untried.where(~belongs_to(newest) & ~F.col("file_name").isin([row.file_name for row in sound]))
@@ -63,8 +63,8 @@ def backfill_months(spark: SparkSession, landing: str, warehouse: str) -> list[R
     tables, files = Warehouse(spark, warehouse), read_landing(spark, landing)
     # Headers and bad lines are enough to judge by, so the superseded deliveries' data is never stored.
     findings = parse_market_files(files).where((F.col("line_no") == 1) | F.col("fault").isNotNull())
-    sound = _validate(tables, materialize(findings, "market-findings"))
-    _replace_months(tables, sound, materialize(parse_market_files(files.where(belongs_to(sound))), "market-lines"))
+    sound = _validate(tables, stored_lines(findings, "market-findings"))
+    _replace_months(tables, sound, stored_lines(parse_market_files(files.where(belongs_to(sound)))))
     return sound
 
 

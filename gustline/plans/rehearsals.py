@@ -30,9 +30,9 @@ from gustline.schemas import (
 from gustline.session import local_rows, map_concurrently, run_concurrently
 from gustline.sources.archives import Archives
 from gustline.sources.landing import land_files, read_landing
-from gustline.sources.market_files import good_lines, parse_market_files, to_market_rows
+from gustline.sources.market_files import good_lines, parse_market_files, stored_lines, to_market_rows
 from gustline.storage.catalog import STAGING_TABLES
-from gustline.storage.scratch import materialize, scratch_path
+from gustline.storage.scratch import scratch_path
 from gustline.storage.warehouse import Warehouse
 
 # The clock of a rehearsal. It is fixed unless given, so that the same data always gives the same result.
@@ -119,7 +119,7 @@ def wind_speed_table(spark: SparkSession, warehouse: str) -> DataFrame:
 def read_market_files(spark: SparkSession, warehouse: str) -> DataFrame:
     """The good data lines of all market files in one shape. Bad lines are quarantined."""
     sandbox, landing = stage(spark, warehouse, "market_files")
-    lines = materialize(parse_market_files(read_landing(spark, landing)), "market-lines")
+    lines = stored_lines(parse_market_files(read_landing(spark, landing)))
     market_load.quarantine_lines(sandbox, lines)
     return good_lines(lines).select("file_id", "line_no", *MARKET_ROWS.names)
 

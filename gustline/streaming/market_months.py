@@ -14,10 +14,10 @@ from gustline.sources.market_files import (
     belongs_to,
     good_lines,
     parse_market_files,
+    stored_lines,
     to_market_rows,
     to_table_rows,
 )
-from gustline.storage.scratch import materialize
 from gustline.storage.table import BatchId, Partition
 from gustline.storage.warehouse import Warehouse
 from gustline.streaming.batches import Schedule
@@ -36,7 +36,7 @@ def start_month_restatement(spark: SparkSession, landing: str, warehouse: str, s
 
     def restate(files: DataFrame, batch: BatchId) -> None:
         label = F.lit(f"{batch.stream}/{batch.number}")
-        lines = materialize(parse_market_files(files), "market-lines")
+        lines = stored_lines(parse_market_files(files))
         months, _ = run_concurrently(
             spark, lambda: delivered.partitions_of(lines), lambda: quarantine_lines(tables, lines)
         )
@@ -50,7 +50,7 @@ def start_month_restatement(spark: SparkSession, landing: str, warehouse: str, s
         if older := [month for month in winners if month.changed and month.has_earlier_files]:
             again = read_landing(spark, landing).where(belongs_to(older))
             again = parse_market_files(again).join(seen.where(is_earlier), "file_id", "left_semi")
-            lines = lines.unionByName(materialize(again, "market-lines"))
+            lines = lines.unionByName(stored_lines(again))
         rows = good_lines(lines).where(belongs_to([month for month in winners if month.received_at]))
         map_concurrently(spark, lambda dataset: _apply(tables, dataset, winners, rows, batch), MARKET_DATASETS)
 
